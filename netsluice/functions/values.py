@@ -23,6 +23,15 @@ def is_finite(number: Column) -> Column:
     return (number > float("-inf")) & (number < float("inf"))
 
 
+def once(value: Column) -> Column:
+    """`value` as a column that is computed once per row. Use it as a whole column, one per `select`.
+
+    Spark copies a plain column's expression into every filter on it, which repeats costly parsing.
+    It does not do so for the output of a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """The sum of `amount` over a group's rows that meet `condition`, 0 if none does."""
     return F.sum(F.when(condition, F.col(amount) if isinstance(amount, str) else amount).otherwise(0))

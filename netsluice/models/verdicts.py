@@ -29,27 +29,21 @@ FEATURES = [
     "udp_share",
 ]
 
-_EXAMPLES_PER_TASK = 200_000
+_EXAMPLES_PER_TASK = 20_000
 
 
 def source_hour_features(flows: DataFrame) -> DataFrame:
-    """Describe what each source did in each hour by the `FEATURES`."""
-    is_probe = (F.col("protocol") == "TCP") & (F.col("packets") <= 3)
-    targets = flows.groupBy("src_ip", hour_bucket("ts").alias("hour_start"), "dst_ip", "dst_port").agg(
+    """Describe what each source did in each hour by the `FEATURES`. Rough distinct counts do, and need one shuffle."""
+    return flows.groupBy("src_ip", hour_bucket("ts").alias("hour_start")).agg(
         F.count("*").alias("flow_count"),
         *sums("bytes", "packets"),
-        F.count_if(is_probe).alias("probes"),
-        F.count_if(F.col("protocol") == "UDP").alias("udp_flows"),
-        F.max("packets").alias("longest"),
-    )
-    return targets.groupBy(*SOURCE_HOUR).agg(
-        *sums("flow_count", "bytes", "packets", "probes"),
-        F.count_distinct("dst_ip").alias("hosts"),
-        F.count_distinct("dst_port").alias("ports"),
-        F.max("longest").alias("longest_flow_packets"),
+        F.approx_count_distinct("dst_ip", rsd=0.15).alias("hosts"),
+        F.approx_count_distinct("dst_port", rsd=0.15).alias("ports"),
+        F.count_if((F.col("protocol") == "TCP") & (F.col("packets") <= 3)).alias("probes"),
+        F.max("packets").alias("longest_flow_packets"),
         (F.sum("bytes") / F.greatest(F.sum("packets"), F.lit(1))).alias("packet_size"),
-        (F.sum("packets") / F.sum("flow_count")).alias("packets_per_flow"),
-        (F.sum("udp_flows") / F.sum("flow_count")).alias("udp_share"),
+        (F.sum("packets") / F.count("*")).alias("packets_per_flow"),
+        (F.count_if(F.col("protocol") == "UDP") / F.count("*")).alias("udp_share"),
     )
 
 

@@ -11,11 +11,10 @@ from netsluice.functions.network import ADDRESS_BITS, ipv4_to_long
 from netsluice.functions.times import hour_bucket
 from netsluice.operators.ranges import BLOCK, blocks_covering, blocks_holding
 from netsluice.operators.rollups import flow_totals, sums
-from netsluice.operators.skew import lookup
+from netsluice.operators.skew import fits_broadcast, lookup
 from netsluice.sources.scratch import materialize
 
 UNKNOWN_COUNTRY = "unknown"
-MAX_BROADCAST_ROWS = 2_000_000
 
 # An address is compared only with the segments in its own bucket of 2^14 addresses.
 _BUCKET_BITS = 14
@@ -31,10 +30,10 @@ class PlaceIndex:
     to look up, as expressions over a range.
     """
 
-    def __init__(self, ranges: DataFrame, place: Mapping[str, Column], max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, ranges: DataFrame, place: Mapping[str, Column]):
         buckets = F.sequence(F.shiftright("_first", _BUCKET_BITS), F.shiftright("_last", _BUCKET_BITS))
         self._segments = materialize(_segments(ranges, place).withColumn("_bucket", F.explode(buckets)))
-        self._broadcast = self._segments.count() <= max_broadcast_rows
+        self._broadcast = fits_broadcast(self._segments)
         self._attributes = list(place)
 
     def locate(self, rows: DataFrame, address: str, prefix: str = "") -> DataFrame:

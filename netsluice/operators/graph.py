@@ -1,6 +1,6 @@
 """The graph of hosts and the traffic between them: components, importance and reach.
 
-Every iteration ends in a table in the shared checkpoint folder, so lineage stays short and a lost
+Every iteration is saved to the shared checkpoint folder, so lineage stays short and a lost
 executor costs at most one iteration.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from ipaddress import IPv4Address
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
 from netsluice.functions.network import ipv4_to_long, long_to_ipv4
 from netsluice.functions.times import EPOCH, as_utc, micros
-from netsluice.operators.skew import SALT, copy_rows, hot_keys, lookup, spread_rows
-from netsluice.sources.scratch import cached, materialize
+from netsluice.operators.skew import SALT, copy_rows, fits_broadcast, hot_keys, lookup, spread_rows
+from netsluice.sources.scratch import cached, checkpoint, materialize
 
 SSH_PORT = 22
 
@@ -87,33 +87,53 @@ def _local_roots(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def host_importance(flows: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
-    """PageRank over the hosts, with links weighted by bytes. The scores add up to 1."""
+    """PageRank over the hosts after a fixed number of iterations, with links weighted by bytes.
+
+    An iteration gives each host an even base plus what reaches it over links, and the base depends
+    on a total over all hosts. Since all of that is linear, the links are walked first, from one
+    unit on every host and without waiting for any total. A score is then the sum of what arrived
+    after each number of hops, times the base of the iteration in which it set out.
+    """
     pairs = flows.groupBy("src_ip", "dst_ip").agg(F.sum("bytes").alias("weight"))
     pairs = materialize(pairs.select(ipv4_to_long("src_ip").alias("host"), ipv4_to_long("dst_ip").alias("peer"), "weight"))
-    hosts = materialize(pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct())
-    host_count = max(1, hosts.count())
+    hosts = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct()
+    units = materialize(hosts.withColumn("amount", F.lit(1.0)))
+    walked = _walk(pairs.where("host != peer AND weight > 0"), units, iterations, damping)
+    arrived = reduce(DataFrame.union, (amounts.withColumn("hops", F.lit(hops)) for hops, amounts in enumerate(walked)))
 
-    links = pairs.where("host != peer AND weight > 0")
-    hubs, join_key = materialize(hot_keys(links, ["host"])), ["host", SALT]
-    sent = links.groupBy("host").agg(F.sum("weight").alias("sent"))
-    shares = (
-        spread_rows(links, hubs, ["host"])
-        .join(copy_rows(sent, hubs, ["host"]).hint("shuffle_hash"), join_key)
-        .select(*join_key, "peer", (F.col("weight") / F.col("sent")).alias("share"))
-    )
+    totals = dict(arrived.groupBy("hops").sum("amount").collect())
+    bases: list[float] = []
+    for _ in walked:
+        # The latest base comes first. It is what the scores lack to add up to 1, shared evenly.
+        over_links = sum(base * totals.get(hops, 0.0) for hops, base in enumerate(bases, 1))
+        bases.insert(0, (1 - over_links) / totals.get(0, 1.0))
+    scores = arrived.groupBy("host").agg(F.sum(F.col("amount") * F.lit(bases)[F.col("hops")]).alias("score"))
+    return scores.select(long_to_ipv4("host").alias("ip"), "score")
 
-    # A score is a base that all hosts share plus what the host received over links. The cached links
-    # keep their partitioning, so only the received amounts move in each iteration.
-    score = F.lit(1 / host_count)
-    received = hosts.withColumn("received", F.lit(0.0)).limit(0)
-    with cached(shares):
-        for _ in range(iterations):
-            passed = shares.join(copy_rows(received, hubs, ["host"]).hint("shuffle_hash"), join_key, "left")
-            arriving = passed.groupBy("peer").agg(F.sum(score * F.col("share")))
-            received = materialize(arriving.toDF("host", "received"))
-            over_links = received.select(F.sum("received")).first()[0] or 0.0
-            score = (1 - damping * over_links) / host_count + damping * F.coalesce("received", F.lit(0.0))
-    return hosts.join(received, "host", "left").select(long_to_ipv4("host").alias("ip"), score.alias("score"))
+
+def _walk(links: DataFrame, start: DataFrame, hops: int, damping: float) -> list[DataFrame]:
+    """The `amount` on each `host` at the start and after each hop, in which hosts pass it on by link weight.
+
+    The links are cached in the layout that the hops need, so only the amounts ever move.
+    """
+    sent = links.groupBy("host").agg(F.sum("weight").alias("sent"))
+    if fits_broadcast(start):
+        # With all links into a host side by side, a hop needs no shuffle. No host has more of them than there are hosts.
+        links, join_key, offered = links.repartition("peer"), ["host"], F.broadcast
+    else:
+        hubs = materialize(hot_keys(links, ["host"]))
+        links, join_key = spread_rows(links, hubs, ["host"]), ["host", SALT]
+
+        def offered(per_host: DataFrame) -> DataFrame:
+            return copy_rows(per_host, hubs, ["host"])
+
+    share = (damping * F.col("weight") / F.col("sent")).alias("share")
+    walked = [start]
+    with cached(links.join(offered(sent), join_key).select(*join_key, "peer", share)) as shares:
+        for _ in range(hops):
+            passed = shares.join(offered(walked[-1]), join_key).groupBy("peer").agg(F.expr("sum(amount * share)"))
+            walked.append(checkpoint(passed.toDF("host", "amount")))
+    return walked
 
 
 def login_reach(

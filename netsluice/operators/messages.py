@@ -15,6 +15,7 @@ from netsluice.functions.times import DAY, floor_time
 from netsluice.operators.ordered import measure_neighbours
 from netsluice.operators.records import enforce_flow_domains
 from netsluice.operators.rollups import sums
+from netsluice.schemas import POSITION
 
 AVRO_TOPIC = "flows-avro"
 PROTOBUF_TOPIC = "flows-proto"
@@ -43,11 +44,15 @@ def decode_flows(messages: DataFrame, wire_format: str = "avro") -> DataFrame:
 
 
 def check_messages(messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> DataFrame:
-    """Decode each topic in `formats` by its wire format and validate the records. Other topics are left out."""
+    """Decode each topic in `formats` by its wire format and validate the records. Other topics are left out.
+
+    Only the quarantine needs the original bytes, so `msg_value` is kept for rejected messages alone.
+    """
+    messages = messages.select(*POSITION.names, "broker_ts", "msg_value")
     topics = [decode_flows(messages.where(F.col("topic") == topic), wire) for topic, wire in formats.items()]
-    checked = enforce_flow_domains(reduce(DataFrame.unionByName, topics))
     reason = F.when(F.col("decoded"), F.col("reject_reason")).otherwise("msg_value cannot be decoded")
-    return checked.withColumn("reject_reason", reason).drop("decoded")
+    checked = enforce_flow_domains(reduce(DataFrame.unionByName, topics)).withColumn("reject_reason", reason)
+    return checked.withColumn("msg_value", F.when(F.isnotnull("reject_reason"), F.col("msg_value"))).drop("decoded")
 
 
 def encode_flows(records: DataFrame, schema_id: int, keyed: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netsluice.functions.network import ipv4_to_long, is_ipv4
 from netsluice.functions.times import MILLISECOND, as_utc, day_key, floor_time, parse_flow_ts
+from netsluice.functions.values import once
 from netsluice.schemas import FLOW_FIELDS
 
 MAX_PORT = 65_535
@@ -34,7 +35,7 @@ def enforce_flow_domains(records: DataFrame) -> DataFrame:
         F.when(F.isnull(name), f"{name} is missing").when(~valid, f"{name} {complaint}")
         for name, (valid, complaint) in _domains().items()
     ]
-    parsed = records.withColumn("parsed_ts", parse_flow_ts(F.col("ts")))
+    parsed = records.withColumn("parsed_ts", once(parse_flow_ts(F.col("ts"))))
     return parsed.withColumn("reject_reason", F.coalesce(*complaints))
 
 

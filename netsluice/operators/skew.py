@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 # A key with more rows than this is split into shares of about this size.
 ROWS_PER_SHARE = 100_000
 
@@ -60,6 +62,11 @@ def copy_rows(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(F.broadcast(hot), list(keys), "left").select(*table.columns, salts.alias(SALT))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count stored or cached rows of a few short columns, to tell whether they may be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_daily(rows: DataFrame) -> DataFrame:
     """Broadcast a table that has a fixed, small number of rows per date.
 

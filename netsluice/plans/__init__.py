@@ -4,3 +4,25 @@ A plan only wires tables to the library's operators and jobs. Plans that store s
 new folder under `spark.checkpoint.dir`. Where plain SQL can state a plan's result, the constant
 `<PLAN>_SQL` beside it does so in DuckDB's dialect, and the tests hold the plan to it.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def all_plans() -> dict[str, Plan]:
+    """Every plan by name: the public functions of this package's modules, apart from `common`."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

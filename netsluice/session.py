@@ -18,6 +18,8 @@ _REQUIRED = {
 _PREFERRED = {
     # The default INT96 has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A cached batch lives for seconds; compressing it would cost more than decoding and validating it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Streaming state may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,6 +50,8 @@ def configure(spark: SparkSession) -> SparkSession:
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # On one machine, listing folders directly beats starting a job to list them.
         preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
+        # A local file is cheap to open. Overrating that packs a store's few large files into one task.
+        preferred["spark.sql.files.openCostInBytes"] = "512k"
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -42,6 +42,10 @@ class Folder:
         """When a file or folder last changed, in seconds since the Unix epoch."""
         return self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

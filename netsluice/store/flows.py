@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsluice.functions.times import day_key
 from netsluice.operators.messages import TOPIC_FORMATS, check_messages, mark_seen, merge_bitmaps, position_bitmaps
 from netsluice.operators.records import accepted, rejected, stamp_ingest_time
 from netsluice.operators.rollups import merge_minutes, merge_talkers, minute_rollup, talker_rollup
 from netsluice.operators.sketches import daily_host_sketches, merge_host_sketches
 from netsluice.schemas import BIGINT, BINARY, DATE, INT, MINUTE_TOTALS, POSITION, STORED_FLOW, TALKER_TOTALS, TEXT, TIME, columns
 from netsluice.sources.scratch import cached
-from netsluice.store.tables import Receipt, Store, Table, part_day
+from netsluice.store.tables import Receipt, Store, Table
 
 # A raw row keeps the position of its message; rows that came another way have none.
 FLOWS = Table(
@@ -70,35 +68,22 @@ def append_host_sketches(store: Store, flows: DataFrame, receipt: Receipt | None
     return store.commit({HOST_SKETCHES: daily_host_sketches(flows)}, receipt=receipt)
 
 
-def ingest_messages(
-    store: Store,
-    messages: DataFrame,
-    formats: Mapping[str, str] = TOPIC_FORMATS,
-    receipt: Receipt | None = None,
-    now: datetime | None = None,
-) -> int:
-    """Store the valid records among `messages`, quarantine the rest, and return the number of messages."""
-    # Only the quarantine needs the original bytes, so the cache holds them for rejected messages alone.
-    evidence = F.when(F.isnotnull("reject_reason"), F.col("msg_value"))
-    with cached(check_messages(messages, formats).withColumn("msg_value", evidence).drop("msg_key")) as checked:
+def store_messages(store: Store, checked: DataFrame, receipt: Receipt | None = None) -> int:
+    """Store the valid records from `check_messages`, quarantine the other messages, and return how many there were."""
+    with cached(checked):
         count = checked.count()
         if count:
-            additions = flow_additions(stamp_ingest_time(accepted(checked), now))
-            additions |= {QUARANTINE: rejected(checked), CONSUMED: position_bitmaps(checked)}
-            store.commit(additions, receipt=receipt)
+            bookkeeping = {QUARANTINE: rejected(checked), CONSUMED: position_bitmaps(checked)}
+            store.commit(flow_additions(accepted(checked)) | bookkeeping, receipt=receipt)
     return count
 
 
 def unseen_messages(store: Store, messages: DataFrame) -> DataFrame:
     """The messages whose position the store has not consumed. Only their days of arrival are looked up."""
-    parts = store.snapshot().parts(CONSUMED)
-    if not parts:
-        return messages
-    days = {row[0] for row in messages.select(day_key("broker_ts")).distinct().collect()}
-    consumed = store.read_parts(CONSUMED, [part for part in parts if part_day(part) in days])
+    consumed = store.scan_days_of(CONSUMED, messages, "broker_ts")
     return mark_seen(messages, consumed).where(~F.col("seen")).drop("seen")
 
 
 def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> int:
     """Catch up in one batch run. Messages that were consumed before are skipped, so it is safe to repeat."""
-    return ingest_messages(store, unseen_messages(store, messages), formats)
+    return store_messages(store, check_messages(unseen_messages(store, messages), formats))

@@ -31,6 +31,7 @@ from netsluice.session import configure
 from netsluice.sources.files import Folder
 
 _VERSIONS = "_versions"
+_MAX_FILE_ROWS = 20_000_000
 
 # A local disk checks for the target before it renames, so threads of one process take turns.
 _PUBLISHING = Lock()
@@ -103,6 +104,11 @@ def part_day(part: str) -> int:
     return int(part.rpartition("/day=")[2])
 
 
+def distinct_days(rows: DataFrame, time_column: str) -> set[int]:
+    """The days on which `rows` have a time. The calendar bounds how many there can be."""
+    return {day for (day,) in rows.select(day_key(time_column)).distinct().collect()}
+
+
 class Store:
     """A folder of tables. Several jobs may use it at once on storage with an atomic rename."""
 
@@ -144,6 +150,12 @@ class Store:
             in_range &= F.col(table.day_of) < as_utc(end)
         return self.read_parts(table, parts).where(in_range)
 
+    def scan_days_of(self, table: Table, rows: DataFrame, time_column: str) -> DataFrame:
+        """The table's stored rows on the days on which `rows` have a time."""
+        parts = self.snapshot().parts(table)
+        days = distinct_days(rows, time_column) if parts else set()
+        return self.read_parts(table, [part for part in parts if part_day(part) in days])
+
     def merged(self, rollup: Table) -> DataFrame:
         """A rollup with one row per key."""
         return rollup.merge(self.scan(rollup))
@@ -163,6 +175,10 @@ class Store:
         part = F.regexp_extract("_metadata.file_path", rf"({table.name}/write=\w+(?:/day=\d+)?)/[^/]+$", 1)
         return sorted(row[0] for row in self.read_parts(table, parts).where(condition).select(part).distinct().collect())
 
+    def part_bytes(self, part: str) -> int:
+        """The space that a part takes."""
+        return self._folder.size(part)
+
     def commit(
         self, add: Mapping[Table, DataFrame], retire: Iterable[str] = (), receipt: Receipt | None = None
     ) -> bool:
@@ -215,11 +231,11 @@ class Store:
         write = f"{table.name}/write={uuid.uuid4().hex}"
         rows, split = rows.select(*table.schema.names).to(table.schema), []
         if table.day_of:
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            rows, split = rows.withColumn("day", day_key(table.day_of)).hint("rebalance", "day"), ["day"]
+            rows, split = _spread_by_day(rows.withColumn("day", day_key(table.day_of)), table.day_of), ["day"]
         if table.order_by:
             rows = rows.sortWithinPartitions(*split, *table.order_by)
-        rows.write.parquet(f"{self.root}/{write}", partitionBy=split, compression="zstd")
+        writer = rows.write.option("maxRecordsPerFile", _MAX_FILE_ROWS)
+        writer.parquet(f"{self.root}/{write}", partitionBy=split, compression="zstd")
         return self._day_parts(write) if table.day_of else [write]
 
     def _day_parts(self, write: str) -> list[str]:
@@ -250,5 +266,16 @@ class Store:
         return Snapshot(**json.loads(self._folder.read_text(_version_file(version))))
 
 
+def _spread_by_day(rows: DataFrame, time_column: str) -> DataFrame:
+    """Give every task an equal share of the rows, so that a quiet day gets one file and a busy day many.
+
+    A day's files cover consecutive stretches of time. Days are dealt out in hashed order, or one
+    task would have to open the files of a whole quiet season, and the input partition separates
+    rows even if most of them share one instant.
+    """
+    keyed = rows.withColumns({"_day_order": F.xxhash64("day"), "_origin": F.spark_partition_id()})
+    return keyed.repartitionByRange("_day_order", time_column, "_origin").drop("_day_order", "_origin")
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"

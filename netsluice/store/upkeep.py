@@ -18,7 +18,7 @@ from netsluice.operators.rollups import merge_minutes, minute_rollup, talker_rol
 from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, POSITION, TEXT, columns
 from netsluice.sources.scratch import cached, materialize
 from netsluice.store.flows import FLOWS, MINUTES, TALKERS
-from netsluice.store.tables import Receipt, Store, Table, part_day
+from netsluice.store.tables import Receipt, Store, Table, distinct_days, part_day
 
 RETENTION_DAYS = 180
 
@@ -65,13 +65,16 @@ def truncate_flows(store: Store) -> None:
     store.commit({}, retire=store.snapshot().parts(FLOWS))
 
 
-def compact(store: Store, table: Table, min_parts: int = 1) -> bool:
+def compact(store: Store, table: Table, min_parts: int = 1, max_part_bytes: int | None = None) -> bool:
     """Rewrite a table, or each of its days, that has at least `min_parts` parts as a single part.
 
-    This replaces the small files that a stream leaves behind, and folds a rollup to one row per key.
+    This replaces the small files that a stream leaves behind, and folds a rollup to one row per
+    key. With `max_part_bytes`, larger parts are left alone, which makes frequent runs cheap.
     """
     group_of = part_day if table.day_of else lambda part: None
     parts = store.snapshot().parts(table)
+    if max_part_bytes is not None:
+        parts = [part for part in parts if store.part_bytes(part) <= max_part_bytes]
     sizes = Counter(map(group_of, parts))
     parts = [part for part in parts if sizes[group_of(part)] >= min_parts]
     if not parts:
@@ -128,7 +131,7 @@ def remove_redelivered(store: Store, start: datetime | None = None, end: datetim
     grouped = store.read_parts(FLOWS, parts).groupBy(*FLOW_FIELDS).agg(first_copy, F.count("*").alias("copies"))
     with cached(grouped.select(*FLOW_FIELDS, "kept.*", (F.col("copies") - 1).alias("removed_rows"))) as records:
         repeated = materialize(records.where(F.col("removed_rows") > 0))
-        days = [row[0] for row in repeated.select(day_key("ts")).distinct().collect()]
+        days = distinct_days(repeated, "ts")
         if days:
             excess = repeated.withColumns({name: -F.col(name) * F.col("removed_rows") for name in ("bytes", "packets")})
             corrections = {TALKERS: talker_rollup(excess), MINUTES: minute_rollup(excess)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from netsluice.functions.times import EPOCH, MICROSECOND, minute_bucket
 from netsluice.operators.metrics import QUEUE_LIMIT, QUEUE_METRIC, overload_episodes, readings
 from netsluice.operators.rollups import flow_totals
-from netsluice.operators.skew import lookup
+from netsluice.operators.skew import fits_broadcast, lookup
 from netsluice.schemas import BIGINT, DOUBLE, TEXT, TIME, columns
 from netsluice.sources.scratch import cached
 from netsluice.store.tables import Receipt, Store, Table, rollup_table
-from netsluice.streaming.jobs import FLUSH_INTERVAL, as_interval, start_job, stream_into, thin_copies
+from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
+
+CONTACTS = rollup_table(
+    "minute_contacts", columns(minute=TIME, dst_ip=TEXT, src_ip=TEXT), sums=("bytes", "packets"), day_of="minute"
+)
 
 # An alert is written again whenever it grows, so its latest version is the one with the highest numbers.
 FLOOD_ALERTS = rollup_table(
@@ -37,30 +41,33 @@ def stream_flood_alerts(
     store: Store,
     min_sources: int = 20,
     min_packets: int = 50_000,
-    max_lateness: timedelta | None = None,
     flush_interval: timedelta | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Keep an alert in `FLOOD_ALERTS` for each minute in which many sources flood one destination.
 
-    The sources of a flood are never gathered in one place: each is a key of its own in the state,
-    and only its first flow is counted. By default flows of any lateness count. `max_lateness`
-    trades that for bounded state, by forgetting minutes that far behind the newest one.
+    A flow of any lateness may raise or enlarge an alert, so who contacted whom in each minute has
+    to be remembered. That is kept in `CONTACTS`, a table split by day, and not in streaming state,
+    which would grow with the traffic. A batch reads back only the days that it touches, and days
+    that can no longer receive flows can be expired like those of any table.
     """
-
-    def bounded(rows: DataFrame) -> DataFrame:
-        return rows if max_lateness is None else rows.withWatermark("minute", as_interval(max_lateness))
-
     target = ["minute", "dst_ip"]
-    flows = flows.withColumn("minute", minute_bucket("ts"))
-    first_contacts = bounded(thin_copies(flows.select(*target, "src_ip"))).dropDuplicates()
-    volumes = bounded(flows.select(*target, "bytes", "packets"))
-    alerts = (
-        first_contacts.unionByName(volumes, allowMissingColumns=True)
-        .groupBy(*target)
-        .agg(F.count("src_ip").alias("sources"), *flow_totals())
-        .where((F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets))
-    )
-    return stream_into(alerts, store, FLOOD_ALERTS, flush_interval=flush_interval, output_mode="update")
+
+    def write(batch: DataFrame, receipt: Receipt) -> None:
+        with cached(CONTACTS.merge(batch)) as arrived:
+            earlier = store.scan_days_of(CONTACTS, arrived, "minute")
+            if fits_broadcast(arrived):
+                earlier = earlier.join(F.broadcast(arrived.select(*target).distinct()), target, "left_semi")
+            contacts = arrived.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+            touched = (
+                contacts.groupBy(*target)
+                .agg(F.count_distinct("src_ip").alias("sources"), *flow_totals(), F.bool_or("fresh").alias("fresh"))
+                .where("fresh")
+            )
+            alerts = touched.where((F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets))
+            store.commit({CONTACTS: arrived, FLOOD_ALERTS: alerts}, receipt=receipt)
+
+    needed = flows.withColumn("minute", minute_bucket("ts")).select(*CONTACTS.schema.names)
+    return start_job(FLOOD_ALERTS.name, needed, store, [CONTACTS, FLOOD_ALERTS], write, flush_interval)
 
 
 def stream_queue_episodes(
@@ -77,8 +84,8 @@ def stream_queue_episodes(
         with cached(batch), cached(oldest_new):
             _update_episodes(store, batch, oldest_new, threshold, receipt)
 
-    store.create(QUEUE_READINGS, QUEUE_EPISODES)
-    return start_job(readings(samples, QUEUE_METRIC), store, QUEUE_EPISODES.name, write, flush_interval)
+    tables = [QUEUE_READINGS, QUEUE_EPISODES]
+    return start_job(QUEUE_EPISODES.name, readings(samples, QUEUE_METRIC), store, tables, write, flush_interval)
 
 
 def _update_episodes(store: Store, arrived: DataFrame, oldest_new: DataFrame, threshold: float, receipt: Receipt) -> None:
@@ -101,6 +108,6 @@ def _update_episodes(store: Store, arrived: DataFrame, oldest_new: DataFrame, th
         store.commit(additions, retire=parts, receipt=receipt)
 
 
-def _earliest(rows: DataFrame):
+def _earliest(rows: DataFrame) -> datetime | None:
     since_us = rows.select(F.unix_micros(F.min("since"))).first()[0]
     return None if since_us is None else EPOCH + since_us * MICROSECOND

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from netsluice.functions.times import as_utc
-from netsluice.operators.messages import AVRO_TOPIC
+from netsluice.operators.messages import AVRO_TOPIC, check_messages
 from netsluice.sources.brokers import Broker
-from netsluice.store.flows import FLOW_TABLES, ingest_messages, unseen_messages
+from netsluice.store.flows import FLOW_TABLES, store_messages, unseen_messages
 from netsluice.store.tables import Receipt, Store
 from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
 
@@ -32,13 +32,13 @@ def stream_ingest(
     commit, before Spark records the batch as done.
     """
 
-    def write(batch: DataFrame, receipt: Receipt) -> None:
-        if not store.snapshot().holds(receipt):
-            count = ingest_messages(store, batch, {topic: wire_format}, receipt)
-            if on_stored:
-                on_stored(count)
+    def write(checked: DataFrame, receipt: Receipt) -> None:
+        count = store_messages(store, checked, receipt)
+        if on_stored:
+            on_stored(count)
 
-    return start_job(broker.stream([topic]), store.create(*FLOW_TABLES), f"ingest-{topic}", write, flush_interval)
+    messages = check_messages(broker.stream([topic]), {topic: wire_format})
+    return start_job(f"ingest-{topic}", messages, store, FLOW_TABLES, write, flush_interval)
 
 
 def stream_replay(
@@ -56,7 +56,7 @@ def stream_replay(
     """
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        ingest_messages(store, unseen_messages(store, batch), {topic: wire_format}, receipt)
+        store_messages(store, check_messages(unseen_messages(store, batch), {topic: wire_format}), receipt)
 
     name = f"replay-{topic}-{as_utc(rewind_to):%Y%m%dT%H%M%S%f}"
-    return start_job(broker.stream([topic], since=rewind_to), store.create(*FLOW_TABLES), name, write, flush_interval)
+    return start_job(name, broker.stream([topic], since=rewind_to), store, FLOW_TABLES, write, flush_interval)

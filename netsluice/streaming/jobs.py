@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from datetime import timedelta
 
 import pyarrow as pa
@@ -11,13 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netsluice.functions.batches import ship_with_tasks
 from netsluice.functions.times import MILLISECOND
-from netsluice.store.tables import Receipt, Store, Table
+from netsluice.store.tables import ConflictError, Receipt, Store, Table
+from netsluice.store.upkeep import compact
 
 FLUSH_INTERVAL = timedelta(seconds=2)
 
 # As a flush interval: work off what has arrived, then stop.
 UNTIL_DRAINED = None
 
+BATCHES_PER_COMPACTION = 100
+_SMALL_PART_BYTES = 32 * 2**20
+
 # Spark sets this on the thread that runs a batch. It is stored in the checkpoint, so it survives a
 # restart and changes exactly when batch numbers start again from 0.
 _QUERY_ID = "sql.streaming.queryId"
@@ -31,9 +36,10 @@ def as_interval(span: timedelta) -> str:
 
 
 def start_job(
+    name: str,
     rows: DataFrame,
     store: Store,
-    name: str,
+    tables: Sequence[Table],
     write: Callable[[DataFrame, Receipt], object],
     flush_interval: timedelta | None = FLUSH_INTERVAL,
     output_mode: str = "append",
@@ -41,12 +47,23 @@ def start_job(
     """Run `write` on every batch of a stream. A job started again under the same `name` resumes.
 
     `write` must make its whole change in one commit that carries the given receipt. A batch that
-    Spark delivers again after a crash then changes nothing.
+    Spark delivers again after a crash is then recognized and not written twice. The job's `tables`
+    are created if absent, and their small parts are compacted from time to time.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, Receipt(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id))
-
+        receipt = Receipt(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id)
+        if store.snapshot().holds(receipt):
+            # Spark saves the state of stateful operators only for a batch that has been computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, receipt)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in tables:
+                with suppress(ConflictError):
+                    compact(store, table, min_parts=2, max_part_bytes=_SMALL_PART_BYTES)
+
+    store.create(*tables)
     trigger = {"availableNow": True} if flush_interval is None else {"processingTime": as_interval(flush_interval)}
     return (
         rows.writeStream.foreachBatch(on_batch)
@@ -72,11 +89,9 @@ def stream_into(
     """
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        if not store.commit({table: summarize(batch)}, receipt=receipt):
-            # Spark saves the state of stateful operators only for a batch that has been computed.
-            batch.write.format("noop").mode("append").save()
+        store.commit({table: summarize(batch)}, receipt=receipt)
 
-    return start_job(rows, store.create(table), table.name, write, flush_interval, output_mode)
+    return start_job(table.name, rows, store, [table], write, flush_interval, output_mode)
 
 
 def distinct_stream(rows: DataFrame) -> DataFrame:
@@ -85,12 +100,7 @@ def distinct_stream(rows: DataFrame) -> DataFrame:
     Streaming de-duplication shuffles without combining, so one row sent a billion times would all
     land on one task. Copies within an Arrow batch are dropped before the shuffle.
     """
-    return thin_copies(rows).dropDuplicates()
-
-
-def thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies of a row that lie close together, without a shuffle or state."""
-    return rows.mapInArrow(_distinct_per_batch, rows.schema)
+    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
