@@ -26,7 +26,7 @@ from netsluice.store import upkeep
 from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, TALKERS, append_flows, create_tables, ingest_backlog
 from netsluice.store.logs import LOGS, RETENTION_HOURS, expire_logs
 from netsluice.store.tables import Receipt, Store
-from netsluice.streaming.ingest import stream_ingest, stream_replay
+from netsluice.streaming.ingest import stream_ingest
 from netsluice.streaming.jobs import FLUSH_INTERVAL, UNTIL_DRAINED
 from netsluice.streaming.logs import ship_logs
 
@@ -54,7 +54,9 @@ def _option(name: str, description: str, **settings) -> Option:
 
 
 def _time(name: str, description: str, **settings) -> Option:
-    return _option(name, f"{description} (ISO 8601, UTC unless it says otherwise)", type=datetime.fromisoformat, **settings)
+    return _option(
+        name, f"{description} (ISO 8601, UTC unless it says otherwise)", type=datetime.fromisoformat, **settings
+    )
 
 
 _STORE = _option("store", "folder of the store")
@@ -75,7 +77,9 @@ _BROKER = (
     _option("--sasl-user", f"SASL user name; the password is read from {PASSWORD_VARIABLE}"),
 )
 _FORMAT = _option("--wire-format", "format of the messages, if the topic's name does not tell", choices=list(DECODERS))
-_SCHEMA_ID = _option("--schema-id", "registry id to frame messages with", type=int, default=publishing.DEFAULT_SCHEMA_ID)
+_SCHEMA_ID = _option(
+    "--schema-id", "registry id to frame messages with", type=int, default=publishing.DEFAULT_SCHEMA_ID
+)
 
 
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
@@ -112,25 +116,22 @@ def create(spark: SparkSession, args: Arguments) -> None:
     create_tables(spark, args.store)
 
 
-@_command(_STORE, _option("flows", "Parquet table of valid flows"), _option("--load-id", "apply this load only once"))
+@_command(
+    _STORE,
+    _option("flows", "Parquet table of valid flows with their ingested_at"),
+    _option("--load-id", "apply this load only once"),
+)
 def load(spark: SparkSession, args: Arguments) -> None:
     """Bulk-load flow history into the raw table and both rollups."""
     flows = spark.read.schema(schemas.STORED_FLOW).parquet(args.flows)
     append_flows(create_tables(spark, args.store), flows, Receipt(args.load_id) if args.load_id else None)
 
 
-@_command(_STORE, *_BROKER, _FORMAT, *_PACE)
+@_command(_STORE, *_BROKER, _FORMAT, *_PACE, _time("--rewind-to", "start a new position at this time of arrival"))
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Consume a topic into the store, resuming where the last run stopped."""
-    store = Store(spark, args.store)
-    _follow(stream_ingest(_broker(spark, args), store, args.topic, _wire_format(args), _flush_interval(args)))
-
-
-@_command(_STORE, _time("--rewind-to", "arrival time to read again from", required=True), *_BROKER, _FORMAT, *_PACE)
-def replay(spark: SparkSession, args: Arguments) -> None:
-    """Consume a topic again from an earlier time, storing only messages not seen before."""
     broker, store = _broker(spark, args), Store(spark, args.store)
-    _follow(stream_replay(broker, store, args.rewind_to, args.topic, _wire_format(args), _flush_interval(args)))
+    _follow(stream_ingest(broker, store, args.topic, _wire_format(args), _flush_interval(args), args.rewind_to))
 
 
 @_command(_STORE, *_BROKER, _FORMAT)
@@ -180,7 +181,9 @@ def top_talkers(spark: SparkSession, args: Arguments) -> DataFrame:
     return rollups.top_talkers(store.scan(TALKERS), args.limit)
 
 
-@_command(_STORE, _option("--minutes", "length of the lookback", type=int, default=rollups.DEFAULT_MINUTES), _NOW, _OUTPUT)
+@_command(
+    _STORE, _option("--minutes", "length of the lookback", type=int, default=rollups.DEFAULT_MINUTES), _NOW, _OUTPUT
+)
 def bandwidth(spark: SparkSession, args: Arguments) -> DataFrame:
     """List bytes and packets for each recent minute."""
     rollups.require_minutes(args.minutes)

@@ -30,10 +30,11 @@ def forecast_hourly(flows: DataFrame, cutoff: datetime, hours: int = 48, history
     calendar = flows.sparkSession.range(first - history, first + hours, numPartitions=1).toDF("hour")
     past_bytes = F.when(F.col("hour") < first, F.col("actual_bytes"))
     same_clock_hour = Window.partitionBy(F.pmod("hour", F.lit(24)))
+    hour_start = F.timestamp_seconds(F.col("hour") * (HOUR // SECOND)).alias("hour_start")
     return (
         calendar.join(observed, "hour", "left")
         .fillna(0)
         .withColumn("forecast_bytes", F.median(past_bytes).over(same_clock_hour))
         .where(F.col("hour") >= first)
-        .select(F.timestamp_seconds(F.col("hour") * (HOUR // SECOND)).alias("hour_start"), "forecast_bytes", "actual_bytes")
+        .select(hour_start, "forecast_bytes", "actual_bytes")
     )

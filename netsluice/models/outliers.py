@@ -3,10 +3,15 @@
 Ordinary traffic is described by histograms: how often each service is used and, per service, how
 long its flows and how large its packets are. A flow's score is its surprise under them, in bits,
 so a score that is one higher means half as likely.
+
+The history holds incidents of its own. So that they do not pass for ordinary, a histogram cell's
+weight is the square of the sum of the square roots of its flows per hour: traffic that comes in
+only one hour of a hundred weighs a hundredth of as much traffic spread evenly.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,30 +19,55 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsluice.functions.network import PROTOCOL_NAMES
+from netsluice.functions.times import hour_bucket
 from netsluice.sources.scratch import materialize
 
 # Bounds the model, which is broadcast. Rarer services are judged by the histograms of all traffic.
 MAX_SERVICES = 2_000
 
+# Flows with both ports this high are between peers, and count as one service.
+_PEER_PORTS_FROM = 10_000
+_UNSEEN_SERVICE_CHANCE = 1 / _PEER_PORTS_FROM
 _ALL_SERVICES = "*"
 _BINS = 128
-# A service's histogram starts from this many flows shaped like all traffic, so a short history misleads little.
-_PRIOR_FLOWS = 20
+# A service's histogram starts from this weight, shaped like all traffic, so a short history misleads little.
+_PRIOR_WEIGHT = 100
 
 
 def _service() -> Column:
     protocol = F.upper(F.trim("protocol"))
     family = F.when(protocol.isin(*PROTOCOL_NAMES.values()), protocol).otherwise("other")
-    return F.concat(family, F.lit("/"), F.least("src_port", "dst_port").cast("string"))
+    return F.concat(family, F.lit("/"), F.least("src_port", "dst_port", F.lit(_PEER_PORTS_FROM)).cast("string"))
 
 
 def _cells() -> dict[str, Column]:
     """Per aspect of a flow, its histogram cell. There are two bins per doubling, numbered apart by aspect."""
     packets = F.col("packets")
     aspects = {"flow_length": packets, "packet_size": F.col("bytes") / F.greatest(packets, F.lit(1))}
-    return {
-        name: (2 * F.log2(value + 1.0)).cast("int") + index * _BINS for index, (name, value) in enumerate(aspects.items())
-    }
+    bins = {name: (2 * F.log2(value + 1.0)).cast("int") for name, value in aspects.items()}
+    return {name: index * _BINS + number for index, (name, number) in enumerate(bins.items())}
+
+
+def _histograms(flows: DataFrame) -> DataFrame:
+    """The weight of each service and of its cells, and the same for all services together."""
+    cells = _cells()
+    sightings = flows.select(
+        _service().alias("service"), F.explode(F.array(*cells.values())).alias("cell"), hour_bucket("ts").alias("hour")
+    )
+    return (
+        sightings.groupBy("service", "cell", "hour")
+        .count()
+        .groupBy("service", "cell")
+        .agg((F.sum(F.sqrt("count")) ** 2).alias("weight"))
+        .withColumn("service", F.explode(F.array("service", F.lit(_ALL_SERVICES))))
+        .groupBy("service", "cell")
+        .agg(F.round(F.sum("weight")).alias("weight"))
+        .groupBy("service")
+        .agg(
+            (F.sum("weight") / len(cells)).alias("service_weight"),
+            F.map_from_entries(F.collect_list(F.struct("cell", "weight"))).alias("cell_weights"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -50,37 +80,26 @@ class TrafficModel:
     @classmethod
     def learn(cls, flows: DataFrame, unusual_share: float = 0.01) -> TrafficModel:
         """Learn from past flows, of which about `unusual_share` end up above the threshold."""
-        cells = _cells()
-        counts = flows.select(_service().alias("service"), F.explode(F.array(*cells.values())).alias("cell"))
-        counts = counts.groupBy("service", "cell").count()
-        with_overall = counts.withColumn("service", F.explode(F.array("service", F.lit(_ALL_SERVICES))))
-        histograms = (
-            with_overall.groupBy("service", "cell")
-            .agg(F.sum("count").alias("count"))
-            .groupBy("service")
-            .agg(
-                (F.sum("count") / len(cells)).alias("service_flows"),
-                F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("cell_flows"),
-            )
-        )
-        model = cls(materialize(histograms.orderBy(F.desc("service_flows"), "service").limit(MAX_SERVICES)), float("inf"))
+        commonest = _histograms(flows).orderBy(F.desc("service_weight"), "service").limit(MAX_SERVICES)
+        model = cls(materialize(commonest), math.inf)
         threshold = model.score(flows).select(F.percentile_approx("score", 1 - unusual_share, 2_000)).first()[0]
         return model if threshold is None else replace(model, threshold=threshold)
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add `score`, the aspect that adds most to it as `main_reason`, and `unusual`. Works on a batch or a stream."""
+        """Add `score`, its largest part as `main_reason`, and `unusual`. Works on a batch or a stream."""
         overall = self.histograms.where(F.col("service") == _ALL_SERVICES).first()
-        all_flows, all_cells = (overall.service_flows, overall.cell_flows) if overall else (0, {})
+        all_weight, all_cells = (overall.service_weight, overall.cell_weights) if overall else (0, {})
         cells = _cells()
-        prior = F.lit(np.array([(all_cells.get(cell, 0) + 1) / (all_flows + _BINS) for cell in range(len(cells) * _BINS)]))
+        smoothed = np.array([all_cells.get(cell, 0) + 1 for cell in range(len(cells) * _BINS)])
+        prior = F.lit(_PRIOR_WEIGHT * smoothed / (all_weight + _BINS))
 
-        service_flows = F.coalesce("service_flows", F.lit(0))
-        chances = {"service": (service_flows + 1) / (all_flows + 1)}
+        service_weight = F.coalesce("service_weight", F.lit(0))
+        chances = {"service": service_weight / (all_weight + 1) + _UNSEEN_SERVICE_CHANCE}
         for name, cell in cells.items():
-            alike = F.coalesce(F.try_element_at("cell_flows", cell), F.lit(0))
-            chances[name] = (alike + _PRIOR_FLOWS * prior[cell]) / (service_flows + _PRIOR_FLOWS)
+            alike = F.coalesce(F.try_element_at("cell_weights", cell), F.lit(0))
+            chances[name] = (alike + prior[cell]) / (service_weight + _PRIOR_WEIGHT)
         score = sum(-F.log2(chance) for chance in chances.values())
-        least_likely = F.least(*(F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in chances.items()))
+        least_likely = F.least(*(F.struct(chance, F.lit(name).alias("name")) for name, chance in chances.items()))
 
         known = flows.join(F.broadcast(self.histograms), _service() == F.col("service"), "left")
         scored = known.select(*flows.columns, score.alias("score"), least_likely["name"].alias("main_reason"))
@@ -94,4 +113,5 @@ class TrafficModel:
     def load(cls, spark: SparkSession, path: str) -> TrafficModel:
         """Read a saved model."""
         saved = spark.read.parquet(path)
-        return cls(saved.drop("threshold"), saved.select(F.coalesce(F.max("threshold"), F.lit(float("inf")))).first()[0])
+        threshold = saved.select(F.coalesce(F.max("threshold"), F.lit(math.inf))).first()[0]
+        return cls(saved.drop("threshold"), threshold)

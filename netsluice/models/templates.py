@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsluice.functions.json_values import parse_json_object
+from netsluice.functions.json_values import json_member, parse_json_object
 from netsluice.functions.times import as_utc
 from netsluice.operators.rollups import sums
 from netsluice.operators.skew import lookup
@@ -15,22 +15,28 @@ from netsluice.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
-# Values that are variable wherever they appear, the most specific first.
+# Text that varies wherever it appears, and what stands in for it. Earlier patterns go first.
 _MASKS = {
-    "": r"\x1b\[[0-9;]*m",
-    "<TIME>": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d:\d\d)?",
-    "<IP>": r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b",
-    "<ID>": r"\b[0-9a-fA-F]{16,}\b",
-    "<NUM>": r"\d+(?:\.\d+)?",
+    r"\x1b\[[0-9;]*m": "",
+    r"(?i)\b\w*trace_id=\S*": "",
+    r'\{".*': "<JSON>",
+    r"=\S+": f"={WILDCARD}",
+    r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d:\d\d)?": "<TIME>",
+    r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b": "<IP>",
+    r"\b\d+(?:\.\d+)?\b": "<NUM>",
+    r"\b(?=[^\W\d]*+\d)\w{4,}": "<ID>",
 }
 
-# The members that lead a JSON entry's text, in both logging styles.
-_HEADLINE = ("level", "levelname", "msg", "message")
-_CLOCKS = ("time", "asctime")
+# The members that say what a JSON entry is about, in both logging styles. All others are parameters.
+_HEADLINE = ("level", "levelname", "msg", "message", "err")
 
 
 def mine_templates(
-    logs: DataFrame, incident_start: datetime, min_variants: int = 5, rare_share: float = 0.001, surge_factor: float = 3.0
+    logs: DataFrame,
+    incident_start: datetime,
+    min_variants: int = 5,
+    rare_share: float = 0.001,
+    surge_factor: float = 3.0,
 ) -> DataFrame:
     """One row per message template, with an example and its entries before and from `incident_start`.
 
@@ -81,33 +87,34 @@ def mine_templates(
 
 
 def _with_shape(logs: DataFrame) -> DataFrame:
-    """Add `shape`: the entry's words, with times, addresses, ids and numbers masked.
-
-    A JSON entry is read as its severity and message followed by its other members, so that its
-    punctuation does not make different messages look alike.
-    """
-    members = F.col("members")
-    others = F.sort_array(F.map_entries(F.map_filter(members, lambda name, _: ~name.isin(*_HEADLINE, *_CLOCKS))))
-    details = F.transform(others, lambda member: F.concat_ws("=", member.key, member.value))
-    flattened = F.concat_ws(" ", *(members[name] for name in _HEADLINE), details)
-    text = F.when(members.isNotNull(), flattened).otherwise(F.coalesce("line", F.lit("")))
-    for mask, pattern in _MASKS.items():
+    """Add `shape`: the entry's words with their values masked. Lines that repeat, as in a stack trace, count once."""
+    document = F.col("document")
+    headline = F.concat_ws(" ", *(json_member(document, name).cast("string") for name in _HEADLINE))
+    text = F.coalesce(F.nullif(headline, F.lit("")), "line", F.lit(""))
+    for pattern, mask in _MASKS.items():
         text = F.regexp_replace(text, pattern, mask)
-    parsed = logs.withColumn("members", parse_json_object(F.col("line")).try_cast("map<string,string>"))
-    return parsed.withColumn("shape", F.trim(F.regexp_replace(text, r"\s+", " ")))
+    one_line = F.array_join(F.array_distinct(F.split(text, "\n")), " ")
+    parsed = logs.withColumn("document", parse_json_object(F.col("line")))
+    return parsed.withColumn("shape", F.trim(F.regexp_replace(one_line, r"\s+", " ")))
 
 
 def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Per shape, the positions of words that are parameters although no mask caught them.
+    """Per shape, the positions of words that are parameters although no mask caught them, such as names.
 
-    A word's support is the number of equally long shapes that have it in the same position, and
-    the median support of a shape's words tells how large its family is. A word that at most one in
-    `min_variants` of the family shares is a parameter. A one-off message has no family and stays whole.
+    A slot is a position between two given neighbours in shapes of a given length. It holds a
+    parameter if at least `min_variants` different words have been seen in it.
     """
-    slot = ["length", "position", "word"]
-    split = shapes.select("shape_id", F.split("shape", " ").alias("words"))
-    words = split.select("shape_id", F.size("words").alias("length"), F.posexplode("words").alias("position", "word"))
-    supported = lookup(words, words.groupBy(*slot).agg(F.count("*").alias("support")), slot, "inner")
-    families = supported.withColumn("family", F.median("support").over(Window.partitionBy("shape_id")))
-    parameters = families.where(F.col("support") * min_variants <= F.col("family"))
+    slot = ["length", "position", "before", "after"]
+    words, position = F.col("words"), F.col("position")
+    occurrences = (
+        shapes.select("shape_id", F.split("shape", " ").alias("words"))
+        .where(F.size(words) > 1)
+        .select("*", F.posexplode(words).alias("position", "word"))
+        .withColumn("length", F.size(words))
+        .withColumns({"before": F.get(words, position - 1), "after": F.get(words, position + 1)})
+        .drop("words")
+        .fillna("")
+    )
+    variants = occurrences.groupBy(*slot).agg(F.count_distinct("word").alias("variants"))
+    parameters = lookup(occurrences, variants.where(F.col("variants") >= min_variants), slot, "left_semi")
     return parameters.groupBy("shape_id").agg(F.collect_list("position").alias("variable"))

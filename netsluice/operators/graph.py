@@ -13,7 +13,7 @@ from ipaddress import IPv4Address
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
@@ -29,6 +29,10 @@ _NEVER = np.iinfo(np.int64).max
 ship_with_tasks(__name__)
 
 
+def _numbered_ends() -> list[Column]:
+    return [ipv4_to_long("src_ip").alias("src"), ipv4_to_long("dst_ip").alias("dst")]
+
+
 def host_components(flows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Each host with the lowest address and the size of the set of hosts linked to it by any chain of flows.
 
@@ -36,7 +40,7 @@ def host_components(flows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     a host with several roots links them, and those links form the next, smaller graph. Roots are
     chosen by a fresh hash each time, so the number of steps is logarithmic even for long chains.
     """
-    links = flows.select(ipv4_to_long("src_ip").alias("src"), ipv4_to_long("dst_ip").alias("dst"))
+    links = flows.select(*_numbered_ends())
     links = links.withColumns({"src_rank": F.xxhash64("src"), "dst_rank": F.xxhash64("dst")})
     steps = []
     while True:
@@ -95,7 +99,7 @@ def host_importance(flows: DataFrame, iterations: int = 15, damping: float = 0.8
     after each number of hops, times the base of the iteration in which it set out.
     """
     pairs = flows.groupBy("src_ip", "dst_ip").agg(F.sum("bytes").alias("weight"))
-    pairs = materialize(pairs.select(ipv4_to_long("src_ip").alias("host"), ipv4_to_long("dst_ip").alias("peer"), "weight"))
+    pairs = materialize(pairs.select(*_numbered_ends(), "weight").toDF("host", "peer", "weight"))
     hosts = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct()
     units = materialize(hosts.withColumn("amount", F.lit(1.0)))
     walked = _walk(pairs.where("host != peer AND weight > 0"), units, iterations, damping)
@@ -118,7 +122,8 @@ def _walk(links: DataFrame, start: DataFrame, hops: int, damping: float) -> list
     """
     sent = links.groupBy("host").agg(F.sum("weight").alias("sent"))
     if fits_broadcast(start):
-        # With all links into a host side by side, a hop needs no shuffle. No host has more of them than there are hosts.
+        # With all links into a host side by side, a hop needs no shuffle.
+        # No host has more of them than there are hosts.
         links, join_key, offered = links.repartition("peer"), ["host"], F.broadcast
     else:
         hubs = materialize(hot_keys(links, ["host"]))
@@ -149,7 +154,7 @@ def login_reach(
     is_login = (F.col("protocol") == "TCP") & (F.col("dst_port") == port)
     logins = materialize(
         flows.where(is_login & (F.col("ts") > as_utc(since)) & (F.col("dst_ip") != origin))
-        .select(F.unix_micros("ts").alias("at"), ipv4_to_long("src_ip").alias("src"), ipv4_to_long("dst_ip").alias("dst"))
+        .select(F.unix_micros("ts").alias("at"), *_numbered_ends())
         .distinct()
         .orderBy("at", "src", "dst")
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.avro import decode_avro, encode_avro, frame_body, frame_schema_id, is_framed
 from netsluice.functions.network import flow_key
 from netsluice.functions.protobuf import decode_protobuf, encode_protobuf
-from netsluice.functions.times import DAY, floor_time
+from netsluice.functions.times import DAY, floor_time, hour_bucket
 from netsluice.operators.ordered import measure_neighbours
 from netsluice.operators.records import enforce_flow_domains
 from netsluice.operators.rollups import sums
@@ -26,6 +26,7 @@ DECODERS = {"avro": decode_avro, "protobuf": decode_protobuf}
 # Offsets are tracked in words of 64 bits, one bit per offset.
 _WORD_BITS = 6
 _WORD_KEY = ["topic", "msg_partition", "arrival_day", "word"]
+_LANES_PER_TOPIC = 1024
 
 
 def unframe_messages(messages: DataFrame) -> DataFrame:
@@ -55,6 +56,14 @@ def check_messages(messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMA
     return checked.withColumn("msg_value", F.when(F.isnotnull("reject_reason"), F.col("msg_value"))).drop("decoded")
 
 
+def message_quality(messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> DataFrame:
+    """Messages per topic, hour of arrival and verdict: `accepted`, or the reason for rejecting them."""
+    verdict = F.coalesce("reject_reason", F.lit("accepted")).alias("verdict")
+    verdicts = check_messages(messages, formats).groupBy("topic", hour_bucket("broker_ts").alias("hour_start"), verdict)
+    in_hour = F.sum("messages").over(Window.partitionBy("topic", "hour_start"))
+    return verdicts.agg(F.count("*").alias("messages")).withColumn("share", F.col("messages") / in_hour)
+
+
 def encode_flows(records: DataFrame, schema_id: int, keyed: bool = True) -> DataFrame:
     """Add `msg_key` and `msg_value`, a framed Avro message, to complete records."""
     return records.withColumns({"msg_key": _message_key(keyed), "msg_value": encode_avro(schema_id)})
@@ -69,6 +78,19 @@ def _message_key(keyed: bool) -> Column:
     return (flow_key("src_ip", "dst_ip") if keyed else F.lit(None)).cast("binary")
 
 
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """The number of messages and their first and last offset per lane, given by its `name`.
+
+    A lane is one partition of a topic. Partitions share lanes only beyond 1,024, which bounds the result.
+    """
+    lanes = messages.groupBy("topic", F.pmod("msg_partition", F.lit(_LANES_PER_TOPIC)).alias("lane")).agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+    )
+    return lanes.withColumn("name", F.concat_ws("/", "topic", "lane")).drop("topic", "lane")
+
+
 def _with_offset_bit(messages: DataFrame) -> DataFrame:
     return messages.withColumns(
         {

@@ -120,7 +120,9 @@ def availability(samples: DataFrame, target: float = AVAILABILITY_TARGET) -> Dat
 def overload_episodes(queue_readings: DataFrame, threshold: float = QUEUE_LIMIT) -> DataFrame:
     """One row per run of `readings` above `threshold`. `resolved_at` is null while the run lasts."""
     overloaded = F.col("sample_value") > threshold
-    stretches = runs(queue_readings.distinct(), ["instance_name"], "ts", minute_bucket("ts"), overloaded, "sample_value")
+    stretches = runs(
+        queue_readings.distinct(), ["instance_name"], "ts", minute_bucket("ts"), overloaded, "sample_value"
+    )
     return stretches.where("state").select(
         "instance_name",
         F.col("first").alias("fired_at"),

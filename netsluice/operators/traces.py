@@ -114,7 +114,9 @@ def critical_paths(spans: DataFrame) -> DataFrame:
     details = ["span_id", "span_name", "duration_us"]
     is_root = F.isnull("parent_span_id")
     # A root forms a group of its own and is its own anchor; any other span is anchored at its parent.
-    siblings = spans.groupBy("trace_id", is_root.alias("rooted"), F.coalesce("parent_span_id", "span_id").alias("anchor"))
+    siblings = spans.groupBy(
+        "trace_id", is_root.alias("rooted"), F.coalesce("parent_span_id", "span_id").alias("anchor")
+    )
     last_child = F.min(F.struct(-_end_us(), *details)).alias("span")
     steps = siblings.agg(last_child).select("trace_id", *(f"span.{name}" for name in details), "anchor", "rooted")
     steps = materialize(steps.withColumn("depth", (~F.col("rooted")).cast("int")))

@@ -116,7 +116,9 @@ def daily_service_mix(flows: DataFrame) -> DataFrame:
         F.least("src_port", "dst_port").alias("service_port"),
     )
     services = by_source.agg(
-        F.count("*").alias("flow_count"), F.count_distinct("src_ip").alias("sources"), F.sum("bytes").alias("total_bytes")
+        F.count("*").alias("flow_count"),
+        F.count_distinct("src_ip").alias("sources"),
+        F.sum("bytes").alias("total_bytes"),
     )
     days = flows.groupBy(utc_date("ts").alias("flow_date")).agg(F.sum("bytes").alias("day_bytes"))
     return _with_byte_share(services, days)
@@ -177,8 +179,9 @@ def explain_peak_minutes(flows: DataFrame, top: int = 3) -> DataFrame:
     )
     ranking = Window.partitionBy("minute").orderBy(F.desc("source_bytes"), "src_ip")
     return (
-        sources.select("minute", F.row_number().over(ranking).alias("source_rank"), "src_ip", "source_bytes", "main_dst_ip")
+        sources.withColumn("source_rank", F.row_number().over(ranking))
         .where(F.col("source_rank") <= top)
+        .select("minute", "source_rank", "src_ip", "source_bytes", "main_dst_ip")
         .join(broadcast_daily(whole_minutes), "minute")
     )
 

@@ -19,7 +19,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def all_plans() -> dict[str, Plan]:
     """Every plan by name: the public functions of this package's modules, apart from `common`."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name != "common"]
+    modules = [import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

@@ -75,7 +75,8 @@ def smoothed_source_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 SMOOTHED_SOURCE_BASELINES_SQL = """
 WITH RECURSIVE hours AS (
     SELECT *, row_number() OVER (PARTITION BY src_ip ORDER BY hour_start) AS step
-    FROM (SELECT src_ip, date_trunc('hour', ts) AS hour_start, sum(bytes)::DOUBLE AS bytes FROM stored_flows GROUP BY ALL)),
+    FROM (SELECT src_ip, date_trunc('hour', ts) AS hour_start, sum(bytes)::DOUBLE AS bytes FROM stored_flows
+          GROUP BY ALL)),
 levels AS (
     SELECT src_ip, step AS active_hours, bytes AS level_bytes, 0::BIGINT AS surges, NULL::TIMESTAMPTZ AS last_surge
     FROM hours WHERE step = 1

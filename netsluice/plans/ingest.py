@@ -18,9 +18,18 @@ from netsluice.schemas import STORED_FLOW
 from netsluice.sources.brokers import FolderBroker
 from netsluice.sources.datasets import read_table, replay_in_order
 from netsluice.sources.scratch import new_folder
-from netsluice.store.flows import CONSUMED, FLOW_TABLES, FLOWS, MINUTES, QUARANTINE, TALKERS, append_flows, ingest_backlog
+from netsluice.store.flows import (
+    CONSUMED,
+    FLOW_TABLES,
+    FLOWS,
+    MINUTES,
+    QUARANTINE,
+    TALKERS,
+    append_flows,
+    ingest_backlog,
+)
 from netsluice.store.tables import Store
-from netsluice.streaming.ingest import stream_ingest, stream_replay
+from netsluice.streaming.ingest import stream_ingest
 from netsluice.streaming.jobs import UNTIL_DRAINED
 
 
@@ -45,8 +54,9 @@ def ingest_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         list(arrivals)
         raise RehearsedCrash
 
+    first_run = stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, on_stored=crash_with_messages_unread)
     try:
-        stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, on_stored=crash_with_messages_unread).awaitTermination()
+        first_run.awaitTermination()
     except StreamingQueryException as failure:
         if RehearsedCrash.__name__ not in str(failure):
             raise
@@ -81,7 +91,9 @@ def ingest_backlog_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_backlog(store, backlog)
     from_message = F.isnotnull("msg_offset")
     days = store.scan(FLOWS).groupBy("day")
-    return days.agg(F.count_if(~from_message).alias("rows_before"), F.count_if(from_message).alias("rows_added"), *flow_totals())
+    return days.agg(
+        F.count_if(~from_message).alias("rows_before"), F.count_if(from_message).alias("rows_added"), *flow_totals()
+    )
 
 
 def replay_after_offset_reset(
@@ -94,7 +106,7 @@ def replay_after_offset_reset(
     store, broker = new_store(spark).create(*FLOW_TABLES), message_backlog(spark, data_dir)
     ingest_backlog(store, broker.read([AVRO_TOPIC]).where(F.col("broker_ts") < lost_at), {AVRO_TOPIC: "avro"})
     read_twice = mark_seen(broker.read([AVRO_TOPIC], since=rewind_to), store.scan(CONSUMED)).where("seen")
-    stream_replay(broker, store, rewind_to, flush_interval=UNTIL_DRAINED).awaitTermination()
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, rewind_to=rewind_to).awaitTermination()
 
     no_bytes = F.lit(0).cast("long").alias("bytes")
     messages = (

@@ -37,7 +37,9 @@ def cluster_source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_sources(read_flows(spark, data_dir)).select("src_ip", "flow_count", "cluster_id")
 
 
-def forecast_hourly_bytes(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 9, 28, tzinfo=UTC)) -> DataFrame:
+def forecast_hourly_bytes(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 9, 28, tzinfo=UTC)
+) -> DataFrame:
     """The two days after `cutoff` as forecast from the days before it, beside what happened."""
     return forecast_hourly(read_flows(spark, data_dir), cutoff)
 

@@ -39,6 +39,11 @@ def _decode_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return decoded.select("msg_partition", "msg_offset", "decoded", *FLOW_FIELDS)
 
 
+def message_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's hourly share of accepted and rejected messages by reason, to notice a broken producer."""
+    return messages.message_quality(read_table(spark, data_dir, "flow_messages"))
+
+
 def audit_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing messages and load in each partition of each topic."""
     return messages.audit_offsets(read_table(spark, data_dir, "flow_messages"))

@@ -20,13 +20,24 @@ COUNTER_RATES_SQL = """
 SELECT metric, instance_name, url_path, date_trunc('minute', ts) AS minute,
        sum(if(step < 0, sample_value, step)) AS increase, count(*) FILTER (step < 0) AS resets,
        increase / (sum(span_us) / 1e6) AS per_second
-FROM (SELECT *, sample_value - lag(sample_value) OVER series AS step, epoch_us(ts) - epoch_us(lag(ts) OVER series) AS span_us
+FROM (SELECT *, sample_value - lag(sample_value) OVER series AS step,
+             epoch_us(ts) - epoch_us(lag(ts) OVER series) AS span_us
       FROM (SELECT DISTINCT * FROM metric_samples WHERE ends_with(metric, '_total') AND isfinite(sample_value))
       WINDOW series AS (PARTITION BY metric, instance_name, url_path ORDER BY ts))
 WHERE span_us IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
 
+def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = metrics.QUEUE_LIMIT) -> DataFrame:
+    """The samples at which a sink queue was above its bound."""
+    return metrics.threshold_alerts(read_table(spark, data_dir, "metric_samples"), threshold=threshold)
+
+
+THRESHOLD_ALERTS_SQL = """
+SELECT * FROM metric_samples WHERE metric = 'sink_queue_size' AND isfinite(sample_value) AND sample_value > 50000
+"""
+
+
 def queue_alerts_with_logs(spark: SparkSession, data_dir: str, threshold: float = metrics.QUEUE_LIMIT) -> DataFrame:
     """Every reading of an overfull sink queue, with the errors logged just before it."""
     samples, logs = read_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "container_logs")
@@ -51,7 +62,8 @@ def instance_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INSTANCE_AVAILABILITY_SQL = """
 WITH probes AS (
-    SELECT *, sample_value = 0 AND coalesce(lag(sample_value) OVER (PARTITION BY instance_name ORDER BY ts), 1) = 1 AS fell,
+    SELECT *,
+           sample_value = 0 AND coalesce(lag(sample_value) OVER (PARTITION BY instance_name ORDER BY ts), 1) = 1 AS fell,
            coalesce(min(ts) FILTER (sample_value = 1) OVER (PARTITION BY instance_name ORDER BY ts DESC),
                     max(ts) OVER (PARTITION BY instance_name)) AS back_at
     FROM (SELECT DISTINCT * FROM metric_samples WHERE metric = 'up' AND url_path = '' AND sample_value IN (0, 1)))

@@ -28,7 +28,8 @@ def subnet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUBNET_TRAFFIC_SQL = f"""
 WITH flows AS (
-    SELECT *, src - src % (1::BIGINT << (32 - prefix_len)) AS src_net, dst - dst % (1::BIGINT << (32 - prefix_len)) AS dst_net
+    SELECT *, src - src % (1::BIGINT << (32 - prefix_len)) AS src_net,
+           dst - dst % (1::BIGINT << (32 - prefix_len)) AS dst_net
     FROM (SELECT {address_number_sql("src_ip")} AS src, {address_number_sql("dst_ip")} AS dst, bytes,
                  unnest([8, 16, 24]) AS prefix_len FROM stored_flows)),
 ends AS (

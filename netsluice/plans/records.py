@@ -69,7 +69,9 @@ def quarantine_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.scan(publishing.REFUSED_RECORDS).select("record_id", "agent", "bad_field", "reject_reason")
 
 
-def publish_keyed_messages(spark: SparkSession, data_dir: str, schema_id: int = publishing.DEFAULT_SCHEMA_ID) -> DataFrame:
+def publish_keyed_messages(
+    spark: SparkSession, data_dir: str, schema_id: int = publishing.DEFAULT_SCHEMA_ID
+) -> DataFrame:
     """Publish the records between different hosts as keyed Avro messages, and read the messages back."""
     broker = FolderBroker(spark, new_folder(spark, "broker"))
     records = read_table(spark, data_dir, "agent_records")

@@ -10,7 +10,9 @@ from netsluice.sources.datasets import read_table, stream_table
 from netsluice.streaming.deliveries import delivery_delays, match_deliveries
 from netsluice.streaming.jobs import UNTIL_DRAINED
 
-_SPANS = "SELECT DISTINCT *, epoch_us(started_at) AS from_us, epoch_us(started_at) + duration_us AS until_us FROM trace_spans"
+_SPANS = """
+SELECT DISTINCT *, epoch_us(started_at) AS from_us, epoch_us(started_at) + duration_us AS until_us FROM trace_spans
+"""
 
 
 def trace_hop_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def trace_critical_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACE_CRITICAL_PATHS_SQL = f"""
 WITH RECURSIVE spans AS ({_SPANS}),
 last_children AS (
-    SELECT * FROM spans QUALIFY row_number() OVER (PARTITION BY trace_id, parent_span_id ORDER BY until_us DESC, span_id) = 1),
+    SELECT * FROM spans
+    QUALIFY row_number() OVER (PARTITION BY trace_id, parent_span_id ORDER BY until_us DESC, span_id) = 1),
 paths AS (
     SELECT trace_id, span_id, span_id AS root_span_id, 0 AS depth, span_name, duration_us
     FROM spans WHERE parent_span_id IS NULL
@@ -77,7 +80,8 @@ def stream_trace_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TRACE_DELIVERIES_SQL = f"""
-WITH published AS (SELECT trace_id, min(started_at) AS published_at FROM trace_spans WHERE span_name = 'publish' GROUP BY 1),
+WITH published AS (SELECT trace_id, min(started_at) AS published_at FROM trace_spans WHERE span_name = 'publish'
+                   GROUP BY 1),
 claimed AS (
     SELECT linked AS trace_id, min(until_us) AS stored_us, count(DISTINCT (trace_id, span_id)) AS inserts
     FROM (SELECT *, unnest(linked_traces) AS linked FROM ({_SPANS}) WHERE span_name = 'insert') GROUP BY linked)

@@ -42,7 +42,9 @@ FROM (SELECT *, unnest([1, 300, 3600]) AS interval_seconds FROM stored_flows) GR
 """
 
 
-def raw_flow_lookup(spark: SparkSession, data_dir: str, src_ip: str = "10.0.0.10", dst_ip: str = "172.31.0.1") -> DataFrame:
+def raw_flow_lookup(
+    spark: SparkSession, data_dir: str, src_ip: str = "10.0.0.10", dst_ip: str = "172.31.0.1"
+) -> DataFrame:
     """Every raw row from one address to another."""
     return traffic.raw_flow_lookup(read_flows(spark, data_dir), src_ip, dst_ip)
 
@@ -88,7 +90,8 @@ def daily_service_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_SERVICE_MIX_SQL = """
 SELECT *, total_bytes / nullif(sum(total_bytes) OVER (PARTITION BY flow_date), 0) AS byte_share
 FROM (SELECT ts::DATE AS flow_date,
-             translate(trim(protocol, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS protocol_name,
+             translate(trim(protocol, ' '),
+                       'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS protocol_name,
              least(src_port, dst_port) AS service_port,
              count(*) AS flow_count, count(DISTINCT src_ip) AS sources, sum(bytes)::BIGINT AS total_bytes
       FROM stored_flows GROUP BY ALL)

@@ -115,11 +115,15 @@ FROM minute_partials GROUP BY minute_start
 """
 
 
-def expire_raw_flows(spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = upkeep.RETENTION_DAYS) -> DataFrame:
+def expire_raw_flows(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = upkeep.RETENTION_DAYS
+) -> DataFrame:
     """Apply retention to the stored flows, and report what each day lost and what the rollup still knows."""
-    store = _flow_store(read_flows(spark, data_dir))
-    before = store.scan(FLOWS).groupBy("day").count()
+    flows = read_flows(spark, data_dir)
+    store = _flow_store(flows)
     upkeep.expire_flows(store, now, days)
+    store.discard_own_retired()
+    before = flows.groupBy(day_key("ts").alias("day")).count()
     after = store.scan(FLOWS).groupBy("day").agg(F.count("*").alias("rows_kept"), F.sum("bytes").alias("bytes_kept"))
     report = before.join(after, "day", "left").join(_daily_rollup_bytes(store), "day", "left").fillna(0)
     removed = (F.col("count") - F.col("rows_kept")).alias("rows_removed")
@@ -127,14 +131,17 @@ def expire_raw_flows(spark: SparkSession, data_dir: str, now: datetime = AS_OF,
 
 
 EXPIRE_RAW_FLOWS_SQL = f"""
-SELECT strftime(ts, '%Y%m%d')::INT AS day, count(*) FILTER (kept) AS rows_kept, count(*) FILTER (NOT kept) AS rows_removed,
+SELECT strftime(ts, '%Y%m%d')::INT AS day, count(*) FILTER (kept) AS rows_kept,
+       count(*) FILTER (NOT kept) AS rows_removed,
        coalesce(sum(bytes) FILTER (kept), 0)::BIGINT AS bytes_kept, sum(bytes)::BIGINT AS rollup_bytes
 FROM (SELECT *, date_trunc('second', ts) + INTERVAL 180 DAY > TIMESTAMPTZ '{AS_OF}' AS kept FROM stored_flows)
 GROUP BY 1
 """
 
 
-def truncate_raw_flows(spark: SparkSession, data_dir: str, at: datetime = datetime(2026, 9, 23, tzinfo=UTC)) -> DataFrame:
+def truncate_raw_flows(
+    spark: SparkSession, data_dir: str, at: datetime = datetime(2026, 9, 23, tzinfo=UTC)
+) -> DataFrame:
     """Empty the raw table at a moment in the history, go on loading, and compare raw rows with the rollup."""
     flows = read_flows(spark, data_dir)
     store = _flow_store(flows.where(F.col("ingested_at") < at))

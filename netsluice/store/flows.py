@@ -3,15 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsluice.operators.messages import TOPIC_FORMATS, check_messages, mark_seen, merge_bitmaps, position_bitmaps
+from netsluice.operators.messages import (
+    TOPIC_FORMATS,
+    check_messages,
+    mark_seen,
+    merge_bitmaps,
+    offset_ranges,
+    position_bitmaps,
+)
 from netsluice.operators.records import accepted, rejected, stamp_ingest_time
 from netsluice.operators.rollups import merge_minutes, merge_talkers, minute_rollup, talker_rollup
 from netsluice.operators.sketches import daily_host_sketches, merge_host_sketches
-from netsluice.schemas import BIGINT, BINARY, DATE, INT, MINUTE_TOTALS, POSITION, STORED_FLOW, TALKER_TOTALS, TEXT, TIME, columns
+from netsluice.schemas import (
+    BIGINT,
+    BINARY,
+    DATE,
+    INT,
+    MINUTE_TOTALS,
+    POSITION,
+    STORED_FLOW,
+    TALKER_TOTALS,
+    TEXT,
+    TIME,
+    columns,
+)
 from netsluice.sources.scratch import cached
 from netsluice.store.tables import Receipt, Store, Table
 
@@ -69,21 +89,30 @@ def append_host_sketches(store: Store, flows: DataFrame, receipt: Receipt | None
 
 
 def store_messages(store: Store, checked: DataFrame, receipt: Receipt | None = None) -> int:
-    """Store the valid records from `check_messages`, quarantine the other messages, and return how many there were."""
-    with cached(checked):
-        count = checked.count()
+    """Store the valid records from `check_messages`, quarantine the other messages, and return how many were new.
+
+    No position is ever stored twice, whichever job consumed it before. Usually all offsets lie
+    above the store's high-water marks, and nothing has to be looked up to know that. A topic has
+    one consumer at a time.
+    """
+    with ExitStack() as caches:
+        lanes = offset_ranges(caches.enter_context(cached(checked))).collect()
+        count, highest = sum(lane.messages for lane in lanes), store.snapshot().marks
+        if any(lane.name in highest and lane.first_offset <= highest[lane.name] for lane in lanes):
+            checked = caches.enter_context(cached(_unseen(store, checked)))
+            count = checked.count()
         if count:
             bookkeeping = {QUARANTINE: rejected(checked), CONSUMED: position_bitmaps(checked)}
-            store.commit(flow_additions(accepted(checked)) | bookkeeping, receipt=receipt)
+            marks = {lane.name: lane.last_offset for lane in lanes}
+            store.commit(flow_additions(accepted(checked)) | bookkeeping, receipt=receipt, marks=marks)
     return count
 
 
-def unseen_messages(store: Store, messages: DataFrame) -> DataFrame:
-    """The messages whose position the store has not consumed. Only their days of arrival are looked up."""
-    consumed = store.scan_days_of(CONSUMED, messages, "broker_ts")
-    return mark_seen(messages, consumed).where(~F.col("seen")).drop("seen")
+def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> int:
+    """Catch up in one batch run and return the number of new messages. Those seen before are not even decoded."""
+    return store_messages(store, check_messages(_unseen(store, messages), formats))
 
 
-def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> int:
-    """Catch up in one batch run. Messages that were consumed before are skipped, so it is safe to repeat."""
-    return store_messages(store, check_messages(unseen_messages(store, messages), formats))
+def _unseen(store: Store, messages: DataFrame) -> DataFrame:
+    consumed = store.scan_days_of(CONSUMED, messages, "broker_ts")
+    return mark_seen(messages, consumed).where(~F.col("seen")).drop("seen")

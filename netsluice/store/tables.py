@@ -31,7 +31,9 @@ from netsluice.session import configure
 from netsluice.sources.files import Folder
 
 _VERSIONS = "_versions"
-_MAX_FILE_ROWS = 20_000_000
+
+# Version 2 pages store sorted times and offsets as differences, which saves about a third of the space.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "maxRecordsPerFile": "20000000"}
 
 # A local disk checks for the target before it renames, so threads of one process take turns.
 _PUBLISHING = Lock()
@@ -84,11 +86,12 @@ class Receipt(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a store: the folders ("parts") of each table, and each writer's last receipt."""
+    """One version of a store: the folders ("parts") of each table, each writer's last receipt, and high-water marks."""
 
     version: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     def parts(self, table: Table) -> list[str]:
         if table.name not in self.tables:
@@ -98,6 +101,20 @@ class Snapshot:
     def holds(self, receipt: Receipt | None) -> bool:
         return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.number
 
+    def changed(
+        self, added: dict[str, list[str]], retired: set[str], receipt: Receipt | None, marks: Mapping[str, int]
+    ) -> Snapshot:
+        """The version that follows this one."""
+        if retired.difference(*self.tables.values()):
+            raise ConflictError("another job has already replaced some of these parts")
+        tables = {
+            name: [part for part in self.tables.get(name, []) if part not in retired] + added.get(name, [])
+            for name in self.tables | added
+        }
+        raised = {name: max(mark, self.marks.get(name, mark)) for name, mark in marks.items()}
+        receipts = self.receipts | ({receipt.writer: receipt.number} if receipt else {})
+        return Snapshot(self.version + 1, tables, receipts, self.marks | raised)
+
 
 def part_day(part: str) -> int:
     """The day of a part of a table that is split by day."""
@@ -116,22 +133,25 @@ class Store:
         self.spark = configure(spark)
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._known: Snapshot | None = None
+        self._known = Snapshot()
         self._own_parts: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The latest version."""
-        known = self._known or Snapshot()
-        version = known.version if self._known else max(self._stored_versions(), default=0)
+        known = self._known
+        # Probing on from the last version seen saves listing them all, unless it has been reclaimed since.
+        still_stored = self._folder.exists(_version_file(known.version))
+        version = known.version if still_stored else max(self._stored_versions(), default=0)
         while self._folder.exists(_version_file(version + 1)):
             version += 1
-        self._known = known if version == known.version else self._load(version)
-        return self._known
+        if version != known.version:
+            known = self._known = self._load(version)
+        return known
 
     def create(self, *tables: Table) -> Store:
         """Add those of `tables` that are absent, empty. Existing tables keep their rows."""
         if any(table.name not in self.snapshot().tables for table in tables):
-            self._publish({table.name: [] for table in tables}, set(), None)
+            self._publish({table.name: [] for table in tables}, set(), None, {})
         return self
 
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -173,16 +193,21 @@ class Store:
         if not parts:
             return []
         part = F.regexp_extract("_metadata.file_path", rf"({table.name}/write=\w+(?:/day=\d+)?)/[^/]+$", 1)
-        return sorted(row[0] for row in self.read_parts(table, parts).where(condition).select(part).distinct().collect())
+        holding = self.read_parts(table, parts).where(condition).select(part).distinct()
+        return sorted(name for (name,) in holding.collect())
 
     def part_bytes(self, part: str) -> int:
         """The space that a part takes."""
         return self._folder.size(part)
 
     def commit(
-        self, add: Mapping[Table, DataFrame], retire: Iterable[str] = (), receipt: Receipt | None = None
+        self,
+        add: Mapping[Table, DataFrame],
+        retire: Iterable[str] = (),
+        receipt: Receipt | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> bool:
-        """Append rows to tables and take parts out of them, as one change.
+        """Append rows to tables, take parts out of them and raise high-water marks, as one change.
 
         Returns False, changing nothing, if the store already holds `receipt`. Parts that other
         jobs appended in the meantime are kept.
@@ -194,7 +219,8 @@ class Store:
                 table.name: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
                 for table, rows in add.items()
             }
-        return self._publish({name: write.result() for name, write in writes.items()}, set(retire), receipt)
+        added = {name: write.result() for name, write in writes.items()}
+        return self._publish(added, set(retire), receipt, marks or {})
 
     def discard_own_retired(self) -> None:
         """Free the space of parts that this very object wrote and that have been retired since.
@@ -234,30 +260,23 @@ class Store:
             rows, split = _spread_by_day(rows.withColumn("day", day_key(table.day_of)), table.day_of), ["day"]
         if table.order_by:
             rows = rows.sortWithinPartitions(*split, *table.order_by)
-        writer = rows.write.option("maxRecordsPerFile", _MAX_FILE_ROWS)
-        writer.parquet(f"{self.root}/{write}", partitionBy=split, compression="zstd")
+        rows.write.options(**_FILE_OPTIONS).parquet(f"{self.root}/{write}", partitionBy=split)
         return self._day_parts(write) if table.day_of else [write]
 
     def _day_parts(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("day=")]
 
-    def _publish(self, added: dict[str, list[str]], retired: set[str], receipt: Receipt | None) -> bool:
+    def _publish(
+        self, added: dict[str, list[str]], retired: set[str], receipt: Receipt | None, marks: Mapping[str, int]
+    ) -> bool:
         with _PUBLISHING:
-            while True:
-                base = self.snapshot()
-                if base.holds(receipt):
-                    return False
-                if retired.difference(*base.tables.values()):
-                    raise ConflictError(f"another job rewrote the same parts of {self.root}")
-                tables = {
-                    name: [part for part in base.tables.get(name, []) if part not in retired] + added.get(name, [])
-                    for name in base.tables | added
-                }
-                following = Snapshot(base.version + 1, tables, base.receipts | dict([receipt] if receipt else []))
+            while not (base := self.snapshot()).holds(receipt):
+                following = base.changed(added, retired, receipt, marks)
                 if self._folder.publish_text(_version_file(following.version), json.dumps(asdict(following))):
                     self._known = following
                     self._own_parts.update(*added.values())
                     return True
+        return False
 
     def _stored_versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._folder.names(_VERSIONS) if name.endswith(".json")]

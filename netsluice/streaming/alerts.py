@@ -88,7 +88,9 @@ def stream_queue_episodes(
     return start_job(QUEUE_EPISODES.name, readings(samples, QUEUE_METRIC), store, tables, write, flush_interval)
 
 
-def _update_episodes(store: Store, arrived: DataFrame, oldest_new: DataFrame, threshold: float, receipt: Receipt) -> None:
+def _update_episodes(
+    store: Store, arrived: DataFrame, oldest_new: DataFrame, threshold: float, receipt: Receipt
+) -> None:
     oldest = _earliest(oldest_new)
     if oldest is None:
         return

@@ -37,7 +37,9 @@ def drop_resent_messages(
     return stream_into(distinct_stream(contents), store, UNIQUE_MESSAGES, flush_interval=flush_interval)
 
 
-def match_deliveries(spans: DataFrame, store: Store, flush_interval: timedelta | None = FLUSH_INTERVAL) -> StreamingQuery:
+def match_deliveries(
+    spans: DataFrame, store: Store, flush_interval: timedelta | None = FLUSH_INTERVAL
+) -> StreamingQuery:
     """Store a trace in `DELIVERIES` once both its publish span and an insert that lists it have arrived."""
     traces = (
         distinct_stream(delivery_events(spans).drop("faulty"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netsluice.functions.times import as_utc
 from netsluice.operators.messages import AVRO_TOPIC, check_messages
 from netsluice.sources.brokers import Broker
-from netsluice.store.flows import FLOW_TABLES, store_messages, unseen_messages
+from netsluice.store.flows import FLOW_TABLES, store_messages
 from netsluice.store.tables import Receipt, Store
 from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
 
@@ -22,13 +22,18 @@ def stream_ingest(
     topic: str = AVRO_TOPIC,
     wire_format: str = "avro",
     flush_interval: timedelta | None = FLUSH_INTERVAL,
+    rewind_to: datetime | None = None,
     on_stored: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Consume `topic` into the flow store, from the earliest offset or from where the last run stopped.
 
     The broker carries the connection's security options. Tables that are absent are created. Each
     batch reaches the raw table, both rollups and the quarantine in one commit, so a stop at any
-    moment loses and doubles nothing. `on_stored` is called with the number of messages after each
+    moment loses and doubles nothing.
+
+    `rewind_to` abandons a broken position and starts a new one at that time of arrival; pass the
+    same time again to resume from it. Messages that the store already holds are skipped, so it is
+    safe to rewind too far. `on_stored` is called with the number of new messages after each
     commit, before Spark records the batch as done.
     """
 
@@ -37,26 +42,6 @@ def stream_ingest(
         if on_stored:
             on_stored(count)
 
-    messages = check_messages(broker.stream([topic]), {topic: wire_format})
-    return start_job(f"ingest-{topic}", messages, store, FLOW_TABLES, write, flush_interval)
-
-
-def stream_replay(
-    broker: Broker,
-    store: Store,
-    rewind_to: datetime,
-    topic: str = AVRO_TOPIC,
-    wire_format: str = "avro",
-    flush_interval: timedelta | None = FLUSH_INTERVAL,
-) -> StreamingQuery:
-    """Take over from a consumer whose position was lost: read again from `rewind_to` and store what is new.
-
-    Messages whose position the store has consumed before are skipped, so it is safe to rewind too
-    far. Stop the topic's other consumer first.
-    """
-
-    def write(batch: DataFrame, receipt: Receipt) -> None:
-        store_messages(store, check_messages(unseen_messages(store, batch), {topic: wire_format}), receipt)
-
-    name = f"replay-{topic}-{as_utc(rewind_to):%Y%m%dT%H%M%S%f}"
-    return start_job(name, broker.stream([topic], since=rewind_to), store, FLOW_TABLES, write, flush_interval)
+    name = f"ingest-{topic}" if rewind_to is None else f"ingest-{topic}-from-{as_utc(rewind_to):%Y%m%dT%H%M%S%f}"
+    messages = check_messages(broker.stream([topic], since=rewind_to), {topic: wire_format})
+    return start_job(name, messages, store, FLOW_TABLES, write, flush_interval)

@@ -110,7 +110,7 @@ def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def drain_and_stop(query: StreamingQuery) -> None:
-    """Store everything that has arrived, then stop. A plain `stop` loses nothing either, but leaves it for the next start."""
+    """Store everything that has arrived, then stop. A plain `stop` leaves it for the next start."""
     try:
         query.processAllAvailable()
     finally:

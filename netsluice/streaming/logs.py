@@ -21,6 +21,8 @@ def ship_logs(output: DataFrame, store: Store, flush_interval: timedelta | None
     return stream_into(label_logs(output), store, LOGS, flush_interval=flush_interval)
 
 
-def stream_log_levels(output: DataFrame, store: Store, flush_interval: timedelta | None = FLUSH_INTERVAL) -> StreamingQuery:
+def stream_log_levels(
+    output: DataFrame, store: Store, flush_interval: timedelta | None = FLUSH_INTERVAL
+) -> StreamingQuery:
     """Keep the number of entries per hour, container and severity in `LOG_LEVELS`."""
     return stream_into(label_logs(output).drop("stream"), store, LOG_LEVELS, log_level_counts, flush_interval)

@@ -18,7 +18,8 @@ HOSTS = (
     "0.0.0.0 9.255.255.255 10.0.0.9 10.0.0.10 10.0.0.22 10.0.0.100 10.0.1.0 10.0.63.255 10.0.64.0 10.1.0.0 "
     "100.64.0.1 172.31.0.1 172.31.0.10 255.255.255.255"
 ).split()
-BAD_ADDRESSES = ["256.0.0.1", "10.0.0", "10.0.0.1.2", "::1", "010.0.0.1", "10.0.0.1 ", "10.0.0.1\n", "١٠.0.0.1", "", None]
+BAD_ADDRESSES = ["256.0.0.1", "10.0.0", "10.0.0.1.2", "::1", "010.0.0.1"]
+BAD_ADDRESSES += ["10.0.0.1 ", "10.0.0.1\n", "１０.0.0.1", "", None]
 
 GOOD_TIMES = [
     "2026-09-30T10:00:00Z",
@@ -130,7 +131,8 @@ def _near(rng: Random, moment):
 
 
 def _flows(rng: Random) -> list[tuple]:
-    edges = [NOW, NOW - timedelta(7), NOW - timedelta(180), at("2026-09-22 06:00"), at("1970-01-01"), at("2026-03-08 05:30")]
+    edges = [NOW, NOW - timedelta(7), NOW - timedelta(180), at("2026-09-22 06:00")]
+    edges += [at("1970-01-01"), at("2026-03-08 05:30")]
     edges += [at("2026-09-16") + timedelta(day) for day in range(15)]
     rows = []
     for _ in range(700):
@@ -139,13 +141,17 @@ def _flows(rng: Random) -> list[tuple]:
         ports = rng.choice([0, 65_535]), rng.choice([22, 22, 443])
         protocol = rng.choice(["TCP"] * 8 + ["tcp", " TCP ", "", "é\t"])
         counters = rng.choice([0, 100, 100, 400, 7_000]), rng.choice([0, 3, 4])
-        rows.append((ts, *ends, *ports, protocol, *counters, ts + rng.choice([-1, 0, 99, 100, 120_000, 3_600_000]) * MS))
+        rows.append(
+            (ts, *ends, *ports, protocol, *counters, ts + rng.choice([-1, 0, 99, 100, 120_000, 3_600_000]) * MS)
+        )
     for minute, sources, packets in (("09:00", 20, 2_500), ("09:01", 19, 9_000), ("09:02", 25, 10)):
         rows += [flow(minute, f"198.51.{n % 4}.{n}", "172.31.0.1", 900, packets) for n in range(sources)]
     for scanner, targets in (("203.0.113.1", 20), ("203.0.113.2", 19)):
         rows += [flow("08:59:59.999", scanner, f"203.0.114.{n % 3}", port=n) for n in range(targets)]
     for caller, beat, jitter in ((1, 10_000, 0), (2, 9_999, 0), (3, 2_000_000, 90_000), (4, 60_000, 9_000)):
-        rows += [flow(at("2026-09-29 23:59") + (n * beat + n % 2 * jitter) * MS, f"192.0.2.{caller}") for n in range(10)]
+        rows += [
+            flow(at("2026-09-29 23:59") + (n * beat + n % 2 * jitter) * MS, f"192.0.2.{caller}") for n in range(10)
+        ]
     return rows + [flow("2026-01-05", "7.7.7.7", "7.7.7.7", size=0)]
 
 
@@ -195,7 +201,9 @@ def _packets(rng: Random) -> list[tuple]:
 
 
 def _minute_partials(rng: Random) -> list[tuple]:
-    moments = [at(edge) + timedelta(minutes=n) for edge in ("2026-09-29 12:00", "00:00", "12:00") for n in range(-70, 70)]
+    moments = [
+        at(edge) + timedelta(minutes=n) for edge in ("2026-09-29 12:00", "00:00", "12:00") for n in range(-70, 70)
+    ]
     return [(moment, rng.choice([0] + [1_000] * 30 + [90_000]), 2) for moment in moments if rng.random() < 0.7]
 
 
@@ -205,9 +213,11 @@ def _logs(rng: Random, records: list[tuple]) -> list[tuple]:
         payload = {"link": {"bytes": 1}, **dict(zip(FIELDS, record))}
         payload["packets"] = rng.choice([record[7]] * 9 + ["0012", "+1", "1.0", 1.0, True, 2**63, 2**63 // 1000])
         payload["protocol"] = rng.choice([record[5]] * 9 + [6])
-        printed.append(rng.choice([""] * 9 + [" "]) + LINE_PREFIX + json.dumps(payload) + rng.choice([""] * 8 + [" ", "x"]))
-    names = ["/flow-agent-1"] * 5 + ["/flow-sink-1"] * 5
-    names += ["/flow-agent-10", "/flow-sink-2", "flow-agent-1", "/Flow-agent-1", "/overflow-1", "//flow-1", "/", "", None]
+        printed.append(
+            rng.choice([""] * 9 + [" "]) + LINE_PREFIX + json.dumps(payload) + rng.choice([""] * 8 + [" ", "x"])
+        )
+    names = ["/flow-agent-1"] * 5 + ["/flow-sink-1"] * 5 + ["/flow-agent-10", "/flow-sink-2"]
+    names += ["flow-agent-1", "/Flow-agent-1", "/overflow-1", "//flow-1", "/", "", None]
     edges = [NOW, at("11:00:30"), at("11:50"), at("11:55"), NOW - timedelta(7), NOW - timedelta(9)]
     lines = printed + (JSON_LINES + NOT_JSON_OBJECTS + TEXT_LINES) * 8
     rows = [(_near(rng, rng.choice(edges)), rng.choice(names), rng.choice(["stdout", None]), line) for line in lines]
@@ -216,7 +226,8 @@ def _logs(rng: Random, records: list[tuple]) -> list[tuple]:
 
 def _requests(rng: Random) -> list[tuple]:
     paths = ["/api/v1/bandwidth-per-minute"] * 5 + ["/api/v1/top-talkers"] * 2 + ["/health", "/HEALTH", None]
-    texts = [None, None, "1", "500", "501", "1023", "1440", "1441", "0", "", "-5", "+5", "5 ", "5\n", "５", "9" * 25, "0" * 25 + "7"]
+    texts = [None, None, "1", "500", "501", "1023", "1440", "0" * 25 + "7"]
+    texts += ["1441", "0", "", "-5", "+5", "5 ", "5\n", "５", "9" * 25]
     rows = [
         (
             number,
@@ -240,9 +251,10 @@ def _samples(rng: Random) -> list[tuple]:
         "sink_queue_size": [0.0, 50_000.0, 50_000.5, 70_000.0, 90_000.0],
         "up": [0.0, 0.0, -0.0, 1.0, 1.0, 0.5],
     }
+    series = [("flow-sink-1", "", 150), ("flow-sink-1", "/x", 20), ("flow-sink-2", "", 30), ("z", "", 1)]
     rows = []
     for metric, usual in values.items():
-        for instance, path, count in (("flow-sink-1", "", 150), ("flow-sink-1", "/x", 20), ("flow-sink-2", "", 30), ("z", "", 1)):
+        for instance, path, count in series:
             moment = at("11:50")
             for _ in range(count):
                 rows.append((moment, metric, instance, path, rng.choice(usual * 5 + odd)))
@@ -260,7 +272,9 @@ def _spans(rng: Random) -> list[tuple]:
             links = rng.choice([None, [], [None], [f"t{rng.randrange(60)}"] * 2, ["t1", None, f"t{rng.randrange(60)}"]])
             attrs = rng.choice([None, {"row_count": 1, "fault": None}, {"row_count": None, "fault": ""}])
             names = rng.choice(["agent", "sink"]), rng.choice(["publish", "insert", "tick", "Publish"])
-            rows.append((f"s{span}", f"t{trace}", parent, *names, start, rng.choice([0, 7, 500_000, 4_000_000]), attrs, links))
+            rows.append(
+                (f"s{span}", f"t{trace}", parent, *names, start, rng.choice([0, 7, 500_000, 4_000_000]), attrs, links)
+            )
     chain = [(f"c{n}", "deep", f"c{n - 1}" if n else None, "api", "call", NOW, 100 - n, None, None) for n in range(33)]
     circle = [(f"c{n}", "circle", f"c{(n + 1) % 3}", "api", "call", NOW, 5, None, None) for n in range(3)]
     return rows + chain + circle

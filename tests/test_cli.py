@@ -23,7 +23,7 @@ def test_from_records_to_answers(run, tmp_path):
     run("publish ~/records --broker ~/broker --aside ~/aside")
     run("publish ~/records --broker ~/broker --aside ~/aside --topic flows-proto")
     run("ingest ~/store --broker ~/broker --once")
-    run("replay ~/store --broker ~/broker --rewind-to 2000-01-01 --once")
+    run("ingest ~/store --broker ~/broker --rewind-to 2000-01-01 --once")
     run("catch-up ~/store --broker ~/broker --topic flows-proto")
     assert run("count ~/store") == [{"n": 2}]
     assert [row["removed_rows"] for row in run("repair ~/store")] == [1]

@@ -42,8 +42,14 @@ def test_mistyped_times_are_judged_like_the_standard_library_does(spark):
 
 
 def test_buckets_and_text_are_in_utc(spark):
-    moments = [at("2026-03-08 05:30:59.120"), at("2026-11-01 04:00"), at("1969-12-31 23:59:59.000001"), at("1899-12-31")]
-    assert evaluate(spark, moments, "timestamp", times.format_flow_ts) == [f"{m:%Y-%m-%dT%H:%M:%S.%f}Z" for m in moments]
+    moments = [
+        at("2026-03-08 05:30:59.120"),
+        at("2026-11-01 04:00"),
+        at("1969-12-31 23:59:59.000001"),
+        at("1899-12-31"),
+    ]
+    texts = [f"{moment:%Y-%m-%dT%H:%M:%S.%f}Z" for moment in moments]
+    assert evaluate(spark, moments, "timestamp", times.format_flow_ts) == texts
     assert evaluate(spark, moments, "timestamp", times.day_key) == [brute_force.day_of(m) for m in moments]
     hours = [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]
     assert evaluate(spark, moments, "timestamp", times.hour_bucket) == hours
@@ -70,7 +76,8 @@ def test_networks_are_whole_octets(spark):
 
 def test_only_one_complete_object_counts_as_json(spark):
     lines = awkward.JSON_LINES + awkward.NOT_JSON_OBJECTS + awkward.TEXT_LINES
-    lines += ['{"a":NaN}', '{"a":1,}', '{"a":"\\x"}', '{"a":1}\x00', '{"a":1}\x0b', '{"a":/**/1}', '{"a":1} ', '{"a":1e999}']
+    lines += ['{"a":NaN}', '{"a":1,}', '{"a":"\\x"}', '{"a":1}\x00', '{"a":1}\x0b']
+    lines += ['{"a":/**/1}', '{"a":1} ', '{"a":1e999}']
     parsed = evaluate(spark, lines, "string", lambda line: json_values.parse_json_object(line).isNotNull())
     assert dict(zip(lines, parsed)) == {line: brute_force.json_object(line) is not None for line in lines}
 

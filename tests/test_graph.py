@@ -16,7 +16,9 @@ def host(number: int) -> str:
 
 
 def test_components(spark, data_dir):
-    assert_same_rows(plans.host_components(spark, data_dir), brute_force.components(table_rows(data_dir, "stored_flows")))
+    assert_same_rows(
+        plans.host_components(spark, data_dir), brute_force.components(table_rows(data_dir, "stored_flows"))
+    )
 
 
 def test_components_that_no_task_sees_whole(spark, as_if_large):

@@ -10,7 +10,7 @@ from netsluice.sources.brokers import FolderBroker
 from netsluice.store import upkeep
 from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, QUARANTINE, TALKERS, ingest_backlog
 from netsluice.store.tables import Store
-from netsluice.streaming.ingest import stream_ingest, stream_replay
+from netsluice.streaming.ingest import stream_ingest
 from netsluice.streaming.jobs import UNTIL_DRAINED, drain_and_stop
 from tests import brute_force
 from tests.brute_force import day_of, grouped, traffic
@@ -97,10 +97,14 @@ def test_a_crash_between_tables_or_after_the_commit_is_harmless(spark, awkward_d
     assert_holds_exactly(store, [])
 
     with pytest.raises(StreamingQueryException, match="power cut"):
-        stream_ingest(broker, Store(spark, store.root), flush_interval=UNTIL_DRAINED, on_stored=crash).awaitTermination()
+        stream_ingest(
+            broker, Store(spark, store.root), flush_interval=UNTIL_DRAINED, on_stored=crash
+        ).awaitTermination()
     deliver(broker.path, messages[100:], MESSAGE)
     batches = []
-    stream_ingest(broker, Store(spark, store.root), flush_interval=UNTIL_DRAINED, on_stored=batches.append).awaitTermination()
+    stream_ingest(
+        broker, Store(spark, store.root), flush_interval=UNTIL_DRAINED, on_stored=batches.append
+    ).awaitTermination()
     assert batches == [len(messages) - 100]
     assert_holds_exactly(store, messages)
 
@@ -114,12 +118,23 @@ def test_an_orderly_stop_stores_what_has_arrived(awkward_dir, broker, store):
     assert_holds_exactly(store, messages)
 
 
+def test_a_stream_that_resumes_after_a_batch_catch_up_stores_nothing_twice(awkward_dir, broker, store):
+    messages = avro_messages(awkward_dir)
+    deliver(broker.path, messages[:50], MESSAGE)
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED).awaitTermination()
+    deliver(broker.path, messages[50:200], MESSAGE)
+    assert ingest_backlog(store, broker.read(["flows-avro"])) == 150
+    deliver(broker.path, messages[200:], MESSAGE)
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED).awaitTermination()
+    assert_holds_exactly(store, messages)
+
+
 def test_replay_fills_holes_and_remembers_positions_beyond_the_raw_rows(awkward_dir, broker, store):
     messages = avro_messages(awkward_dir)
     deliver(broker.path, messages[::2], MESSAGE)
     ingest_backlog(store.create(*FLOW_TABLES), broker.read(["flows-avro"]))
     deliver(broker.path, messages[1::2], MESSAGE)
-    stream_replay(broker, store, at("2026-01-01"), flush_interval=UNTIL_DRAINED).awaitTermination()
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, rewind_to=at("2026-01-01")).awaitTermination()
     assert_holds_exactly(store, messages)
 
     upkeep.truncate_flows(store)

@@ -48,15 +48,20 @@ def test_verdicts_depend_neither_on_later_labels_nor_on_layout_and_can_be_reload
     tables = {"stored_flows": table_rows(awkward_dir, "stored_flows")[::-1], "source_labels": labels}
     assert_same_rows(plans.classify_source_hours(spark, write_dataset(tmp_path / "other", tables, files=2)), first)
 
-    features = verdicts.source_hour_features(read_table(spark, awkward_dir, "stored_flows").where(F.col("ts") >= CUTOFF))
+    features = verdicts.source_hour_features(
+        read_table(spark, awkward_dir, "stored_flows").where(F.col("ts") >= CUTOFF)
+    )
     assert_same_rows(verdicts.predict_verdicts(features, PipelineModel.load(str(tmp_path / "model"))), first)
 
 
 @pytest.mark.parametrize(("verdict", "expected"), [(None, "normal"), ("scan", "scan")])
 def test_verdicts_with_nothing_to_tell_apart(spark, verdict, expected):
     features = verdicts.source_hour_features(spark.createDataFrame([flow()], STORED_FLOW))
-    labels = spark.createDataFrame([("10.0.0.1", at("10:00"), verdict), ("10.9.9.9", at("10:00"), "flood")], SOURCE_LABEL)
-    assert verdicts.predict_verdicts(features, verdicts.train_verdict_model(features, labels)).first().predicted == expected
+    labels = spark.createDataFrame(
+        [("10.0.0.1", at("10:00"), verdict), ("10.9.9.9", at("10:00"), "flood")], SOURCE_LABEL
+    )
+    model = verdicts.train_verdict_model(features, labels)
+    assert verdicts.predict_verdicts(features, model).first().predicted == expected
 
 
 def test_clusters_are_tight_and_stable(spark, data_root):
@@ -64,7 +69,9 @@ def test_clusters_are_tight_and_stable(spark, data_root):
     sources = grouped(table_rows(data_dir, "stored_flows"), lambda row: row[1])
     result = {row[0]: row[1:] for row in rows_of(plans.cluster_source_profiles(spark, data_dir))}
     assert {ip: count for ip, (count, _) in result.items()} == {ip: len(rows) for ip, rows in sources.items()}
-    traits = [(len(rows), *traffic(rows), len({r[2] for r in rows}), len({r[4] for r in rows})) for rows in sources.values()]
+    traits = [
+        (len(rows), *traffic(rows), len({r[2] for r in rows}), len({r[4] for r in rows})) for rows in sources.values()
+    ]
     points = np.log1p(traits)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     cluster = np.array([result[ip][1] for ip in sources])
@@ -77,7 +84,8 @@ def test_clusters_are_tight_and_stable(spark, data_root):
 def test_equal_profiles_share_a_cluster(spark, kinds):
     flows = [flow(src=f"10.0.0.{number}", size=1000 ** (number % kinds)) for number in range(8)]
     clustered = cluster_sources(spark.createDataFrame(flows, STORED_FLOW))
-    assert len(set(rows_of(clustered.select("bytes", "cluster_id")))) == clustered.select("cluster_id").distinct().count() == kinds
+    assignments = set(rows_of(clustered.select("bytes", "cluster_id")))
+    assert len(assignments) == len({cluster for _, cluster in assignments}) == kinds
 
 
 def test_forecast_beats_the_mean(spark, large_dir):
@@ -94,7 +102,9 @@ def test_forecast_beats_the_mean(spark, large_dir):
 def test_forecast_follows_what_recurs_and_ignores_floods_and_the_future(spark):
     backups = [flow(f"2026-09-{day} 02:30", size=500) for day in range(25, 30)]
     one_offs = [flow("2026-09-28 01:10", size=10**9), flow("01:00", size=77)]
-    result = forecast_hourly(spark.createDataFrame(backups + one_offs, STORED_FLOW), at("00:00"), hours=3, history_days=5)
+    result = forecast_hourly(
+        spark.createDataFrame(backups + one_offs, STORED_FLOW), at("00:00"), hours=3, history_days=5
+    )
     assert_same_rows(result, [(at("00:00"), 0.0, 0), (at("01:00"), 0.0, 77), (at("02:00"), 500.0, 0)])
 
 
@@ -109,7 +119,10 @@ def test_incidents_score_above_normal_traffic(spark, large_dir):
 
 def test_a_saved_traffic_model_scores_a_stream(spark, tmp_path):
     rng = Random(8)
-    history = [flow(packets=packets, size=packets * rng.randrange(500, 1_400)) for packets in rng.choices(range(5, 40), k=2_000)]
+    history = [
+        flow(packets=packets, size=packets * rng.randrange(500, 1_400))
+        for packets in rng.choices(range(5, 40), k=2_000)
+    ]
     TrafficModel.learn(spark.createDataFrame(history, STORED_FLOW)).save(str(tmp_path / "model"))
     arriving = {
         flow(packets=20, size=20_000): None,
@@ -118,7 +131,9 @@ def test_a_saved_traffic_model_scores_a_stream(spark, tmp_path):
         flow(packets=20, size=0): "packet_size",
     }
     deliver(tmp_path / "inbox", list(arriving), STORED_FLOW)
-    scored = TrafficModel.load(spark, str(tmp_path / "model")).score(stream_files(spark, str(tmp_path / "inbox"), STORED_FLOW))
+    scored = TrafficModel.load(spark, str(tmp_path / "model")).score(
+        stream_files(spark, str(tmp_path / "inbox"), STORED_FLOW)
+    )
     writer = scored.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
     writer.start(str(tmp_path / "scores")).awaitTermination()
     rows = rows_of(spark.read.parquet(str(tmp_path / "scores")))
@@ -132,13 +147,15 @@ def test_templates_generalize_parameters_and_single_out_the_incident(spark):
     busy = '{"time":"2026-09-30T09:00:00Z","level":"ERROR","msg":"store is busy","status":503}'
     before = logins * 20 + [busy] * 3 + ["cache warmed", "disk 3 slow"]
     during = logins + [busy] * 6 + ["disk 4 slow", "x " * 3_000 + "checksum mismatch"]
-    entries = [(at(moment), "c", "stdout", line) for moment, lines in (("09:00", before), ("10:00", during)) for line in lines]
+    entries = [
+        (at(moment), "c", "stdout", line) for moment, lines in (("09:00", before), ("10:00", during)) for line in lines
+    ]
     found = mine_templates(spark.createDataFrame(entries, LOG_ENTRY), at("10:00"), rare_share=0.01)
     assert_same_rows(
         found.select("template", "entries", "status"),
         [
             ("login by <*> from <IP> took <NUM> ms", 126, "usual"),
-            ("ERROR store is busy status=<NUM>", 9, "surging"),
+            ("ERROR store is busy", 9, "surging"),
             ("cache warmed", 1, "quiet"),
             ("disk <NUM> slow", 2, "rare"),
             ("x " * 3_000 + "checksum mismatch", 1, "new"),

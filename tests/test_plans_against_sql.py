@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, run_sql
 
 PLANS = all_plans()
 SQL = {
-    name: sql for name, plan in PLANS.items() if (sql := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
+    name: sql
+    for name, plan in PLANS.items()
+    if (sql := getattr(sys.modules[plan.__module__], f"{name.upper()}_SQL", None))
 }
 
 

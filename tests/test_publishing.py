@@ -55,8 +55,8 @@ def test_packet_summaries(spark, data_dir):
         ends = str(IPv4Address(src)), str(IPv4Address(dst)), src_port or 0, dst_port or 0
         return agent, ts.replace(microsecond=0), *ends, protocol
 
-    expected = []
-    for (agent, second, *five), packets in brute_force.grouped(table_rows(data_dir, "packet_headers"), connection).items():
+    connections, expected = brute_force.grouped(table_rows(data_dir, "packet_headers"), connection), []
+    for (agent, second, *five), packets in connections.items():
         record = (f"{second:%Y-%m-%dT%H:%M:%S}Z", *five, sum(packet[-1] for packet in packets), len(packets))
         expected.append((agent, second, brute_force.avro_message(record)))
     assert_same_rows(plans.publish_packet_summaries(spark, data_dir), expected)
@@ -106,7 +106,9 @@ def test_printed_flows_are_recovered_or_quarantined(spark, data_dir, store):
 
 def test_kafka_connection_options(spark):
     # The host, the files and the credentials are made up for the test.
-    security = Security(tls=True, ca_file="/pki/ca.pem", client_key_file="/pki/me.pem", username="sink", password='a"b\\')
+    security = Security(
+        tls=True, ca_file="/pki/ca.pem", client_key_file="/pki/me.pem", username="sink", password='a"b\\'
+    )
     broker = open_broker(spark, "kafka://broker.example:9093", security)
     assert isinstance(broker, KafkaBroker)
     options = broker.read_options(["a", "b"], since=None)

@@ -52,7 +52,13 @@ def test_messages_are_decoded_once_in_arrow_batches_without_a_shuffle(physical_p
 
 @pytest.mark.parametrize(
     "name",
-    ["agent_silence_gaps", "answer_bandwidth_requests", "country_traffic_matrix", "queue_alerts_with_logs", "traffic_spikes"],
+    [
+        "agent_silence_gaps",
+        "answer_bandwidth_requests",
+        "country_traffic_matrix",
+        "queue_alerts_with_logs",
+        "traffic_spikes",
+    ],
 )
 def test_range_conditions_never_compare_all_pairs(physical_plan, name):
     assert not re.search("CartesianProduct|NestedLoop|Python", physical_plan(name))
@@ -66,14 +72,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
 
 
 def test_equal_rows_of_a_hot_key_are_spread_evenly(spark):
-    rows = spark.range(1_200_000, numPartitions=8).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 99).alias("key"))
+    rows = spark.range(1_200_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 99).alias("key")
+    )
     shares = skew.spread_rows(rows, skew.hot_keys(rows, ["key"]), ["key"]).groupBy("key", skew.SALT).count()
     assert shares.select(F.max("count")).first()[0] <= skew.ROWS_PER_SHARE
 
 
 def test_blocks_cover_each_range_exactly_once(spark):
     bounds = [(first, last) for first in range(-20, 20) for last in range(first - 2, first + 31)]
-    blocks = ranges.blocks_covering(spark.createDataFrame(bounds, "first long, last long"), "first", "last", max_level=4)
+    blocks = ranges.blocks_covering(
+        spark.createDataFrame(bounds, "first long, last long"), "first", "last", max_level=4
+    )
     covered = Counter(
         (first, last, number)
         for first, last, level, block in rows_of(blocks)

@@ -180,6 +180,16 @@ def test_repair_keeps_first_copies_and_the_history_of_expired_flows(store):
     assert upkeep.remove_redelivered(store).isEmpty()
 
 
+def test_an_idle_writer_finds_the_latest_version_after_old_ones_were_reclaimed(spark, store):
+    store.create(*FLOW_TABLES)
+    for _ in range(2):
+        load(Store(spark, store.root), [flow()])
+    for path in Store(spark, store.root).reclaimable(grace=timedelta(0)):
+        Path(urlparse(path).path).unlink()
+    load(store, [flow()])
+    assert Store(spark, store.root).scan(FLOWS).count() == 3
+
+
 def test_a_store_deletes_only_what_it_wrote_and_lists_the_rest(spark, store):
     load(Store(spark, store.root), [flow("2025-01-01"), flow()])
     load(store, [flow("2025-01-02")])

@@ -140,7 +140,9 @@ def test_threshold_alerts_work_on_a_stream(feed, store):
         return jobs.stream_into(threshold_alerts(samples), table=alerts.QUEUE_READINGS, **arguments)
 
     sizes = [50_000.0, 50_001.0, float("nan"), float("inf"), None]
-    feed(job, "metric_samples", [(at("10:00"), "sink_queue_size", f"sink-{n}", "", size) for n, size in enumerate(sizes)])
+    feed(
+        job, "metric_samples", [(at("10:00"), "sink_queue_size", f"sink-{n}", "", size) for n, size in enumerate(sizes)]
+    )
     assert rows_of(stored(alerts.QUEUE_READINGS)(store)) == [("sink-1", at("10:00"), 50_001.0)]
 
 

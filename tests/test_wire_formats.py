@@ -3,13 +3,14 @@
 The damaged messages are made up for the tests.
 """
 
+from collections import Counter
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from netsluice.operators.messages import decode_flows, encode_flows, encode_flows_protobuf
+from netsluice.operators.messages import TOPIC_FORMATS, decode_flows, encode_flows, encode_flows_protobuf
 from netsluice.plans import messages as plans
 from netsluice.schemas import FLOW_FIELDS, RECORD
 from tests import brute_force
@@ -65,7 +66,8 @@ def test_damaged_messages_decode_like_they_do_one_by_one(spark, wire_format):
     values = [whole[:cut] + bytes([byte]) + whole[cut + 1 :] for cut in range(len(whole)) for byte in range(256)]
     rng = Random(5)
     values += [whole[:cut] for cut in range(len(whole))] + [corrupted(rng, whole) for _ in range(5_000)]
-    assert dict(zip(values, decode(spark, values, wire_format))) == {value: READERS[wire_format](value) for value in values}
+    expected = {value: READERS[wire_format](value) for value in values}
+    assert dict(zip(values, decode(spark, values, wire_format))) == expected
 
 
 def test_protobuf_skips_what_it_does_not_know(spark):
@@ -110,3 +112,18 @@ def test_decoding_a_topic(spark, data_dir, plan, topic, wire_format):
             record = READERS[wire_format](value)
             expected.append((partition, offset, record is not None, *(record or [None] * len(FLOW_FIELDS))))
     assert_same_rows(plan(spark, data_dir), expected)
+
+
+def test_quality_report_gives_every_message_its_verdict(spark, data_dir):
+    expected = Counter()
+    for topic, _, _, arrival, _, value in table_rows(data_dir, "flow_messages"):
+        if topic in TOPIC_FORMATS:
+            record = READERS[TOPIC_FORMATS[topic]](value)
+            cause = "msg_value" if record is None else brute_force.bad_field(record) or "accepted"
+            expected[topic, arrival.replace(minute=0, second=0, microsecond=0), cause] += 1
+    found, shares = Counter(), Counter()
+    for topic, hour, verdict, count, share in rows_of(plans.message_quality_report(spark, data_dir)):
+        found[topic, hour, verdict.split()[0]] += count
+        shares[topic, hour] += share
+    assert found == expected
+    assert list(shares.values()) == pytest.approx([1] * len(shares))
