@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from threading import Event
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +25,11 @@ from netsluice.sources.brokers import Broker, Security, open_broker
 from netsluice.sources.datasets import stream_files
 from netsluice.store import upkeep
 from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, TALKERS, append_flows, create_tables, ingest_backlog
-from netsluice.store.logs import LOGS, RETENTION_HOURS, expire_logs
-from netsluice.store.tables import Receipt, Store
+from netsluice.store.logs import LOGS, RETENTION_HOURS, expire_logs, recover_flows
+from netsluice.store.tables import Store
+from netsluice.store.versions import Receipt
 from netsluice.streaming.ingest import stream_ingest
-from netsluice.streaming.jobs import FLUSH_INTERVAL, UNTIL_DRAINED
+from netsluice.streaming.jobs import FLUSH_INTERVAL, UNTIL_DRAINED, drain_and_stop
 from netsluice.streaming.logs import ship_logs
 
 PASSWORD_VARIABLE = "NETSLUICE_SASL_PASSWORD"
@@ -60,6 +62,10 @@ def _time(name: str, description: str, **settings) -> Option:
 
 
 _STORE = _option("store", "folder of the store")
+_RECORDS = _option("records", "Parquet table of collected records")
+_ASIDE = _option("--aside", "folder of the store that takes refused records", required=True)
+_TOPIC = _option("--topic", "name of the topic", default=AVRO_TOPIC)
+_LOAD_ID = _option("--load-id", "a name under which this load is applied at most once", type=Receipt)
 _NOW = _time("--now", "the current time, if not the clock's")
 _RANGE = (_time("--start", "start of the range"), _time("--end", "end of the range"))
 _OUTPUT = _option("--output", "write the rows to this new Parquet folder instead of printing them as JSON lines")
@@ -69,12 +75,13 @@ _PACE = (
 )
 _BROKER = (
     _option("--broker", "kafka://host:port, or a folder of messages", required=True),
-    _option("--topic", "name of the topic", default=AVRO_TOPIC),
+    _TOPIC,
     _option("--tls", "encrypt the connection", action="store_true"),
     _option("--ca-file", "PEM file with the certificates to trust"),
     _option("--client-key-file", "PEM file with the client's private key and certificate"),
     _option("--any-hostname", "do not check the broker's name against its certificate", action="store_true"),
     _option("--sasl-user", f"SASL user name; the password is read from {PASSWORD_VARIABLE}"),
+    _option("--kafka-option", "NAME=VALUE for Spark's Kafka connector; may be repeated", action="append", default=[]),
 )
 _FORMAT = _option("--wire-format", "format of the messages, if the topic's name does not tell", choices=list(DECODERS))
 _SCHEMA_ID = _option(
@@ -85,7 +92,7 @@ _SCHEMA_ID = _option(
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
     password = os.environ.get(PASSWORD_VARIABLE, "")
     security = Security(args.tls, args.ca_file, args.client_key_file, not args.any_hostname, args.sasl_user, password)
-    return open_broker(spark, args.broker, security)
+    return open_broker(spark, args.broker, security, dict(option.split("=", 1) for option in args.kafka_option))
 
 
 def _wire_format(args: Arguments) -> str:
@@ -97,15 +104,15 @@ def _flush_interval(args: Arguments) -> timedelta | None:
 
 
 def _follow(query: StreamingQuery) -> None:
-    """Wait for a stream to end, or stop it on SIGINT or SIGTERM. The next start redoes an unfinished batch."""
+    """Wait for a stream to end. On SIGINT or SIGTERM, store what has arrived and stop it."""
     stopping = Event()
     handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         while not stopping.is_set():
             if query.awaitTermination(1):
                 return
+        drain_and_stop(query)
     finally:
-        query.stop()
         for number, handler in handlers.items():
             signal.signal(number, handler)
 
@@ -116,15 +123,11 @@ def create(spark: SparkSession, args: Arguments) -> None:
     create_tables(spark, args.store)
 
 
-@_command(
-    _STORE,
-    _option("flows", "Parquet table of valid flows with their ingested_at"),
-    _option("--load-id", "apply this load only once"),
-)
+@_command(_STORE, _option("flows", "Parquet table of valid flows with their ingested_at"), _LOAD_ID)
 def load(spark: SparkSession, args: Arguments) -> None:
     """Bulk-load flow history into the raw table and both rollups."""
     flows = spark.read.schema(schemas.STORED_FLOW).parquet(args.flows)
-    append_flows(create_tables(spark, args.store), flows, Receipt(args.load_id) if args.load_id else None)
+    append_flows(create_tables(spark, args.store), flows, args.load_id)
 
 
 @_command(_STORE, *_BROKER, _FORMAT, *_PACE, _time("--rewind-to", "start a new position at this time of arrival"))
@@ -142,8 +145,8 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command(
-    _option("records", "Parquet table of collected records"),
-    _option("--aside", "folder of the store that takes refused records", required=True),
+    _RECORDS,
+    _ASIDE,
     _option("--no-self-flows", "leave out Avro records whose source is their destination", action="store_true"),
     *_BROKER,
     _FORMAT,
@@ -171,6 +174,13 @@ def publish_packets(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_packet_summaries(packets, _broker(spark, args), args.topic, args.schema_id, interval)
 
 
+@_command(_RECORDS, _option("lines", "folder of the text files"), _ASIDE, _TOPIC)
+def export_lines(spark: SparkSession, args: Arguments) -> None:
+    """Write collected records as JSON text lines instead of publishing them."""
+    records = spark.read.schema(schemas.AGENT_RECORD).parquet(args.records)
+    publishing.write_json_lines(records, args.lines, Store(spark, args.aside), args.topic)
+
+
 @_command(_STORE, _option("--limit", "number of sources", type=int, default=rollups.DEFAULT_LIMIT), *_RANGE, _OUTPUT)
 def top_talkers(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank sources by bytes, over all time or within a range."""
@@ -190,6 +200,12 @@ def bandwidth(spark: SparkSession, args: Arguments) -> DataFrame:
     return rollups.bandwidth_per_minute(Store(spark, args.store).scan(MINUTES), args.minutes, args.now)
 
 
+@_command(_STORE, _OUTPUT)
+def bits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the bits carried in every minute of history."""
+    return rollups.bits_per_minute(Store(spark, args.store).scan(MINUTES))
+
+
 @_command(_STORE, _option("src_ip", "source address"), _option("dst_ip", "destination address"), *_RANGE, _OUTPUT)
 def lookup(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the raw flows from one address to another."""
@@ -266,6 +282,13 @@ def logs_search(spark: SparkSession, args: Arguments) -> DataFrame:
     return logs.search_logs(entries, contains=args.contains, regex=args.regex)
 
 
+@_command(_STORE, _TOPIC, *_RANGE, _LOAD_ID)
+def logs_recover(spark: SparkSession, args: Arguments) -> None:
+    """Add the flow records that agents printed to the stored logs to the raw table and both rollups."""
+    store = Store(spark, args.store)
+    recover_flows(store, store.scan(LOGS, args.start, args.end), args.topic, args.load_id)
+
+
 @_command(_STORE, _option("--hours", "hours to keep", type=int, default=RETENTION_HOURS), _NOW)
 def logs_expire(spark: SparkSession, args: Arguments) -> None:
     """Remove old log entries."""
@@ -308,11 +331,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.function is None:
         for name, plan in sorted(all_plans().items()):
-            print(f"{name:32}{inspect.getdoc(plan)}")
+            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
         return
     try:
         rows = args.function(spark or build_session(), args)
-    except (ValueError, LookupError) as refusal:
+    except (ValueError, LookupError, AnalysisException) as refusal:
         parser.error(str(refusal))
     if rows is not None:
         _emit(rows, args.output)

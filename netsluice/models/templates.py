@@ -105,15 +105,15 @@ def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
     parameter if at least `min_variants` different words have been seen in it.
     """
     slot = ["length", "position", "before", "after"]
-    words, position = F.col("words"), F.col("position")
+    words, edge = F.col("word"), F.lit("")
     occurrences = (
-        shapes.select("shape_id", F.split("shape", " ").alias("words"))
+        shapes.select("shape_id", F.split("shape", " ").alias("word"))
         .where(F.size(words) > 1)
-        .select("*", F.posexplode(words).alias("position", "word"))
         .withColumn("length", F.size(words))
-        .withColumns({"before": F.get(words, position - 1), "after": F.get(words, position + 1)})
-        .drop("words")
-        .fillna("")
+        .withColumn("before", F.slice(F.array_prepend(words, edge), 1, "length"))
+        .withColumn("after", F.slice(F.array_append(words, edge), 2, "length"))
+        .select("shape_id", "length", F.posexplode(F.arrays_zip("before", "word", "after")).alias("position", "span"))
+        .select("shape_id", "length", "position", "span.*")
     )
     variants = occurrences.groupBy(*slot).agg(F.count_distinct("word").alias("variants"))
     parameters = lookup(occurrences, variants.where(F.col("variants") >= min_variants), slot, "left_semi")

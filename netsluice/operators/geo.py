@@ -16,8 +16,8 @@ from netsluice.sources.scratch import materialize
 
 UNKNOWN_COUNTRY = "unknown"
 
-# An address is compared only with the segments in its own bucket of 2^14 addresses.
-_BUCKET_BITS = 14
+# Each /16 network has its own bucket width. There are at most 65,536 of them.
+_NETWORK_SIZE = 2**16
 # Boundaries are put in order separately for each /8 network.
 _REGION_BITS = 24
 
@@ -26,28 +26,53 @@ class PlaceIndex:
     """Gives an address the place of the narrowest range that holds it; ties go to the lowest `range_id`.
 
     Ranges may nest and overlap freely. They are resolved once into segments that do not overlap,
-    so placing an address is an equality join with at most one match. `place` names the attributes
-    to look up, as expressions over a range.
+    which are filed in buckets of addresses. A network gets about as many buckets as it has
+    segments, so placing an address is an equality join that tries a few segments, and at worst 256.
+    `place` names the attributes to look up, as expressions over a range.
     """
 
     def __init__(self, ranges: DataFrame, place: Mapping[str, Column]):
-        buckets = F.sequence(F.shiftright("_first", _BUCKET_BITS), F.shiftright("_last", _BUCKET_BITS))
-        self._segments = materialize(_segments(ranges, place).withColumn("_bucket", F.explode(buckets)))
-        self._broadcast = fits_broadcast(self._segments)
+        self._buckets = materialize(_file_in_buckets(_segments(ranges, place)))
+        self._broadcast = fits_broadcast(self._buckets.count())
         self._attributes = list(place)
 
     def locate(self, rows: DataFrame, address: str, prefix: str = "") -> DataFrame:
         """Add the place of the dotted `address`, in columns starting with `prefix`; null outside every range."""
-        rows = rows.withColumn("_number", ipv4_to_long(address))
-        rows = rows.withColumn("_bucket", F.shiftright("_number", _BUCKET_BITS))
-        segments = self._segments.withColumnsRenamed({name: prefix + name for name in self._attributes})
-        inside = F.col("_number").between(F.col("_first"), F.col("_last"))
+        number = F.col("_number")
+        keyed = (
+            rows.withColumn("_number", ipv4_to_long(address))
+            .withColumn("_network", _align(number, F.lit(_NETWORK_SIZE)))
+            .join(F.broadcast(self._buckets.select("_network", "_step").distinct()), "_network", "left")
+            .withColumn("_bucket", _align(number, F.coalesce("_step", F.lit(_NETWORK_SIZE))))
+        )
+        attributes = [F.col(name).alias(prefix + name) for name in self._attributes]
+        segments = self._buckets.select("_bucket", "_first", "_last", *attributes)
+        inside = number.between(F.col("_first"), F.col("_last"))
         if self._broadcast:
-            segments = F.broadcast(segments.withColumnRenamed("_bucket", "_segment_bucket"))
-            placed = rows.join(segments, (F.col("_bucket") == F.col("_segment_bucket")) & inside, "left")
+            segments = F.broadcast(segments.withColumnRenamed("_bucket", "_filed_in"))
+            placed = keyed.join(segments, (F.col("_bucket") == F.col("_filed_in")) & inside, "left")
         else:
-            placed = lookup(rows, segments, ["_bucket"], condition=inside)
-        return placed.drop("_number", "_bucket", "_segment_bucket", "_first", "_last")
+            placed = lookup(keyed, segments, ["_bucket"], condition=inside)
+        return placed.select(*rows.columns, *(prefix + name for name in self._attributes))
+
+
+def _align(number: Column, step: Column) -> Column:
+    """`number` rounded down to a multiple of `step`, a power of two."""
+    return number.bitwiseAND(-step)
+
+
+def _file_in_buckets(segments: DataFrame) -> DataFrame:
+    """One row per segment and bucket that it touches. Networks and buckets go by their first address."""
+    network, size, step = F.col("_network"), F.lit(_NETWORK_SIZE), F.col("_step")
+    segment_count = F.count("*").over(Window.partitionBy("_region", network))
+    # The least power of two that is not below the number of segments.
+    bucket_count = 2 ** (F.length(F.bin(2 * segment_count - 1)) - 1)
+    first, last = F.greatest("_first", network), F.least("_last", network + size - 1)
+    return (
+        segments.withColumn("_network", F.explode(F.sequence(_align(F.col("_first"), size), "_last", size)))
+        .withColumn("_step", (size / bucket_count).cast("long"))
+        .withColumn("_bucket", F.explode(F.sequence(_align(first, step), last, step)))
+    )
 
 
 def _segments(ranges: DataFrame, place: Mapping[str, Column]) -> DataFrame:
@@ -66,11 +91,12 @@ def _segments(ranges: DataFrame, place: Mapping[str, Column]) -> DataFrame:
         .where(F.isnotnull("claim") | (F.col("level") == 0))
         .groupBy("_first")
         .agg(F.min("claim").alias("claim"))
+        .withColumn("_region", F.shiftright("_first", _REGION_BITS))
     )
-    next_cut = F.lead("_first").over(Window.partitionBy(F.shiftright("_first", _REGION_BITS)).orderBy("_first"))
+    next_cut = F.lead("_first").over(Window.partitionBy("_region").orderBy("_first"))
     last = F.coalesce(next_cut - 1, F.col("_first").bitwiseOR(2**_REGION_BITS - 1))
     covered = owners.withColumn("_last", last).where(F.isnotnull("claim"))
-    return covered.select("_first", "_last", *(f"claim.{name}" for name in place))
+    return covered.select("_region", "_first", "_last", *(f"claim.{name}" for name in place))
 
 
 def country_index(ranges: DataFrame) -> PlaceIndex:

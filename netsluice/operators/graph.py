@@ -25,6 +25,7 @@ from netsluice.sources.scratch import cached, checkpoint, materialize
 SSH_PORT = 22
 
 _NEVER = np.iinfo(np.int64).max
+_STRETCH_LOGINS = 2_048
 
 ship_with_tasks(__name__)
 
@@ -78,6 +79,7 @@ def _local_roots(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         hosts, src, dst = _index_ends(links)
         rank = np.empty(len(hosts), np.int64)
         rank[src], rank[dst] = links["src_rank"].to_numpy(), links["dst_rank"].to_numpy()
+        # With hosts numbered by rank, each link hangs its higher root under its lower one until none are apart.
         by_rank = np.argsort(rank)
         place = np.argsort(by_rank)
         hosts, src, dst, root = hosts[by_rank], place[src], place[dst], np.arange(len(hosts))
@@ -121,7 +123,7 @@ def _walk(links: DataFrame, start: DataFrame, hops: int, damping: float) -> list
     The links are cached in the layout that the hops need, so only the amounts ever move.
     """
     sent = links.groupBy("host").agg(F.sum("weight").alias("sent"))
-    if fits_broadcast(start):
+    if fits_broadcast(start.count()):
         # With all links into a host side by side, a hop needs no shuffle.
         # No host has more of them than there are hosts.
         links, join_key, offered = links.repartition("peer"), ["host"], F.broadcast
@@ -186,7 +188,10 @@ def _follow_logins(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         at = logins["at"].to_numpy()
         arrival = np.full(len(hosts), _NEVER)
         arrival[src] = logins["reached"].fill_null(_NEVER).to_numpy()
-        while (earlier := (arrival[src] < at) & (at < arrival[dst])).any():
-            np.minimum.at(arrival, dst[earlier], at[earlier])
+        # Settling a few logins at a time, in order, keeps the cost of each further link in a chain small.
+        for stretch in np.array_split(np.argsort(at), len(at) // _STRETCH_LOGINS + 1):
+            times, sources, targets = at[stretch], src[stretch], dst[stretch]
+            while (earlier := (arrival[sources] < times) & (times < arrival[targets])).any():
+                np.minimum.at(arrival, targets[earlier], times[earlier])
         found = arrival < _NEVER
         yield pa.record_batch({"src": hosts[found], "arrival": arrival[found]})

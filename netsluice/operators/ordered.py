@@ -35,24 +35,31 @@ def measure_neighbours(
     aggregates `totals`, and the sum or maximum of each measure, null for a chunk without pairs.
     """
     maxima = maxima or {}
-    point = F.struct(order, *(name for name in rows.columns if name not in (*keys, order)))
-    paired = rows.withColumns({"chunk": chunk, "_later": point}).withColumn(
-        "_earlier", F.lag("_later").over(Window.partitionBy(*keys, "chunk").orderBy(order))
-    )
+    fields = [name for name in rows.columns if name not in keys]
+
+    def as_row(value_of: Callable[[str], Column]) -> Column:
+        # Taken field by field, numbers stay in Spark's hash aggregate, which whole structs would rule out.
+        return F.struct(*(value_of(name).alias(name) for name in fields))
 
-    def of_pair(measure: PairMeasure, later: str) -> Column:
-        return F.when(F.isnotnull("_earlier"), measure(F.col("_earlier"), F.col(later)))
+    def of_pair(measure: PairMeasure, later: Column) -> Column:
+        return F.when(F.col("_earlier")[order].isNotNull(), measure(F.col("_earlier"), later))
 
-    chunks = paired.groupBy(*keys, "chunk").agg(
-        F.min("_later").alias("first"),
-        F.max("_later").alias("last"),
-        *totals,
-        *(F.sum(of_pair(measure, "_later")).alias(name) for name, measure in sums.items()),
-        *(F.max(of_pair(measure, "_later")).alias(name) for name, measure in maxima.items()),
+    in_chunk, row = Window.partitionBy(*keys, "chunk").orderBy(order), as_row(F.col)
+    chunks = (
+        rows.withColumn("chunk", chunk)
+        .withColumn("_earlier", as_row(lambda name: F.lag(name).over(in_chunk)))
+        .groupBy(*keys, "chunk")
+        .agg(
+            as_row(lambda name: F.min_by(name, order)).alias("first"),
+            as_row(lambda name: F.max_by(name, order)).alias("last"),
+            *totals,
+            *(F.sum(of_pair(measure, row)).alias(name) for name, measure in sums.items()),
+            *(F.max(of_pair(measure, row)).alias(name) for name, measure in maxima.items()),
+        )
     )
-    across = {name: F.greatest(name, of_pair(measure, "first")) for name, measure in maxima.items()}
+    across = {name: F.greatest(name, of_pair(measure, F.col("first"))) for name, measure in maxima.items()}
     for name, measure in sums.items():
-        crossing = of_pair(measure, "first")
+        crossing = of_pair(measure, F.col("first"))
         across[name] = F.coalesce(F.col(name) + crossing, name, crossing)
     bridged = chunks.withColumn("_earlier", F.lag("last").over(Window.partitionBy(*keys).orderBy("chunk")))
     return bridged.withColumns(across).drop("_earlier")

@@ -10,26 +10,39 @@ from pyspark.sql import functions as F
 from netsluice.functions.network import ipv4_to_long, is_ipv4
 from netsluice.functions.times import MILLISECOND, as_utc, day_key, floor_time, parse_flow_ts
 from netsluice.functions.values import once
-from netsluice.schemas import FLOW_FIELDS
+from netsluice.schemas import FLOW_FIELDS, RECORD
 
 MAX_PORT = 65_535
+MAX_COUNTER = 2**63 - 1
 
 
 def _domains() -> dict[str, tuple[Column, str]]:
     """Per field, in the order of checking: what a present value must meet, and what is wrong otherwise."""
+
+    def address(name: str) -> tuple[Column, str]:
+        return is_ipv4(F.col(name)), "is not a dotted IPv4 address"
+
+    def whole_number(name: str, highest: int) -> tuple[Column, str]:
+        number = F.coalesce(F.col(name).try_cast("long"), F.lit(-1))
+        return number.between(0, highest), f"is not a whole number from 0 to {highest}"
+
     return {
-        "ts": (F.col("parsed_ts").isNotNull(), "is not an ISO 8601 time in the years 1900 to 2299"),
-        **{name: (is_ipv4(F.col(name)), "is not a dotted IPv4 address") for name in ("src_ip", "dst_ip")},
-        **{name: (F.col(name).between(0, MAX_PORT), "is not a port number") for name in ("src_port", "dst_port")},
+        "ts": (F.isnotnull("parsed_ts"), "is not an ISO 8601 time in the years 1900 to 2299"),
+        "src_ip": address("src_ip"),
+        "dst_ip": address("dst_ip"),
+        "src_port": whole_number("src_port", MAX_PORT),
+        "dst_port": whole_number("dst_port", MAX_PORT),
         "protocol": (F.lit(True), ""),
-        **{name: (F.col(name) >= 0, "is negative") for name in ("bytes", "packets")},
+        "bytes": whole_number("bytes", MAX_COUNTER),
+        "packets": whole_number("packets", MAX_COUNTER),
     }
 
 
 def enforce_flow_domains(records: DataFrame) -> DataFrame:
     """Add `parsed_ts` and `reject_reason`, which is null for a record that the store can hold.
 
-    The reason starts with the name of the first field that fails. Nothing is trimmed or repaired.
+    The reason starts with the name of the first field that fails. Ports and counters may come as
+    text. Times and addresses are neither trimmed nor repaired.
     """
     complaints = [
         F.when(F.isnull(name), f"{name} is missing").when(~valid, f"{name} {complaint}")
@@ -40,9 +53,9 @@ def enforce_flow_domains(records: DataFrame) -> DataFrame:
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    """The checked records that passed, as flows with a typed `ts`. Other columns are kept."""
+    """The checked records that passed, as typed flows. Other columns are kept."""
     passed = checked.where(F.isnull("reject_reason"))
-    typed = {"ts": F.col("parsed_ts"), **{port: F.col(port).cast("int") for port in ("src_port", "dst_port")}}
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in RECORD} | {"ts": F.col("parsed_ts")}
     return passed.withColumns(typed).drop("parsed_ts", "reject_reason")
 
 

@@ -62,9 +62,9 @@ def copy_rows(table: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(F.broadcast(hot), list(keys), "left").select(*table.columns, salts.alias(SALT))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count stored or cached rows of a few short columns, to tell whether they may be broadcast."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(row_count: int) -> bool:
+    """Whether that many rows of a few short columns may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def broadcast_daily(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from netsluice.models.verdicts import predict_verdicts, source_hour_features, tr
 from netsluice.operators.logs import label_logs
 from netsluice.plans.common import AS_OF, read_flows
 from netsluice.sources.datasets import read_table
+from netsluice.sources.files import Folder
 from netsluice.sources.scratch import new_folder
 
 TRAINING_END = datetime(2026, 9, 26, tzinfo=UTC)
@@ -24,11 +26,17 @@ TRAINING_END = datetime(2026, 9, 26, tzinfo=UTC)
 def classify_source_hours(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, model_path: str | None = None
 ) -> DataFrame:
-    """Learn from the verdicts before `cutoff`, save the model, and give every later source-hour a verdict."""
-    flows = read_flows(spark, data_dir)
-    labels = read_table(spark, data_dir, "source_labels").where(F.col("hour_start") < cutoff)
-    model = train_verdict_model(source_hour_features(flows.where(F.col("ts") < cutoff)), labels)
-    model.save(model_path or new_folder(spark, "verdict-model"))
+    """Give every source-hour from `cutoff` on a verdict, by a model learned from the verdicts before it.
+
+    A model already saved at `model_path` is used without training. Otherwise the new one is saved there.
+    """
+    flows, model_path = read_flows(spark, data_dir), model_path or new_folder(spark, "verdict-model")
+    if Folder(spark, model_path).exists():
+        model = PipelineModel.load(model_path)
+    else:
+        labels = read_table(spark, data_dir, "source_labels").where(F.col("hour_start") < cutoff)
+        model = train_verdict_model(source_hour_features(flows.where(F.col("ts") < cutoff)), labels)
+        model.save(model_path)
     return predict_verdicts(source_hour_features(flows.where(F.col("ts") >= cutoff)), model)
 
 
@@ -47,10 +55,16 @@ def forecast_hourly_bytes(
 def score_unusual_flows(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, model_path: str | None = None
 ) -> DataFrame:
-    """Learn ordinary traffic from the flows stored before `cutoff`, save the model, and score every later flow."""
-    flows = read_flows(spark, data_dir)
-    model = TrafficModel.learn(flows.where(F.col("ingested_at") < cutoff))
-    model.save(model_path or new_folder(spark, "traffic-model"))
+    """Score every flow stored from `cutoff` on against the ordinary traffic learned from the flows before it.
+
+    A model already saved at `model_path` is used without learning. Otherwise the new one is saved there.
+    """
+    flows, model_path = read_flows(spark, data_dir), model_path or new_folder(spark, "traffic-model")
+    if Folder(spark, model_path).exists():
+        model = TrafficModel.load(spark, model_path)
+    else:
+        model = TrafficModel.learn(flows.where(F.col("ingested_at") < cutoff))
+        model.save(model_path)
     return model.score(flows.where(F.col("ingested_at") >= cutoff))
 
 

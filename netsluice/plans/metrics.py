@@ -63,7 +63,8 @@ def instance_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 INSTANCE_AVAILABILITY_SQL = """
 WITH probes AS (
     SELECT *,
-           sample_value = 0 AND coalesce(lag(sample_value) OVER (PARTITION BY instance_name ORDER BY ts), 1) = 1 AS fell,
+           sample_value = 0
+           AND coalesce(lag(sample_value) OVER (PARTITION BY instance_name ORDER BY ts), 1) = 1 AS fell,
            coalesce(min(ts) FILTER (sample_value = 1) OVER (PARTITION BY instance_name ORDER BY ts DESC),
                     max(ts) OVER (PARTITION BY instance_name)) AS back_at
     FROM (SELECT DISTINCT * FROM metric_samples WHERE metric = 'up' AND url_path = '' AND sample_value IN (0, 1)))

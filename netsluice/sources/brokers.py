@@ -20,6 +20,8 @@ from netsluice.sources.files import Folder
 
 KAFKA_SCHEME = "kafka://"
 
+_BATCH_MESSAGES_PER_CORE = 2_000_000
+
 # monotonically_increasing_id keeps a row's number within its task in the low 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
 
@@ -61,7 +63,11 @@ def _quoted(text: str) -> str:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package on the class path."""
+    """A Kafka cluster. Needs Spark's `spark-sql-kafka-0-10` package on the class path.
+
+    `extra_options` go to the connector and win over the ones chosen here, such as `kafka.acks` and
+    `maxOffsetsPerTrigger`.
+    """
 
     spark: SparkSession
     servers: str
@@ -91,7 +97,9 @@ class KafkaBroker:
     def stream(self, topics: Sequence[str], since: datetime | None = None) -> DataFrame:
         """A stream of `topics`, from `since` or else from the earliest offset."""
         reader = configure(self.spark).readStream
-        batch_limit = {"maxOffsetsPerTrigger": str(2_000_000 * self.spark.sparkContext.defaultParallelism)}
+        batch_limit = {
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        }
         return _from_kafka(reader.load(format="kafka", **batch_limit | self.read_options(topics, since)))
 
     def write(self, messages: DataFrame, topic: str) -> None:
@@ -149,8 +157,10 @@ def _subscribe(messages: DataFrame, topics: Sequence[str], since: datetime | Non
 Broker = KafkaBroker | FolderBroker
 
 
-def open_broker(spark: SparkSession, address: str, security: Security = Security()) -> Broker:
+def open_broker(
+    spark: SparkSession, address: str, security: Security = Security(), kafka_options: Mapping[str, str] | None = None
+) -> Broker:
     """The broker at `kafka://host:port[,host:port]`, or the folder at any other address."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME), security)
+        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME), security, kafka_options or {})
     return FolderBroker(spark, address)

@@ -54,7 +54,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a whole new file appear at once. Return False if the name is already taken."""
+        """Make a whole new file appear at once. Return False if another file already has the name."""
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
@@ -69,7 +69,8 @@ class Folder:
             self._fs.delete(draft, False)
             if not self.exists(name):
                 raise
-            return False
+            # A rename can succeed and still report a failure, when its answer is lost.
+            return self.read_text(name) == text
         return True
 
     def remove(self, name: str) -> None:

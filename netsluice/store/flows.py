@@ -33,7 +33,8 @@ from netsluice.schemas import (
     columns,
 )
 from netsluice.sources.scratch import cached
-from netsluice.store.tables import Receipt, Store, Table
+from netsluice.store.tables import Store, Table, distinct_days
+from netsluice.store.versions import Receipt
 
 # A raw row keeps the position of its message; rows that came another way have none.
 FLOWS = Table(
@@ -114,5 +115,8 @@ def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str]
 
 
 def _unseen(store: Store, messages: DataFrame) -> DataFrame:
-    consumed = store.scan_days_of(CONSUMED, messages, "broker_ts")
+    snapshot = store.snapshot()
+    if not snapshot.parts(CONSUMED):
+        return messages
+    consumed = store.read_parts(CONSUMED, snapshot.parts(CONSUMED, distinct_days(messages, "broker_ts")))
     return mark_seen(messages, consumed).where(~F.col("seen")).drop("seen")

@@ -10,15 +10,13 @@ file then says which folders make up each table. Until that file exists nobody s
 
 from __future__ import annotations
 
-import json
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timedelta
-from threading import Lock
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,18 +27,17 @@ from netsluice.functions.times import MICROSECOND, as_utc, day_key, day_number
 from netsluice.schemas import BIGINT, INT, TEXT, columns
 from netsluice.session import configure
 from netsluice.sources.files import Folder
+from netsluice.store.versions import Change, Receipt, Snapshot, Versions, part_day
 
-_VERSIONS = "_versions"
+_GLOB_CHARACTERS = "*?[]{}"
 
 # Version 2 pages store sorted times and offsets as differences, which saves about a third of the space.
-_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2", "maxRecordsPerFile": "20000000"}
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
-# A local disk checks for the target before it renames, so threads of one process take turns.
-_PUBLISHING = Lock()
-
-
-class ConflictError(RuntimeError):
-    """Another job replaced the same rows first. Nothing was changed; run again."""
+_MIN_TASK_ROWS = 50_000
+_MAX_TASK_ROWS = 10_000_000
+# Opening a file takes about as long as writing this many rows.
+_FILE_COST_ROWS = 5_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,50 +74,6 @@ def rollup_table(
     return Table(name, schema, day_of, order_by=tuple(keys.names[:1]), merge=merge)
 
 
-class Receipt(NamedTuple):
-    """Names a write so that repeating it does nothing. A writer's numbers only go up."""
-
-    writer: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a store: the folders ("parts") of each table, each writer's last receipt, and high-water marks."""
-
-    version: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
-    receipts: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-    def parts(self, table: Table) -> list[str]:
-        if table.name not in self.tables:
-            raise LookupError(f"the store has no table {table.name}")
-        return self.tables[table.name]
-
-    def holds(self, receipt: Receipt | None) -> bool:
-        return receipt is not None and self.receipts.get(receipt.writer, -1) >= receipt.number
-
-    def changed(
-        self, added: dict[str, list[str]], retired: set[str], receipt: Receipt | None, marks: Mapping[str, int]
-    ) -> Snapshot:
-        """The version that follows this one."""
-        if retired.difference(*self.tables.values()):
-            raise ConflictError("another job has already replaced some of these parts")
-        tables = {
-            name: [part for part in self.tables.get(name, []) if part not in retired] + added.get(name, [])
-            for name in self.tables | added
-        }
-        raised = {name: max(mark, self.marks.get(name, mark)) for name, mark in marks.items()}
-        receipts = self.receipts | ({receipt.writer: receipt.number} if receipt else {})
-        return Snapshot(self.version + 1, tables, receipts, self.marks | raised)
-
-
-def part_day(part: str) -> int:
-    """The day of a part of a table that is split by day."""
-    return int(part.rpartition("/day=")[2])
-
-
 def distinct_days(rows: DataFrame, time_column: str) -> set[int]:
     """The days on which `rows` have a time. The calendar bounds how many there can be."""
     return {day for (day,) in rows.select(day_key(time_column)).distinct().collect()}
@@ -130,28 +83,22 @@ class Store:
     """A folder of tables. Several jobs may use it at once on storage with an atomic rename."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if any(character in root for character in _GLOB_CHARACTERS):
+            raise ValueError(f"Spark would read {root} as a pattern; a store's path cannot hold {_GLOB_CHARACTERS}")
         self.spark = configure(spark)
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self._known = Snapshot()
+        self._versions = Versions(self._folder)
         self._own_parts: set[str] = set()
 
     def snapshot(self) -> Snapshot:
         """The latest version."""
-        known = self._known
-        # Probing on from the last version seen saves listing them all, unless it has been reclaimed since.
-        still_stored = self._folder.exists(_version_file(known.version))
-        version = known.version if still_stored else max(self._stored_versions(), default=0)
-        while self._folder.exists(_version_file(version + 1)):
-            version += 1
-        if version != known.version:
-            known = self._known = self._load(version)
-        return known
+        return self._versions.latest()
 
     def create(self, *tables: Table) -> Store:
         """Add those of `tables` that are absent, empty. Existing tables keep their rows."""
         if any(table.name not in self.snapshot().tables for table in tables):
-            self._publish({table.name: [] for table in tables}, set(), None, {})
+            self._versions.publish(Change({table.name: [] for table in tables}))
         return self
 
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -170,12 +117,6 @@ class Store:
             in_range &= F.col(table.day_of) < as_utc(end)
         return self.read_parts(table, parts).where(in_range)
 
-    def scan_days_of(self, table: Table, rows: DataFrame, time_column: str) -> DataFrame:
-        """The table's stored rows on the days on which `rows` have a time."""
-        parts = self.snapshot().parts(table)
-        days = distinct_days(rows, time_column) if parts else set()
-        return self.read_parts(table, [part for part in parts if part_day(part) in days])
-
     def merged(self, rollup: Table) -> DataFrame:
         """A rollup with one row per key."""
         return rollup.merge(self.scan(rollup))
@@ -220,7 +161,9 @@ class Store:
                 for table, rows in add.items()
             }
         added = {name: write.result() for name, write in writes.items()}
-        return self._publish(added, set(retire), receipt, marks or {})
+        applied = self._versions.publish(Change(added, frozenset(retire), receipt, marks or {}))
+        self._own_parts.update(*added.values())
+        return applied
 
     def discard_own_retired(self) -> None:
         """Free the space of parts that this very object wrote and that have been retired since.
@@ -239,13 +182,7 @@ class Store:
         `grace` must exceed the longest read or write.
         """
         horizon = time.time() - grace.total_seconds()
-        needed, versions = set(), sorted(self._stored_versions())
-        while versions:
-            version = versions.pop()
-            needed.update(*self._load(version).tables.values())
-            if self._folder.modified_at(_version_file(version)) <= horizon:
-                break
-        unused = [_version_file(version) for version in versions]
+        needed, unused = self._versions.split_at(horizon)
         for name in self.snapshot().tables:
             for write in (f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith("write=")):
                 if self._folder.modified_at(write) <= horizon:
@@ -257,7 +194,11 @@ class Store:
         write = f"{table.name}/write={uuid.uuid4().hex}"
         rows, split = rows.select(*table.schema.names).to(table.schema), []
         if table.day_of:
-            rows, split = _spread_by_day(rows.withColumn("day", day_key(table.day_of)), table.day_of), ["day"]
+            rows, split = rows.withColumn("day", day_key(table.day_of)), ["day"]
+            day_sizes = [size for _, size in rows.groupBy("day").count().collect()]
+            if not day_sizes:
+                return []
+            rows = _spread_by_day(rows, table.day_of, day_sizes)
         if table.order_by:
             rows = rows.sortWithinPartitions(*split, *table.order_by)
         rows.write.options(**_FILE_OPTIONS).parquet(f"{self.root}/{write}", partitionBy=split)
@@ -266,35 +207,17 @@ class Store:
     def _day_parts(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("day=")]
 
-    def _publish(
-        self, added: dict[str, list[str]], retired: set[str], receipt: Receipt | None, marks: Mapping[str, int]
-    ) -> bool:
-        with _PUBLISHING:
-            while not (base := self.snapshot()).holds(receipt):
-                following = base.changed(added, retired, receipt, marks)
-                if self._folder.publish_text(_version_file(following.version), json.dumps(asdict(following))):
-                    self._known = following
-                    self._own_parts.update(*added.values())
-                    return True
-        return False
-
-    def _stored_versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-
-    def _load(self, version: int) -> Snapshot:
-        return Snapshot(**json.loads(self._folder.read_text(_version_file(version))))
-
 
-def _spread_by_day(rows: DataFrame, time_column: str) -> DataFrame:
+def _spread_by_day(rows: DataFrame, time_column: str, day_sizes: Sequence[int]) -> DataFrame:
     """Give every task an equal share of the rows, so that a quiet day gets one file and a busy day many.
 
     A day's files cover consecutive stretches of time. Days are dealt out in hashed order, or one
     task would have to open the files of a whole quiet season, and the input partition separates
-    rows even if most of them share one instant.
+    rows even if most of them share one instant. The number of tasks follows from the rows, because
+    Spark would go by compressed bytes, in which a flood of equal rows weighs next to nothing.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = sum(size + _FILE_COST_ROWS for size in day_sizes) / _MIN_TASK_ROWS
+    tasks = math.ceil(max(min(worthwhile, cores), sum(day_sizes) / _MAX_TASK_ROWS))
     keyed = rows.withColumns({"_day_order": F.xxhash64("day"), "_origin": F.spark_partition_id()})
-    return keyed.repartitionByRange("_day_order", time_column, "_origin").drop("_day_order", "_origin")
-
-
-def _version_file(version: int) -> str:
-    return f"{_VERSIONS}/{version:010d}.json"
+    return keyed.repartitionByRange(tasks, "_day_order", time_column, "_origin").drop("_day_order", "_origin")

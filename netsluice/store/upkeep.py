@@ -18,7 +18,8 @@ from netsluice.operators.rollups import merge_minutes, minute_rollup, talker_rol
 from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, POSITION, TEXT, columns
 from netsluice.sources.scratch import cached, materialize
 from netsluice.store.flows import FLOWS, MINUTES, TALKERS
-from netsluice.store.tables import Receipt, Store, Table, distinct_days, part_day
+from netsluice.store.tables import Store, Table, distinct_days
+from netsluice.store.versions import Receipt, part_day
 
 RETENTION_DAYS = 180
 

@@ -14,18 +14,20 @@ from netsluice.operators.rollups import flow_totals
 from netsluice.operators.skew import fits_broadcast, lookup
 from netsluice.schemas import BIGINT, DOUBLE, TEXT, TIME, columns
 from netsluice.sources.scratch import cached
-from netsluice.store.tables import Receipt, Store, Table, rollup_table
+from netsluice.store.tables import Store, Table, distinct_days, rollup_table
+from netsluice.store.versions import Receipt
 from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
 
 CONTACTS = rollup_table(
     "minute_contacts", columns(minute=TIME, dst_ip=TEXT, src_ip=TEXT), sums=("bytes", "packets"), day_of="minute"
 )
 
-# An alert is written again whenever it grows, so its latest version is the one with the highest numbers.
+# One row per alert. An alert only ever grows, so of two versions the one with the higher numbers is the later.
 FLOOD_ALERTS = rollup_table(
     "flood_alerts",
     columns(minute=TIME, dst_ip=TEXT),
     maxima=columns(sources=BIGINT, total_packets=BIGINT, total_bytes=BIGINT),
+    day_of="minute",
 )
 
 QUEUE_READINGS = Table(
@@ -50,26 +52,35 @@ def stream_flood_alerts(
     which would grow with the traffic. A batch reads back only the days that it touches, and days
     that can no longer receive flows can be expired like those of any table.
     """
-    target = ["minute", "dst_ip"]
+    is_flood = (F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
+        snapshot = store.snapshot()
         with cached(CONTACTS.merge(batch)) as arrived:
-            earlier = store.scan_days_of(CONTACTS, arrived, "minute")
-            if fits_broadcast(arrived):
-                earlier = earlier.join(F.broadcast(arrived.select(*target).distinct()), target, "left_semi")
-            contacts = arrived.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-            touched = (
-                contacts.groupBy(*target)
-                .agg(F.count_distinct("src_ip").alias("sources"), *flow_totals(), F.bool_or("fresh").alias("fresh"))
-                .where("fresh")
-            )
-            alerts = touched.where((F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets))
-            store.commit({CONTACTS: arrived, FLOOD_ALERTS: alerts}, receipt=receipt)
+            days = distinct_days(arrived, "minute")
+            earlier = store.read_parts(CONTACTS, snapshot.parts(CONTACTS, days))
+            raised = snapshot.parts(FLOOD_ALERTS, days)
+            current = _touched_targets(arrived, earlier).where(is_flood)
+            versions = store.read_parts(FLOOD_ALERTS, raised).drop("day").unionByName(current)
+            with cached(FLOOD_ALERTS.merge(versions)) as alerts:
+                store.commit({CONTACTS: arrived, FLOOD_ALERTS: alerts}, retire=raised, receipt=receipt)
 
     needed = flows.withColumn("minute", minute_bucket("ts")).select(*CONTACTS.schema.names)
     return start_job(FLOOD_ALERTS.name, needed, store, [CONTACTS, FLOOD_ALERTS], write, flush_interval)
 
 
+def _touched_targets(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The sources and traffic so far of each minute and destination that the arrived contacts touch."""
+    target = ["minute", "dst_ip"]
+    if fits_broadcast(arrived.count()):
+        earlier = earlier.join(F.broadcast(arrived.select(*target).distinct()), target, "left_semi")
+    contacts = arrived.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    totals = contacts.groupBy(*target).agg(
+        F.count_distinct("src_ip").alias("sources"), *flow_totals(), F.bool_or("fresh").alias("touched")
+    )
+    return totals.where("touched").drop("touched")
+
+
 def stream_queue_episodes(
     samples: DataFrame, store: Store, threshold: float = QUEUE_LIMIT, flush_interval: timedelta | None = FLUSH_INTERVAL
 ) -> StreamingQuery:

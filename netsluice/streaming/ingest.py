@@ -12,7 +12,8 @@ from netsluice.functions.times import as_utc
 from netsluice.operators.messages import AVRO_TOPIC, check_messages
 from netsluice.sources.brokers import Broker
 from netsluice.store.flows import FLOW_TABLES, store_messages
-from netsluice.store.tables import Receipt, Store
+from netsluice.store.tables import Store
+from netsluice.store.versions import Receipt
 from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from datetime import timedelta
+from threading import Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.functions.times import MILLISECOND
-from netsluice.store.tables import ConflictError, Receipt, Store, Table
+from netsluice.functions.times import MILLISECOND, MINUTE
+from netsluice.sources.scratch import cached
+from netsluice.store.tables import Store, Table
 from netsluice.store.upkeep import compact
+from netsluice.store.versions import ConflictError, Receipt
 
 FLUSH_INTERVAL = timedelta(seconds=2)
 
@@ -89,7 +92,9 @@ def stream_into(
     """
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        store.commit({table: summarize(batch)}, receipt=receipt)
+        # Splitting by day goes over the rows more than once.
+        with (cached if table.day_of else nullcontext)(summarize(batch)) as additions:
+            store.commit({table: additions}, receipt=receipt)
 
     return start_job(table.name, rows, store, [table], write, flush_interval, output_mode)
 
@@ -109,9 +114,16 @@ def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def drain_and_stop(query: StreamingQuery) -> None:
-    """Store everything that has arrived, then stop. A plain `stop` leaves it for the next start."""
+def drain_and_stop(query: StreamingQuery, patience: timedelta = MINUTE) -> None:
+    """Store everything that has arrived, then stop.
+
+    A feed that never pauses is cut off after `patience`. What is left then, including a batch
+    under way, is stored by the next start.
+    """
+    deadline = Timer(patience.total_seconds(), query.stop)
+    deadline.start()
     try:
         query.processAllAvailable()
     finally:
+        deadline.cancel()
         query.stop()

@@ -53,13 +53,24 @@ def test_logs(run, tmp_path):
     assert len(run("logs-search ~/store --containers flow-.* --contains error --end 2026-09-30T10:00")) == 1
 
 
+def test_exported_lines_can_be_recovered_from_the_logs(run, tmp_path):
+    deliver(tmp_path / "records", [(1, "agent", "2026-09-30T10:00:00Z", *flow(size=700)[1:8])], AGENT_RECORD)
+    run("export-lines ~/records ~/lines --aside ~/aside")
+    [line] = [line for file in tmp_path.glob("lines/part-*") for line in file.read_text().splitlines()]
+    deliver(tmp_path / "inbox", [(at("10:00"), "/flow-agent-1", "stdout", line)], CONTAINER_OUTPUT)
+    run("logs-ship ~/store ~/inbox --once")
+    for _ in range(2):
+        run("logs-recover ~/store --load-id outage")
+    assert [row["total_bits"] for row in run("bits ~/store")] == [5_600]
+
+
 def test_plans_are_listed_and_run_by_name(run, spark, awkward_dir, tmp_path):
     assert any(line.startswith("top_talkers ") for line in run("plans"))
     run(f"run top_talkers {awkward_dir} --output ~/ranking")
     assert spark.read.parquet(str(tmp_path / "ranking")).count() == 10
 
 
-@pytest.mark.parametrize("line", ["top-talkers ~/store --limit 0", "count ~/absent", "run nonsense ~"])
+@pytest.mark.parametrize("line", ["top-talkers ~ --limit 0", "count ~/absent", "run nonsense ~", "create ~/a[1]"])
 def test_mistakes_end_with_a_usage_error(run, line):
     with pytest.raises(SystemExit, match="2"):
         run(line)

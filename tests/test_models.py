@@ -6,8 +6,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from netsluice.models import verdicts
 from netsluice.models.forecast import forecast_hourly
@@ -16,7 +14,7 @@ from netsluice.models.profiles import cluster_sources
 from netsluice.models.templates import mine_templates
 from netsluice.plans import learning as plans
 from netsluice.schemas import LOG_ENTRY, SOURCE_LABEL, STORED_FLOW
-from netsluice.sources.datasets import read_table, stream_files
+from netsluice.sources.datasets import stream_files
 from tests.brute_force import grouped, traffic
 from tests.support import assert_same_rows, at, deliver, flow, rows_of, table_rows, write_dataset
 
@@ -48,10 +46,8 @@ def test_verdicts_depend_neither_on_later_labels_nor_on_layout_and_can_be_reload
     tables = {"stored_flows": table_rows(awkward_dir, "stored_flows")[::-1], "source_labels": labels}
     assert_same_rows(plans.classify_source_hours(spark, write_dataset(tmp_path / "other", tables, files=2)), first)
 
-    features = verdicts.source_hour_features(
-        read_table(spark, awkward_dir, "stored_flows").where(F.col("ts") >= CUTOFF)
-    )
-    assert_same_rows(verdicts.predict_verdicts(features, PipelineModel.load(str(tmp_path / "model"))), first)
+    unlabelled = write_dataset(tmp_path / "unlabelled", {"stored_flows": tables["stored_flows"]})
+    assert_same_rows(plans.classify_source_hours(spark, unlabelled, model_path=str(tmp_path / "model")), first)
 
 
 @pytest.mark.parametrize(("verdict", "expected"), [(None, "normal"), ("scan", "scan")])

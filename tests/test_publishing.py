@@ -3,12 +3,14 @@ from datetime import timedelta
 from ipaddress import IPv4Address
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from netsluice import publishing
 from netsluice.operators.logs import label_logs
+from netsluice.operators.records import split_invalid_flows
 from netsluice.plans import logs as log_plans
 from netsluice.plans import records as plans
-from netsluice.schemas import FLOW_FIELDS
+from netsluice.schemas import FLOW_FIELDS, MESSAGE
 from netsluice.sources.brokers import FolderBroker, KafkaBroker, Security, open_broker
 from netsluice.sources.datasets import read_table
 from netsluice.store.flows import FLOWS, TALKERS
@@ -30,6 +32,13 @@ def test_every_record_is_accepted_or_refused(spark, data_dir, store):
     assert all(reason for *_, reason in report)
 
 
+def test_numbers_sent_as_text_are_converted(spark):
+    rows = [("2026-09-30", "10.0.0.1", "10.0.0.2", "1234", port, 6, "1000", "10") for port in ("443", "https")]
+    flows, refused = split_invalid_flows(spark.createDataFrame(rows, FLOW_FIELDS))
+    assert rows_of(flows) == [(at("2026-09-30"), "10.0.0.1", "10.0.0.2", 1234, 443, "6", 1000, 10)]
+    assert rows_of(refused.select("dst_port", "bad_field")) == [("https", "dst_port")]
+
+
 def test_keyed_messages(spark, data_dir):
     expected = [
         (number, f"{record[1]}-{record[2]}".encode(), brute_force.avro_message(record))
@@ -122,3 +131,19 @@ def test_kafka_connection_options(spark):
     assert Security().options() == {"kafka.security.protocol": "PLAINTEXT"}
     with pytest.raises(ValueError, match="tls"):
         Security(ca_file="/pki/ca.pem").options()
+
+
+def test_kafka_rows_are_mapped_to_and_from_messages(spark, monkeypatch):
+    # Stand-ins for the connector, with the columns that it documents.
+    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    received, sent = spark.createDataFrame([(b"k", b"v", "flows", 3, 77, at("10:00"))], layout), []
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, **options: received)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
+    broker = open_broker(spark, "kafka://broker.example:9092", kafka_options={"kafka.acks": "1"})
+
+    messages = broker.read(["flows"])
+    assert (messages.schema, rows_of(messages)) == (MESSAGE, [("flows", 3, 77, at("10:00"), b"k", b"v")])
+    broker.write(messages, "copies")
+    [(rows, options)] = sent
+    assert (rows.columns, rows_of(rows)) == (["key", "value"], [(b"k", b"v")])
+    assert (options["format"], options["topic"], options["kafka.acks"]) == ("kafka", "copies", "1")

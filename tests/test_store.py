@@ -12,7 +12,8 @@ from netsluice.operators import rollups
 from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, STORED_FLOW
 from netsluice.store import upkeep
 from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, TALKERS, append_flows, create_tables
-from netsluice.store.tables import ConflictError, Receipt, Store, part_day
+from netsluice.store.tables import Store
+from netsluice.store.versions import ConflictError, Receipt, part_day
 from tests import brute_force
 from tests.support import assert_same_rows, at, flow, rows_of, table_rows
 

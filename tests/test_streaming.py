@@ -63,7 +63,7 @@ JOBS = {
         merged(rollups.CONNECTION_SECONDS),
         stream_plans.STREAM_FIVE_TUPLE_ROLLUP_SQL,
     ),
-    alerts.stream_flood_alerts: ("stored_flows", merged(alerts.FLOOD_ALERTS), stream_plans.STREAM_FLOOD_ALERTS_SQL),
+    alerts.stream_flood_alerts: ("stored_flows", stored(alerts.FLOOD_ALERTS), stream_plans.STREAM_FLOOD_ALERTS_SQL),
     alerts.stream_queue_episodes: (
         "metric_samples",
         stored(alerts.QUEUE_EPISODES),
@@ -101,11 +101,11 @@ def test_a_flood_alert_appears_when_both_bounds_are_reached_and_then_grows(feed,
         return [flow(src=f"198.51.100.{number}", size=1, packets=packets) for number in numbers]
 
     feed(alerts.stream_flood_alerts, "stored_flows", senders(range(19), 5_000))
-    assert store.merged(alerts.FLOOD_ALERTS).isEmpty()
+    assert stored(alerts.FLOOD_ALERTS)(store).isEmpty()
     feed(alerts.stream_flood_alerts, "stored_flows", senders([18, 19], 1))
-    assert rows_of(store.merged(alerts.FLOOD_ALERTS)) == [(at("10:00"), "10.0.0.2", 20, 95_002, 21)]
+    assert rows_of(stored(alerts.FLOOD_ALERTS)(store)) == [(at("10:00"), "10.0.0.2", 20, 95_002, 21)]
     feed(alerts.stream_flood_alerts, "stored_flows", senders([20], 1) + [flow("2026-12-01")])
-    assert rows_of(store.merged(alerts.FLOOD_ALERTS)) == [(at("10:00"), "10.0.0.2", 21, 95_003, 22)]
+    assert rows_of(stored(alerts.FLOOD_ALERTS)(store)) == [(at("10:00"), "10.0.0.2", 21, 95_003, 22)]
 
 
 def test_late_readings_resolve_split_and_extend_episodes(feed, store, as_if_large):
