@@ -24,7 +24,16 @@ from netsluice.session import build_session
 from netsluice.sources.brokers import Broker, Security, open_broker
 from netsluice.sources.datasets import stream_files
 from netsluice.store import upkeep
-from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, TALKERS, append_flows, create_tables, ingest_backlog
+from netsluice.store.flows import (
+    FLOW_TABLES,
+    FLOWS,
+    MINUTES,
+    TALKERS,
+    append_flows,
+    create_tables,
+    ingest_backlog,
+    reconcile,
+)
 from netsluice.store.logs import LOGS, RETENTION_HOURS, expire_logs, recover_flows
 from netsluice.store.tables import Store
 from netsluice.store.versions import Receipt
@@ -218,6 +227,12 @@ def count(spark: SparkSession, args: Arguments) -> DataFrame:
     return rollups.flow_count(Store(spark, args.store).scan(FLOWS))
 
 
+@_command(_STORE, _OUTPUT)
+def check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare each day's raw flows with what the per-minute rollup counted."""
+    return reconcile(Store(spark, args.store)).orderBy("day")
+
+
 @_command(_STORE, _option("--days", "days to keep", type=int, default=upkeep.RETENTION_DAYS), _NOW)
 def expire(spark: SparkSession, args: Arguments) -> None:
     """Remove old raw flows. The rollups keep their history."""

@@ -15,8 +15,10 @@ SALT = "_salt"
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-# A key with more rows than this is split into shares of about this size.
+# A key with more rows than this is split into shares of about this size, or larger ones
+# once there are more shares than any cluster has cores.
 ROWS_PER_SHARE = 100_000
+_MAX_SHARES = 65_536
 
 # Bounds the broadcast. A key that misses the list holds less than 1/4096 of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 4096
@@ -42,7 +44,8 @@ def lookup(
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need splitting, with their number of shares."""
-    counted = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).cast("int").alias("_shares"))
+    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(_MAX_SHARES)).cast("int")
+    counted = rows.groupBy(*keys).agg(shares.alias("_shares"))
     return counted.where(F.col("_shares") > 1).orderBy(F.desc("_shares"), *keys).limit(_MAX_HOT_KEYS)
 
 

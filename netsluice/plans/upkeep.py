@@ -14,7 +14,7 @@ from netsluice.plans.service import MERGED_TALKERS
 from netsluice.sources.datasets import read_table
 from netsluice.sources.scratch import new_folder
 from netsluice.store import upkeep
-from netsluice.store.flows import FLOWS, MINUTES, TALKERS, append_flows, create_tables
+from netsluice.store.flows import FLOWS, MINUTES, TALKERS, append_flows, create_tables, reconcile
 from netsluice.store.tables import Store, Table
 
 
@@ -30,24 +30,12 @@ def _rollup_store(rollup: Table, partials: DataFrame) -> Store:
     return store
 
 
-def _daily_rollup_bytes(store: Store) -> DataFrame:
-    return store.scan(MINUTES).groupBy(day_key("minute").alias("day")).agg(F.sum("total_bytes").alias("rollup_bytes"))
-
-
 def create_flow_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store, load the flow history, and count it by day. Empty loads and repeated set-ups change nothing."""
     flows = read_flows(spark, data_dir)
     store = _flow_store(flows)
     append_flows(store, flows.limit(0))
-    store = create_tables(spark, store.root)
-    days = store.scan(FLOWS).groupBy("day")
-    raw = days.agg(
-        F.count("*").alias("flow_count"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum("bytes").alias("raw_bytes"),
-    )
-    return raw.join(_daily_rollup_bytes(store), "day", "left")
+    return reconcile(create_tables(spark, store.root))
 
 
 CREATE_FLOW_STORE_SQL = """
@@ -123,11 +111,14 @@ def expire_raw_flows(
     store = _flow_store(flows)
     upkeep.expire_flows(store, now, days)
     store.discard_own_retired()
-    before = flows.groupBy(day_key("ts").alias("day")).count()
-    after = store.scan(FLOWS).groupBy("day").agg(F.count("*").alias("rows_kept"), F.sum("bytes").alias("bytes_kept"))
-    report = before.join(after, "day", "left").join(_daily_rollup_bytes(store), "day", "left").fillna(0)
-    removed = (F.col("count") - F.col("rows_kept")).alias("rows_removed")
-    return report.select("day", "rows_kept", removed, "bytes_kept", "rollup_bytes")
+    loaded = flows.groupBy(day_key("ts").alias("day")).agg(F.count("*").alias("rows_loaded"))
+    return loaded.join(reconcile(store), "day", "left").select(
+        "day",
+        F.col("flow_count").alias("rows_kept"),
+        (F.col("rows_loaded") - F.col("flow_count")).alias("rows_removed"),
+        F.col("raw_bytes").alias("bytes_kept"),
+        "rollup_bytes",
+    )
 
 
 EXPIRE_RAW_FLOWS_SQL = f"""

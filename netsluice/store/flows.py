@@ -8,6 +8,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsluice.functions.times import day_key
 from netsluice.operators.messages import (
     TOPIC_FORMATS,
     check_messages,
@@ -114,6 +115,24 @@ def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str]
     return store_messages(store, check_messages(_unseen(store, messages), formats))
 
 
+def reconcile(store: Store) -> DataFrame:
+    """Per day, what the raw table holds beside what the per-minute rollup counted.
+
+    `raw_bytes` equals `rollup_bytes` unless raw rows of that day have been expired or truncated.
+    """
+    snapshot = store.snapshot()
+    raw, minutes = (store.read_parts(table, snapshot.parts(table)) for table in (FLOWS, MINUTES))
+    counted = minutes.select(day_key("minute").alias("day"), "total_bytes")
+    days = raw.unionByName(counted, allowMissingColumns=True).groupBy("day")
+    return days.agg(
+        F.count("ts").alias("flow_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("bytes").alias("raw_bytes"),
+        F.sum("total_bytes").alias("rollup_bytes"),
+    ).fillna(0)
+
+
 def _unseen(store: Store, messages: DataFrame) -> DataFrame:
     snapshot = store.snapshot()
     if not snapshot.parts(CONSUMED):

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from netsluice.functions.batches import ship_with_tasks
 from netsluice.functions.times import MILLISECOND, MINUTE
 from netsluice.sources.scratch import cached
 from netsluice.store.tables import Store, Table
@@ -30,8 +29,6 @@ _SMALL_PART_BYTES = 32 * 2**20
 # restart and changes exactly when batch numbers start again from 0.
 _QUERY_ID = "sql.streaming.queryId"
 
-ship_with_tasks(__name__)
-
 
 def as_interval(span: timedelta) -> str:
     """A duration in the text form that triggers and watermarks take."""
@@ -100,18 +97,32 @@ def stream_into(
 
 
 def distinct_stream(rows: DataFrame) -> DataFrame:
-    """The first occurrence of every row of a stream.
+    """The first occurrence of every row of a stream, however long ago that was."""
+    return _thin_copies(rows, None).dropDuplicates()
+
+
+def distinct_stream_within(rows: DataFrame, time_column: str, horizon: timedelta) -> DataFrame:
+    """Drop the rows that differ only in `time_column` from one at most `horizon` apart. State stays bounded."""
+    contents = [name for name in rows.columns if name != time_column]
+    thinned = _thin_copies(rows.select(*contents, time_column), time_column)
+    return thinned.withWatermark(time_column, as_interval(horizon)).dropDuplicatesWithinWatermark(contents)
+
+
+def _thin_copies(rows: DataFrame, time_column: str | None) -> DataFrame:
+    """Merge the copies within each Arrow batch, keeping their latest time.
 
-    Streaming de-duplication shuffles without combining, so one row sent a billion times would all
-    land on one task. Copies within an Arrow batch are dropped before the shuffle.
+    Streaming de-duplication shuffles without combining, so one row sent a billion times would
+    otherwise land on one task a billion times.
     """
-    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates()
+    contents = [name for name in rows.columns if name != time_column]
 
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.Table.from_batches([batch]).group_by(contents, use_threads=False)
+            merged = copies.aggregate([(time_column, "max")] if time_column else [])
+            yield from merged.rename_columns(batch.schema.names).to_batches()
 
-def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def drain_and_stop(query: StreamingQuery, patience: timedelta = MINUTE) -> None:

@@ -40,6 +40,7 @@ def test_loading_and_retention(run, tmp_path):
     for command, rows_left in (("expire --now 2026-10-01", 2), ("downsample --now 2026-10-01", 1), ("truncate", 0)):
         run(f"{command} ~/store")
         assert run("count ~/store") == [{"n": rows_left}]
+    assert [(day["raw_bytes"], day["rollup_bytes"]) for day in run("check ~/store")] == [(0, 100)] * 3
     assert run("top-talkers ~/store")[0]["total_bytes"] == 300
     assert run("top-talkers ~/store --start 2020-01-01") == []
     assert any("/flows/" in path for path in run("reclaimable ~/store --grace-hours 0"))

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer however their input is cut, ordered and interrupted."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -135,6 +136,19 @@ def test_talker_summary_keeps_its_size_and_its_error_bound(feed, store):
     assert 1_080 - all_bytes / 21 <= estimate <= 1_080
 
 
+def test_resent_messages_are_forgotten_after_the_given_time(feed, store):
+    def job(messages, **arguments):
+        return deliveries.drop_resent_messages(messages, remember=timedelta(minutes=10), **arguments)
+
+    def passed_after(*arrivals):
+        feed(job, "flow_messages", [("flows", 0, 0, at(moment), None, value) for moment, value in arrivals])
+        return sorted(value for *_, value in rows_of(store.scan(deliveries.UNIQUE_MESSAGES)))
+
+    assert passed_after(("10:00", b"a"), ("10:01", b"a")) == [b"a"]
+    assert passed_after(("10:05", b"a"), ("11:00", b"b")) == [b"a", b"b"]
+    assert passed_after(("11:01", b"a"), ("11:01", b"b")) == [b"a", b"a", b"b"]
+
+
 def test_threshold_alerts_work_on_a_stream(feed, store):
     def job(samples, **arguments):
         return jobs.stream_into(threshold_alerts(samples), table=alerts.QUEUE_READINGS, **arguments)
