@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
 from netsluice.functions.network import ipv4_to_long, long_to_ipv4
-from netsluice.functions.times import EPOCH, as_utc, micros
+from netsluice.functions.times import as_utc
 from netsluice.operators.skew import SALT, copy_rows, fits_broadcast, hot_keys, lookup, spread_rows
 from netsluice.sources.scratch import cached, checkpoint, materialize
 
@@ -160,8 +160,8 @@ def login_reach(
         .distinct()
         .orderBy("at", "src", "dst")
     )
-    seed = [F.lit(start).cast("long").alias("src"), F.lit(micros(as_utc(since) - EPOCH)).cast("long").alias("reached")]
-    reached = frontier = flows.sparkSession.range(1, numPartitions=1).select(*seed)
+    only_origin = flows.sparkSession.range(start, start + 1, numPartitions=1).toDF("src")
+    reached = frontier = only_origin.withColumn("reached", F.unix_micros(F.lit(as_utc(since))))
     while not frontier.isEmpty():
         usable = logins.where(F.col("at") > frontier.select(F.min("reached")).scalar())
         arrivals = lookup(usable, frontier, ["src"]).mapInArrow(

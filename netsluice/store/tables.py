@@ -10,7 +10,6 @@ file then says which folders make up each table. Until that file exists nobody s
 
 from __future__ import annotations
 
-import math
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -27,6 +26,7 @@ from netsluice.functions.times import MICROSECOND, as_utc, day_key, day_number
 from netsluice.schemas import BIGINT, INT, TEXT, columns
 from netsluice.session import configure
 from netsluice.sources.files import Folder
+from netsluice.store.layout import arrange_by_day
 from netsluice.store.versions import Change, Receipt, Snapshot, Versions, part_day
 
 _GLOB_CHARACTERS = "*?[]{}"
@@ -34,11 +34,6 @@ _GLOB_CHARACTERS = "*?[]{}"
 # Version 2 pages store sorted times and offsets as differences, which saves about a third of the space.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
-_MIN_TASK_ROWS = 50_000
-_MAX_TASK_ROWS = 10_000_000
-# Opening a file takes about as long as writing this many rows.
-_FILE_COST_ROWS = 5_000
-
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -194,11 +189,7 @@ class Store:
         write = f"{table.name}/write={uuid.uuid4().hex}"
         rows, split = rows.select(*table.schema.names).to(table.schema), []
         if table.day_of:
-            rows, split = rows.withColumn("day", day_key(table.day_of)), ["day"]
-            day_sizes = [size for _, size in rows.groupBy("day").count().collect()]
-            if not day_sizes:
-                return []
-            rows = _spread_by_day(rows, table.day_of, day_sizes)
+            rows, split = arrange_by_day(rows.withColumn("day", day_key(table.day_of)), table.day_of), ["day"]
         if table.order_by:
             rows = rows.sortWithinPartitions(*split, *table.order_by)
         rows.write.options(**_FILE_OPTIONS).parquet(f"{self.root}/{write}", partitionBy=split)
@@ -206,18 +197,3 @@ class Store:
 
     def _day_parts(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("day=")]
-
-
-def _spread_by_day(rows: DataFrame, time_column: str, day_sizes: Sequence[int]) -> DataFrame:
-    """Give every task an equal share of the rows, so that a quiet day gets one file and a busy day many.
-
-    A day's files cover consecutive stretches of time. Days are dealt out in hashed order, or one
-    task would have to open the files of a whole quiet season, and the input partition separates
-    rows even if most of them share one instant. The number of tasks follows from the rows, because
-    Spark would go by compressed bytes, in which a flood of equal rows weighs next to nothing.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = sum(size + _FILE_COST_ROWS for size in day_sizes) / _MIN_TASK_ROWS
-    tasks = math.ceil(max(min(worthwhile, cores), sum(day_sizes) / _MAX_TASK_ROWS))
-    keyed = rows.withColumns({"_day_order": F.xxhash64("day"), "_origin": F.spark_partition_id()})
-    return keyed.repartitionByRange(tasks, "_day_order", time_column, "_origin").drop("_day_order", "_origin")

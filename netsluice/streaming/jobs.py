@@ -52,7 +52,10 @@ def start_job(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        receipt = Receipt(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID), batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        if query_id is None:
+            raise RuntimeError("without the stream's id a repeated batch cannot be recognized")
+        receipt = Receipt(query_id, batch_id)
         if store.snapshot().holds(receipt):
             # Spark saves the state of stateful operators only for a batch that has been computed.
             batch.write.format("noop").mode("append").save()
@@ -97,7 +100,7 @@ def stream_into(
 
 
 def distinct_stream(rows: DataFrame) -> DataFrame:
-    """The first occurrence of every row of a stream, however long ago that was."""
+    """The first occurrence of every row of a stream of flat columns, however long ago that was."""
     return _thin_copies(rows, None).dropDuplicates()
 
 

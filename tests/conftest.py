@@ -17,6 +17,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Any join that loses its keys, even in an intermediate step, fails the test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving and a half-hour offset exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

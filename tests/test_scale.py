@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from netsluice.operators import ranges, skew
 from netsluice.plans import all_plans
 from netsluice.sources import scratch
+from netsluice.store.layout import arrange_by_day
 from tests.support import assert_same_rows, rows_of
 
 
@@ -79,6 +80,23 @@ def test_equal_rows_of_a_hot_key_are_spread_evenly(spark):
     assert shares.select(F.max("count")).first()[0] <= skew.ROWS_PER_SHARE
 
 
+def days_of(spark, day, partitions):
+    rows = spark.range(400_000, numPartitions=partitions).withColumn("day", F.expr(day).cast("int"))
+    return rows.withColumn("ts", F.timestamp_seconds(F.col("day") * 86_400))
+
+
+def test_rows_in_order_of_arrival_are_written_without_a_shuffle(spark):
+    rows = days_of(spark, "id / 150000", partitions=4)
+    assert arrange_by_day(rows, "ts") is rows
+
+
+def test_scattered_days_are_gathered_and_a_hot_instant_is_split(spark):
+    rows = days_of(spark, "if(id % 2 = 0, 0, id % 101)", partitions=16)
+    files = arrange_by_day(rows, "ts").withColumn("task", F.spark_partition_id()).groupBy("task", "day").count()
+    assert files.count() <= 101 + 4
+    assert files.groupBy("task").agg(F.sum("count").alias("rows")).select(F.max("rows")).first()[0] < 150_000
+
+
 def test_blocks_cover_each_range_exactly_once(spark):
     bounds = [(first, last) for first in range(-20, 20) for last in range(first - 2, first + 31)]
     blocks = ranges.blocks_covering(
