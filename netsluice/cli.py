@@ -242,6 +242,8 @@ def expire(spark: SparkSession, args: Arguments) -> None:
 @_command(_STORE, _option("--days", "days to keep raw", type=int, default=7), _NOW)
 def downsample(spark: SparkSession, args: Arguments) -> None:
     """Replace old raw flows by their minute totals."""
+    if args.days < 1:
+        raise ValueError(f"days must be at least 1, not {args.days}")
     upkeep.downsample_flows(Store(spark, args.store), time_cutoff(args.now, args.days * DAY))
 
 

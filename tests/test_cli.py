@@ -71,7 +71,9 @@ def test_plans_are_listed_and_run_by_name(run, spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "ranking")).count() == 10
 
 
-@pytest.mark.parametrize("line", ["top-talkers ~ --limit 0", "count ~/absent", "run nonsense ~", "create ~/a[1]"])
+@pytest.mark.parametrize(
+    "line", ["top-talkers ~ --limit 0", "count ~/absent", "run nonsense ~", "create ~/a[1]", "downsample ~ --days 0"]
+)
 def test_mistakes_end_with_a_usage_error(run, line):
     with pytest.raises(SystemExit, match="2"):
         run(line)

@@ -35,6 +35,7 @@ def test_rankings_keep_only_the_leaders_of_each_task(physical_plan):
         ("top_talkers_in_range", "LessThan(ts"),
         ("raw_flow_lookup", "EqualTo(dst_ip"),
         ("dashboard_log_panel", "GreaterThanOrEqual(ts"),
+        ("search_logs_by_pattern", "StringStartsWith(container_name"),
         ("decode_avro_messages", "EqualTo(topic"),
     ],
 )
