@@ -99,10 +99,12 @@ def parse_flow_ts(text: Column) -> Column:
     the text and it is respelled with seconds and a zone. The cast then checks the calendar.
     """
     from_compact = F.regexp_replace(text, r"(....)(..)(..)T(..)(..)(..)Z?", "$1-$2-$3T$4:$5:$6Z")
-    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    has_seconds = F.substring(text, 17, 1) == ":"
+    with_seconds = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     respelled = (
-        F.when(F.octet_length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.endswith("Z") & has_seconds, text)
+        .when(F.octet_length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
         .when(F.substring(text, 5, 1) != "-", from_compact)
         .otherwise(F.concat(with_seconds, F.when(has_zone, "").otherwise("Z")))
     )

@@ -27,7 +27,7 @@ class MessageReader:
         messages = messages.cast(pa.large_binary())
         _, offsets, self._buffer = messages.buffers()
         bounds = np.frombuffer(offsets, np.int64)[messages.offset :][: len(messages) + 1]
-        self._bytes = np.frombuffer(self._buffer, np.uint8)
+        self._bytes = np.frombuffer(self._buffer if self._buffer.size else b"\0", np.uint8)
         self.position = bounds[:-1].copy()
         self.end = bounds[1:]
         self.ok = np.array(messages.is_valid())
@@ -38,21 +38,23 @@ class MessageReader:
 
     def varint(self, rows: np.ndarray) -> np.ndarray:
         """Read one unsigned varint of at most 64 bits from each message."""
-        values = np.zeros(len(rows), np.uint64)
-        unfinished = np.arange(len(rows))
-        for index in range(_MAX_VARINT_BYTES):
-            at = rows[unfinished]
-            has_byte = self.position[at] < self.end[at]
-            self.require(at, has_byte)
-            unfinished, at = unfinished[has_byte], at[has_byte]
-            byte = self._bytes[self.position[at]]
-            self.position[at] += 1
+        starts = self.position[rows]
+        byte = self._bytes.take(starts, mode="clip")
+        values, stops = (byte & 0x7F).astype(np.uint64), starts + 1
+        unfinished = np.flatnonzero(byte >= 0x80)
+        for index in range(1, _MAX_VARINT_BYTES):
+            if not len(unfinished):
+                break
+            byte = self._bytes.take(stops[unfinished], mode="clip")
             values[unfinished] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * index)
+            stops[unfinished] += 1
             if index == _MAX_VARINT_BYTES - 1:
-                self.require(at, byte <= 1)
+                self.require(rows[unfinished], byte <= 1)
             unfinished = unfinished[byte >= 0x80]
-            if not len(unfinished):
-                break
+        # A varint that ran on into the next message is only caught here, which is cheaper than at every byte.
+        ends = self.end[rows]
+        self.require(rows, stops <= ends)
+        self.position[rows] = np.minimum(stops, ends)
         return values
 
     def skip(self, rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ class MessageReader:
     def text(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The UTF-8 text between two positions of each message."""
         # Pieces alternate with the stretches between them in one array over the original buffer.
-        bounds = np.append(np.column_stack([starts, stops]), len(self._bytes))
+        bounds = np.append(np.column_stack([starts, stops]), self._buffer.size)
         alternating = pa.Array.from_buffers(
             pa.large_binary(), 2 * len(rows), [None, pa.py_buffer(bounds), self._buffer]
         )

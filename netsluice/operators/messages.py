@@ -47,13 +47,15 @@ def decode_flows(messages: DataFrame, wire_format: str = "avro") -> DataFrame:
 def check_messages(messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> DataFrame:
     """Decode each topic in `formats` by its wire format and validate the records. Other topics are left out.
 
-    Only the quarantine needs the original bytes, so `msg_value` is kept for rejected messages alone.
+    The rows are kept lean for caching: the time only as `parsed_ts`, and `msg_value`, which the
+    quarantine needs, only for rejected messages.
     """
     messages = messages.select(*POSITION.names, "broker_ts", "msg_value")
     topics = [decode_flows(messages.where(F.col("topic") == topic), wire) for topic, wire in formats.items()]
     reason = F.when(F.col("decoded"), F.col("reject_reason")).otherwise("msg_value cannot be decoded")
     checked = enforce_flow_domains(reduce(DataFrame.unionByName, topics)).withColumn("reject_reason", reason)
-    return checked.withColumn("msg_value", F.when(F.isnotnull("reject_reason"), F.col("msg_value"))).drop("decoded")
+    evidence = F.when(F.isnotnull("reject_reason"), F.col("msg_value"))
+    return checked.withColumn("msg_value", evidence).drop("decoded", "ts")
 
 
 def message_quality(messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> DataFrame:
