@@ -128,8 +128,8 @@ def _walk(links: DataFrame, start: DataFrame, hops: int, damping: float) -> list
         # No host has more of them than there are hosts.
         links, join_key, offered = links.repartition("peer"), ["host"], F.broadcast
     else:
-        hubs = materialize(hot_keys(links, ["host"]))
-        links, join_key = spread_rows(links, hubs, ["host"]), ["host", SALT]
+        hubs, join_key = materialize(hot_keys(links, ["host"])), ["host", SALT]
+        links = spread_rows(links, hubs, ["host"]).repartition(*join_key)
 
         def offered(per_host: DataFrame) -> DataFrame:
             return copy_rows(per_host, hubs, ["host"])
