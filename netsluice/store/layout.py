@@ -11,6 +11,8 @@ _MIN_FILE_ROWS = 50_000
 _MAX_TASK_ROWS = 10_000_000
 # Opening a file takes about as long as writing this many rows.
 _FILE_COST_ROWS = 5_000
+# Sampling and shuffling rows first makes writing them take about this much longer.
+_SHUFFLE_SLOWDOWN = 1.4
 
 
 def arrange_by_day(rows: DataFrame, time_column: str) -> DataFrame:
@@ -33,7 +35,8 @@ def arrange_by_day(rows: DataFrame, time_column: str) -> DataFrame:
 
     work, cores = row_count + fewest_files * _FILE_COST_ROWS, rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(work / _MIN_FILE_ROWS, cores), row_count / _MAX_TASK_ROWS))
-    if slowest <= 2 * work / tasks and extra_files * _MIN_FILE_ROWS <= row_count:
+    slowest_if_shuffled = _SHUFFLE_SLOWDOWN * work / tasks + _MIN_FILE_ROWS
+    if slowest <= slowest_if_shuffled and extra_files * _MIN_FILE_ROWS <= row_count:
         return rows
     # A quiet day gets one file, and a busy day many that cover consecutive stretches of time. Days go
     # in hashed order, or one task would open the files of a whole quiet season, and the input

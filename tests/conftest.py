@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from netsluice.operators import skew
 from netsluice.session import build_session
 from netsluice.store.tables import Store
 from tests import awkward
-from tests.support import write_dataset
+from tests.support import treat_as_large, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -44,9 +43,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make small inputs take the paths meant for large ones: hot keys are split, and nothing counts as small."""
-    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    treat_as_large(monkeypatch)
 
 
 @pytest.fixture(params=["given", "awkward"])

@@ -11,9 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from netsluice.operators import skew
 from netsluice.sources.datasets import SCHEMAS
 
 
+def treat_as_large(monkeypatch) -> None:
+    """Make small inputs take the paths meant for large ones: hot keys are split, and nothing counts as small."""
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+
+
 def at(text: str) -> datetime:
     """A UTC time from its ISO text. A bare clock time is on 2026-09-30."""
     return datetime.fromisoformat(text if "-" in text else f"2026-09-30 {text}").replace(tzinfo=UTC)

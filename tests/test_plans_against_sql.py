@@ -1,11 +1,12 @@
 """Every plan that SQL can state gives the rows of that SQL, and every plan copes with empty tables."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from netsluice.plans import all_plans
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, treat_as_large
 
 PLANS = all_plans()
 SQL = {
@@ -15,15 +16,41 @@ SQL = {
 }
 
 
+def run_selected(request, spark, data_dir):
+    """Run the plans of the selected tests that use the calling fixture, several at a time."""
+
+    def run(name):
+        return PLANS[name](spark, data_dir).toArrow()
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted({item.callspec.params["name"] for item in users})}
+
+
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def runs(request, spark, data_root, awkward_dir):
+    data_dir = str(data_root / "sf0.01") if request.param == "given" else awkward_dir
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        if request.param == "awkward":
+            treat_as_large(monkeypatch)
+        return data_dir, run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    result, expected = PLANS[name](spark, data_dir), run_sql(data_dir, SQL[name])
-    assert result.columns == expected.column_names
+def test_plan_matches_its_sql(runs, name):
+    data_dir, by_name = runs
+    result, expected = by_name[name].result(), run_sql(data_dir, SQL[name])
+    assert result.column_names == expected.column_names
     assert len(expected) > 0
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
+def test_plan_runs_on_empty_tables(empty_runs, name):
     fixed_rows = {"flow_count": 1, "forecast_hourly_bytes": 48, "ingest_restart_resume": 4}
-    assert len(PLANS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    assert len(empty_runs[name].result()) == fixed_rows.get(name, 0)
