@@ -13,14 +13,15 @@ from ipaddress import IPv4Address
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
 from netsluice.functions.network import ipv4_to_long, long_to_ipv4
 from netsluice.functions.times import as_utc
+from netsluice.operators.components import component_labels, index_ends
 from netsluice.operators.skew import SALT, copy_rows, fits_broadcast, hot_keys, lookup, spread_rows
-from netsluice.sources.scratch import cached, checkpoint, materialize
+from netsluice.sources.scratch import Workspace, cached, checkpoint, materialize
 
 SSH_PORT = 22
 
@@ -35,63 +36,14 @@ def _numbered_ends() -> list[Column]:
 
 
 def host_components(flows: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Each host with the lowest address and the size of the set of hosts linked to it by any chain of flows.
-
-    The graph is contracted step by step. Tasks collapse the links that they hold onto local roots;
-    a host with several roots links them, and those links form the next, smaller graph. Roots are
-    chosen by a fresh hash each time, so the number of steps is logarithmic even for long chains.
-    """
-    links = flows.select(*_numbered_ends())
-    links = links.withColumns({"src_rank": F.xxhash64("src"), "dst_rank": F.xxhash64("dst")})
-    steps = []
-    while True:
-        roots = links.mapInArrow(partial(_local_roots, chunk_rows), "host long, root long")
-        # A host has one row per chunk that it appears in, so even a hub's window is small.
-        label = F.min("root").over(Window.partitionBy("host"))
-        roots = materialize(roots.repartition("host").distinct().withColumn("label", label))
-        steps.append(roots.where("root = label").select("host", "label"))
-        bridges = roots.where("root != label").select(F.col("root").alias("src"), F.col("label").alias("dst"))
-        if bridges.isEmpty():
-            break
-        ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(steps))) for end in ("src", "dst")}
-        links = bridges.distinct().withColumns(ranks).orderBy(F.greatest(*ranks), F.least(*ranks))
-
-    labels = steps.pop()
-    for step in reversed(steps):
-        relabelled = lookup(step, labels.toDF("label", "final"), ["label"])
-        labels = relabelled.select("host", F.coalesce("final", "label").alias("label"))
-    labels = materialize(labels) if steps else labels
-    components = labels.groupBy("label").agg(F.min("host").alias("lowest"), F.count("*").alias("component_size"))
+    """Each host with the lowest address and the size of the set of hosts linked to it by any chain of flows."""
+    labels = component_labels(flows.select(*_numbered_ends()), Workspace(flows.sparkSession), chunk_rows)
+    components = labels.groupBy("label").agg(F.min("node").alias("lowest"), F.count("*").alias("component_size"))
     return lookup(labels, components, ["label"]).select(
-        long_to_ipv4("host").alias("ip"), long_to_ipv4("lowest").alias("component_ip"), "component_size"
+        long_to_ipv4("node").alias("ip"), long_to_ipv4("lowest").alias("component_ip"), "component_size"
     )
 
 
-def _index_ends(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hosts of some links, and each link's source and destination as indexes into them."""
-    ends = pa.concat_arrays(links["src"].chunks + links["dst"].chunks).dictionary_encode()
-    return ends.dictionary.to_numpy(), *np.split(ends.indices.to_numpy(), 2)
-
-
-def _local_roots(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk of links: each host with the lowest-ranked host that the chunk connects it to."""
-    for links in in_chunks(batches, chunk_rows):
-        hosts, src, dst = _index_ends(links)
-        rank = np.empty(len(hosts), np.int64)
-        rank[src], rank[dst] = links["src_rank"].to_numpy(), links["dst_rank"].to_numpy()
-        # With hosts numbered by rank, each link hangs its higher root under its lower one until none are apart.
-        by_rank = np.argsort(rank)
-        place = np.argsort(by_rank)
-        hosts, src, dst, root = hosts[by_rank], place[src], place[dst], np.arange(len(hosts))
-        while (apart := src != dst).any():
-            src, dst = src[apart], dst[apart]
-            np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-            while not np.array_equal(root, further := root[root]):
-                root = further
-            src, dst = root[src], root[dst]
-        yield pa.record_batch({"host": hosts, "root": hosts[root]})
-
-
 def host_importance(flows: DataFrame, iterations: int = 15, damping: float = 0.85) -> DataFrame:
     """PageRank over the hosts after a fixed number of iterations, with links weighted by bytes.
 
@@ -184,7 +136,7 @@ def _follow_logins(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterat
     for logins in in_chunks(batches, chunk_rows):
         if logins["reached"].null_count == len(logins):
             continue
-        hosts, src, dst = _index_ends(logins)
+        hosts, src, dst = index_ends(logins)
         at = logins["at"].to_numpy()
         arrival = np.full(len(hosts), _NEVER)
         arrival[src] = logins["reached"].fill_null(_NEVER).to_numpy()

@@ -10,18 +10,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, TimestampType
 
 SALT = "_salt"
 
 MAX_BROADCAST_ROWS = 1_000_000
 
 # A key with more rows than this is split into shares of about this size, or larger ones
-# once there are more shares than any cluster has cores.
+# once all rows together would make more shares than any cluster has cores.
 ROWS_PER_SHARE = 100_000
 _MAX_SHARES = 65_536
 
-# Bounds the broadcast. A key that misses the list holds less than 1/4096 of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 4096
+# Values that come out the same when a task runs again, which sums of floating-point numbers may not.
+_EXACT_TYPES = (IntegralType, StringType, TimestampType)
 
 
 def lookup(
@@ -42,20 +43,31 @@ def lookup(
     return spread_rows(rows, hot, keys).join(copies, matches, how).drop(SALT, *partners.values())
 
 
+def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for a stored `table`, which is counted first and broadcast if it is small."""
+    if fits_broadcast(table.count()):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need splitting, with their number of shares."""
-    shares = F.least(F.ceil(F.count("*") / ROWS_PER_SHARE), F.lit(_MAX_SHARES)).cast("int")
-    counted = rows.groupBy(*keys).agg(shares.alias("_shares"))
-    return counted.where(F.col("_shares") > 1).orderBy(F.desc("_shares"), *keys).limit(_MAX_HOT_KEYS)
+    """All keys that need splitting, with their number of shares.
+
+    A share is at least 1/65,536 of the rows, so there are fewer such keys than that and they can be broadcast.
+    """
+    share = F.greatest(F.lit(ROWS_PER_SHARE), rows.select(F.count("*") / _MAX_SHARES).scalar())
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counted.select(*keys, F.ceil(F.col("_rows") / share).cast("int").alias("_shares")).where("_shares > 1")
 
 
 def spread_rows(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Assign each row to one share of its key.
 
-    The share follows from the row's input partition, which separates equal rows too and, unlike a
-    random number, is the same when a lost task runs again.
+    The share follows from the row's values, and from its input partition, which separates equal rows
+    too. Unlike a random number, it is the same when a lost task runs again.
     """
-    salt = F.coalesce(F.pmod(F.spark_partition_id(), "_shares"), F.lit(0))
+    values = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    salt = F.coalesce(F.pmod(F.hash(*values).cast("long") + F.spark_partition_id(), "_shares").cast("int"), F.lit(0))
     return rows.join(F.broadcast(hot), list(keys), "left").select(*rows.columns, salt.alias(SALT))
 
 

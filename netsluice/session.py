@@ -20,6 +20,8 @@ _PREFERRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cached batch lives for seconds; compressing it would cost more than decoding and validating it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Jobs of many steps would otherwise keep the shuffle files of all of them on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Streaming state may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

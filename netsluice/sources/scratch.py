@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netsluice.session import is_local
+from netsluice.session import configure, is_local
 from netsluice.sources.files import Folder
 
 
@@ -35,11 +35,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and gives the optimizer the
     real size of the rows. The table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    root, name = Folder(spark, shared_root(spark)), f"step-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{root.path}/{name}")
-    root.remove_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(f"{root.path}/{name}")
+    return Workspace(rows.sparkSession).table(rows)
+
+
+class Workspace:
+    """Intermediate tables in the shared folder, removed at the end of a `with` block or else of the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._root, self._name = Folder(configure(spark), shared_root(spark)), f"step-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._root.remove(self._name)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back."""
+        spark, path = rows.sparkSession, f"{self._root.path}/{self._name}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._root.remove_at_exit(self._name)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
