@@ -64,12 +64,9 @@ class Words:
         offsets = bounds_of(self.ends - self.starts).astype(np.int32)
         return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
-    def pieces(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Words cut into pieces of `width` bytes, at most 8, each read as a number, and the bounds of the words."""
-        counts = (self.ends - self.starts + width - 1) // width
-        word, step = expand(counts)
-        starts = self.starts[word] + step * width
-        return self._read(starts, np.minimum(self.ends[word] - starts, width)), bounds_of(counts)
+    def stems(self, width: int) -> np.ndarray:
+        """The first `width` bytes, at most 8, of each word, read as a number."""
+        return self._read(self.starts, np.minimum(self.ends - self.starts, width))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""

@@ -1,6 +1,6 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-Tokens are the pieces of up to four bytes of the lower-cased words, so forms of one stem share evidence.
+Tokens are lower-cased words, the longer ones each after their first four bytes, so a stem pools its forms.
 Each class has a bigram model that backs off to its own token model, and both of those back off to one
 shared model. As in Kneser and Ney (1995), a lower level counts only the mass that the level above has
 discounted, so a token gains by appearing in many contexts rather than often in one. An expression too
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from netsluice.functions.batches import ship_with_tasks
 from netsluice.llm.corpus import boxed, unboxed
 from netsluice.llm.near_duplicates import SHINGLE_WORDS, shingle_bags
-from netsluice.llm.tokens import ALPHANUMERIC, CHUNK_BYTES, Words, changes, expand, text_chunks
+from netsluice.llm.tokens import ALPHANUMERIC, CHUNK_BYTES, Words, bounds_of, changes, expand, text_chunks
 from netsluice.sources.scratch import Workspace
 
 ship_with_tasks(__name__)
@@ -36,6 +36,7 @@ _DISCOUNT = 0.75
 # The G statistic above which an expression keeps its counts per class: chance exceeds it once in 1,000 times.
 _EVIDENCE = 10.83
 
+_STEM_BYTES = 4
 _TOKENS = 2**32
 
 
@@ -195,8 +196,11 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text of each token, and the token after its context, which is 0 at the start of a text."""
     words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    tokens, word_bounds = words.pieces(4)
-    doc, place = expand(np.diff(word_bounds[words.bounds]))
+    is_long = words.ends - words.starts > _STEM_BYTES
+    first = bounds_of(1 + is_long)
+    tokens = np.repeat(words.hashes() >> np.uint64(32), 1 + is_long)
+    tokens[first[:-1][is_long]] = words.stems(_STEM_BYTES)[is_long]
+    doc, place = expand(np.diff(first[words.bounds]))
     return doc, (np.roll(tokens, 1) * (place > 0) << np.uint64(32) | tokens).view(np.int64)
 
 
