@@ -27,11 +27,11 @@ from netsluice.llm.license_texts import TEMPLATES, Template
 
 ship_with_tasks(__name__)
 
-MIN_SAVING = 0.3
+MIN_SAVING = 0.1
 MIN_SIMILARITY = 0.75
 
 # Words that every template holds. The pattern must be valid for both Python and RE2.
-CUES = r"(?i)licen[sc]|permission|redistribut|rights\W+reserved|public\W+domain|(?:released|distributed)\W+under"
+CUES = r"(?i)licen[sc]|permi[st]|distribut|rights\W+reserved|public\W+domain|released\W+under"
 
 _WORD = re.compile(r"[^\W_]+")
 
