@@ -22,8 +22,13 @@ def boxed(docs: DataFrame, *inputs: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, **outputs: Column | str) -> DataFrame:
     """The columns inside `row`, without those named like one of the `outputs`, and then the outputs."""
-    passed = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in outputs]
-    return rows.select(*passed, *((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in outputs.items()))
+    given = rows.schema["row"].dataType.names
+    made = F.struct(*((F.col(c) if isinstance(c, str) else c).alias(name) for name, c in outputs.items()))
+    # Columns go by position until the end, so that no original name can be taken for one of the operator's.
+    names = {f"_{at}": name for at, name in enumerate([*given, *outputs])}
+    replaced = [place for place, name in zip(names, given) if name.lower() in outputs]
+    flat = rows.select("row", made.alias("made")).select("row.*", "made.*").toDF(*names).drop(*replaced)
+    return flat.toDF(*(names[place] for place in flat.columns))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
