@@ -1,7 +1,8 @@
 """Score flows by how unlike ordinary traffic they are, without labels.
 
-Ordinary traffic is described by histograms: how often each service is used and, per service, how
-long its flows and how large its packets are. A flow's score is its surprise under them, in bits,
+Ordinary traffic is described by histograms: how often each service is used; per service, how long
+its flows and how large its packets are; at which hours flows come; and how many targets a source, and
+how many sources a destination, has within a minute. A flow's score is its surprise under them, in bits,
 so a score that is one higher means half as likely.
 
 The history holds incidents of its own. So that they do not pass for ordinary, a histogram cell's
@@ -19,19 +20,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsluice.functions.network import PROTOCOL_NAMES
-from netsluice.functions.times import hour_bucket
+from netsluice.functions.times import HOUR, bucket_number, hour_bucket, minute_bucket
+from netsluice.operators.skew import SALT, copy_rows, hot_keys, spread_rows
 from netsluice.sources.scratch import materialize
 
-# Bounds the model, which is broadcast. Rarer services are judged by the histograms of all traffic.
-MAX_SERVICES = 2_000
-
-# Flows with both ports this high are between peers, and count as one service.
+# Flows with both ports this high are between peers, and count as one service. That bounds the model,
+# which is broadcast, at this many services for each of a few protocols.
 _PEER_PORTS_FROM = 10_000
 _UNSEEN_SERVICE_CHANCE = 1 / _PEER_PORTS_FROM
 _ALL_SERVICES = "*"
 _BINS = 128
 # A service's histogram starts from this weight, shaped like all traffic, so a short history misleads little.
 _PRIOR_WEIGHT = 100
+# In bits. Keeps a history of nearly equal flows from making every small change unusual.
+_MIN_DEVIATION = 1.0
+
+_PER_SERVICE = ("flow_length", "packet_size")
 
 
 def _service() -> Column:
@@ -40,31 +44,52 @@ def _service() -> Column:
     return F.concat(family, F.lit("/"), F.least("src_port", "dst_port", F.lit(_PEER_PORTS_FROM)).cast("string"))
 
 
+def _with_company(flows: DataFrame) -> DataFrame:
+    """Add how many targets a flow's source, and how many sources its destination, had in its minute; null for one."""
+    if flows.isStreaming:
+        return flows.withColumns({"_fan_out": F.lit(None), "_fan_in": F.lit(None)})
+    timed = joined = flows.withColumn("_minute", minute_bucket("ts"))
+    for name, host, peer in (("_fan_out", "src_ip", ["dst_ip", "dst_port"]), ("_fan_in", "dst_ip", ["src_ip"])):
+        keys = [host, "_minute"]
+        counts = timed.groupBy(*keys).agg(F.count_distinct(*peer).alias(name))
+        hot = hot_keys(timed, keys)
+        copies = copy_rows(counts.where(F.col(name) > 1), hot, keys)
+        joined = spread_rows(joined, hot, keys).join(copies, [*keys, SALT], "left").drop(SALT)
+    return joined
+
+
 def _cells() -> dict[str, Column]:
-    """Per aspect of a flow, its histogram cell. There are two bins per doubling, numbered apart by aspect."""
-    packets = F.col("packets")
-    aspects = {"flow_length": packets, "packet_size": F.col("bytes") / F.greatest(packets, F.lit(1))}
-    bins = {name: (2 * F.log2(value + 1.0)).cast("int") for name, value in aspects.items()}
-    return {name: index * _BINS + number for index, (name, number) in enumerate(bins.items())}
+    """Per aspect of a flow, its histogram cell. Amounts have two bins per doubling. Cells are numbered apart by aspect."""
+    amounts = {
+        "flow_length": F.col("packets"),
+        "packet_size": F.col("bytes") / F.greatest("packets", F.lit(1)),
+        "fan_out": F.coalesce("_fan_out", F.lit(1)),
+        "fan_in": F.coalesce("_fan_in", F.lit(1)),
+    }
+    bins = {name: 2 * F.log2(amount + 1.0) for name, amount in amounts.items()}
+    bins["hour_of_day"] = F.pmod(bucket_number("ts", HOUR), F.lit(24))
+    return {name: index * _BINS + number.cast("int") for index, (name, number) in enumerate(bins.items())}
 
 
 def _histograms(flows: DataFrame) -> DataFrame:
     """The weight of each service and of its cells, and the same for all services together."""
-    cells = _cells()
-    sightings = flows.select(
-        _service().alias("service"), F.explode(F.array(*cells.values())).alias("cell"), hour_bucket("ts").alias("hour")
-    )
+    places = [
+        F.struct((_service() if name in _PER_SERVICE else F.lit(_ALL_SERVICES)).alias("service"), cell.alias("cell"))
+        for name, cell in _cells().items()
+    ]
+    own_weight = F.when(F.col("cell") < len(_PER_SERVICE) * _BINS, F.col("weight"))
     return (
-        sightings.groupBy("service", "cell", "hour")
+        flows.select(F.inline(F.array(*places)), hour_bucket("ts").alias("hour"))
+        .groupBy("service", "cell", "hour")
         .count()
         .groupBy("service", "cell")
         .agg((F.sum(F.sqrt("count")) ** 2).alias("weight"))
-        .withColumn("service", F.explode(F.array("service", F.lit(_ALL_SERVICES))))
+        .withColumn("service", F.explode(F.array_distinct(F.array("service", F.lit(_ALL_SERVICES)))))
         .groupBy("service", "cell")
         .agg(F.round(F.sum("weight")).alias("weight"))
         .groupBy("service")
         .agg(
-            (F.sum("weight") / len(cells)).alias("service_weight"),
+            (F.sum(own_weight) / len(_PER_SERVICE)).alias("service_weight"),
             F.map_from_entries(F.collect_list(F.struct("cell", "weight"))).alias("cell_weights"),
         )
     )
@@ -78,32 +103,49 @@ class TrafficModel:
     threshold: float
 
     @classmethod
-    def learn(cls, flows: DataFrame, unusual_share: float = 0.01) -> TrafficModel:
-        """Learn from past flows, of which about `unusual_share` end up above the threshold."""
-        commonest = _histograms(flows).orderBy(F.desc("service_weight"), "service").limit(MAX_SERVICES)
-        model = cls(materialize(commonest), math.inf)
-        threshold = model.score(flows).select(F.percentile_approx("score", 1 - unusual_share, 2_000)).first()[0]
-        return model if threshold is None else replace(model, threshold=threshold)
+    def learn(cls, flows: DataFrame, deviations: float = 6.0) -> TrafficModel:
+        """Learn from past flows.
+
+        The threshold lies so many median absolute `deviations` above their median score. Unlike a high
+        percentile, that is not pushed up by the incidents among them.
+        """
+        flows = _with_company(flows)
+        model = cls(materialize(_histograms(flows)), math.inf)
+        spread = model._score(flows).groupBy(F.round("score", 2)).count().toArrow()
+        if not len(spread):
+            return model
+        scores, counts = (column.to_numpy() for column in spread.columns)
+        median = np.quantile(scores, 0.5, weights=counts, method="inverted_cdf")
+        deviation = np.quantile(abs(scores - median), 0.5, weights=counts, method="inverted_cdf")
+        return replace(model, threshold=float(median + deviations * max(deviation, _MIN_DEVIATION)))
 
     def score(self, flows: DataFrame) -> DataFrame:
-        """Add `score`, its largest part as `main_reason`, and `unusual`. Works on a batch or a stream."""
+        """Add `score`, its largest part as `main_reason`, and `unusual`.
+
+        On a stream each flow is judged alone. To have fan-out and fan-in count there too, score its
+        batches in `foreachBatch`.
+        """
+        scored = self._score(_with_company(flows)).select(*flows.columns, "score", "main_reason")
+        return scored.withColumn("unusual", F.col("score") > self.threshold)
+
+    def _score(self, flows: DataFrame) -> DataFrame:
         overall = self.histograms.where(F.col("service") == _ALL_SERVICES).first()
         all_weight, all_cells = (overall.service_weight, overall.cell_weights) if overall else (0, {})
         cells = _cells()
-        smoothed = np.array([all_cells.get(cell, 0) + 1 for cell in range(len(cells) * _BINS)])
-        prior = F.lit(_PRIOR_WEIGHT * smoothed / (all_weight + _BINS))
+        smoothed = np.array([all_cells.get(cell, 0) + 1 for cell in range(len(cells) * _BINS)]).reshape(-1, _BINS)
+        prior = F.lit((smoothed / smoothed.sum(axis=1, keepdims=True)).ravel())
 
         service_weight = F.coalesce("service_weight", F.lit(0))
-        chances = {"service": service_weight / (all_weight + 1) + _UNSEEN_SERVICE_CHANCE}
-        for name, cell in cells.items():
-            alike = F.coalesce(F.try_element_at("cell_weights", cell), F.lit(0))
-            chances[name] = (alike + prior[cell]) / (service_weight + _PRIOR_WEIGHT)
+        chances = {name: prior[cell] for name, cell in cells.items()}
+        for name in _PER_SERVICE:
+            alike = F.coalesce(F.try_element_at("cell_weights", cells[name]), F.lit(0))
+            chances[name] = (alike + _PRIOR_WEIGHT * chances[name]) / (service_weight + _PRIOR_WEIGHT)
+        chances["service"] = service_weight / (all_weight + 1) + _UNSEEN_SERVICE_CHANCE
         score = sum(-F.log2(chance) for chance in chances.values())
-        least_likely = F.least(*(F.struct(chance, F.lit(name).alias("name")) for name, chance in chances.items()))
+        least_likely = F.least(*(F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in chances.items()))
 
         known = flows.join(F.broadcast(self.histograms), _service() == F.col("service"), "left")
-        scored = known.select(*flows.columns, score.alias("score"), least_likely["name"].alias("main_reason"))
-        return scored.withColumn("unusual", F.col("score") > self.threshold)
+        return known.withColumns({"score": score, "main_reason": least_likely["name"]})
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

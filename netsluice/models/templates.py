@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsluice.functions.json_values import json_member, parse_json_object
 from netsluice.functions.times import as_utc
 from netsluice.operators.rollups import sums
 from netsluice.operators.skew import lookup
@@ -18,17 +17,18 @@ WILDCARD = "<*>"
 # Text that varies wherever it appears, and what stands in for it. Earlier patterns go first.
 _MASKS = {
     r"\x1b\[[0-9;]*m": "",
-    r"(?i)\b\w*trace_id=\S*": "",
-    r'\{".*': "<JSON>",
-    r"=\S+": f"={WILDCARD}",
+    r"(?i)\b\w*trace_id=\w*": "",
     r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d:\d\d)?": "<TIME>",
     r"\b\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?\b": "<IP>",
     r"\b\d+(?:\.\d+)?\b": "<NUM>",
     r"\b(?=[^\W\d]*+\d)\w{4,}": "<ID>",
 }
 
-# The members that say what a JSON entry is about, in both logging styles. All others are parameters.
-_HEADLINE = ("level", "levelname", "msg", "message", "err")
+# JSON members and key=value pairs become a name and the words of a value, which are then learned like any others.
+_SEPARATORS = {r'"\s*:': ": ", "=": "= ", r'\\?"|[{},]': " "}
+
+# However many severities a message has been seen with, a further one is news.
+_SEVERITY = r"(?i)^\W*(trace|debug|info|notice|warn|warning|error|critical|fatal|panic)\W*$"
 
 
 def mine_templates(
@@ -87,15 +87,12 @@ def mine_templates(
 
 
 def _with_shape(logs: DataFrame) -> DataFrame:
-    """Add `shape`: the entry's words with their values masked. Lines that repeat, as in a stack trace, count once."""
-    document = F.col("document")
-    headline = F.concat_ws(" ", *(json_member(document, name).cast("string") for name in _HEADLINE))
-    text = F.coalesce(F.nullif(headline, F.lit("")), "line", F.lit(""))
-    for pattern, mask in _MASKS.items():
-        text = F.regexp_replace(text, pattern, mask)
+    """Add `shape`: all the entry's words, with numbers masked. Lines that repeat, as in a stack trace, count once."""
+    text = F.coalesce("line", F.lit(""))
+    for pattern, replacement in (_MASKS | _SEPARATORS).items():
+        text = F.regexp_replace(text, pattern, replacement)
     one_line = F.array_join(F.array_distinct(F.split(text, "\n")), " ")
-    parsed = logs.withColumn("document", parse_json_object(F.col("line")))
-    return parsed.withColumn("shape", F.trim(F.regexp_replace(one_line, r"\s+", " ")))
+    return logs.withColumn("shape", F.trim(F.regexp_replace(one_line, r"\s+", " ")))
 
 
 def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -114,6 +111,7 @@ def _variable_positions(shapes: DataFrame, min_variants: int) -> DataFrame:
         .withColumn("after", F.slice(F.array_append(words, edge), 2, "length"))
         .select("shape_id", "length", F.posexplode(F.arrays_zip("before", "word", "after")).alias("position", "span"))
         .select("shape_id", "length", "position", "span.*")
+        .where(~words.rlike(_SEVERITY))
     )
     variants = occurrences.groupBy(*slot).agg(F.count_distinct("word").alias("variants"))
     parameters = lookup(occurrences, variants.where(F.col("variants") >= min_variants), slot, "left_semi")

@@ -46,10 +46,10 @@ def cluster_source_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_bytes(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 9, 28, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 9, 28, tzinfo=UTC), history_days: int = 12
 ) -> DataFrame:
-    """The two days after `cutoff` as forecast from the days before it, beside what happened."""
-    return forecast_hourly(read_flows(spark, data_dir), cutoff)
+    """The two days after `cutoff` as forecast from the `history_days` before it, beside what happened."""
+    return forecast_hourly(read_flows(spark, data_dir), cutoff, history_days=history_days)
 
 
 def score_unusual_flows(

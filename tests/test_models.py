@@ -104,13 +104,20 @@ def test_forecast_follows_what_recurs_and_ignores_floods_and_the_future(spark):
     assert_same_rows(result, [(at("00:00"), 0.0, 0), (at("01:00"), 0.0, 77), (at("02:00"), 500.0, 0)])
 
 
-def test_incidents_score_above_normal_traffic(spark, large_dir):
+def test_incidents_are_flagged_and_normal_traffic_is_not(spark, large_dir):
     verdict = {row[:2]: row[2] for row in table_rows(large_dir, "source_labels")}
     scored = grouped(rows_of(plans.score_unusual_flows(spark, large_dir)), lambda row: verdict.get(source_hour(row)))
     normal = np.sort([row[9] for row in scored["normal"]])
     for incident in ("flood", "scan"):
         outscored = np.searchsorted(normal, [row[9] for row in scored[incident]]) / len(normal)
         assert outscored.mean() >= 0.8, incident
+        assert np.mean([row[11] for row in scored[incident]]) >= 0.7, incident
+    assert np.mean([row[11] for row in scored["normal"]]) <= 0.02
+
+
+def test_every_service_keeps_its_histograms(spark):
+    model = TrafficModel.learn(spark.createDataFrame([flow(port=port) for port in range(5_000)], STORED_FLOW))
+    assert model.histograms.where("service != '*'").count() == 5_000
 
 
 def test_a_saved_traffic_model_scores_a_stream(spark, tmp_path):
@@ -151,7 +158,7 @@ def test_templates_generalize_parameters_and_single_out_the_incident(spark):
         found.select("template", "entries", "status"),
         [
             ("login by <*> from <IP> took <NUM> ms", 126, "usual"),
-            ("ERROR store is busy", 9, "surging"),
+            ("time: <TIME> level: ERROR msg: store is busy status: <NUM>", 9, "surging"),
             ("cache warmed", 1, "quiet"),
             ("disk <NUM> slow", 2, "rare"),
             ("x " * 3_000 + "checksum mismatch", 1, "new"),
@@ -159,6 +166,20 @@ def test_templates_generalize_parameters_and_single_out_the_incident(spark):
     )
 
 
+def test_news_anywhere_in_a_line_makes_a_new_template(spark):
+    # These log lines are made up for the test.
+    changes = {
+        'req {"id":1} finished ok': 'req {"id":2} FATAL out of memory',
+        '{"level":"ERROR","event":"cache miss"}': '{"level":"ERROR","event":"disk corrupted"}',
+        '{"msg":"trace_id=ab12","err":"slow pe': '{"msg":"trace_id=cd34","err":"broken pi',
+        "level=info msg=started": "level=fatal msg=panic",
+    } | {f"{level} disk full": "FATAL disk full" for level in ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")}
+    entries = [(at(moment), "c", "stdout", line) for pair in changes.items() for moment, line in zip(("09:00", "10:00"), pair)]
+    found = mine_templates(spark.createDataFrame(entries, LOG_ENTRY), at("10:00")).where("status = 'new'").collect()
+    assert {row.example for row in found} == set(changes.values())
+    assert "msg: err: broken pi" in {row.template for row in found}
+
+
 def test_every_entry_has_one_template(spark, data_dir):
     templates = rows_of(plans.mine_log_templates(spark, data_dir).select("template", "entries"))
     entries = len(table_rows(data_dir, "container_logs"))
