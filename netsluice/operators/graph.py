@@ -1,32 +1,34 @@
 """The graph of hosts and the traffic between them: components, importance and reach.
 
-Every iteration is saved to the shared checkpoint folder, so lineage stays short and a lost
-executor costs at most one iteration.
+Iterations are saved to the shared checkpoint folder and freed at the end, so lineage stays short
+and a lost executor costs a few iterations at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from ipaddress import IPv4Address
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
+from netsluice.functions.batches import CHUNK_ROWS, ship_with_tasks
 from netsluice.functions.network import ipv4_to_long, long_to_ipv4
 from netsluice.functions.times import as_utc
 from netsluice.operators.components import component_labels, index_ends
-from netsluice.operators.skew import SALT, copy_rows, fits_broadcast, hot_keys, lookup, spread_rows
-from netsluice.sources.scratch import Workspace, cached, checkpoint, materialize
+from netsluice.operators.skew import SALT, copy_rows, hot_keys, lookup, spread_rows
+from netsluice.sources.scratch import Workspace, cached, materialize
 
 SSH_PORT = 22
 
 _NEVER = np.iinfo(np.int64).max
 _STRETCH_LOGINS = 2_048
+_HOPS_PER_TABLE = 5
 
 ship_with_tasks(__name__)
 
@@ -53,46 +55,47 @@ def host_importance(flows: DataFrame, iterations: int = 15, damping: float = 0.8
     after each number of hops, times the base of the iteration in which it set out.
     """
     pairs = flows.groupBy("src_ip", "dst_ip").agg(F.sum("bytes").alias("weight"))
-    pairs = materialize(pairs.select(*_numbered_ends(), "weight").toDF("host", "peer", "weight"))
-    hosts = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct()
-    units = materialize(hosts.withColumn("amount", F.lit(1.0)))
-    walked = _walk(pairs.where("host != peer AND weight > 0"), units, iterations, damping)
-    arrived = reduce(DataFrame.union, (amounts.withColumn("hops", F.lit(hops)) for hops, amounts in enumerate(walked)))
-
-    totals = dict(arrived.groupBy("hops").sum("amount").collect())
-    bases: list[float] = []
-    for _ in walked:
-        # The latest base comes first. It is what the scores lack to add up to 1, shared evenly.
-        over_links = sum(base * totals.get(hops, 0.0) for hops, base in enumerate(bases, 1))
-        bases.insert(0, (1 - over_links) / totals.get(0, 1.0))
-    scores = arrived.groupBy("host").agg(F.sum(F.col("amount") * F.lit(bases)[F.col("hops")]).alias("score"))
-    return scores.select(long_to_ipv4("host").alias("ip"), "score")
-
-
-def _walk(links: DataFrame, start: DataFrame, hops: int, damping: float) -> list[DataFrame]:
-    """The `amount` on each `host` at the start and after each hop, in which hosts pass it on by link weight.
-
-    The links are cached in the layout that the hops need, so only the amounts ever move.
+    with Workspace(flows.sparkSession) as work:
+        pairs = work.table(pairs.select(*_numbered_ends(), "weight").toDF("host", "peer", "weight"))
+        units = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct().withColumn("amount", F.lit(1.0))
+        arrived = _walk(pairs.where("host != peer AND weight > 0"), units, iterations, damping, work)
+
+        totals = dict(arrived.groupBy("hops").sum("amount").collect())
+        bases: list[float] = []
+        for _ in range(iterations + 1):
+            # The latest base comes first. It is what the scores lack to add up to 1, shared evenly.
+            over_links = sum(base * totals.get(hops, 0.0) for hops, base in enumerate(bases, 1))
+            bases.insert(0, (1 - over_links) / totals.get(0, 1.0))
+        scores = arrived.groupBy("host").agg(F.sum(F.col("amount") * F.lit(bases)[F.col("hops")]).alias("score"))
+        return materialize(scores.select(long_to_ipv4("host").alias("ip"), "score"))
+
+
+def _walk(links: DataFrame, amounts: DataFrame, hops: int, damping: float, work: Workspace) -> DataFrame:
+    """The `amount` on each `host` at the start and after each number of `hops`, in which hosts pass it on by weight.
+
+    The links are cached, partitioned like the sums that a hop ends in, so only amounts ever move. The
+    links out of a hub are spread over several tasks, and those into it are summed where they lie.
     """
-    sent = links.groupBy("host").agg(F.sum("weight").alias("sent"))
-    if fits_broadcast(start.count()):
-        # With all links into a host side by side, a hop needs no shuffle.
-        # No host has more of them than there are hosts.
-        links, join_key, offered = links.repartition("peer"), ["host"], F.broadcast
-    else:
-        hubs, join_key = materialize(hot_keys(links, ["host"])), ["host", SALT]
-        links = spread_rows(links, hubs, ["host"]).repartition(*join_key)
-
-        def offered(per_host: DataFrame) -> DataFrame:
-            return copy_rows(per_host, hubs, ["host"])
+    hubs = work.table(hot_keys(links, ["host"]))
+    salted, sent = not hubs.isEmpty(), links.groupBy("host").agg(F.sum("weight").alias("sent"))
+    join_key = ["host", SALT] if salted else ["host"]
 
+    def offered(per_host: DataFrame) -> DataFrame:
+        return (copy_rows(per_host, hubs, ["host"]) if salted else per_host).hint("shuffle_hash")
+
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (spread_rows(links, hubs, ["host"]) if salted else links).repartition(tasks, *join_key)
     share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    walked = [start]
+    saved, pending = [], [amounts.withColumn("hops", F.lit(0))]
     with cached(links.join(offered(sent), join_key).select(*join_key, "peer", share)) as shares:
-        for _ in range(hops):
-            passed = shares.join(offered(walked[-1]), join_key).groupBy("peer").agg(F.expr("sum(amount * share)"))
-            walked.append(checkpoint(passed.toDF("host", "amount")))
-    return walked
+        for hop in range(1, hops + 1):
+            passed = shares.join(offered(amounts), join_key).groupBy("peer").agg(F.expr("sum(amount * share)"))
+            amounts = passed.toDF("host", "amount").where("host IS NOT NULL")
+            pending.append(amounts.withColumn("hops", F.lit(hop)))
+            if hop % _HOPS_PER_TABLE == 0 or hop == hops:
+                saved.append(work.table(reduce(DataFrame.union, pending)))
+                amounts, pending = saved[-1].where(F.col("hops") == hop).drop("hops"), []
+    return reduce(DataFrame.union, saved + pending)
 
 
 def login_reach(
@@ -100,50 +103,60 @@ def login_reach(
 ) -> DataFrame:
     """The hosts that chains of remote logins, each later than the one before, reach from `origin`.
 
-    Chains run forward in time, so the logins are laid out in time order and every task follows
-    them as far as its own stretch allows. An iteration is needed per stretch that a chain crosses
-    rather than per login, until no host is reached any earlier.
+    Chains run forward in time, so the logins are cut into slices of time, and a task follows them as
+    far as its own slice allows. As many slices as there are cores are settled together, and are not
+    read again after that. An iteration is needed per slice that a chain crosses rather than per login.
     """
-    start = int(IPv4Address(origin))
+    spark, start = flows.sparkSession, int(IPv4Address(origin))
     is_login = (F.col("protocol") == "TCP") & (F.col("dst_port") == port)
-    logins = materialize(
-        flows.where(is_login & (F.col("ts") > as_utc(since)) & (F.col("dst_ip") != origin))
-        .select(F.unix_micros("ts").alias("at"), *_numbered_ends())
-        .distinct()
-        .orderBy("at", "src", "dst")
-    )
-    only_origin = flows.sparkSession.range(start, start + 1, numPartitions=1).toDF("src")
-    reached = frontier = only_origin.withColumn("reached", F.unix_micros(F.lit(as_utc(since))))
-    while not frontier.isEmpty():
+    logins = flows.where(is_login & (F.col("ts") > as_utc(since)) & (F.col("dst_ip") != origin))
+    with Workspace(spark) as work:
+        logins = work.table(logins.select(F.unix_micros("ts").alias("at"), *_numbered_ends()).distinct())
+        slices, cores = max(1, math.ceil(logins.count() / chunk_rows)), spark.sparkContext.defaultParallelism
+        logins = work.table(logins.repartitionByRange(slices, "at", "src", "dst").withColumn("slice", F.spark_partition_id()))
+        reached = spark.range(start, start + 1, numPartitions=1).toDF("src")
+        reached = reached.withColumn("reached", F.unix_micros(F.lit(as_utc(since))))
+        for first in range(0, slices, cores):
+            span = logins.where(F.col("slice").between(first, first + cores - 1))
+            reached = work.table(reached.union(_settle(span, min(cores, slices - first), reached, work)))
+
+        successful = lookup(logins, reached, ["src"], "inner", condition=F.col("reached") < F.col("at"))
+        earliest = F.min(F.struct(F.timestamp_micros("at").alias("reached_at"), long_to_ipv4("src").alias("via_ip")))
+        return materialize(successful.groupBy("dst").agg(earliest.alias("login")).select(long_to_ipv4("dst").alias("ip"), "login.*"))
+
+
+def _settle(logins: DataFrame, slices: int, earlier: DataFrame, work: Workspace) -> DataFrame:
+    """The hosts first reached in some consecutive slices, given those reached `earlier`.
+
+    A host is sent only to the slices in which it logs in, once each, so a busy one makes no hot key.
+    """
+    senders = logins.select(F.col("slice").alias("in_slice"), "src").distinct()
+    found, frontier = earlier.limit(0), earlier
+    for _ in range(slices):
         usable = logins.where(F.col("at") > frontier.select(F.min("reached")).scalar())
-        arrivals = lookup(usable, frontier, ["src"]).mapInArrow(
-            partial(_follow_logins, chunk_rows), "src long, arrival long"
-        )
-        best = materialize(
-            reached.unionByName(arrivals, allowMissingColumns=True)
+        seeds = work.table(senders.join(frontier, "src"))
+        arrivals = usable.groupBy("slice").cogroup(seeds.groupBy("in_slice")).applyInArrow(_follow_logins, "src long, arrival long")
+        best = work.table(
+            found.unionByName(arrivals.join(earlier, "src", "left_anti"), allowMissingColumns=True)
             .groupBy("src")
             .agg(F.min("reached").alias("before"), F.min(F.coalesce("reached", "arrival")).alias("reached"))
         )
-        reached, frontier = best.drop("before"), best.where("NOT (reached <=> before)").drop("before")
-
-    successful = lookup(logins, reached, ["src"], "inner", condition=F.col("reached") < F.col("at"))
-    earliest = F.min(F.struct(F.timestamp_micros("at").alias("reached_at"), long_to_ipv4("src").alias("via_ip")))
-    return successful.groupBy("dst").agg(earliest.alias("login")).select(long_to_ipv4("dst").alias("ip"), "login.*")
-
-
-def _follow_logins(chunk_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk of logins: the earliest arrival at each host, starting from the sources already reached."""
-    for logins in in_chunks(batches, chunk_rows):
-        if logins["reached"].null_count == len(logins):
-            continue
-        hosts, src, dst = index_ends(logins)
-        at = logins["at"].to_numpy()
-        arrival = np.full(len(hosts), _NEVER)
-        arrival[src] = logins["reached"].fill_null(_NEVER).to_numpy()
-        # Settling a few logins at a time, in order, keeps the cost of each further link in a chain small.
-        for stretch in np.array_split(np.argsort(at), len(at) // _STRETCH_LOGINS + 1):
-            times, sources, targets = at[stretch], src[stretch], dst[stretch]
-            while (earlier := (arrival[sources] < times) & (times < arrival[targets])).any():
-                np.minimum.at(arrival, targets[earlier], times[earlier])
-        found = arrival < _NEVER
-        yield pa.record_batch({"src": hosts[found], "arrival": arrival[found]})
+        found, frontier = best.drop("before"), best.where("NOT (reached <=> before)").drop("before")
+        if frontier.isEmpty():
+            break
+    return found
+
+
+def _follow_logins(logins: pa.Table, seeds: pa.Table) -> pa.Table:
+    """The earliest arrival at each host in one slice, starting from the sources already reached."""
+    if not len(logins) or not len(seeds):
+        return pa.schema({"src": pa.int64(), "arrival": pa.int64()}).empty_table()
+    (hosts, src, dst), at = index_ends(logins), logins["at"].to_numpy()
+    arrival = np.array(seeds["reached"].take(pc.index_in(hosts, seeds["src"])).fill_null(_NEVER).to_numpy())
+    # Settling a few logins at a time, in order, keeps the cost of each further link in a chain small.
+    for stretch in np.array_split(np.argsort(at), len(at) // _STRETCH_LOGINS + 1):
+        times, sources, targets = at[stretch], src[stretch], dst[stretch]
+        while (earlier := (arrival[sources] < times) & (times < arrival[targets])).any():
+            np.minimum.at(arrival, targets[earlier], times[earlier])
+    found = arrival < _NEVER
+    return pa.table({"src": hosts[found], "arrival": arrival[found]})

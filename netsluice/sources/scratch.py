@@ -58,14 +58,6 @@ class Workspace:
         return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint: quicker than `materialize` for rows that are only ever read whole."""
-    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost pieces are recomputed from lineage."""

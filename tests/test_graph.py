@@ -7,6 +7,7 @@ import pytest
 from netsluice.operators import graph
 from netsluice.plans import graph as plans
 from netsluice.schemas import STORED_FLOW
+from netsluice.sources.scratch import Workspace
 from tests import brute_force
 from tests.support import assert_same_rows, at, flow, table_rows
 
@@ -56,3 +57,14 @@ def test_reach_along_chains_that_cross_many_tasks(spark, as_if_large):
     flows = [flow(start + timedelta(seconds=when), host(src), host(dst), port=22) for when, src, dst in chain + noise]
     reached = graph.login_reach(spark.createDataFrame(flows, STORED_FLOW), host(0), start, chunk_rows=150)
     assert_same_rows(reached, brute_force.login_reach(flows, host(0), start))
+
+
+def test_a_long_chain_takes_one_pass_even_if_nothing_is_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables, write = [], Workspace.table
+    monkeypatch.setattr(Workspace, "table", lambda work, rows: tables.append(rows) or write(work, rows))
+    flows = [flow(at("00:00") + timedelta(seconds=step + 1), host(step), host(step + 1), port=22) for step in range(300)]
+    assert graph.login_reach(session.createDataFrame(flows, STORED_FLOW), host(0), at("00:00")).count() == 300
+    assert len(tables) <= 6
