@@ -43,9 +43,11 @@ def lookup(
     return spread_rows(rows, hot, keys).join(copies, matches, how).drop(SALT, *partners.values())
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """`lookup` for a stored `table`, which is counted first and broadcast if it is small."""
-    if fits_broadcast(table.count()):
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
+) -> DataFrame:
+    """`lookup` for a stored `table`, which is broadcast if it is small. It is counted unless `table_rows` bounds it."""
+    if fits_broadcast(table.count() if table_rows is None else table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 

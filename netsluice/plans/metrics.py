@@ -29,12 +29,13 @@ WHERE span_us IS NOT NULL GROUP BY 1, 2, 3, 4
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str, threshold: float = metrics.QUEUE_LIMIT) -> DataFrame:
-    """The samples at which a sink queue was above its bound."""
-    return metrics.threshold_alerts(read_table(spark, data_dir, "metric_samples"), threshold=threshold)
+    """The samples at which a sink queue was above its bound, each once however often it was delivered."""
+    return metrics.threshold_alerts(read_table(spark, data_dir, "metric_samples"), threshold=threshold).distinct()
 
 
 THRESHOLD_ALERTS_SQL = """
-SELECT * FROM metric_samples WHERE metric = 'sink_queue_size' AND isfinite(sample_value) AND sample_value > 50000
+SELECT DISTINCT * FROM metric_samples
+WHERE metric = 'sink_queue_size' AND isfinite(sample_value) AND sample_value > 50000
 """
 
 

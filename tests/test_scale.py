@@ -81,6 +81,19 @@ def test_equal_rows_of_a_hot_key_are_spread_evenly(spark):
     assert shares.select(F.max("count")).first()[0] <= skew.ROWS_PER_SHARE
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark):
+    rows = spark.range(400_000, numPartitions=1).withColumn("key", F.lit(1))
+    shares = skew.spread_rows(rows, skew.hot_keys(rows, ["key"]), ["key"]).groupBy(skew.SALT).count()
+    assert shares.select(F.max("count")).first()[0] <= 1.05 * skew.ROWS_PER_SHARE
+
+
+def test_all_hot_keys_are_listed_and_their_number_is_bounded(spark, as_if_large, monkeypatch):
+    rows = spark.range(20_000).select((F.col("id") % 5_000).alias("key"))
+    assert skew.hot_keys(rows, ["key"]).count() == 5_000
+    monkeypatch.setattr(skew, "_MAX_SHARES", 4_000)
+    assert skew.hot_keys(rows, ["key"]).isEmpty()
+
+
 def days_of(spark, day, partitions):
     rows = spark.range(400_000, numPartitions=partitions).withColumn("day", F.expr(day).cast("int"))
     return rows.withColumn("ts", F.timestamp_seconds(F.col("day") * 86_400))
