@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.corpus import keyed, unboxed
+from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.linking import link_members, text_load
 from netsluice.llm.tokens import ALPHANUMERIC, Fingerprints, Words, bounds_of, changes, expand, mix, text_chunks
 from netsluice.operators.components import component_labels
@@ -58,10 +58,13 @@ def remove_repeated_lines(
         lines = occurrences.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         lines = work.table(lines.withColumn("node", F.monotonically_increasing_id()))
 
-        wanted = attach(lines, _neighbourhoods(lines, max_bits, tile, work).toDF("simhash", "group"), ["simhash"], "inner")
-        wanted = wanted.groupBy("first.key").agg(F.collect_list(F.struct("first.line", "group", "node", "simhash")).alias("wanted"))
-        members = work.table(texts.join(wanted, "key").mapInArrow(_fetch_lines, "group long, node long, simhash long, text string"))
-        linked = component_labels(link_members(members, partial(_Lines, max_bits, min_similarity), work, tile, text_load()), work)
+        near = _neighbourhoods(lines, max_bits, tile, work).toDF("simhash", "group")
+        wanted = attach(lines, near, ["simhash"], "inner").groupBy("first.key")
+        wanted = wanted.agg(F.collect_list(F.struct("first.line", "group", "node", "simhash")).alias("wanted"))
+        members = rejoined(texts, work.table(wanted), "inner")
+        members = work.table(members.mapInArrow(_fetch_lines, "group long, node long, simhash long, text string"))
+        links = link_members(members, partial(_Lines, max_bits, min_similarity), work, tile, text_load())
+        linked = component_labels(links, work)
 
         repeated = lines.join(linked, "node", "left").where("label IS NOT NULL OR copies > 1")
         repeated = work.table(repeated.select(*identity, "first", F.coalesce("label", "node").alias("label")))
@@ -69,7 +72,7 @@ def remove_repeated_lines(
         removed = attach(occurrences, work.table(keepers), identity, "inner").where(place != F.col("first"))
         removed = materialize(removed.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("removed")))
 
-    rows = rows.join(removed, "key", "left").withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+    rows = rejoined(rows, removed).withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     return unboxed(
         rows,
