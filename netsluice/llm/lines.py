@@ -29,7 +29,13 @@ ship_with_tasks(__name__)
 
 MAX_DIFFERING_BITS = 6
 MIN_SIMILARITY = 0.8
-TILE = 16_384
+TILE = 1024
+
+# A tile has room for this many fingerprints in place of one line.
+_PRINTS_PER_LINE = 64
+
+# Fingerprints that share two blocks with more than this many others are taken to have a close one among them.
+_DENSE = 512
 
 # So many joins on blocks run at a time, which bounds the shuffle files on disk.
 _JOINS_AT_ONCE = 8
@@ -58,7 +64,7 @@ def remove_repeated_lines(
         lines = occurrences.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         lines = work.table(lines.withColumn("node", F.monotonically_increasing_id()))
 
-        near = _neighbourhoods(lines, max_bits, tile, work).toDF("simhash", "group")
+        near = _neighbourhoods(lines, max_bits, tile * _PRINTS_PER_LINE, work).toDF("simhash", "group")
         wanted = attach(lines, near, ["simhash"], "inner").groupBy("first.key")
         wanted = wanted.agg(F.collect_list(F.struct("first.line", "group", "node", "simhash")).alias("wanted"))
         members = rejoined(texts, work.table(wanted), "inner")
@@ -99,7 +105,7 @@ def _neighbourhoods(lines: DataFrame, max_bits: int, tile: int, work: Workspace)
     for first in range(0, len(masks), _JOINS_AT_ONCE):
         masked = prints.select("node", F.explode(F.lit(masks[first : first + _JOINS_AT_ONCE])).alias("mask"))
         members = masked.select(F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("group"), "node")
-        links.append(link_members(members, partial(_Close, max_bits), work, tile))
+        links.append(link_members(members, partial(_Close, max_bits), work, tile, prune=partial(_not_alone, max_bits)))
     return component_labels(reduce(DataFrame.union, links), work)
 
 
@@ -122,6 +128,8 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`, by Myers' bit-parallel method (1999)."""
     if abs(len(one) - len(other)) > limit:
         return False
+    if _word_by_word(one.split(" "), other.split(" ")) <= limit:
+        return True
     positions: dict[str, int] = {}
     for index, char in enumerate(one):
         positions[char] = positions.get(char, 0) | 1 << index
@@ -140,6 +148,21 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def _word_by_word(ours: list[str], theirs: list[str]) -> int:
+    """The edits of one greedy alignment of whole words: an upper bound that settles most near copies in linear time."""
+    edits = 0
+    while ours and theirs:
+        if ours[-1] == theirs[-1]:
+            del ours[-1], theirs[-1]
+        elif ours[-3:-1] == theirs[-2:]:
+            edits += len(ours.pop()) + 1
+        elif ours[-2:] == theirs[-3:-1]:
+            edits += len(theirs.pop()) + 1
+        else:
+            edits += max(len(ours.pop()), len(theirs.pop()))
+    return edits + sum(len(word) + 1 for word in ours + theirs)
+
+
 def _line_words(lines: pa.Array) -> Words:
     return Words(pc.utf8_lower(lines), ALPHANUMERIC)
 
@@ -169,6 +192,26 @@ def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield wanted.drop_columns("line").append_column("text", normalised)
 
 
+def _not_alone(max_bits: int, rows: pa.Table) -> pa.Table:
+    """The rows that may be close to another of their cell. A second cut into blocks finds them with few comparisons."""
+    prints, cells = (rows[name].to_numpy().view(np.uint64) for name in ("node", "cell"))
+    masks = [sum(1 << bit for bit in range(first, 64, max_bits + 1)) for first in range(max_bits + 1)]
+    blocks = mix(np.concatenate([(prints & mask) + cells * (mask | 1) for mask in map(np.uint64, masks)]))
+    order = np.sort(blocks.view(np.int64) << 32 | np.tile(np.arange(len(rows)), len(masks)))
+    row, starts = order & 0xFFFFFFFF, np.flatnonzero(changes(order >> 32))
+    sizes = np.diff(starts, append=len(order))
+    block, before = expand(sizes)
+    prints, accompanied = prints[row], sizes[block] > _DENSE
+    before[accompanied] = 0
+    # Those with most rows before them in their block come last, so each step compares a shorter tail.
+    at = np.argsort(before.astype(np.int16), kind="stable")
+    own = prints[at]
+    for step, first in enumerate(np.cumsum(np.bincount(before))[:-1], 1):
+        close = at[first:][np.bitwise_count(own[first:] ^ prints[at[first:] - step]) <= max_bits]
+        accompanied[close] = accompanied[close - step] = True
+    return rows.filter(np.bincount(row[accompanied], minlength=len(rows)) > 0)
+
+
 class _Close:
     """Matches fingerprints that differ in few bits."""
 

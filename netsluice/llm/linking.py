@@ -48,12 +48,17 @@ def text_load() -> Column:
 
 
 def link_members(
-    members: DataFrame, matcher: Callable[[pa.Table], Matcher], work: Workspace, tile: int, load: Column | None = None
+    members: DataFrame,
+    matcher: Callable[[pa.Table], Matcher],
+    work: Workspace,
+    tile: int,
+    load: Column | None = None,
+    prune: Callable[[pa.Table], pa.Table] = lambda rows: rows,
 ) -> DataFrame:
     """Links from `src` to `dst` that connect exactly what the matching pairs within each group connect.
 
     `members` has a `group`, a `node` and whatever the matcher reads. A tile holds about `tile` members,
-    or fewer if each takes up more `load` than one.
+    or fewer if each takes up more `load` than one. `prune` may drop rows of a task that match no other.
     """
     payload = [name for name in members.columns if name != "group"]
     members = members.withColumn("load", F.lit(1) if load is None else load)
@@ -61,7 +66,7 @@ def link_members(
 
     def links_in(rows: DataFrame, cells: Column, *labels: str) -> DataFrame:
         dealt = rows.select(F.explode(cells).alias("cell"), *payload, *labels).repartition("cell").sortWithinPartitions("cell")
-        return work.table(dealt.mapInArrow(partial(_spanning_links, matcher), "src long, dst long"))
+        return work.table(dealt.mapInArrow(partial(_spanning_links, matcher, prune), "src long, dst long"))
 
     crowded = work.table(members.groupBy("group").agg(F.ceil(F.sum("load") / tile).alias("tiles")).where("tiles > 1"))
     if crowded.isEmpty():
@@ -103,8 +108,10 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _spanning_links(make_matcher: Callable[[pa.Table], Matcher], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_cells(batches):
+def _spanning_links(
+    make_matcher: Callable[[pa.Table], Matcher], prune: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in filter(len, map(prune, _whole_cells(batches))):
         matcher, nodes = make_matcher(rows), rows["node"].to_numpy()
         labels = np.array(rows["label"].to_numpy() if "label" in rows.column_names else nodes)
         starts = np.flatnonzero(changes(rows["cell"].to_numpy())).tolist()

@@ -50,12 +50,12 @@ def brute_force(rows):
         yield doc_id, text and "\n".join(line for at, line in enumerate(lines) if at not in removed), len(lines), removed
 
 
-@pytest.mark.parametrize("tile", [16_384, 8])
+@pytest.mark.parametrize("tile", [1024, 1])
 def test_removes_what_comparing_all_pairs_of_lines_removes(spark, tile):
     rng, notice = Random(4), prose("notice", 60)
     same_words_other_order = " ".join(rng.sample(notice.split(), 60))
     texts = [f"{prose(n, 12)}\n{edited(notice, 1 + n % 3, n)}\n---\n\n{rng.choice(['Read more', 'READ  MORE!'])}" for n in range(70)]
-    rows = documents([*texts, notice, same_words_other_order, "again\r\nagain\n"]) + (odd_rows() if tile > 8 else [])
+    rows = documents([*texts, notice, same_words_other_order, "again\r\nagain\n"]) + (odd_rows() if tile > 1 else [])
     expected = list(brute_force(rows))
     assert sum(1 in removed for *_, removed in expected) > 35
     result = remove_repeated_lines(frame(spark, rows), tile=tile)
@@ -63,7 +63,7 @@ def test_removes_what_comparing_all_pairs_of_lines_removes(spark, tile):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text("abé", min_size=1, max_size=90), st.text("abé", min_size=1, max_size=90))
+@given(st.text("aé ", min_size=1, max_size=90), st.text("aé ", min_size=1, max_size=90))
 def test_the_edit_limit_is_exact(one, other):
     distance = edit_distance(one, other)
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
