@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.corpus import keyed, unboxed
+from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.tokens import CHUNK_BYTES, text_chunks
-from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
@@ -100,7 +99,7 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
         spans = candidates.where(is_strong).union(_with_complement(candidates.where(~is_strong), candidates, reach))
         found = materialize(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))).alias("spans")))
     named = F.transform("spans", lambda span: F.struct(F.lit(KINDS)[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")))
-    return unboxed(attach(rows, found, ["key"]), credentials=F.coalesce(named, F.array()))
+    return unboxed(rejoined(rows, found), credentials=F.coalesce(named, F.array()))
 
 
 def _with_complement(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.corpus import keyed, unboxed
+from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.tokens import ALPHANUMERIC, Words, bounds_of, changes, expand, packed, slices_of, text_chunks, unpacked
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
@@ -69,7 +69,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
         matches = find_phrases(index, benchmark_phrases(benchmark, window), work, slop)
         hits = matches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "item_id"))).alias("hits"))
         found = materialize(document_lengths(index).join(hits, "key", "left"))
-    return rows.join(found.withColumn("hits", F.coalesce("hits", F.array())), "key")
+    return rejoined(rows, found).withColumn("hits", F.coalesce("hits", F.array()))
 
 
 def build_index(texts: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsluice.llm.corpus import keyed, numbered, unboxed
+from netsluice.llm.corpus import keyed, numbered, rejoined, unboxed
 from netsluice.llm.tokens import WORD_PATTERN
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
@@ -80,7 +80,7 @@ def _planned(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         winners = _round_fractions(entrants, sizes.count(), work, mix).withColumn("extra", F.lit(1))
         copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
         plan = materialize(entrants.join(winners, "key", "left").select("key", "size", "source_size", "target", copies))
-    return rows.join(plan, "key")
+    return rejoined(rows, plan)
 
 
 def _pool(source: str) -> Column:

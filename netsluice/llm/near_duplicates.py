@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.corpus import keyed, unboxed
+from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.linking import link_members, text_load
 from netsluice.llm.tokens import GOLDEN, Fingerprints, Words, bounds_of, changes, expand, mix, packed, text_chunks, unpacked
 from netsluice.operators.components import component_labels
@@ -79,8 +79,8 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, tile: int) -
         sketches = bags.select("node", "sketch")
         members = work.table(_buckets(bags, threshold, tile, work).join(sketches, "node"))
         near = component_labels(link_members(members, partial(_Sketches, threshold), work, tile), work)
-        members = near.toDF("node", "group").join(sketches, "node")
-        members = work.table(members.join(texts.select(F.col("key").alias("node"), "text"), "node"))
+        wanted = work.table(near.toDF("node", "group").join(sketches, "node").withColumnRenamed("node", "key"))
+        members = work.table(rejoined(texts.drop("id"), wanted, "inner").withColumnRenamed("key", "node"))
         linked = component_labels(link_members(members, partial(_Bags, shingle_words, threshold), work, tile, text_load()), work)
 
         labelled = bags.join(linked, "node", "left").where("label IS NOT NULL OR copies > 1")
@@ -88,7 +88,7 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, tile: int) -
         totals = [F.min("node").alias("first"), F.min("id").alias("group_id"), F.sum("copies").alias("group_size")]
         groups = attach(labelled.select("bag", "label"), work.table(labelled.groupBy("label").agg(*totals)), ["label"])
         grouped = materialize(attach(signed.select("key", "bag"), work.table(groups), ["bag"], "inner").drop("bag", "label"))
-    return rows.join(grouped, "key", "left").withColumn("kept", F.coalesce("first", "key") == F.col("key"))
+    return rejoined(rows, grouped).withColumn("kept", F.coalesce("first", "key") == F.col("key"))
 
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
