@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netsluice import publishing, schemas
-from netsluice.functions.times import DAY, MICROSECOND, time_cutoff
-from netsluice.operators import logs, rollups, traffic
+from netsluice.functions.times import DAY, MICROSECOND, MINUTE, as_utc, time_cutoff
+from netsluice.operators import geo, logs, rollups, traffic
 from netsluice.operators.messages import AVRO_TOPIC, DECODERS, TOPIC_FORMATS
 from netsluice.plans import all_plans
 from netsluice.session import build_session
-from netsluice.sources.brokers import Broker, Security, open_broker
+from netsluice.sources.brokers import LOGIN_MODULES, Broker, Security, open_broker
 from netsluice.sources.datasets import stream_files
 from netsluice.store import upkeep
 from netsluice.store.flows import (
@@ -30,6 +30,7 @@ from netsluice.store.flows import (
     MINUTES,
     TALKERS,
     append_flows,
+    consumer_progress,
     create_tables,
     ingest_backlog,
     reconcile,
@@ -87,11 +88,15 @@ _BROKER = (
     _TOPIC,
     _option("--tls", "encrypt the connection", action="store_true"),
     _option("--ca-file", "PEM file with the certificates to trust"),
-    _option("--client-key-file", "PEM file with the client's private key and certificate"),
+    _option("--client-key-file", "PEM file with the client's private key, and its certificate unless given apart"),
+    _option("--client-cert-file", "PEM file with the client's certificate"),
     _option("--any-hostname", "do not check the broker's name against its certificate", action="store_true"),
     _option("--sasl-user", f"SASL user name; the password is read from {PASSWORD_VARIABLE}"),
+    _option("--sasl-mechanism", "how to log in", choices=list(LOGIN_MODULES), default="PLAIN"),
     _option("--kafka-option", "NAME=VALUE for Spark's Kafka connector; may be repeated", action="append", default=[]),
 )
+_CONSUMER = _option("--consumer", "a name under which this source's progress is kept apart from that of others")
+_ADDRESS_RANGES = _option("ranges", "Parquet table of address ranges with their places")
 _FORMAT = _option("--wire-format", "format of the messages, if the topic's name does not tell", choices=list(DECODERS))
 _SCHEMA_ID = _option(
     "--schema-id", "registry id to frame messages with", type=int, default=publishing.DEFAULT_SCHEMA_ID
@@ -99,11 +104,23 @@ _SCHEMA_ID = _option(
 
 
 def _broker(spark: SparkSession, args: Arguments) -> Broker:
-    password = os.environ.get(PASSWORD_VARIABLE, "")
-    security = Security(args.tls, args.ca_file, args.client_key_file, not args.any_hostname, args.sasl_user, password)
+    security = Security(
+        tls=args.tls,
+        ca_file=args.ca_file,
+        client_key_file=args.client_key_file,
+        client_cert_file=args.client_cert_file,
+        verify_hostname=not args.any_hostname,
+        username=args.sasl_user,
+        password=os.environ.get(PASSWORD_VARIABLE, ""),
+        mechanism=args.sasl_mechanism,
+    )
     return open_broker(spark, args.broker, security, dict(option.split("=", 1) for option in args.kafka_option))
 
 
+def _address_ranges(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.GEO_RANGE).parquet(args.ranges)
+
+
 def _wire_format(args: Arguments) -> str:
     return args.wire_format or TOPIC_FORMATS.get(args.topic, "avro")
 
@@ -113,14 +130,14 @@ def _flush_interval(args: Arguments) -> timedelta | None:
 
 
 def _follow(query: StreamingQuery) -> None:
-    """Wait for a stream to end. On SIGINT or SIGTERM, store what has arrived and stop it."""
+    """Wait for a stream to end. On SIGINT or SIGTERM, store what has arrived, for up to a minute, and stop it."""
     stopping = Event()
     handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         while not stopping.is_set():
             if query.awaitTermination(1):
                 return
-        drain_and_stop(query)
+        drain_and_stop(query, patience=MINUTE)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
@@ -139,18 +156,19 @@ def load(spark: SparkSession, args: Arguments) -> None:
     append_flows(create_tables(spark, args.store), flows, args.load_id)
 
 
-@_command(_STORE, *_BROKER, _FORMAT, *_PACE, _time("--rewind-to", "start a new position at this time of arrival"))
+@_command(_STORE, *_BROKER, _FORMAT, _CONSUMER, *_PACE, _time("--rewind-to", "start anew at this time of arrival"))
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Consume a topic into the store, resuming where the last run stopped."""
     broker, store = _broker(spark, args), Store(spark, args.store)
-    _follow(stream_ingest(broker, store, args.topic, _wire_format(args), _flush_interval(args), args.rewind_to))
+    wire_format, flush_interval = _wire_format(args), _flush_interval(args)
+    _follow(stream_ingest(broker, store, args.topic, wire_format, flush_interval, args.rewind_to, None, args.consumer))
 
 
-@_command(_STORE, *_BROKER, _FORMAT)
+@_command(_STORE, *_BROKER, _FORMAT, _CONSUMER)
 def catch_up(spark: SparkSession, args: Arguments) -> None:
     """Store a topic's unseen messages in one batch run."""
     backlog = _broker(spark, args).read([args.topic])
-    ingest_backlog(create_tables(spark, args.store), backlog, {args.topic: _wire_format(args)})
+    ingest_backlog(create_tables(spark, args.store), backlog, {args.topic: _wire_format(args)}, args.consumer)
 
 
 @_command(
@@ -215,6 +233,32 @@ def bits(spark: SparkSession, args: Arguments) -> DataFrame:
     return rollups.bits_per_minute(Store(spark, args.store).scan(MINUTES))
 
 
+@_command(_STORE, _option("--seconds", "length of an interval", type=int, default=60), *_RANGE, _OUTPUT)
+def rates(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List flows, bytes, and bits and packets per second for each interval."""
+    flows = Store(spark, args.store).scan(FLOWS, args.start, args.end)
+    return traffic.bucket_traffic(flows, [args.seconds]).orderBy("bucket_start")
+
+
+@_command(_STORE, *_RANGE, _OUTPUT)
+def delays(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count flows by the hour in which they were stored and by how long that took."""
+    flows = Store(spark, args.store).scan(FLOWS, args.start, args.end)
+    return traffic.ingest_latency_heatmap(flows, measures=rollups.flow_totals()).orderBy("hour_start", "band")
+
+
+@_command(_STORE, _ADDRESS_RANGES, *_RANGE, _OUTPUT)
+def places(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Total the traffic by where on the map its sources are."""
+    return geo.geo_traffic(Store(spark, args.store).scan(FLOWS, args.start, args.end), _address_ranges(spark, args))
+
+
+@_command(_STORE, _OUTPUT)
+def progress(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what each consumer has stored and quarantined from each partition."""
+    return consumer_progress(Store(spark, args.store)).orderBy("consumer", "topic", "msg_partition")
+
+
 @_command(_STORE, _option("src_ip", "source address"), _option("dst_ip", "destination address"), *_RANGE, _OUTPUT)
 def lookup(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the raw flows from one address to another."""
@@ -257,6 +301,24 @@ def compact(spark: SparkSession, args: Arguments) -> None:
             upkeep.compact(store, table, 1 if table is TALKERS else args.min_parts)
 
 
+@_command(
+    _STORE,
+    _time("--before", "leave this day and later ones alone; by default today"),
+    _option("--file-mib", "wanted size of a file", type=int, default=upkeep.FILE_BYTES >> 20),
+)
+def merge_files(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of the raw table's finished days."""
+    upkeep.merge_files(Store(spark, args.store), as_utc(args.before), args.file_mib << 20)
+
+
+@_command(_STORE, _ADDRESS_RANGES)
+def add_countries(spark: SparkSession, args: Arguments) -> None:
+    """Give the raw table the column src_country, and fill it in wherever it is still empty."""
+    store, countries = Store(spark, args.store), geo.country_index(_address_ranges(spark, args))
+    store.add_column(FLOWS, "src_country", schemas.TEXT)
+    upkeep.backfill(store, "src_country", lambda flows: geo.with_source_country(flows, countries))
+
+
 @_command(_STORE, *_RANGE, _OUTPUT)
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """Remove extra copies of stored records from the raw table and the rollups, and list those records."""
@@ -354,5 +416,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         rows = args.function(spark or build_session(), args)
     except (ValueError, LookupError, AnalysisException) as refusal:
         parser.error(str(refusal))
+    except TimeoutError as unfinished:
+        parser.exit(1, f"{unfinished}\n")
     if rows is not None:
         _emit(rows, args.output)

@@ -104,6 +104,11 @@ def country_index(ranges: DataFrame) -> PlaceIndex:
     return PlaceIndex(ranges, {"country": F.col("country")})
 
 
+def with_source_country(flows: DataFrame, countries: PlaceIndex) -> DataFrame:
+    """Add `src_country`, which is never null."""
+    return countries.locate(flows, "src_ip", "src_").withColumn("src_country", _country("src_country"))
+
+
 def geo_traffic(flows: DataFrame, ranges: DataFrame, cell_degrees: int = 5) -> DataFrame:
     """Traffic per grid cell of the source. Sources that cannot be placed share the cell with null coordinates."""
     has_both = F.isnotnull("latitude") & F.isnotnull("longitude")

@@ -80,17 +80,9 @@ def _message_key(keyed: bool) -> Column:
     return (flow_key("src_ip", "dst_ip") if keyed else F.lit(None)).cast("binary")
 
 
-def offset_ranges(messages: DataFrame) -> DataFrame:
-    """The number of messages and their first and last offset per lane, given by its `name`.
-
-    A lane is one partition of a topic. Partitions share lanes only beyond 1,024, which bounds the result.
-    """
-    lanes = messages.groupBy("topic", F.pmod("msg_partition", F.lit(_LANES_PER_TOPIC)).alias("lane")).agg(
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-    )
-    return lanes.withColumn("name", F.concat_ws("/", "topic", "lane")).drop("topic", "lane")
+def lane() -> Column:
+    """The name of a message's partition. Partitions share lanes only beyond 1,024, which bounds their number."""
+    return F.concat_ws("/", "topic", F.pmod("msg_partition", F.lit(_LANES_PER_TOPIC)))
 
 
 def _with_offset_bit(messages: DataFrame) -> DataFrame:
@@ -108,9 +100,17 @@ def position_bitmaps(messages: DataFrame) -> DataFrame:
     return merge_bitmaps(_with_offset_bit(messages).withColumnRenamed("bit", "bits"))
 
 
-def merge_bitmaps(bitmaps: DataFrame) -> DataFrame:
+def merge_bitmaps(bitmaps: DataFrame, *further_keys: str) -> DataFrame:
     """The union of position bitmaps."""
-    return bitmaps.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
+    return bitmaps.groupBy(*further_keys, *_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
+
+
+def bitmaps_between(bitmaps: DataFrame, offsets: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """The bitmaps that overlap the first and last offset given for their lane. The scan skips to the overall range."""
+    words = {name: (first >> _WORD_BITS, last >> _WORD_BITS) for name, (first, last) in offsets.items()}
+    firsts, lasts = zip(*words.values())
+    own = [F.map_from_arrays(F.lit(list(words)), F.lit(list(ends)))[lane()] for ends in (firsts, lasts)]
+    return bitmaps.where(F.col("word").between(min(firsts), max(lasts)) & F.col("word").between(*own))
 
 
 def mark_seen(messages: DataFrame, bitmaps: DataFrame) -> DataFrame:

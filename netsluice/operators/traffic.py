@@ -45,14 +45,24 @@ def top_talkers_in_range(flows: DataFrame, start: datetime, end: datetime, limit
 
 def bandwidth_rates(flows: DataFrame, intervals: Sequence[int] = (1, 300, 3600)) -> DataFrame:
     """Bits and packets per second in buckets of each given number of seconds, from one pass over the flows."""
+    return bucket_traffic(flows, intervals).drop("flow_count", "total_bytes")
+
+
+def bucket_traffic(flows: DataFrame, intervals: Sequence[int]) -> DataFrame:
+    """`bandwidth_rates` with each bucket's `flow_count` and `total_bytes`."""
     if not intervals or min(intervals) < 1:
         raise ValueError(f"intervals must be positive numbers of seconds, not {intervals}")
-    finest = flows.groupBy(floor_time("ts", math.gcd(*intervals) * SECOND).alias("ts")).agg(*sums("bytes", "packets"))
+    finest = flows.groupBy(floor_time("ts", math.gcd(*intervals) * SECOND).alias("ts"))
     seconds, width = F.unix_seconds("ts"), F.col("interval_seconds")
     return (
-        finest.withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
+        finest.agg(F.count("*").alias("flow_count"), *flow_totals())
+        .withColumn("interval_seconds", F.explode(F.lit(sorted(set(intervals)))))
         .groupBy(width, F.timestamp_seconds(seconds - F.pmod(seconds, width)).alias("bucket_start"))
-        .agg(bits_per_second(F.sum("bytes"), width).alias("bps"), (F.sum("packets") / width).alias("pps"))
+        .agg(
+            *sums("flow_count", "total_bytes"),
+            bits_per_second(F.sum("total_bytes"), width).alias("bps"),
+            (F.sum("total_packets") / width).alias("pps"),
+        )
     )
 
 
@@ -63,15 +73,18 @@ def raw_flow_lookup(flows: DataFrame, src_ip: str, dst_ip: str) -> DataFrame:
 
 
 def ingest_latency_heatmap(
-    flows: DataFrame, bucket: timedelta = HOUR, bounds_ms: Sequence[int] = DELAY_BOUNDS_MS
+    flows: DataFrame,
+    bucket: timedelta = HOUR,
+    bounds_ms: Sequence[int] = DELAY_BOUNDS_MS,
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """Flows per bucket of storing time and `band`, the number of bounds that their delay reaches."""
+    """Flows, and any further `measures`, per bucket of storing time and `band`, the bounds that their delay reaches."""
     delay = F.col("delay")
     band = sum(((delay >= bound).cast("int") for bound in bounds_ms), F.lit(0))
     return (
         flows.withColumn("delay", ingest_delay_ms())
         .groupBy(floor_time("ingested_at", bucket).alias("hour_start"), band.alias("band"))
-        .agg(F.count("*").alias("flow_count"), F.max(delay).alias("max_delay_ms"))
+        .agg(F.count("*").alias("flow_count"), F.max(delay).alias("max_delay_ms"), *measures)
     )
 
 

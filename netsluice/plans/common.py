@@ -14,9 +14,9 @@ from netsluice.store.tables import Store
 AS_OF = datetime(2026, 9, 30, 12, 0, 30, tzinfo=UTC)
 
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in the shared folder."""
-    return Store(spark, new_folder(spark, "store"))
+def new_store(spark: SparkSession, now: datetime = AS_OF) -> Store:
+    """An empty store in the shared folder, written to as of `now`."""
+    return Store(spark, new_folder(spark, "store"), now)
 
 
 def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:

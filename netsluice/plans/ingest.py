@@ -9,9 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsluice.operators.geo import geo_traffic
 from netsluice.operators.messages import AVRO_TOPIC, TOPIC_FORMATS, mark_seen
 from netsluice.operators.rollups import flow_totals, top_talkers_panel
-from netsluice.plans.common import message_backlog, new_store, read_flows
+from netsluice.operators.traffic import bucket_traffic, ingest_latency_heatmap
+from netsluice.plans.common import AS_OF, message_backlog, new_store, read_flows
 from netsluice.plans.records import CHECKED_RECORDS
 from netsluice.publishing import publish_flows
 from netsluice.schemas import STORED_FLOW
@@ -124,6 +126,47 @@ def replay_after_offset_reset(
     )
 
 
+def resume_after_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = datetime(2026, 9, 30, 10, 30, tzinfo=UTC),
+    batch_start: datetime = datetime(2026, 9, 30, 11, 0, tzinfo=UTC),
+    batch_end: datetime = datetime(2026, 9, 30, 11, 30, tzinfo=UTC),
+) -> DataFrame:
+    """Stop the stream, catch up on part of its backlog in a batch, resume it, and total every table after each run."""
+    store, broker = new_store(spark), FolderBroker(spark, new_folder(spark, "broker"))
+    topic, arrival = message_backlog(spark, data_dir).read([AVRO_TOPIC]), F.col("broker_ts")
+    topic.where(arrival < stopped_at).write.parquet(broker.path)
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED).awaitTermination()
+    totals = [_table_totals(store)]
+
+    topic.where(arrival >= stopped_at).write.mode("append").parquet(broker.path)
+    urgent = broker.read([AVRO_TOPIC], since=batch_start).where(arrival < batch_end)
+    ingest_backlog(store, urgent, {AVRO_TOPIC: "avro"})
+    totals.append(_table_totals(store))
+
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED).awaitTermination()
+    totals.append(_table_totals(store))
+    return reduce(DataFrame.union, (rows.select(F.lit(run).alias("run_number"), "*") for run, rows in enumerate(totals, 1)))
+
+
+def live_store_reports(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Stream the Avro topic into a store of the flow history, and report rates, delays and places from that store."""
+    store = new_store(spark, now).create(*FLOW_TABLES)
+    append_flows(store, read_flows(spark, data_dir))
+    stream_ingest(message_backlog(spark, data_dir), store, flush_interval=UNTIL_DRAINED, now=now).awaitTermination()
+    flows, total_bytes = store.scan(FLOWS), F.sum("bytes").alias("total_bytes")
+    reports = {
+        "rates": bucket_traffic(flows, [60]),
+        "delay": ingest_latency_heatmap(flows, measures=[total_bytes]).withColumnRenamed("hour_start", "bucket_start"),
+        "geo": geo_traffic(flows, read_table(spark, data_dir, "geo_ranges")),
+    }
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named).select(
+        "report", "bucket_start", "band", "lat_cell", "lon_cell", "flow_count", "total_bytes", "bps", "pps"
+    )
+
+
 def end_to_end_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the collected records, ingest the messages, and answer the dashboard's table from the stored rollup."""
     store, broker = new_store(spark), FolderBroker(spark, new_folder(spark, "broker"))

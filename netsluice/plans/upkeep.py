@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsluice.functions.times import DAY, day_key, hour_bucket
-from netsluice.operators.rollups import merge_minutes, minute_rollup, sums, talker_rollup
-from netsluice.plans.common import AS_OF, new_store, read_flows, read_minute_partials
+from netsluice.operators.geo import country_index, with_source_country
+from netsluice.operators.rollups import flow_totals, merge_minutes, minute_rollup, sums, talker_rollup
+from netsluice.plans.common import AS_OF, address_number_sql, new_store, read_flows, read_minute_partials
 from netsluice.plans.service import MERGED_TALKERS
-from netsluice.sources.datasets import read_table
+from netsluice.schemas import TEXT
+from netsluice.sources.datasets import in_order_of, read_table
 from netsluice.sources.scratch import new_folder
 from netsluice.store import upkeep
 from netsluice.store.flows import FLOWS, MINUTES, TALKERS, append_flows, create_tables, reconcile
@@ -24,8 +27,8 @@ def _flow_store(flows: DataFrame) -> Store:
     return store
 
 
-def _rollup_store(rollup: Table, partials: DataFrame) -> Store:
-    store = new_store(partials.sparkSession)
+def _rollup_store(rollup: Table, partials: DataFrame, now: datetime = AS_OF) -> Store:
+    store = new_store(partials.sparkSession, now)
     store.commit({rollup: partials})
     return store
 
@@ -91,7 +94,7 @@ COMPACT_TALKER_ROLLUP_SQL = MERGED_TALKERS
 
 def compact_minute_rollup(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Fold the per-minute rollup's finished days, and count the rows then stored for each minute."""
-    store = _rollup_store(MINUTES, read_minute_partials(spark, data_dir))
+    store = _rollup_store(MINUTES, read_minute_partials(spark, data_dir), now)
     upkeep.compact_finished_minutes(store, now)
     return merge_minutes(store.scan(MINUTES), F.count("*").alias("stored_rows"))
 
@@ -182,3 +185,49 @@ SELECT ts, src_ip, dst_ip, src_port, dst_port, protocol, bytes, packets,
        min(ingested_at) AS kept_ingested_at, count(*) - 1 AS removed_rows
 FROM stored_flows GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def merge_raw_files(spark: SparkSession, data_dir: str, before: datetime = AS_OF, loads: int = 3) -> DataFrame:
+    """Store the flows in several loads, merge the files of finished days, and report what each day holds and takes."""
+    store = create_tables(spark, new_folder(spark, "store"))
+    for flows in in_order_of(read_flows(spark, data_dir), "ingested_at", loads):
+        append_flows(store, flows)
+    scattered = upkeep.day_files(store, store.snapshot().parts(FLOWS))
+    upkeep.merge_files(store, before)
+    merged = upkeep.day_files(store, store.snapshot().parts(FLOWS))
+    footprints = spark.createDataFrame(
+        [(day, len(scattered[day]), len(sizes), sum(sizes)) for day, sizes in merged.items()],
+        "day int, files_before long, files_after long, disk_bytes long",
+    )
+    return store.scan(FLOWS).groupBy("day").agg(F.count("*").alias("flow_count"), *flow_totals()).join(footprints, "day")
+
+
+def backfill_flow_column(
+    spark: SparkSession, data_dir: str, added_at: datetime = datetime(2026, 9, 23, tzinfo=UTC)
+) -> DataFrame:
+    """Add the source's country to the raw table while loading goes on, fill in its history, and total it by day."""
+    flows, is_history = read_flows(spark, data_dir), F.col("ingested_at") < added_at
+    located = partial(with_source_country, countries=country_index(read_table(spark, data_dir, "geo_ranges")))
+    store = _flow_store(flows.where(is_history))
+    store.add_column(FLOWS, "src_country", TEXT)
+    append_flows(store, located(flows.where(~is_history)))
+    upkeep.backfill(store, "src_country", located)
+    store.discard_own_retired()
+    groups = store.scan(FLOWS).groupBy("day", "src_country")
+    return groups.agg(
+        F.count("*").alias("flow_count"),
+        F.sum("bytes").alias("total_bytes"),
+        F.count_if(is_history).alias("backfilled_rows"),
+    )
+
+
+BACKFILL_FLOW_COLUMN_SQL = f"""
+SELECT strftime(ts, '%Y%m%d')::INT AS day, coalesce(country, 'unknown') AS src_country, count(*) AS flow_count,
+       sum(bytes)::BIGINT AS total_bytes,
+       count(*) FILTER (ingested_at < TIMESTAMPTZ '2026-09-23 00:00:00+00') AS backfilled_rows
+FROM stored_flows LEFT JOIN (
+    SELECT src_ip, country FROM (SELECT DISTINCT src_ip FROM stored_flows)
+    JOIN geo_ranges ON {address_number_sql("src_ip")} BETWEEN first_addr AND last_addr
+    QUALIFY row_number() OVER (PARTITION BY src_ip ORDER BY last_addr - first_addr, range_id) = 1
+) USING (src_ip) GROUP BY 1, 2
+"""

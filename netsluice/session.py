@@ -14,8 +14,10 @@ _REQUIRED = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only affect speed, so a value chosen by the caller wins.
+# No result depends on these, so a value chosen by the caller wins.
 _PREFERRED = {
+    # Keeps a Kafka client's private key out of printed plans and logs, like the passwords that Spark hides anyway.
+    "spark.sql.redaction.options.regex": "(?i)url|keystore[.]key",
     # The default INT96 has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A cached batch lives for seconds; compressing it would cost more than decoding and validating it.

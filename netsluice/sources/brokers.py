@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ from netsluice.sources.files import Folder
 
 KAFKA_SCHEME = "kafka://"
 
+# Kafka's SASL mechanisms with a user name and password, and the classes that implement them.
+LOGIN_MODULES = {
+    "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
+    "SCRAM-SHA-256": "org.apache.kafka.common.security.scram.ScramLoginModule",
+    "SCRAM-SHA-512": "org.apache.kafka.common.security.scram.ScramLoginModule",
+}
+
 _BATCH_MESSAGES_PER_CORE = 2_000_000
 
 # monotonically_increasing_id keeps a row's number within its task in the low 33 bits.
@@ -28,32 +36,44 @@ _ROW_NUMBER_MASK = 2**33 - 1
 
 @dataclass(frozen=True)
 class Security:
-    """How to connect to Kafka. Files are in PEM format and must be readable on every executor."""
+    """How to connect to Kafka. Files are in PEM format.
+
+    `ca_file` must be readable on every executor, and so must a `client_key_file` that also holds the
+    certificate. With a separate `client_cert_file`, both are read here and travel with the job.
+    """
 
     tls: bool = False
     ca_file: str | None = None
     client_key_file: str | None = None
+    client_cert_file: str | None = None
     verify_hostname: bool = True
     username: str | None = None
     password: str = field(default="", repr=False)
+    mechanism: str = "PLAIN"
 
     def options(self) -> dict[str, str]:
         """The Kafka client settings, in the form that Spark's connector passes on."""
-        if not self.tls and (self.ca_file or self.client_key_file):
+        if not self.tls and (self.ca_file or self.client_key_file or self.client_cert_file):
             raise ValueError("certificates are only used with tls=True")
+        if self.client_cert_file and not self.client_key_file:
+            raise ValueError("a client certificate needs its key file")
+        if self.mechanism not in LOGIN_MODULES:
+            raise ValueError(f"mechanism must be one of {', '.join(LOGIN_MODULES)}, not {self.mechanism}")
         transport = "SSL" if self.tls else "PLAINTEXT"
         settings = {"security.protocol": f"SASL_{transport}" if self.username else transport}
-        for store, path in (("truststore", self.ca_file), ("keystore", self.client_key_file)):
-            if path:
-                settings |= {f"ssl.{store}.type": "PEM", f"ssl.{store}.location": path}
+        if self.ca_file:
+            settings |= {"ssl.truststore.type": "PEM", "ssl.truststore.location": self.ca_file}
+        if self.client_cert_file:
+            chain, key = (Path(file).read_text() for file in (self.client_cert_file, self.client_key_file))
+            settings |= {"ssl.keystore.type": "PEM", "ssl.keystore.certificate.chain": chain, "ssl.keystore.key": key}
+        elif self.client_key_file:
+            settings |= {"ssl.keystore.type": "PEM", "ssl.keystore.location": self.client_key_file}
         if not self.verify_hostname:
             settings["ssl.endpoint.identification.algorithm"] = ""
         if self.username:
-            settings["sasl.mechanism"] = "PLAIN"
-            settings["sasl.jaas.config"] = (
-                "org.apache.kafka.common.security.plain.PlainLoginModule required "
-                f"username={_quoted(self.username)} password={_quoted(self.password)};"
-            )
+            login = f"username={_quoted(self.username)} password={_quoted(self.password)}"
+            settings["sasl.mechanism"] = self.mechanism
+            settings["sasl.jaas.config"] = f"{LOGIN_MODULES[self.mechanism]} required {login};"
         return {f"kafka.{key}": value for key, value in settings.items()}
 
 

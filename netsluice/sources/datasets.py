@@ -64,8 +64,12 @@ def replay_in_order(rows: DataFrame, arrival: str, inbox: str, deliveries: int)
     `deliveries` slices of about equal size; together they hold every row once.
     """
     Folder(rows.sparkSession, inbox).create()
-    fractions = [step / deliveries for step in range(1, deliveries)]
+    return (piece.write.mode("append").parquet(inbox) for piece in in_order_of(rows, arrival, deliveries))
+
+
+def in_order_of(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Cut rows by the time column `arrival` into up to `count` consecutive slices of about equal size."""
+    fractions = [step / count for step in range(1, count)]
     cuts = rows.select(F.percentile_approx(F.unix_micros(arrival), fractions, 100)).first()[0] or []
     passed = [F.lit(True)] + [F.col(arrival) > F.timestamp_micros(F.lit(cut)) for cut in cuts] + [F.lit(False)]
-    slices = [rows.where(started & ~ended) for started, ended in zip(passed, passed[1:])]
-    return (piece.write.mode("append").parquet(inbox) for piece in slices)
+    return [rows.where(started & ~ended) for started, ended in zip(passed, passed[1:])]

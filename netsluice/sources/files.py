@@ -46,6 +46,11 @@ class Folder:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def data_file_sizes(self, name: str) -> list[int]:
+        """The bytes in each Parquet file of a subfolder."""
+        found = self._fs.listStatus(self._at(name), self._hadoop.GlobFilter("*.parquet"))
+        return [status.getLen() for status in found]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from netsluice.functions.times import day_key
 from netsluice.operators.messages import (
     TOPIC_FORMATS,
+    bitmaps_between,
     check_messages,
+    lane,
     mark_seen,
     merge_bitmaps,
-    offset_ranges,
     position_bitmaps,
 )
 from netsluice.operators.records import accepted, rejected, stamp_ingest_time
@@ -34,27 +35,32 @@ from netsluice.schemas import (
     columns,
 )
 from netsluice.sources.scratch import cached
-from netsluice.store.tables import Store, Table, distinct_days
+from netsluice.store.layout import arrange_by_day, task_load
+from netsluice.store.tables import Store, Table
 from netsluice.store.versions import Receipt
 
-# A raw row keeps the position of its message; rows that came another way have none.
+# Sources may share topic names and positions, so the name of their consumer tells them apart. It may be null.
+ORIGIN = columns(POSITION, consumer=TEXT)
+
+# A raw row keeps the origin of its message; rows that came another way have none.
 FLOWS = Table(
-    "flows", columns(STORED_FLOW, POSITION), day_of="ts", order_by=("ts", "src_ip", "dst_ip", "dst_port", "protocol")
+    "flows", columns(STORED_FLOW, ORIGIN), day_of="ts", order_by=("ts", "src_ip", "dst_ip", "dst_port", "protocol")
 )
 TALKERS = Table("talker_rollup", TALKER_TOTALS, order_by=("src_ip",), merge=merge_talkers)
-MINUTES = Table("minute_rollup", MINUTE_TOTALS, order_by=("minute",), merge=merge_minutes)
+MINUTES = Table("minute_rollup", MINUTE_TOTALS, order_by=("minute",), merge=merge_minutes, open_days_of="minute")
 QUARANTINE = Table(
     "quarantine",
-    columns(POSITION, broker_ts=TIME, msg_value=BINARY, bad_field=TEXT, reject_reason=TEXT),
+    columns(ORIGIN, broker_ts=TIME, msg_value=BINARY, bad_field=TEXT, reject_reason=TEXT),
     day_of="broker_ts",
 )
 
 # Every position ever consumed. It outlives the raw rows, so a replay cannot count expired flows again.
 CONSUMED = Table(
     "consumed_positions",
-    columns(topic=TEXT, msg_partition=INT, arrival_day=TIME, word=BIGINT, bits=BIGINT),
+    columns(consumer=TEXT, topic=TEXT, msg_partition=INT, arrival_day=TIME, word=BIGINT, bits=BIGINT),
     day_of="arrival_day",
-    merge=merge_bitmaps,
+    order_by=("word",),
+    merge=lambda bitmaps: merge_bitmaps(bitmaps, "consumer"),
 )
 
 FLOW_TABLES = (FLOWS, TALKERS, MINUTES, QUARANTINE, CONSUMED)
@@ -76,7 +82,7 @@ def flow_additions(flows: DataFrame) -> dict[Table, DataFrame]:
     """What appending valid flows adds to the raw table and to each rollup."""
     if "ingested_at" not in flows.columns:
         flows = stamp_ingest_time(flows)
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in POSITION if field.name not in flows.columns}
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in ORIGIN if field.name not in flows.columns}
     return {FLOWS: flows.withColumns(absent), TALKERS: talker_rollup(flows), MINUTES: minute_rollup(flows)}
 
 
@@ -90,29 +96,39 @@ def append_host_sketches(store: Store, flows: DataFrame, receipt: Receipt | None
     return store.commit({HOST_SKETCHES: daily_host_sketches(flows)}, receipt=receipt)
 
 
-def store_messages(store: Store, checked: DataFrame, receipt: Receipt | None = None) -> int:
+def store_messages(store: Store, checked: DataFrame, receipt: Receipt | None = None, consumer: str | None = None) -> int:
     """Store the valid records from `check_messages`, quarantine the other messages, and return how many were new.
 
-    No position is ever stored twice, whichever job consumed it before. Usually all offsets lie
-    above the store's high-water marks, and nothing has to be looked up to know that. A topic has
-    one consumer at a time.
+    No position is ever stored twice under one `consumer` name, whichever job consumed it before.
+    Usually all offsets lie above the store's high-water marks, and nothing has to be looked up to know
+    that. One job at a time consumes a topic under a name.
     """
+    prefix, named = "" if consumer is None else f"{consumer}@", {"consumer": F.lit(consumer).cast(TEXT)}
     with ExitStack() as caches:
-        lanes = offset_ranges(caches.enter_context(cached(checked))).collect()
-        count, highest = sum(lane.messages for lane in lanes), store.snapshot().marks
-        if any(lane.name in highest and lane.first_offset <= highest[lane.name] for lane in lanes):
-            checked = caches.enter_context(cached(_unseen(store, checked)))
-            count = checked.count()
-        if count:
-            bookkeeping = {QUARANTINE: rejected(checked), CONSUMED: position_bitmaps(checked)}
-            marks = {lane.name: lane.last_offset for lane in lanes}
-            store.commit(flow_additions(accepted(checked)) | bookkeeping, receipt=receipt, marks=marks)
-    return count
-
-
-def ingest_backlog(store: Store, messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS) -> int:
+        lanes, loads = _survey(caches.enter_context(cached(checked)))
+        marks, highest = {prefix + own.lane: own.last for own in lanes}, store.snapshot().marks
+        if any(own.first <= highest.get(prefix + own.lane, own.first - 1) for own in lanes):
+            checked = caches.enter_context(cached(_unseen(store, checked, lanes, consumer)))
+            _, loads = _survey(checked)
+        if loads:
+            additions = {CONSUMED: position_bitmaps(checked).withColumns(named)}
+            if valid := [load for load in loads if load.valid]:
+                additions |= flow_additions(accepted(checked).withColumns(named))
+                additions[FLOWS] = arrange_by_day(additions[FLOWS], FLOWS.day_of, valid)
+            if invalid := [load for load in loads if not load.valid]:
+                additions[QUARANTINE] = arrange_by_day(rejected(checked).withColumns(named), QUARANTINE.day_of, invalid)
+            store.commit(additions, receipt=receipt, marks=marks, arranged=additions)
+    return sum(load.rows for load in loads)
+
+
+def ingest_backlog(
+    store: Store, messages: DataFrame, formats: Mapping[str, str] = TOPIC_FORMATS, consumer: str | None = None
+) -> int:
     """Catch up in one batch run and return the number of new messages. Those seen before are not even decoded."""
-    return store_messages(store, check_messages(_unseen(store, messages), formats))
+    if store.snapshot().parts(CONSUMED):
+        lanes = messages.groupBy(lane().alias("lane")).agg(*_lane_extent()).collect()
+        messages = _unseen(store, messages, lanes, consumer) if lanes else messages
+    return store_messages(store, check_messages(messages, formats), consumer=consumer)
 
 
 def reconcile(store: Store) -> DataFrame:
@@ -133,9 +149,35 @@ def reconcile(store: Store) -> DataFrame:
     ).fillna(0)
 
 
-def _unseen(store: Store, messages: DataFrame) -> DataFrame:
+def consumer_progress(store: Store) -> DataFrame:
+    """Per consumer, topic and partition: the messages in the raw table and the quarantine, and the offset after them."""
     snapshot = store.snapshot()
-    if not snapshot.parts(CONSUMED):
-        return messages
-    consumed = store.read_parts(CONSUMED, snapshot.parts(CONSUMED, distinct_days(messages, "broker_ts")))
+    raw, quarantined = (store.read_parts(table, snapshot.parts(table)) for table in (FLOWS, QUARANTINE))
+    messages = raw.unionByName(quarantined, allowMissingColumns=True).where(F.isnotnull("msg_offset"))
+    return messages.groupBy("consumer", "topic", "msg_partition").agg(
+        F.count("ts").alias("stored_rows"),
+        F.count("reject_reason").alias("quarantined_rows"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+        (F.max("msg_offset") + 1).alias("next_offset"),
+    )
+
+
+def _lane_extent() -> list[Column]:
+    days = F.collect_set(day_key("broker_ts")).alias("days")
+    return [F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"), days]
+
+
+def _survey(checked: DataFrame) -> tuple[list[Row], list[Row]]:
+    """From one pass: the offsets and days of each lane, and each task's load of valid and of invalid messages."""
+    facts = checked.withColumns({"lane": lane(), "task": F.spark_partition_id(), "valid": F.isnull("reject_reason")})
+    time = F.when(F.isnull("reject_reason"), F.col("parsed_ts")).otherwise(F.col("broker_ts"))
+    groups = facts.groupingSets([["lane"], ["task", "valid"]], "lane", "task", "valid")
+    rows = groups.agg(*_lane_extent(), *task_load(time)).collect()
+    return [row for row in rows if row.task is None], [row for row in rows if row.task is not None]
+
+
+def _unseen(store: Store, messages: DataFrame, lanes: Sequence[Row], consumer: str | None) -> DataFrame:
+    parts = store.snapshot().parts(CONSUMED, {day for own in lanes for day in own.days})
+    consumed = store.read_parts(CONSUMED, parts).where(F.col("consumer").eqNullSafe(consumer))
+    consumed = bitmaps_between(consumed, {own.lane: (own.first, own.last) for own in lanes})
     return mark_seen(messages, consumed).where(~F.col("seen")).drop("seen")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from netsluice.functions.times import day_key
+
 _MIN_FILE_ROWS = 50_000
 _MAX_TASK_ROWS = 10_000_000
 # Opening a file takes about as long as writing this many rows.
@@ -15,24 +18,29 @@ _FILE_COST_ROWS = 5_000
 _SHUFFLE_SLOWDOWN = 1.4
 
 
-def arrange_by_day(rows: DataFrame, time_column: str) -> DataFrame:
-    """Arrange rows that have a `day` so that tasks get equal shares and write few small files.
+def task_load(time: Column | str) -> list[Column]:
+    """Aggregates over one task's rows: how many `rows` it would write, and to how many `files`."""
+    return [F.count("*").alias("rows"), F.size(F.collect_set(day_key(time))).alias("files")]
+
+
+def arrange_by_day(rows: DataFrame, time_column: str, loads: Sequence[Row] | None = None) -> DataFrame:
+    """Arrange rows so that the tasks that write them by day get equal shares and write few small files.
 
-    Rows in order of arrival are usually laid out well enough, and are then not shuffled at all. A
-    pass over the time column alone tells whether that is so. It counts rows, because Spark would
-    go by compressed bytes, in which a flood of equal rows weighs next to nothing.
+    Rows in order of arrival are usually laid out well enough, and are then not shuffled at all. The
+    `task_load` of each partition tells whether that is so; unless `loads` gives them, they take a pass
+    over the time column. They count rows, because Spark would go by compressed bytes, in which a flood
+    of equal rows weighs next to nothing.
     """
     keyed = rows.withColumn("_origin", F.spark_partition_id())
-    per_task = keyed.groupBy("_origin").agg(F.count("*").alias("rows"), F.count_distinct("day").alias("files"))
-    row_count, fewest_files, extra_files, slowest = per_task.select(
-        F.sum("rows"),
-        F.max("files"),
-        F.sum("files") - F.max("files"),
-        F.max(F.col("rows") + F.col("files") * _FILE_COST_ROWS),
-    ).first()
+    if loads is None:
+        loads = keyed.groupBy("_origin").agg(*task_load(time_column)).collect()
+    row_count = sum(load.rows for load in loads)
     if not row_count:
         return rows.limit(0)
 
+    fewest_files = max(load.files for load in loads)
+    extra_files = sum(load.files for load in loads) - fewest_files
+    slowest = max(load.rows + load.files * _FILE_COST_ROWS for load in loads)
     work, cores = row_count + fewest_files * _FILE_COST_ROWS, rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(work / _MIN_FILE_ROWS, cores), row_count / _MAX_TASK_ROWS))
     slowest_if_shuffled = _SHUFFLE_SLOWDOWN * work / tasks + _MIN_FILE_ROWS
@@ -41,4 +49,4 @@ def arrange_by_day(rows: DataFrame, time_column: str) -> DataFrame:
     # A quiet day gets one file, and a busy day many that cover consecutive stretches of time. Days go
     # in hashed order, or one task would open the files of a whole quiet season, and the input
     # partition separates rows even if most of them share one instant.
-    return keyed.repartitionByRange(tasks, F.xxhash64("day"), time_column, "_origin").drop("_origin")
+    return keyed.repartitionByRange(tasks, F.xxhash64(day_key(time_column)), time_column, "_origin").drop("_origin")

@@ -10,9 +10,11 @@ file then says which folders make up each table. Until that file exists nobody s
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -20,16 +22,17 @@ from datetime import datetime, timedelta
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from netsluice.functions.times import MICROSECOND, as_utc, day_key, day_number
+from netsluice.functions.times import MICROSECOND, as_utc, day_key, day_number, day_start
 from netsluice.schemas import BIGINT, INT, TEXT, columns
 from netsluice.session import configure
 from netsluice.sources.files import Folder
 from netsluice.store.layout import arrange_by_day
-from netsluice.store.versions import Change, Receipt, Snapshot, Versions, part_day
+from netsluice.store.versions import FINISHED_DAYS, Change, Receipt, Snapshot, Versions, part_day
 
 _GLOB_CHARACTERS = "*?[]{}"
+_WRITES_AT_ONCE = 8
 
 # Version 2 pages store sorted times and offsets as differences, which saves about a third of the space.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
@@ -41,7 +44,8 @@ class Table:
 
     `day_of` names the time column by whose UTC day the table is split; readers then get a `day`
     column too. `merge` is set for a rollup, whose rows are partial results: it folds any number of
-    them into one row per key.
+    them into one row per key. `open_days_of` splits a small table more coarsely: the current day and
+    each later one get parts of their own, and all finished days share one.
     """
 
     name: str
@@ -49,6 +53,7 @@ class Table:
     day_of: str | None = None
     order_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    open_days_of: str | None = None
 
 
 def rollup_table(
@@ -75,16 +80,21 @@ def distinct_days(rows: DataFrame, time_column: str) -> set[int]:
 
 
 class Store:
-    """A folder of tables. Several jobs may use it at once on storage with an atomic rename."""
+    """A folder of tables. Several jobs may use it at once on storage with an atomic rename.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `now` tells writes which days are finished, if the clock should not.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, now: datetime | None = None):
         if any(character in root for character in _GLOB_CHARACTERS):
             raise ValueError(f"Spark would read {root} as a pattern; a store's path cannot hold {_GLOB_CHARACTERS}")
         self.spark = configure(spark)
         self._folder = Folder(spark, root)
         self.root = self._folder.path
         self._versions = Versions(self._folder)
-        self._own_parts: set[str] = set()
+        self._now = now
+        # The parts that this object wrote and that are still on disk, with the time they were first seen retired.
+        self._own_parts: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The latest version."""
@@ -96,6 +106,15 @@ class Store:
             self._versions.publish(Change({table.name: [] for table in tables}))
         return self
 
+    def add_column(self, table: Table, name: str, kind: DataType) -> None:
+        """Give a table a further column without rewriting it. It is null in all rows written without it."""
+        self.snapshot().parts(table)
+        existing = {field.name.lower(): field.dataType for field in self._schema(table)}
+        if name.lower() in ("day", "write") or existing.get(name.lower(), kind) != kind:
+            raise ValueError(f"{table.name} already has another column named {name}")
+        if name.lower() not in existing:
+            self._versions.publish(Change({}, columns={table.name: {name: kind.simpleString()}}))
+
     def scan(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The table's stored rows as of now; later changes do not affect the returned DataFrame.
 
@@ -118,57 +137,88 @@ class Store:
 
     def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
         """The rows in some parts of a table."""
-        visible = columns(table.schema, day=INT) if table.day_of else table.schema
+        visible = columns(self._schema(table), day=INT) if table.day_of else self._schema(table)
         if not parts:
             return self.spark.createDataFrame([], visible).limit(0)
-        reader = self.spark.read.schema(columns(visible, write=TEXT)).option("basePath", f"{self.root}/{table.name}")
+        layout = {"basePath": f"{self.root}/{table.name}"} if table.day_of else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(columns(visible, write=TEXT)).options(**layout)
         return reader.parquet(*(f"{self.root}/{part}" for part in parts)).select(*visible.names)
 
     def parts_holding(self, table: Table, parts: Sequence[str], condition: Column) -> list[str]:
         """Those of `parts` that hold a row meeting `condition`."""
+        return self._parts_left(table, parts, lambda rows: rows.where(condition))
+
+    def parts_matching(self, table: Table, parts: Sequence[str], keys: DataFrame) -> list[str]:
+        """Those of `parts` that hold a row equal, in the columns of `keys`, to one of its rows."""
+        return self._parts_left(table, parts, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+
+    def _parts_left(self, table: Table, parts: Sequence[str], select: Callable[[DataFrame], DataFrame]) -> list[str]:
         if not parts:
             return []
         part = F.regexp_extract("_metadata.file_path", rf"({table.name}/write=\w+(?:/day=\d+)?)/[^/]+$", 1)
-        holding = self.read_parts(table, parts).where(condition).select(part).distinct()
+        holding = select(self.read_parts(table, parts).withColumn("_part", part)).select("_part").distinct()
         return sorted(name for (name,) in holding.collect())
 
     def part_bytes(self, part: str) -> int:
         """The space that a part takes."""
         return self._folder.size(part)
 
+    def file_sizes(self, part: str) -> list[int]:
+        """The bytes in each data file of a part."""
+        return self._folder.data_file_sizes(part)
+
     def commit(
         self,
-        add: Mapping[Table, DataFrame],
+        add: Mapping[Table, DataFrame | list[DataFrame]],
         retire: Iterable[str] = (),
         receipt: Receipt | None = None,
         marks: Mapping[str, int] | None = None,
+        arranged: Container[Table] = (),
     ) -> bool:
         """Append rows to tables, take parts out of them and raise high-water marks, as one change.
 
-        Returns False, changing nothing, if the store already holds `receipt`. Parts that other
-        jobs appended in the meantime are kept.
+        Each DataFrame gets parts of its own. Those of `arranged` tables are written as they are
+        partitioned. Returns False, changing nothing, if the store already holds `receipt`. Parts that
+        other jobs appended in the meantime are kept.
         """
         if self.snapshot().holds(receipt):
             return False
-        with ThreadPoolExecutor(max(1, len(add))) as pool:
+
+        def write(table: Table, rows: DataFrame) -> list[str]:
+            needs_layout = table.day_of and table not in arranged
+            return self._write(table, arrange_by_day(rows, table.day_of) if needs_layout else rows)
+
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
             writes = {
-                table.name: pool.submit(inheritable_thread_target(self.spark)(self._write), table, rows)
-                for table, rows in add.items()
+                table.name: [
+                    pool.submit(inheritable_thread_target(self.spark)(write), table, rows)
+                    for rows in (pieces if isinstance(pieces, list) else [pieces])
+                ]
+                for table, pieces in add.items()
             }
-        added = {name: write.result() for name, write in writes.items()}
-        applied = self._versions.publish(Change(added, frozenset(retire), receipt, marks or {}))
-        self._own_parts.update(*added.values())
-        return applied
+        added = {name: [part for piece in pieces for part in piece.result()] for name, pieces in writes.items()}
+        change = Change(added, frozenset(retire), receipt, marks or {})
+        try:
+            return self._versions.publish(change)
+        finally:
+            self._own_parts.update({part: math.inf for parts in added.values() for part in parts})
 
-    def discard_own_retired(self) -> None:
-        """Free the space of parts that this very object wrote and that have been retired since.
+    def discard_own_retired(self, grace: timedelta = timedelta(0)) -> None:
+        """Free the space of parts and versions that this very object wrote and that are out of use.
 
-        Call it only when no reader still works on an earlier version.
+        A part goes `grace` after the first call that finds it retired, which must exceed the longest read.
         """
-        own = set(self._own_parts)
-        for part in own.difference(*self.snapshot().tables.values()):
-            self._folder.remove(part)
-            self._own_parts.discard(part)
+        own, now = dict(self._own_parts), time.time()
+        horizon = now - grace.total_seconds()
+        remaining = Counter(part.partition("/day=")[0] for part in own)
+        for part in set(own).difference(*self.snapshot().tables.values()):
+            self._own_parts[part] = min(own[part], now)
+            if self._own_parts[part] <= horizon:
+                write = part.partition("/day=")[0]
+                remaining[write] -= 1
+                self._folder.remove(part if remaining[write] else write)
+                del self._own_parts[part]
+        self._versions.discard_own(horizon)
 
     def reclaimable(self, grace: timedelta = timedelta(days=1)) -> list[str]:
         """Paths that no version of the last `grace` needs: retired parts, failed writes and old versions.
@@ -185,15 +235,26 @@ class Store:
                     unused += [write] if needed.isdisjoint(parts) else sorted(set(parts) - needed)
         return [f"{self.root}/{path}" for path in unused]
 
+    def _schema(self, table: Table) -> StructType:
+        added = self._versions.last_seen.columns.get(table.name, {})
+        return columns(table.schema, **{name: DataType.fromDDL(kind) for name, kind in added.items()})
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write = f"{table.name}/write={uuid.uuid4().hex}"
-        rows, split = rows.select(*table.schema.names).to(table.schema), []
+        write, schema = f"{table.name}/write={uuid.uuid4().hex}", self._schema(table)
+        rows = rows.select(*(name for name in schema.names if name in (*table.schema.names, *rows.columns))).to(schema)
         if table.day_of:
-            rows, split = arrange_by_day(rows.withColumn("day", day_key(table.day_of)), table.day_of), ["day"]
+            rows = rows.withColumn("day", day_key(table.day_of))
+        elif table.open_days_of:
+            is_open = F.col(table.open_days_of) >= day_start(self._now)
+            rows = rows.withColumn("day", F.when(is_open, day_key(table.open_days_of)).otherwise(FINISHED_DAYS))
+        split = ["day"] if table.day_of or table.open_days_of else []
         if table.order_by:
             rows = rows.sortWithinPartitions(*split, *table.order_by)
         rows.write.options(**_FILE_OPTIONS).parquet(f"{self.root}/{write}", partitionBy=split)
-        return self._day_parts(write) if table.day_of else [write]
+        parts = self._day_parts(write) if split else [write]
+        if not parts:
+            self._folder.remove(write)
+        return parts
 
     def _day_parts(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(write) if name.startswith("day=")]

@@ -1,26 +1,38 @@
-"""Maintenance of stored tables: retention, compaction, merges and repair.
+"""Maintenance of stored tables: retention, compaction, merges, backfills and repair.
 
-Each job ends in one commit. An interrupted run therefore changes nothing, readers see the old or
-the new state, and rows that other jobs append in the meantime are kept.
+Each job ends in one commit, or in one per group of whole days. An interrupted run therefore leaves nothing
+half done, readers see the old or the new state, and rows that other jobs append in the meantime are kept.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.times import DAY, SECOND, as_utc, day_key, day_number, day_start, time_cutoff
 from netsluice.operators.rollups import merge_minutes, minute_rollup, talker_rollup
-from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, POSITION, TEXT, columns
-from netsluice.sources.scratch import cached, materialize
+from netsluice.operators.skew import attach
+from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, TEXT, columns
+from netsluice.sources.scratch import Workspace, materialize
 from netsluice.store.flows import FLOWS, MINUTES, TALKERS
 from netsluice.store.tables import Store, Table, distinct_days
 from netsluice.store.versions import Receipt, part_day
 
+FILE_BYTES = 64 * 2**20
+
+# Parts up to this size form the lowest tier of compaction. Each further tier holds parts four times as large.
+SMALL_PART_BYTES = 32 * 2**20
+
+# Jobs that rewrite the raw table commit after about this many stored bytes for each core.
+GROUP_BYTES_PER_CORE = 256 * 2**20
+
 RETENTION_DAYS = 180
 
 # Minute totals that stand in for raw rows removed by `downsample_flows`.
@@ -66,38 +78,116 @@ def truncate_flows(store: Store) -> None:
     store.commit({}, retire=store.snapshot().parts(FLOWS))
 
 
-def compact(store: Store, table: Table, min_parts: int = 1, max_part_bytes: int | None = None) -> bool:
+def compact(store: Store, table: Table, min_parts: int = 1) -> bool:
     """Rewrite a table, or each of its days, that has at least `min_parts` parts as a single part.
 
-    This replaces the small files that a stream leaves behind, and folds a rollup to one row per
-    key. With `max_part_bytes`, larger parts are left alone, which makes frequent runs cheap.
+    This replaces the small files that a stream leaves behind, and folds a rollup to one row per key.
+    """
+    return _fold(store, table, [part for parts in _days_of(store, table) if len(parts) >= min_parts for part in parts])
+
+
+def compact_in_tiers(store: Store, table: Table) -> None:
+    """Fold a table's small parts and, in a rollup, any larger ones of similar size.
+
+    A row is rewritten once per tier, so frequent runs stay cheap while a rollup of any size keeps few parts.
     """
-    group_of = part_day if table.day_of else lambda part: None
+    tiers = defaultdict(list)
+    for parts in _days_of(store, table):
+        if len(parts) > 1:
+            for tier, peers in _grouped(parts, lambda part: _tier(store.part_bytes(part))).items():
+                if len(peers) > 1 and (tier == 0 or table.merge):
+                    tiers[tier] += peers
+    for parts in tiers.values():
+        _fold(store, table, parts)
+
+
+def _tier(size: int) -> int:
+    return ((size // SMALL_PART_BYTES).bit_length() + 1) // 2
+
+
+def _grouped(parts: Iterable[str], key: Callable[[str], Hashable]) -> dict:
+    groups = defaultdict(list)
+    for part in parts:
+        groups[key(part)].append(part)
+    return groups
+
+
+def _days_of(store: Store, table: Table) -> Iterable[list[str]]:
     parts = store.snapshot().parts(table)
-    if max_part_bytes is not None:
-        parts = [part for part in parts if store.part_bytes(part) <= max_part_bytes]
-    sizes = Counter(map(group_of, parts))
-    parts = [part for part in parts if sizes[group_of(part)] >= min_parts]
-    if not parts:
-        return False
+    return _grouped(parts, part_day).values() if table.day_of or table.open_days_of else [parts]
+
+
+def _fold(store: Store, table: Table, parts: list[str]) -> bool:
     rows = store.read_parts(table, parts)
-    return store.commit({table: table.merge(rows) if table.merge else rows}, retire=parts)
+    return bool(parts) and store.commit({table: table.merge(rows) if table.merge else rows}, retire=parts)
 
 
 def compact_finished_minutes(store: Store, now: datetime | None = None) -> bool:
-    """Fold the per-minute rollup's finished days and leave the rows of later minutes as they are.
+    """Fold the per-minute rollup's finished days, unless they are folded already.
 
-    Parts that hold only later minutes are not touched. A part that holds both kinds passes its
-    later rows on one for one.
+    Writes keep the current and later days in parts of their own, which are not touched. Only if `now`
+    lies before the time of a write can a part hold both kinds; it passes its later rows on one for one.
     """
     is_finished = F.col("minute") < day_start(now)
     parts = store.parts_holding(MINUTES, store.snapshot().parts(MINUTES), is_finished)
-    if not parts:
-        return False
     rows = store.read_parts(MINUTES, parts)
+    if len(parts) < 2 and rows.where(is_finished).groupBy("minute").count().where("count > 1").isEmpty():
+        return False
     return store.commit({MINUTES: merge_minutes(rows.where(is_finished)).union(rows.where(~is_finished))}, parts)
 
 
+def day_files(store: Store, parts: Iterable[str]) -> dict[int, list[int]]:
+    """The size of each data file in some parts, by day."""
+    return {day: [size for part in own for size in store.file_sizes(part)] for day, own in _grouped(parts, part_day).items()}
+
+
+def merge_files(store: Store, before: datetime, file_bytes: int = FILE_BYTES) -> bool:
+    """Rewrite the raw days before that of `before` that have more files than their bytes fill. No row changes.
+
+    Merged files compress better, so a busy day may turn out to need fewer still and is then merged again.
+    """
+    if file_bytes < 1:
+        raise ValueError(f"the file size must be positive, not {file_bytes}")
+    merged = False
+    while True:
+        parts = [part for part in store.snapshot().parts(FLOWS) if part_day(part) < day_number(before)]
+        needs = {day: (math.ceil(sum(sizes) / file_bytes), len(sizes)) for day, sizes in day_files(store, parts).items()}
+        wanted, by_day = {day: files for day, (files, present) in needs.items() if files < present}, _grouped(parts, part_day)
+        if not wanted:
+            return merged
+        quiet = [part for day, files in wanted.items() if files == 1 for part in by_day[day]]
+        pieces = [store.read_parts(FLOWS, quiet).repartition(store.spark.sparkContext.defaultParallelism, "day")]
+        for day, files in wanted.items():
+            if files > 1:
+                rows = store.read_parts(FLOWS, by_day[day]).withColumn("_origin", F.spark_partition_id())
+                pieces.append(rows.repartitionByRange(files, *FLOWS.order_by, "_origin"))
+        merged = store.commit({FLOWS: pieces}, [part for day in wanted for part in by_day[day]], arranged=[FLOWS])
+
+
+def backfill(store: Store, column: str, fill: Callable[[DataFrame], DataFrame]) -> int:
+    """Give an added column of the raw table a value wherever it is null, and return how many parts were rewritten.
+
+    `fill` adds the column, never null, to flows that lack it. Each group of days is committed on its
+    own and only parts with nulls are read, so a run that was interrupted goes on where it stopped.
+    """
+    parts = store.parts_holding(FLOWS, store.snapshot().parts(FLOWS), F.isnull(column))
+    for group in _in_groups_of_days(store, parts):
+        rows = fill(store.read_parts(FLOWS, group).withColumnRenamed(column, "_stored"))
+        store.commit({FLOWS: rows.withColumn(column, F.coalesce("_stored", column))}, retire=group)
+    return len(parts)
+
+
+def _in_groups_of_days(store: Store, parts: Iterable[str]) -> Iterator[list[str]]:
+    group, size = [], 0
+    for _, own in sorted(_grouped(parts, part_day).items()):
+        group, size = group + own, size + sum(map(store.part_bytes, own))
+        if size >= GROUP_BYTES_PER_CORE * store.spark.sparkContext.defaultParallelism:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def with_outcome(rollup: Table) -> Table:
     """The same stored rollup, read with the column in which `upsert_rollup` says what it did to each row."""
     return replace(rollup, schema=columns(rollup.schema, outcome=TEXT))
@@ -128,16 +218,26 @@ def remove_redelivered(store: Store, start: datetime | None = None, end: datetim
         for part in store.snapshot().parts(FLOWS)
         if (start is None or part_day(part) >= day_number(start)) and (end is None or part_day(part) <= day_number(end))
     ]
-    first_copy = F.min(F.struct("ingested_at", *POSITION.names)).alias("kept")
-    grouped = store.read_parts(FLOWS, parts).groupBy(*FLOW_FIELDS).agg(first_copy, F.count("*").alias("copies"))
-    with cached(grouped.select(*FLOW_FIELDS, "kept.*", (F.col("copies") - 1).alias("removed_rows"))) as records:
-        repeated = materialize(records.where(F.col("removed_rows") > 0))
-        days = distinct_days(repeated, "ts")
-        if days:
+    return reduce(DataFrame.union, [_repair(store, group) for group in list(_in_groups_of_days(store, parts)) or [[]]])
+
+
+def _repair(store: Store, parts: list[str]) -> DataFrame:
+    """Only a hash of each record is shuffled. The few rows whose hash repeats are then compared in full."""
+    flows = store.read_parts(FLOWS, parts)
+    first_copy = F.min(F.struct(*flows.drop(*FLOW_FIELDS, "day").columns)).alias("kept")
+    flows = flows.withColumn("_hash", F.xxhash64(*FLOW_FIELDS))
+    with Workspace(store.spark) as work:
+        suspects = work.table(flows.groupBy("_hash").count().where("count > 1").drop("count"))
+        grouped = attach(flows, suspects, ["_hash"], "left_semi").groupBy(*FLOW_FIELDS)
+        records = grouped.agg(first_copy, (F.count("*") - 1).alias("removed_rows"))
+        records = materialize(records.select(*FLOW_FIELDS, "kept.*", "removed_rows"))
+        repeated = records.where("removed_rows > 0")
+        if days := distinct_days(repeated, "ts"):
+            single = attach(flows.where(F.col("day").isin(days)), suspects, ["_hash"], "left_anti")
+            kept = single.unionByName(records.where(day_key("ts").isin(days)), allowMissingColumns=True)
             excess = repeated.withColumns({name: -F.col(name) * F.col("removed_rows") for name in ("bytes", "packets")})
-            corrections = {TALKERS: talker_rollup(excess), MINUTES: minute_rollup(excess)}
             store.commit(
-                {FLOWS: records.where(day_key("ts").isin(days)), **corrections},
+                {FLOWS: kept, TALKERS: talker_rollup(excess), MINUTES: minute_rollup(excess)},
                 retire=[part for part in parts if part_day(part) in days],
             )
     return repeated.select(*FLOW_FIELDS, F.col("ingested_at").alias("kept_ingested_at"), "removed_rows")

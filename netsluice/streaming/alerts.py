@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netsluice.functions.times import EPOCH, MICROSECOND, minute_bucket
+from netsluice.functions.times import EPOCH, MICROSECOND, day_key, minute_bucket
 from netsluice.operators.metrics import QUEUE_LIMIT, QUEUE_METRIC, overload_episodes, readings
 from netsluice.operators.rollups import flow_totals
-from netsluice.operators.skew import fits_broadcast, lookup
+from netsluice.operators.skew import attach, lookup
 from netsluice.schemas import BIGINT, DOUBLE, TEXT, TIME, columns
 from netsluice.sources.scratch import cached
-from netsluice.store.tables import Store, Table, distinct_days, rollup_table
+from netsluice.store.tables import Store, Table, rollup_table
 from netsluice.store.versions import Receipt
 from netsluice.streaming.jobs import FLUSH_INTERVAL, start_job
 
+# Files are sorted by `slot`, the minute and then a hash of the destination, so a scan can skip to a target.
 CONTACTS = rollup_table(
-    "minute_contacts", columns(minute=TIME, dst_ip=TEXT, src_ip=TEXT), sums=("bytes", "packets"), day_of="minute"
+    "target_contacts",
+    columns(slot=BIGINT, minute=TIME, dst_ip=TEXT, src_ip=TEXT),
+    sums=("bytes", "packets"),
+    day_of="minute",
 )
+_SLOTS_PER_MINUTE = 2**16
+
+# The slots that a batch touches reach the scan as at most this many ranges, widened as needed to cover them all.
+_SCAN_RANGES = 128
 
 # One row per alert. An alert only ever grows, so of two versions the one with the higher numbers is the later.
 FLOOD_ALERTS = rollup_table(
@@ -49,36 +58,45 @@ def stream_flood_alerts(
 
     A flow of any lateness may raise or enlarge an alert, so who contacted whom in each minute has
     to be remembered. That is kept in `CONTACTS`, a table split by day, and not in streaming state,
-    which would grow with the traffic. A batch reads back only the days that it touches, and days
-    that can no longer receive flows can be expired like those of any table.
+    which would grow with the traffic. A batch reads back only the targets that it touches and rewrites
+    only parts with an alert that it changes. Days that can no longer receive flows can be expired.
     """
+    target = ["minute", "dst_ip"]
     is_flood = (F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         snapshot = store.snapshot()
         with cached(CONTACTS.merge(batch)) as arrived:
-            days = distinct_days(arrived, "minute")
-            earlier = store.read_parts(CONTACTS, snapshot.parts(CONTACTS, days))
-            raised = snapshot.parts(FLOOD_ALERTS, days)
-            current = _touched_targets(arrived, earlier).where(is_flood)
-            versions = store.read_parts(FLOOD_ALERTS, raised).drop("day").unionByName(current)
-            with cached(FLOOD_ALERTS.merge(versions)) as alerts:
-                store.commit({CONTACTS: arrived, FLOOD_ALERTS: alerts}, retire=raised, receipt=receipt)
-
-    needed = flows.withColumn("minute", minute_bucket("ts")).select(*CONTACTS.schema.names)
+            days, in_ranges, count = _extent(arrived)
+            earlier = store.read_parts(CONTACTS, snapshot.parts(CONTACTS, days)).where(in_ranges)
+            earlier = attach(earlier, arrived.select(*target).distinct(), target, "left_semi", count)
+            totals = arrived.unionByName(earlier.drop("day")).groupBy("slot", *target)
+            with cached(totals.agg(F.count_distinct("src_ip").alias("sources"), *flow_totals()).where(is_flood)) as current:
+                days, _, count = _extent(current)
+                changed = store.parts_matching(FLOOD_ALERTS, snapshot.parts(FLOOD_ALERTS, days), current.select(*target))
+                additions = {CONTACTS: arrived}
+                if count:
+                    others = store.read_parts(FLOOD_ALERTS, changed).join(current, target, "left_anti")
+                    additions[FLOOD_ALERTS] = [current, others] if changed else current
+                store.commit(additions, retire=changed, receipt=receipt)
+
+    slot = F.unix_seconds("minute") * _SLOTS_PER_MINUTE + F.pmod(F.hash("dst_ip"), F.lit(_SLOTS_PER_MINUTE))
+    needed = flows.withColumn("minute", minute_bucket("ts")).withColumn("slot", slot).select(*CONTACTS.schema.names)
     return start_job(FLOOD_ALERTS.name, needed, store, [CONTACTS, FLOOD_ALERTS], write, flush_interval)
 
 
-def _touched_targets(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The sources and traffic so far of each minute and destination that the arrived contacts touch."""
-    target = ["minute", "dst_ip"]
-    if fits_broadcast(arrived.count()):
-        earlier = earlier.join(F.broadcast(arrived.select(*target).distinct()), target, "left_semi")
-    contacts = arrived.withColumn("fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    totals = contacts.groupBy(*target).agg(
-        F.count_distinct("src_ip").alias("sources"), *flow_totals(), F.bool_or("fresh").alias("touched")
-    )
-    return totals.where("touched").drop("touched")
+def _extent(rows: DataFrame) -> tuple[set[int], Column, int]:
+    """The days of rows with a `minute` and a `slot`, a filter on `slot` that covers them all, and their number."""
+    days, first, last, count = F.any_value(day_key("minute")), F.min("slot"), F.max("slot"), F.count("*")
+    minutes = rows.groupBy("minute").agg(days, first, last, count).toArrow().sort_by("minute")
+    if not len(minutes):
+        return set(), F.lit(False), 0
+    days, first, last, count = (column.to_numpy() for column in minutes.columns[1:])
+    widest_gaps = np.sort(np.argsort(first[1:] - last[:-1])[1 - _SCAN_RANGES :])
+    ranges = [f"slot >= {low} AND slot <= {high}" for low, high in zip(first[[0, *widest_gaps + 1]], last[[*widest_gaps, -1]])]
+    while len(ranges) > 1:
+        ranges = [f"({' OR '.join(ranges[at : at + 2])})" for at in range(0, len(ranges), 2)]
+    return set(days.tolist()), F.expr(ranges[0]), int(count.sum())
 
 
 def stream_queue_episodes(
@@ -117,7 +135,10 @@ def _update_episodes(
         earlier = lookup(recent.drop("day"), restart, sink, "left_semi", condition=F.col("ts") >= F.col("since"))
         current = overload_episodes(earlier.unionByName(arrived), threshold)
         settled = episodes.where(~reopened).drop("since")
-        additions = {QUEUE_READINGS: arrived, QUEUE_EPISODES: settled.unionByName(current)}
+        # Settled episodes get a part of their own, which the next batch then has no reason to rewrite.
+        is_past = F.coalesce(resolved_at < oldest, F.lit(False))
+        pieces = [settled.where(~is_past).unionByName(current), *([settled.where(is_past)] if parts else [])]
+        additions = {QUEUE_READINGS: arrived, QUEUE_EPISODES: pieces}
         store.commit(additions, retire=parts, receipt=receipt)
 
 

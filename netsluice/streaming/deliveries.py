@@ -16,7 +16,7 @@ from netsluice.functions.times import micros_between
 from netsluice.operators.traces import delivery_events
 from netsluice.schemas import BIGINT, BINARY, TEXT, TIME, columns
 from netsluice.store.tables import Store, Table, rollup_table
-from netsluice.streaming.jobs import FLUSH_INTERVAL, distinct_stream, distinct_stream_within, stream_into
+from netsluice.streaming.jobs import FLUSH_INTERVAL, distinct_stream, stream_into
 
 UNIQUE_MESSAGES = Table("unique_messages", columns(topic=TEXT, msg_key=BINARY, msg_value=BINARY))
 
@@ -38,15 +38,11 @@ def drop_resent_messages(
     """Append each message to `UNIQUE_MESSAGES` when its topic, key and value are first seen together.
 
     By default a message is remembered for ever. Where producers retry only for a while, `remember`
-    bounds the state by a watermark on the time of arrival. Choose it longer than any partition lags
-    behind the others, because Spark discards messages that it reads later than that.
+    bounds the state: a message is forgotten that long after it was read. A later copy then passes again,
+    but a message never seen before always passes, however late it is.
     """
-    contents = messages.where(F.isnotnull("msg_value")).select(*UNIQUE_MESSAGES.schema.names, "broker_ts")
-    if remember is None:
-        first_seen = distinct_stream(contents.drop("broker_ts"))
-    else:
-        first_seen = distinct_stream_within(contents, "broker_ts", remember)
-    return stream_into(first_seen, store, UNIQUE_MESSAGES, flush_interval=flush_interval)
+    contents = messages.where(F.isnotnull("msg_value")).select(*UNIQUE_MESSAGES.schema.names)
+    return stream_into(distinct_stream(contents, remember), store, UNIQUE_MESSAGES, flush_interval=flush_interval)
 
 
 def match_deliveries(

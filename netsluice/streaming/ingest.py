@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netsluice.functions.times import as_utc
 from netsluice.operators.messages import AVRO_TOPIC, check_messages
+from netsluice.operators.records import stamp_ingest_time
 from netsluice.sources.brokers import Broker
 from netsluice.store.flows import FLOW_TABLES, store_messages
 from netsluice.store.tables import Store
@@ -25,6 +27,8 @@ def stream_ingest(
     flush_interval: timedelta | None = FLUSH_INTERVAL,
     rewind_to: datetime | None = None,
     on_stored: Callable[[int], None] | None = None,
+    consumer: str | None = None,
+    now: datetime | None = None,
 ) -> StreamingQuery:
     """Consume `topic` into the flow store, from the earliest offset or from where the last run stopped.
 
@@ -36,13 +40,19 @@ def stream_ingest(
     same time again to resume from it. Messages that the store already holds are skipped, so it is
     safe to rewind too far. `on_stored` is called with the number of new messages after each
     commit, before Spark records the batch as done.
+
+    Several sources can feed one store at once, even under the same topic name, if each has its own
+    `consumer` name. Progress is kept per name, and stored rows carry it. `now` is recorded as the
+    time of storing in place of the clock's, for replays of a recorded topic.
     """
+    if consumer is not None and not re.fullmatch(r"[\w.-]+", consumer):
+        raise ValueError(f"a consumer's name has only letters, digits, dots, hyphens and underscores, unlike {consumer!r}")
 
     def write(checked: DataFrame, receipt: Receipt) -> None:
-        count = store_messages(store, checked, receipt)
+        count = store_messages(store, stamp_ingest_time(checked, now), receipt, consumer)
         if on_stored:
             on_stored(count)
 
     name = f"ingest-{topic}" if rewind_to is None else f"ingest-{topic}-from-{as_utc(rewind_to):%Y%m%dT%H%M%S%f}"
     messages = check_messages(broker.stream([topic], since=rewind_to), {topic: wire_format})
-    return start_job(name, messages, store, FLOW_TABLES, write, flush_interval)
+    return start_job(f"{consumer}@{name}" if consumer else name, messages, store, FLOW_TABLES, write, flush_interval)

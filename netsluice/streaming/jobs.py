@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import nullcontext, suppress
 from datetime import timedelta
-from threading import Timer
+from threading import Event, Timer
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netsluice.functions.times import MILLISECOND, MINUTE
+from netsluice.functions.times import MILLISECOND
 from netsluice.sources.scratch import cached
 from netsluice.store.tables import Store, Table
-from netsluice.store.upkeep import compact
+from netsluice.store.upkeep import compact_in_tiers
 from netsluice.store.versions import ConflictError, Receipt
 
 FLUSH_INTERVAL = timedelta(seconds=2)
@@ -23,7 +24,9 @@ FLUSH_INTERVAL = timedelta(seconds=2)
 UNTIL_DRAINED = None
 
 BATCHES_PER_COMPACTION = 100
-_SMALL_PART_BYTES = 32 * 2**20
+
+# A stream deletes the files that it has replaced after this long, when no reader can still need them.
+READER_GRACE = timedelta(hours=2)
 
 # Spark sets this on the thread that runs a batch. It is stored in the checkpoint, so it survives a
 # restart and changes exactly when batch numbers start again from 0.
@@ -48,7 +51,8 @@ def start_job(
 
     `write` must make its whole change in one commit that carries the given receipt. A batch that
     Spark delivers again after a crash is then recognized and not written twice. The job's `tables`
-    are created if absent, and their small parts are compacted from time to time.
+    are created if absent. From time to time they are compacted, and files that this run wrote and
+    replaced are deleted, so their number stays bounded.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +68,8 @@ def start_job(
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             for table in tables:
                 with suppress(ConflictError):
-                    compact(store, table, min_parts=2, max_part_bytes=_SMALL_PART_BYTES)
+                    compact_in_tiers(store, table)
+            store.discard_own_retired(READER_GRACE)
 
     store.create(*tables)
     trigger = {"availableNow": True} if flush_interval is None else {"processingTime": as_interval(flush_interval)}
@@ -99,45 +104,43 @@ def stream_into(
     return start_job(table.name, rows, store, [table], write, flush_interval, output_mode)
 
 
-def distinct_stream(rows: DataFrame) -> DataFrame:
-    """The first occurrence of every row of a stream of flat columns, however long ago that was."""
-    return _thin_copies(rows, None).dropDuplicates()
-
-
-def distinct_stream_within(rows: DataFrame, time_column: str, horizon: timedelta) -> DataFrame:
-    """Drop the rows that differ only in `time_column` from one at most `horizon` apart. State stays bounded."""
-    contents = [name for name in rows.columns if name != time_column]
-    thinned = _thin_copies(rows.select(*contents, time_column), time_column)
-    return thinned.withWatermark(time_column, as_interval(horizon)).dropDuplicatesWithinWatermark(contents)
-
+def distinct_stream(rows: DataFrame, remember: timedelta | None = None) -> DataFrame:
+    """The first occurrence of every row of a stream of flat columns.
 
-def _thin_copies(rows: DataFrame, time_column: str | None) -> DataFrame:
-    """Merge the copies within each Arrow batch, keeping their latest time.
-
-    Streaming de-duplication shuffles without combining, so one row sent a billion times would
-    otherwise land on one task a billion times.
+    A row is remembered for ever, or for at least `remember` after it was read, which bounds the state.
+    That goes by the clock and not by a time in the rows, so no row is ever dropped for being late.
     """
-    contents = [name for name in rows.columns if name != time_column]
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            copies = pa.Table.from_batches([batch]).group_by(contents, use_threads=False)
-            merged = copies.aggregate([(time_column, "max")] if time_column else [])
-            yield from merged.rename_columns(batch.schema.names).to_batches()
+            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+    # De-duplication shuffles without combining, so copies are first merged within each Arrow batch.
+    thinned = rows.mapInArrow(thin, rows.schema)
+    if remember is None:
+        return thinned.dropDuplicates()
+    stamped = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", as_interval(remember))
+    return stamped.dropDuplicatesWithinWatermark(rows.columns).drop("_read_at")
 
 
-def drain_and_stop(query: StreamingQuery, patience: timedelta = MINUTE) -> None:
+def drain_and_stop(query: StreamingQuery, patience: timedelta | None = None) -> None:
     """Store everything that has arrived, then stop.
 
-    A feed that never pauses is cut off after `patience`. What is left then, including a batch
-    under way, is stored by the next start.
+    A feed that never pauses would keep this waiting. With `patience`, the stream is stopped after that
+    long and `TimeoutError` says that work is left. The next start stores it, including a batch under way.
     """
-    deadline = Timer(patience.total_seconds(), query.stop)
+    cut_off = Event()
+
+    def give_up() -> None:
+        cut_off.set()
+        query.stop()
+
+    deadline = Timer(None if patience is None else patience.total_seconds(), give_up)
     deadline.start()
     try:
         query.processAllAvailable()
     finally:
         deadline.cancel()
         query.stop()
+    if cut_off.is_set():
+        raise TimeoutError(f"stopped after {patience} with input left, which the next start will store")

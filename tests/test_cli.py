@@ -4,7 +4,9 @@ import shlex
 import pytest
 
 from netsluice.cli import main
-from netsluice.schemas import AGENT_RECORD, CONTAINER_OUTPUT, STORED_FLOW
+from netsluice.schemas import AGENT_RECORD, CONTAINER_OUTPUT, GEO_RANGE, STORED_FLOW
+from netsluice.store.flows import FLOWS
+from netsluice.store.tables import Store
 from tests.support import at, deliver, flow
 
 
@@ -46,6 +48,22 @@ def test_loading_and_retention(run, tmp_path):
     assert any("/flows/" in path for path in run("reclaimable ~/store --grace-hours 0"))
 
 
+def test_reports_and_upkeep_on_a_store_that_two_consumers_fill(run, spark, tmp_path):
+    deliver(tmp_path / "records", [(1, "agent", "2020-09-30T10:00:00Z", *flow(size=700)[1:8])], AGENT_RECORD)
+    deliver(tmp_path / "ranges", [(1, 0, 2**32 - 1, "XA", None, 12.0, -3.0)], GEO_RANGE)
+    run("publish ~/records --broker ~/broker --aside ~/aside")
+    run("ingest ~/store --broker ~/broker --once --consumer east")
+    run("catch-up ~/store --broker ~/broker --consumer west")
+    assert [(row["consumer"], row["stored_rows"]) for row in run("progress ~/store")] == [("east", 1), ("west", 1)]
+    assert [(row["flow_count"], row["bps"]) for row in run("rates ~/store --seconds 10")] == [(2, 1_120)]
+    assert {row["band"] for row in run("delays ~/store")} == {7}
+    assert [(row["lat_cell"], row["lon_cell"]) for row in run("places ~/store ~/ranges")] == [(10, -5)]
+    run("merge-files ~/store")
+    run("add-countries ~/store ~/ranges")
+    flows = Store(spark, str(tmp_path / "store")).scan(FLOWS)
+    assert (len(flows.inputFiles()), [row.src_country for row in flows.collect()]) == (1, ["XA", "XA"])
+
+
 def test_logs(run, tmp_path):
     entries = [(at(moment), "/flow-sink-1", "stderr", "write error") for moment in ("2026-09-01", "10:00")]
     deliver(tmp_path / "inbox", entries, CONTAINER_OUTPUT)

@@ -8,7 +8,7 @@ from netsluice.plans import streams as stream_plans
 from netsluice.schemas import FLOW_FIELDS, MESSAGE, POSITION
 from netsluice.sources.brokers import FolderBroker
 from netsluice.store import upkeep
-from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, QUARANTINE, TALKERS, ingest_backlog
+from netsluice.store.flows import CONSUMED, FLOW_TABLES, FLOWS, MINUTES, QUARANTINE, TALKERS, consumer_progress, ingest_backlog
 from netsluice.store.tables import Store
 from netsluice.streaming.ingest import stream_ingest
 from netsluice.streaming.jobs import UNTIL_DRAINED, drain_and_stop
@@ -47,16 +47,65 @@ def test_stream_stores_every_valid_record(spark, data_dir):
     assert all(row[8].microsecond % 1000 == 0 for row in stored)
 
 
-def test_rehearsed_crash_loses_and_doubles_nothing(spark, data_dir):
-    messages = avro_messages(data_dir)
+def table_totals(messages):
     flows = flows_in(messages)
-    expected = [
+    return [
         ("raw", len(flows), *traffic(flows)),
         ("talker_rollup", len(brute_force.talker_totals(flows)), *traffic(flows)),
         ("minute_rollup", len(brute_force.minute_totals(flows)), *traffic(flows)),
         ("quarantine", len(messages) - len(flows), None, None),
     ]
-    assert_same_rows(plans.ingest_restart_resume(spark, data_dir), expected)
+
+
+def test_rehearsed_crash_loses_and_doubles_nothing(spark, data_dir):
+    assert_same_rows(plans.ingest_restart_resume(spark, data_dir), table_totals(avro_messages(data_dir)))
+
+
+def test_totals_after_a_stream_a_catch_up_and_the_resumed_stream(spark, awkward_dir):
+    messages = avro_messages(awkward_dir)
+    streamed = [row for row in messages if row[3] < at("10:30")]
+    runs = [streamed, streamed + [row for row in messages if at("11:00") <= row[3] < at("11:30")], messages]
+    expected = [(number, *totals) for number, stored in enumerate(runs, 1) for totals in table_totals(stored)]
+    assert_same_rows(plans.resume_after_backlog(spark, awkward_dir), expected)
+
+
+def test_live_reports_each_count_every_stored_flow(spark, awkward_dir):
+    flows = table_rows(awkward_dir, "stored_flows") + [(*row, at("12:00:30")) for row in flows_in(avro_messages(awkward_dir))]
+    reports = grouped(rows_of(plans.live_store_reports(spark, awkward_dir)), lambda row: row[0])
+
+    def delay_cell(row):
+        band = sum(timedelta(milliseconds=ms) <= row[8] - row[0] for ms in (0, 100, 500, 2_000, 5_000, 60_000, 3_600_000))
+        return row[8].replace(minute=0, second=0, microsecond=0), band
+
+    minutes = {key: (len(rows), *traffic(rows)) for key, rows in grouped(flows, lambda row: row[0].replace(second=0, microsecond=0)).items()}
+    rates = [("rates", key, None, None, None, n, size, size * 8 / 60, packets / 60) for key, (n, size, packets) in minutes.items()]
+    delays = [("delay", *key, None, None, len(rows), traffic(rows)[0], None, None) for key, rows in grouped(flows, delay_cell).items()]
+    assert_same_rows(reports["rates"], rates)
+    assert_same_rows(reports["delay"], delays)
+    assert [sum(row[column] for row in reports["geo"]) for column in (5, 6)] == [len(flows), traffic(flows)[0]]
+
+
+def test_named_consumers_keep_their_own_progress_at_the_same_positions(data_root, broker, store):
+    messages = avro_messages(data_root / "sf0.001")
+    deliver(broker.path, messages[:100], MESSAGE)
+    stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer="east").awaitTermination()
+    deliver(broker.path, messages[100:], MESSAGE)
+    for query in [stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer=name) for name in ("east", "west")]:
+        query.awaitTermination()
+    upkeep.compact(store, CONSUMED)
+    assert ingest_backlog(store, broker.read(["flows-avro"]), consumer="west") == 0
+    assert_holds_exactly(store, messages * 2)
+    progress = grouped(rows_of(consumer_progress(store)), lambda row: row[0])
+    assert sorted(row[1:] for row in progress["east"]) == sorted(row[1:] for row in progress["west"])
+    with pytest.raises(ValueError, match="name"):
+        stream_ingest(broker, store, consumer="../east")
+
+
+def test_a_batch_takes_few_jobs(spark, awkward_dir, broker, store):
+    deliver(broker.path, avro_messages(awkward_dir), MESSAGE)
+    query = stream_ingest(broker, store, flush_interval=UNTIL_DRAINED)
+    query.awaitTermination()
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) <= 12
 
 
 def test_backlog_is_added_once_to_the_history(spark, awkward_dir):

@@ -133,6 +133,20 @@ def test_kafka_connection_options(spark):
         Security(ca_file="/pki/ca.pem").options()
 
 
+def test_separate_client_files_and_scram(tmp_path):
+    # The files' contents and the credentials are made up for the test.
+    files = {f"client_{name}_file": tmp_path / name for name in ("cert", "key")}
+    for file in files.values():
+        file.write_text(f"made-up {file.name}")
+    options = Security(tls=True, username="sink", password="x", mechanism="SCRAM-SHA-512", **files).options()
+    assert options["kafka.ssl.keystore.certificate.chain"] == "made-up cert"
+    assert options["kafka.ssl.keystore.key"] == "made-up key"
+    assert options["kafka.sasl.mechanism"] == "SCRAM-SHA-512" and "ScramLoginModule" in options["kafka.sasl.jaas.config"]
+    for wrong in (Security(tls=True, client_cert_file="alone.pem"), Security(mechanism="NONE")):
+        with pytest.raises(ValueError):
+            wrong.options()
+
+
 def test_kafka_rows_are_mapped_to_and_from_messages(spark, monkeypatch):
     # Stand-ins for the connector, with the columns that it documents.
     layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"

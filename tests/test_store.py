@@ -1,3 +1,4 @@
+import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -9,7 +10,8 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from netsluice.operators import rollups
-from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, STORED_FLOW
+from netsluice.plans import upkeep as plans
+from netsluice.schemas import FLOW_FIELDS, MINUTE_TOTALS, STORED_FLOW, TEXT
 from netsluice.store import upkeep
 from netsluice.store.flows import FLOW_TABLES, FLOWS, MINUTES, TALKERS, append_flows, create_tables
 from netsluice.store.tables import Store
@@ -141,20 +143,80 @@ def test_compacting_raw_rows_rewrites_only_crowded_days(store):
     load(store, [flow("2026-09-01"), flow("2026-09-02")])
     load(store, [flow("2026-09-02")])
     quiet_day = store.snapshot().parts(FLOWS)[0]
-    assert not upkeep.compact(store, FLOWS, min_parts=2, max_part_bytes=1)
     assert upkeep.compact(store, FLOWS, min_parts=2)
     parts = store.snapshot().parts(FLOWS)
     assert (len(parts), parts[0], store.scan(FLOWS).count()) == (2, quiet_day, 3)
 
 
-def test_compacting_finished_days_leaves_the_current_day_alone(spark, store):
-    for moment in ("2026-09-29 23:59", "00:00"):
-        store.commit({MINUTES: spark.createDataFrame([(at(moment), 5, 1)] * 2, MINUTE_TOTALS)})
-    current = store.snapshot().parts(MINUTES)[-1]
-    for _ in range(2):
-        upkeep.compact_finished_minutes(store, NOW)
-        assert_same_rows(store.scan(MINUTES), [(at("2026-09-29 23:59"), 10, 2)] + [(at("00:00"), 5, 1)] * 2)
-    assert current in store.snapshot().parts(MINUTES)
+def test_large_parts_of_a_rollup_are_folded_with_their_peers_and_large_raw_parts_stay(store, monkeypatch):
+    flows = [flow(size=size) for size in range(5)]
+    for row in flows:
+        load(store, [row])
+    before = store.snapshot()
+    megabytes = dict(zip(before.parts(TALKERS), (1, 40, 100, 5_000, 3))) | dict.fromkeys(before.parts(FLOWS), 40)
+    monkeypatch.setattr(store, "part_bytes", lambda part: megabytes[part] << 20)
+    for table in (TALKERS, FLOWS):
+        upkeep.compact_in_tiers(store, table)
+    assert_same_rows(store.scan(TALKERS).select("total_bytes", "total_packets"), [(0 + 4, 2), (1 + 2, 2), (3, 1)])
+    assert store.snapshot().parts(FLOWS) == before.parts(FLOWS)
+
+
+def test_compacting_finished_days_leaves_the_current_day_alone_and_is_done_once(spark, store):
+    store, eve, today = Store(spark, store.root, NOW), at("2026-09-29 23:59"), at("00:00")
+    store.commit({MINUTES: spark.createDataFrame([(eve, 5, 1), (today, 5, 1)] * 2, MINUTE_TOTALS)})
+    [current] = store.parts_holding(MINUTES, store.snapshot().parts(MINUTES), F.col("minute") == today)
+    assert upkeep.compact_finished_minutes(store, NOW)
+    assert_same_rows(store.scan(MINUTES), [(eve, 10, 2)] + [(today, 5, 1)] * 2)
+    folded = store.snapshot()
+    assert current in folded.parts(MINUTES)
+    assert not upkeep.compact_finished_minutes(store, NOW) and store.snapshot() == folded
+
+
+def test_merging_files_keeps_every_row_and_leaves_later_and_merged_days_alone(store):
+    busy = [flow(at("2026-09-02") + timedelta(seconds=n), size=n**5 % 10**9) for n in range(9_000)]
+    loads = [[*busy[n::6], flow("2026-09-01"), flow()] for n in range(6)]
+    for flows in loads:
+        load(store, flows)
+    before = store.snapshot()
+    assert upkeep.merge_files(store, NOW, file_bytes=25_000)
+    files = upkeep.day_files(store, store.snapshot().parts(FLOWS))
+    assert len(files[20260901]) == 1 and 1 < len(files[20260902]) <= math.ceil(sum(files[20260902]) / 25_000)
+    assert store.snapshot().parts(FLOWS, {20260930}) == before.parts(FLOWS, {20260930})
+    assert store.snapshot().parts(TALKERS) == before.parts(TALKERS)
+    assert_same_rows(raw_rows(store), [row for flows in loads for row in flows])
+    assert not upkeep.merge_files(store, NOW, file_bytes=25_000)
+
+
+def test_the_report_on_merged_files(spark, awkward_dir):
+    days = brute_force.grouped(table_rows(awkward_dir, "stored_flows"), lambda row: brute_force.day_of(row[0]))
+    report = rows_of(plans.merge_raw_files(spark, awkward_dir))
+    assert_same_rows([row[:4] for row in report], [(day, len(rows), *brute_force.traffic(rows)) for day, rows in days.items()])
+    assert all(after == (1 if day < 20260930 else before) and size > 0 for day, *_, before, after, size in report)
+
+
+def test_an_added_column_is_backfilled_in_steps_and_survives_other_jobs(spark, store, monkeypatch):
+    def tagged(flows, tag="late"):
+        return flows.withColumn("tag", F.lit(tag))
+
+    def tags():
+        return sorted(rows_of(Store(spark, store.root).scan(FLOWS).select("bytes", "tag")))
+
+    load(store, [flow("2026-09-01", size=1), flow(size=2), flow(size=2)])
+    parts = store.snapshot().parts(FLOWS)
+    store.add_column(FLOWS, "tag", TEXT)
+    assert store.snapshot().parts(FLOWS) == parts
+    with pytest.raises(ValueError, match="bytes"):
+        store.add_column(FLOWS, "bytes", TEXT)
+    append_flows(store, tagged(spark.createDataFrame([flow(size=3)], STORED_FLOW), "early"))
+    assert tags() == [(1, None), (2, None), (2, None), (3, "early")]
+
+    monkeypatch.setattr(upkeep, "GROUP_BYTES_PER_CORE", 1)
+    fills = iter([tagged, lambda flows: 1 / 0])
+    with pytest.raises(ZeroDivisionError):
+        upkeep.backfill(store, "tag", lambda flows: next(fills)(flows))
+    assert [upkeep.backfill(Store(spark, store.root), "tag", tagged) for _ in range(2)] == [1, 0]
+    upkeep.remove_redelivered(Store(spark, store.root))
+    assert tags() == [(1, "late"), (2, "late"), (3, "early")]
 
 
 def test_an_upsert_applies_once_and_a_failed_one_not_at_all(spark, store):

@@ -1,17 +1,23 @@
 """Streaming jobs give the batch answer however their input is cut, ordered and interrupted."""
 
+import time
 from datetime import timedelta
+from functools import partial
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from netsluice.operators.metrics import threshold_alerts
+from netsluice.operators.rollups import minute_rollup
 from netsluice.plans import logs as log_plans
 from netsluice.plans import metrics as metric_plans
 from netsluice.plans import streams as stream_plans
 from netsluice.plans import traces as trace_plans
 from netsluice.sources.datasets import SCHEMAS, read_table, replay_in_order, stream_files
+from netsluice.store import versions
+from netsluice.store.flows import MINUTES
 from netsluice.store.logs import LOGS
 from netsluice.store.tables import Store
 from netsluice.streaming import alerts, deliveries, jobs, logs, rollups
@@ -136,17 +142,89 @@ def test_talker_summary_keeps_its_size_and_its_error_bound(feed, store):
     assert 1_080 - all_bytes / 21 <= estimate <= 1_080
 
 
-def test_resent_messages_are_forgotten_after_the_given_time(feed, store):
+@pytest.mark.parametrize(("remember", "copies"), [(timedelta(hours=1), 1), (timedelta(milliseconds=1), 2)])
+def test_resent_messages_are_forgotten_after_the_given_time_and_late_ones_pass(feed, store, remember, copies):
     def job(messages, **arguments):
-        return deliveries.drop_resent_messages(messages, remember=timedelta(minutes=10), **arguments)
+        return deliveries.drop_resent_messages(messages, remember=remember, **arguments)
 
     def passed_after(*arrivals):
         feed(job, "flow_messages", [("flows", 0, 0, at(moment), None, value) for moment, value in arrivals])
         return sorted(value for *_, value in rows_of(store.scan(deliveries.UNIQUE_MESSAGES)))
 
     assert passed_after(("10:00", b"a"), ("10:01", b"a")) == [b"a"]
-    assert passed_after(("10:05", b"a"), ("11:00", b"b")) == [b"a", b"b"]
-    assert passed_after(("11:01", b"a"), ("11:01", b"b")) == [b"a", b"a", b"b"]
+    assert passed_after(("11:00", b"b")) == [b"a", b"b"]
+    assert passed_after(("11:01", b"a"), ("2020-01-01", b"late")) == [b"a"] * copies + [b"b", b"late"]
+
+
+def run_batches(spark, tmp_path, job, table, batches):
+    """Run a job over one batch after another, and return the rows that each wrote and the final store."""
+    written = []
+
+    class CountingStore(Store):
+        def commit(self, *args, **kwargs):
+            before = set(tmp_path.glob("store/**/*.parquet"))
+            super().commit(*args, **kwargs)
+            written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("store/**/*.parquet")) - before))
+
+    (tmp_path / "inbox").mkdir()
+    store = CountingStore(spark, str(tmp_path / "store"))
+    query = job(stream_files(spark, str(tmp_path / "inbox"), SCHEMAS[table]), store=store, flush_interval=timedelta(0))
+    for rows in batches:
+        deliver(tmp_path / "inbox", rows, SCHEMAS[table])
+        query.processAllAvailable()
+    query.stop()
+    return written, store
+
+
+def test_flood_alerts_write_no_more_as_the_day_fills(spark, tmp_path):
+    def flood(minute, source):
+        return [flow(at("00:00") + timedelta(minutes=minute), f"198.51.100.{source}", packets=50_000)]
+
+    batches = [flood(minute, 1) + flood(minute // 2, 2 + minute % 2) for minute in range(30)]
+    written, store = run_batches(spark, tmp_path, partial(alerts.stream_flood_alerts, min_sources=1), "stored_flows", batches)
+    assert max(written[15:]) <= max(written[:15]) <= 6
+    assert sorted(row.sources for row in store.scan(alerts.FLOOD_ALERTS).collect()) == [1] * 15 + [3] * 15
+
+
+def test_flood_alerts_ask_the_scan_only_for_the_touched_targets(spark, store, capsys):
+    contacts = spark.range(1_000).selectExpr("id AS slot", "timestamp_seconds(id * 60) AS minute")
+    store.commit({alerts.CONTACTS: contacts.selectExpr("*", "'a' dst_ip", "'b' src_ip", "1L bytes", "1L packets")})
+    _, in_ranges, _ = alerts._extent(contacts.where("slot % 10 = 0 OR slot >= 900"))
+    touched = store.scan(alerts.CONTACTS).where(in_ranges)
+    touched.explain("formatted")
+    assert touched.count() == 190 and "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
+
+
+def test_settled_episodes_are_not_rewritten_while_another_is_open(spark, tmp_path):
+    def reading(seconds, sink, size):
+        return (at("00:10") + timedelta(seconds=seconds), "sink_queue_size", sink, "", float(size))
+
+    batches = [
+        [reading(now, "stuck", 60_000), reading(now, "busy", 60_000), reading(now + 10, "busy", 0), reading(now - 70, "busy", 0)]
+        for now in range(0, 600, 60)
+    ]
+    written, store = run_batches(spark, tmp_path, alerts.stream_queue_episodes, "metric_samples", batches)
+    assert max(written[5:]) <= max(written[:5])
+    assert store.scan(alerts.QUEUE_EPISODES).count() == 11
+
+
+def test_a_long_run_leaves_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_COMPACTION", 10)
+    monkeypatch.setattr(jobs, "READER_GRACE", timedelta(0))
+    monkeypatch.setattr(versions, "TRUSTED_SECONDS", 0)
+    job = partial(jobs.stream_into, table=MINUTES, summarize=minute_rollup)
+    _, store = run_batches(spark, tmp_path, job, "stored_flows", [[flow()]] * 60)
+    assert rows_of(store.scan(MINUTES)) == [(at("10:00"), 6_000, 60)]
+    assert [len(list(tmp_path.glob(f"store/{kept}"))) for kept in ("minute_rollup/*", "_versions/*.json")] == [1, 1]
+
+
+def test_a_drain_that_is_cut_off_says_so(spark, store, tmp_path):
+    deliver(tmp_path / "inbox", [flow()], SCHEMAS["stored_flows"])
+    flows = stream_files(spark, str(tmp_path / "inbox"), SCHEMAS["stored_flows"])
+    query = jobs.start_job("slow", flows, store, [], lambda batch, receipt: time.sleep(3))
+    with pytest.raises(TimeoutError, match="input left"):
+        jobs.drain_and_stop(query, patience=timedelta(seconds=1))
+    assert not query.isActive
 
 
 def test_threshold_alerts_work_on_a_stream(feed, store):
