@@ -71,4 +71,5 @@ def with_offsets(table: DataFrame, **totals: Column) -> DataFrame:
     """Add, for each aggregate in `totals`, its sum over all lower values of `part`, a partition number."""
     parts = table.groupBy("part").agg(*(total.alias(name) for name, total in totals.items())).toArrow().sort_by("part")
     offsets = {name: pa.array([0, *accumulate(parts[name].to_pylist())][:-1], pa.int64()) for name in totals}
-    return table.join(F.broadcast(table.sparkSession.createDataFrame(pa.table({"part": parts["part"], **offsets}))), "part")
+    per_part = table.sparkSession.createDataFrame(pa.table({"part": parts["part"], **offsets}))
+    return table.join(F.broadcast(per_part), "part")

@@ -16,8 +16,9 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from netsluice.functions.batches import ship_with_tasks
 from netsluice.llm.corpus import keyed, rejoined, unboxed
@@ -64,7 +65,12 @@ RULES = (
         rf"\bASIA[A-Z0-9]{{16}}\b|(?i:user(?:_?name)?|login|(?:client|key|app|account)_?s?id){_ASSIGNED}[\w.@+-]{{3,}}",
     ),
     Rule("random", "secret", False, r"[A-Za-z0-9+/_-]{20,}={0,2}", _looks_random),
-    Rule("passphrase", "secret", False, rf"""(?i:\bpass|_pass|pwd|(?:access|private|secret)_?key){_ASSIGNED}[^\s"';,]{{6,}}"""),
+    Rule(
+        "passphrase",
+        "secret",
+        False,
+        rf"""(?i:\bpass|_pass|pwd|(?:access|private|secret)_?key){_ASSIGNED}[^\s"';,]{{6,}}""",
+    ),
     Rule("userinfo", "secret", False, r"://[\w.%+-]+:[^\s/@]+@"),
     Rule(
         "endpoint",
@@ -80,7 +86,7 @@ KINDS = [rule.kind for rule in RULES]
 # A scope ends at a blank line, or where a section of a settings file begins.
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\])")
 
-_CANDIDATE = pa.schema({"key": pa.int64(), "scope": pa.int32(), "start": pa.int32(), "end": pa.int32(), "rule": pa.int32()})
+_CANDIDATE = pa.struct({"key": pa.int64(), **dict.fromkeys(("scope", "start", "end", "rule"), pa.int32())})
 
 
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
@@ -94,12 +100,16 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
         raise ValueError("reach must be positive")
     rows = keyed(docs)
     with Workspace(docs.sparkSession) as work:
-        candidates = work.table(rows.select("key", "text").mapInArrow(_candidates, "key long, scope int, start int, end int, rule int"))
+        candidates = work.table(rows.select("key", "text").mapInArrow(_candidates, from_arrow_type(_CANDIDATE)))
         is_strong = F.lit([rule.strong for rule in RULES])[F.col("rule")]
         spans = candidates.where(is_strong).union(_with_complement(candidates.where(~is_strong), candidates, reach))
-        found = materialize(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))).alias("spans")))
-    named = F.transform("spans", lambda span: F.struct(F.lit(KINDS)[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")))
-    return unboxed(rejoined(rows, found), credentials=F.coalesce(named, F.array()))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "rule", "end")))
+        found = materialize(spans.groupBy("key").agg(in_order.alias("spans")))
+
+    def named(span: Column) -> Column:
+        return F.struct(F.lit(KINDS)[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
+    return unboxed(rejoined(rows, found), credentials=F.coalesce(F.transform("spans", named), F.array()))
 
 
 def _with_complement(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
@@ -116,9 +126,10 @@ def _with_complement(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame
 
     near = F.expr(
         f"""weak.key = part.key AND weak.scope = part.scope AND weak.block = part.block
-        AND weak.is_secret != part.is_secret AND part.start - weak.end <= {reach} AND weak.start - part.end <= {reach}"""
+        AND weak.is_secret != part.is_secret AND greatest(part.start - weak.end, weak.start - part.end) <= {reach}"""
     )
-    return in_blocks(weak, reach).alias("weak").join(in_blocks(parts, 0).alias("part"), near, "semi").select(*weak.columns)
+    supported = in_blocks(weak, reach).alias("weak").join(in_blocks(parts, 0).alias("part"), near, "semi")
+    return supported.select(*weak.columns)
 
 
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,4 +143,4 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in pc.indices_nonzero(pc.match_substring_regex(chunk["text"], rule.pattern)).to_pylist():
                 matches = filter(rule.accepts, re.finditer(rule.pattern, texts[row], re.ASCII))
                 found += [(keys[row], bisect(breaks[row], match.start()), *match.span(), number) for match in matches]
-        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CANDIDATE)))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _CANDIDATE))

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import bounds_of, changes, expand, packed, slices_of, unpacked
 from netsluice.llm.corpus import keyed, rejoined, unboxed
-from netsluice.llm.tokens import ALPHANUMERIC, Words, bounds_of, changes, expand, packed, slices_of, text_chunks, unpacked
+from netsluice.llm.tokens import ALPHANUMERIC, Words, text_chunks
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
 
@@ -67,7 +68,8 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
     with Workspace(docs.sparkSession) as work:
         index = work.table(build_index(rows))
         matches = find_phrases(index, benchmark_phrases(benchmark, window), work, slop)
-        hits = matches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "item_id"))).alias("hits"))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end", "item_id")))
+        hits = matches.groupBy("key").agg(in_order.alias("hits"))
         found = materialize(document_lengths(index).join(hits, "key", "left"))
     return rejoined(rows, found).withColumn("hits", F.coalesce("hits", F.array()))
 
@@ -90,7 +92,8 @@ def benchmark_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     words = F.regexp_extract_all(F.translate("text", _UPPER, _UPPER.lower()), F.lit(TERM_PATTERN), 0)
     items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    return items.withColumn("first", first).select("item_id", F.slice("words", "first", window).alias("terms")).distinct()
+    terms = F.slice("words", "first", window).alias("terms")
+    return items.withColumn("first", first).select("item_id", terms).distinct()
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace, slop: int = 0) -> DataFrame:
@@ -109,7 +112,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace, slop: in
 
     frequencies = work.table(postings.groupBy("term").agg(F.sum("frequency").alias("frequency")))
     rarity = F.struct(F.coalesce("frequency", F.lit(0)), "term")
-    rarest = attach(uses.where("term != ''"), frequencies, ["term"]).groupBy("phrase").agg(F.min_by("term", rarity).alias("term"))
+    rated = attach(uses.where("term != ''"), frequencies, ["term"])
+    rarest = rated.groupBy("phrase").agg(F.min_by("term", rarity).alias("term"))
     asked = attach(index.select("segment", "term"), work.table(phrases.join(rarest, "phrase")), ["term"], "inner")
 
     def search(lists: pa.Table, sought: pa.Table) -> pa.Table:
@@ -118,7 +122,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, work: Workspace, slop: in
     lists = postings.select("segment", F.explode("blocks").alias("block"), "term", "positions", "keys")
     sought = asked.select(F.col("segment").alias("in_segment"), F.col("block").alias("in_block"), "item_id", "terms")
     schema = f"key long, item_id {phrases.schema['item_id'].dataType.simpleString()}, start long, end long"
-    return lists.groupBy("segment", "block").cogroup(sought.groupBy("in_segment", "in_block")).applyInArrow(search, schema)
+    together = lists.groupBy("segment", "block").cogroup(sought.groupBy("in_segment", "in_block"))
+    return together.applyInArrow(search, schema)
 
 
 def _covered(ranges: Column) -> Column:
@@ -126,7 +131,8 @@ def _covered(ranges: Column) -> Column:
 
     def extend(so_far: Column, hit: Column) -> Column:
         reach = F.greatest(so_far.reach, hit.end)
-        return F.struct((so_far.words + reach - F.greatest(so_far.reach, hit.start)).alias("words"), reach.alias("reach"))
+        words = so_far.words + reach - F.greatest(so_far.reach, hit.start)
+        return F.struct(words.alias("words"), reach.alias("reach"))
 
     return F.aggregate(ranges, F.expr("struct(0L AS words, 0L AS reach)"), extend).words
 
@@ -191,7 +197,8 @@ def _search_segment(lists: pa.Table, sought: pa.Table, slop: int) -> pa.Table:
     postings, boundary = _Postings(lists), pc.index(lists["term"], "").as_py()
     doc_starts = postings.positions[postings.bounds[boundary] : postings.bounds[boundary + 1]]
     keys = lists["keys"][boundary].values.to_numpy()
-    terms = pc.index_in(pc.list_flatten(sought["terms"]), lists["term"]).fill_null(len(lists)).to_numpy().astype(np.int64)
+    terms = pc.index_in(pc.list_flatten(sought["terms"]), lists["term"])
+    terms = terms.fill_null(len(lists)).to_numpy().astype(np.int64)
     lengths = pc.list_value_length(sought["terms"]).to_numpy()
     items = sought["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
 
@@ -203,8 +210,8 @@ def _search_segment(lists: pa.Table, sought: pa.Table, slop: int) -> pa.Table:
             inside = doc == np.searchsorted(doc_starts, end) - 1
             found.append(_merged(np.stack([items.indices.to_numpy()[rows[phrase]], doc, start, end])[:, inside]))
     item, doc, start, end = _merged(np.concatenate(found, axis=1))
-    first = doc_starts[doc] + 1
-    return pa.table({"key": keys[doc], "item_id": items.dictionary.take(item), "start": start - first, "end": end - first})
+    first, item_ids = doc_starts[doc] + 1, items.dictionary.take(item)
+    return pa.table({"key": keys[doc], "item_id": item_ids, "start": start - first, "end": end - first})
 
 
 def _merged(matches: np.ndarray) -> np.ndarray:

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import accumulate, takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -71,7 +73,7 @@ def find_licenses(
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner([_Wording(*wording) for wording in wordings], cues, min_similarity)
         for texts in batches:
-            notices: list[list[dict]] = [[]] * len(texts)
+            notices: list[list[tuple]] = [[]] * len(texts)
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, cues)).to_pylist():
                 notices[row] = scanner.notices(texts[row].as_py())
             yield pa.array(notices, _NOTICES)
@@ -90,6 +92,16 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=raw)
 
 
+class _Match(NamedTuple):
+    """Where a template stands in a block. Its `merit` is the words in common less the words that differ."""
+
+    words: range
+    merit: int
+    similarity: float
+    missing: list[str]
+    added: list[str]
+
+
 class _Wording:
     """A template, ready to compress with and to compare with."""
 
@@ -98,26 +110,35 @@ class _Wording:
         self._decisive = [_spaced(_WORD.findall(phrase.lower())) for phrase in decisive]
         own = _spaced(self.words).encode()
         self._compressor = _compressor(own)
-        self._full_saving = max(1, len(_compressor().compress(_FILLER + own)) - len(self._compressor.compress(_FILLER + own)))
+        plain, helped = (len(compressor.compress(_FILLER + own)) for compressor in (_compressor(), self._compressor))
+        self._full_saving = max(1, plain - helped)
 
     def saving(self, block: bytes, plain_size: int) -> float:
         return (plain_size - len(self._compressor.compress(block))) / self._full_saving
 
-    def compare(self, words: list[str]) -> tuple[int, int, int, list[str], list[str]] | None:
-        """The range of `words` that best follows the template, its words in common, and the phrases missing and added."""
+    def compare(self, words: list[str]) -> _Match | None:
+        """The range of `words` that best follows the template, if it holds the decisive phrases."""
         if not self._is_decided(words):
             return None
-        longest = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
+        longest = self._aligned(words).find_longest_match()
         slack = len(self.words) // 4 + 1
         first = max(longest.b - longest.a - slack, 0)
         near = words[first : longest.b - longest.a + len(self.words) + slack]
-        *runs, _ = SequenceMatcher(None, self.words, near, autojunk=False).get_matching_blocks()
+        *runs, _ = self._aligned(near).get_matching_blocks()
         if not runs or not self._is_decided(near := near[runs[0].b : runs[-1].b + runs[-1].size]):
             return None
-        changes = [step for step in SequenceMatcher(None, self.words, near, autojunk=False).get_opcodes() if step[0] != "equal"]
-        missing = [" ".join(self.words[start:end]) for _, start, end, _, _ in changes if start < end]
-        added = [" ".join(near[start:end]) for _, _, _, start, end in changes if start < end]
-        return first + runs[0].b, len(near), sum(run.size for run in runs), missing, added
+        changes = [ranges for kind, *ranges in self._aligned(near).get_opcodes() if kind != "equal"]
+        common, both = sum(run.size for run in runs), len(near) + len(self.words)
+        return _Match(
+            words=range(first + runs[0].b, first + runs[0].b + len(near)),
+            merit=common - (both - 2 * common),
+            similarity=2 * common / both,
+            missing=[" ".join(self.words[start:end]) for start, end, _, _ in changes if start < end],
+            added=[" ".join(near[start:end]) for _, _, start, end in changes if start < end],
+        )
+
+    def _aligned(self, words: list[str]) -> SequenceMatcher:
+        return SequenceMatcher(None, self.words, words, autojunk=False)
 
     def _is_decided(self, words: list[str]) -> bool:
         text = _spaced(words)
@@ -131,18 +152,21 @@ class _Scanner:
         self._longest = max(len(wording.words) for wording in wordings) * 3 // 2
         self._margin = max(self._furthest_from_cue(wording.words) for wording in wordings) * 5 // 4 + 1
 
-    def notices(self, text: str) -> list[dict]:
+    def notices(self, text: str) -> list[tuple]:
+        """The best notice of each block is taken out, again and again, until none is left."""
         found = list(_WORD.finditer(text))
-        words, notices = [match[0].lower() for match in found], []
-        for first, handover, end in self._blocks(words):
-            block = words[first:end]
+        words, notices = [word[0].lower() for word in found], []
+        for first, handover, last in self._blocks(words):
+            block = words[first:last]
             while self._cues.search(" ".join(block)) and (winner := self._best(block)):
-                start, length, notice = winner
-                block[start : start + length] = blank = [""] * length
-                if (start := first + start) < handover:
-                    notices.append({"start": found[start].start(), "end": found[start + length - 1].end(), **notice})
-                    words[start : start + length] = blank
-        return sorted(notices, key=lambda notice: notice["start"])
+                license, saving, match = winner
+                block[match.words.start : match.words.stop] = blank = [""] * len(match.words)
+                start, stop = first + match.words.start, first + match.words.stop
+                if start < handover:
+                    words[start:stop] = blank
+                    span = found[start].start(), found[stop - 1].end()
+                    notices.append((*span, license, saving, match.similarity, match.missing, match.added))
+        return sorted(notices)
 
     def _cue_places(self, words: list[str]) -> list[int]:
         ends = list(accumulate(len(word) + 1 for word in words))
@@ -163,17 +187,14 @@ class _Scanner:
             for first in range(start, end, self._longest):
                 yield first, first + self._longest, min(first + 2 * self._longest, end)
 
-    def _best(self, words: list[str]) -> tuple[int, int, dict] | None:
-        """The start, length and description of the best confirmed notice in a block."""
+    def _best(self, words: list[str]) -> tuple[str, float, _Match] | None:
+        """The licence, saving and match of the best confirmed notice in a block."""
         block = _FILLER + _spaced(words).encode()
         plain_size = len(self._plain.compress(block))
-        ranked = sorted(((wording.saving(block, plain_size), wording) for wording in self._wordings), key=lambda pair: -pair[0])
+        savings = Counter({wording: wording.saving(block, plain_size) for wording in self._wordings})
         best, best_merit = None, 0
-        for saving, wording in takewhile(lambda pair: pair[0] >= MIN_SAVING, ranked):
-            if len(wording.words) > best_merit and (match := wording.compare(words)):
-                start, length, common, missing, added = match
-                similarity, merit = 2 * common / (length + len(wording.words)), 3 * common - length - len(wording.words)
-                if similarity >= self._min_similarity and merit > best_merit:
-                    notice = dict(license=wording.license, saving=saving, similarity=similarity, missing=missing, added=added)
-                    best, best_merit = (start, length, notice), merit
+        for wording, saving in takewhile(lambda ranked: ranked[1] >= MIN_SAVING, savings.most_common()):
+            match = len(wording.words) > best_merit and wording.compare(words)
+            if match and match.similarity >= self._min_similarity and match.merit > best_merit:
+                best, best_merit = (wording.license, saving, match), match.merit
         return best

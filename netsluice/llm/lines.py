@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import bounds_of, changes, expand, mix
 from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.linking import link_members, text_load
-from netsluice.llm.tokens import ALPHANUMERIC, Fingerprints, Words, bounds_of, changes, expand, mix, text_chunks
+from netsluice.llm.tokens import ALPHANUMERIC, Fingerprints, Words, text_chunks
 from netsluice.operators.components import component_labels
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
@@ -40,6 +41,9 @@ _DENSE = 512
 # So many joins on blocks run at a time, which bounds the shuffle files on disk.
 _JOINS_AT_ONCE = 8
 
+# Together, these 128 bits identify a normalised line.
+_IDENTITY = ["digest", "simhash"]
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_bits: int = MAX_DIFFERING_BITS, min_similarity: float = MIN_SIMILARITY, tile: int = TILE
@@ -57,11 +61,11 @@ def remove_repeated_lines(
     """
     if not 0 <= max_bits < 32 or not 0 <= min_similarity <= 1:
         raise ValueError("max_bits must be from 0 to 31, and min_similarity from 0 to 1")
-    rows, identity, place = keyed(docs), ["digest", "simhash"], F.struct("key", "line")
+    rows, place = keyed(docs), F.struct("key", "line")
     texts = rows.select("key", "text")
     with Workspace(docs.sparkSession) as work:
         occurrences = work.table(texts.mapInArrow(_fingerprint_lines, "key long, line int, digest long, simhash long"))
-        lines = occurrences.groupBy(*identity).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        lines = occurrences.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         lines = work.table(lines.withColumn("node", F.monotonically_increasing_id()))
 
         near = _neighbourhoods(lines, max_bits, tile * _PRINTS_PER_LINE, work).toDF("simhash", "group")
@@ -70,24 +74,30 @@ def remove_repeated_lines(
         members = rejoined(texts, work.table(wanted), "inner")
         members = work.table(members.mapInArrow(_fetch_lines, "group long, node long, simhash long, text string"))
         links = link_members(members, partial(_Lines, max_bits, min_similarity), work, tile, text_load())
-        linked = component_labels(links, work)
-
-        repeated = lines.join(linked, "node", "left").where("label IS NOT NULL OR copies > 1")
-        repeated = work.table(repeated.select(*identity, "first", F.coalesce("label", "node").alias("label")))
-        keepers = attach(repeated.drop("first"), work.table(repeated.groupBy("label").agg(F.min("first").alias("first"))), ["label"])
-        removed = attach(occurrences, work.table(keepers), identity, "inner").where(place != F.col("first"))
+        keepers = _keepers(lines, component_labels(links, work), work)
+        removed = attach(occurrences, keepers, _IDENTITY, "inner").where(place != F.col("first"))
         removed = materialize(removed.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("removed")))
 
+    # Exploding an array of one keeps the optimizer from splitting the text anew for each line.
     rows = rejoined(rows, removed).withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rest = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
     return unboxed(
         rows,
-        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")),
+        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest),
         n_lines=F.when(F.col("text") == "", 0).otherwise(F.size("lines")).cast("long"),
         removed_lines=F.coalesce("removed", F.array()),
     )
 
 
+def _keepers(lines: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """For each distinct line that repeats or has a partner, the `first` occurrence of its group."""
+    repeated = lines.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
+    repeated = work.table(repeated.select(*_IDENTITY, "first", F.coalesce("label", "node").alias("label")))
+    firsts = work.table(repeated.groupBy("label").agg(F.min("first").alias("first")))
+    return work.table(attach(repeated.drop("first"), firsts, ["label"]).drop("label"))
+
+
 def block_masks(max_bits: int, buckets: float) -> list[int]:
     """Masks with at least `buckets` values each, under one of which any two close fingerprints are equal."""
     equal = 1
@@ -185,7 +195,8 @@ def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        lines, wanted = pc.split_pattern(chunk["text"], "\n"), pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
+        lines = pc.split_pattern(chunk["text"], "\n")
+        wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
         doc = expand(pc.list_value_length(chunk["wanted"]).to_numpy())[0]
         words = _line_words(lines.values.take(lines.offsets.to_numpy()[doc] + wanted["line"].to_numpy()))
         normalised = pc.binary_join(pa.ListArray.from_arrays(words.bounds, words.strings()), " ")

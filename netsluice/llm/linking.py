@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.tokens import changes
+from netsluice.llm.arrays import changes
 from netsluice.operators.components import component_labels
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace
@@ -65,8 +65,9 @@ def link_members(
     draw = F.shiftrightunsigned(F.xxhash64("group", "node"), 1)
 
     def links_in(rows: DataFrame, cells: Column, *labels: str) -> DataFrame:
-        dealt = rows.select(F.explode(cells).alias("cell"), *payload, *labels).repartition("cell").sortWithinPartitions("cell")
-        return work.table(dealt.mapInArrow(partial(_spanning_links, matcher, prune), "src long, dst long"))
+        dealt = rows.select(F.explode(cells).alias("cell"), *payload, *labels).repartition("cell")
+        spanning = partial(_spanning_links, matcher, prune)
+        return work.table(dealt.sortWithinPartitions("cell").mapInArrow(spanning, "src long, dst long"))
 
     crowded = work.table(members.groupBy("group").agg(F.ceil(F.sum("load") / tile).alias("tiles")).where("tiles > 1"))
     if crowded.isEmpty():
@@ -109,7 +110,9 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _spanning_links(
-    make_matcher: Callable[[pa.Table], Matcher], prune: Callable[[pa.Table], pa.Table], batches: Iterable[pa.RecordBatch]
+    make_matcher: Callable[[pa.Table], Matcher],
+    prune: Callable[[pa.Table], pa.Table],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for rows in filter(len, map(prune, _whole_cells(batches))):
         matcher, nodes = make_matcher(rows), rows["node"].to_numpy()

@@ -42,7 +42,8 @@ class Mix:
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: the pattern, repeated over the sources by code point, with null last."""
     sources = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")], Workspace(docs.sparkSession))
-    return sources.select("source", F.lit([float(weight) for weight in pattern])[F.col("number") % len(pattern)].alias("weight"))
+    weight = F.lit(list(map(float, pattern)))[F.col("number") % len(pattern)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -106,8 +107,8 @@ def _round_fractions(entrants: DataFrame, count: int, work: Workspace, mix: Mix)
     """The keys of the documents that win a further copy. Each level of the tree is `fan_in` times smaller."""
     chance, seed, fan_in = F.col("rate") % 1, mix.seed, mix.fan_in
     winners = [entrants.where((F.col("size") == 0) & (_uniform(F.col("key"), F.lit(seed)) < chance)).select("key")]
-    undecided = entrants.where((F.col("size") > 0) & (chance > 0))
-    undecided = undecided.select("pool", "number", _entrant(F.col("key"), F.col("size"), chance * F.col("size")).alias("doc"))
+    doc = _entrant(F.col("key"), F.col("size"), chance * F.col("size")).alias("doc")
+    undecided = entrants.where((F.col("size") > 0) & (chance > 0)).select("pool", "number", doc)
     while count > 1:
         groups = undecided.groupBy("pool", F.expr(f"number div {fan_in}").alias("number"))
         groups = groups.agg(F.sort_array(F.collect_list(F.struct("number", "doc"))).doc.alias("docs"))

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import GOLDEN, bounds_of, changes, expand, mix, packed, unpacked
 from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.linking import link_members, text_load
-from netsluice.llm.tokens import GOLDEN, Fingerprints, Words, bounds_of, changes, expand, mix, packed, text_chunks, unpacked
+from netsluice.llm.tokens import Fingerprints, Words, text_chunks
 from netsluice.operators.components import component_labels
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
@@ -35,12 +36,15 @@ TILE = 2048
 # The chance that a pair right at the threshold shares no band.
 _MISS_RATE = 1e-4
 
-# A sketch keeps this many bits of each value of a signature.
+# A signature keeps this many bytes of each value, and its sketch this many bits.
+_VALUE_BYTES = 4
 _SKETCH_BITS = 4
 
 # Times are whole numbers of ticks, so that sums do not depend on how many points are drawn at once.
 _TICKS = 2.0**46
 
+_SIGNED = "key long, id long, bag binary, signature binary, sketch binary"
+
 
 def group_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, tile: int = TILE
@@ -60,7 +64,9 @@ def group_near_duplicates(
     return unboxed(rows, group_id=F.coalesce("group_id", "row.doc_id"), group_size=sizes, kept="kept")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The documents that `group_near_duplicates` keeps, unchanged."""
     return unboxed(_grouped(docs, threshold, shingle_words, TILE).where("kept"))
 
@@ -71,26 +77,35 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, tile: int) -
     rows = keyed(docs)
     texts = rows.select("key", F.col("row.doc_id").cast("long").alias("id"), "text")
     with Workspace(docs.sparkSession) as work:
-        signed = texts.mapInArrow(partial(_sign, shingle_words), "key long, id long, bag binary, signature binary, sketch binary")
-        signed = work.table(signed)
+        signed = work.table(texts.mapInArrow(partial(_sign, shingle_words), _SIGNED))
+        # Exact copies go on as one node, named by the first of them.
         totals = [F.min("key").alias("node"), F.min("id").alias("id"), F.count("*").alias("copies")]
         bags = work.table(signed.groupBy("bag", "signature", "sketch").agg(*totals))
-
-        sketches = bags.select("node", "sketch")
-        members = work.table(_buckets(bags, threshold, tile, work).join(sketches, "node"))
-        near = component_labels(link_members(members, partial(_Sketches, threshold), work, tile), work)
-        wanted = work.table(near.toDF("node", "group").join(sketches, "node").withColumnRenamed("node", "key"))
-        members = work.table(rejoined(texts.drop("id"), wanted, "inner").withColumnRenamed("key", "node"))
-        linked = component_labels(link_members(members, partial(_Bags, shingle_words, threshold), work, tile, text_load()), work)
-
-        labelled = bags.join(linked, "node", "left").where("label IS NOT NULL OR copies > 1")
-        labelled = work.table(labelled.select("bag", "node", "id", "copies", F.coalesce("label", "node").alias("label")))
-        totals = [F.min("node").alias("first"), F.min("id").alias("group_id"), F.sum("copies").alias("group_size")]
-        groups = attach(labelled.select("bag", "label"), work.table(labelled.groupBy("label").agg(*totals)), ["label"])
-        grouped = materialize(attach(signed.select("key", "bag"), work.table(groups), ["bag"], "inner").drop("bag", "label"))
+        members = rejoined(texts.drop("id"), _neighbourhoods(bags, threshold, tile, work), "inner")
+        members = work.table(members.withColumnRenamed("key", "node"))
+        links = link_members(members, partial(_Bags, shingle_words, threshold), work, tile, text_load())
+        groups = _groups_of_bags(bags, component_labels(links, work), work)
+        grouped = materialize(attach(signed.select("key", "bag"), groups, ["bag"], "inner").drop("bag"))
     return rejoined(rows, grouped).withColumn("kept", F.coalesce("first", "key") == F.col("key"))
 
 
+def _neighbourhoods(bags: DataFrame, threshold: float, tile: int, work: Workspace) -> DataFrame:
+    """The `key` and `sketch` of each bag with a likely partner, and a `group` for all that it is connected to."""
+    sketches = bags.select("node", "sketch")
+    members = work.table(_buckets(bags, threshold, tile, work).join(sketches, "node"))
+    labels = component_labels(link_members(members, partial(_Sketches, threshold), work, tile), work)
+    return work.table(labels.join(sketches, "node").toDF("key", "group", "sketch"))
+
+
+def _groups_of_bags(bags: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """For each `bag` of a document that is not alone: its group's `first` key, `group_id` and `group_size`."""
+    labelled = bags.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
+    labelled = work.table(labelled.select("bag", "node", "id", "copies", F.coalesce("label", "node").alias("label")))
+    totals = [F.min("node").alias("first"), F.min("id").alias("group_id"), F.sum("copies").alias("group_size")]
+    groups = work.table(labelled.groupBy("label").agg(*totals))
+    return work.table(attach(labelled.select("bag", "label"), groups, ["label"]).drop("label"))
+
+
 def shingle_bags(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, how often each occurs, and the bounds of the texts."""
     words = Words(pc.utf8_lower(texts))
@@ -105,8 +120,8 @@ def shingle_bags(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return shingles[distinct], np.diff(distinct, append=len(shingles)), np.searchsorted(distinct, bounds)
 
 
-def bag_min_hash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, size: int = SIGNATURE_SIZE) -> np.ndarray:
-    """A row of `size` values for each non-empty bag. Two rows agree in each with their weighted Jaccard similarity.
+def bag_min_hash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of values for each non-empty bag. Two rows agree in each with their weighted Jaccard similarity.
 
     Every unit of an element's weight emits a Poisson process of points, each for a random column, and a
     value is the time of the column's first point. The units from one power of two to the next run as one
@@ -118,7 +133,7 @@ def bag_min_hash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray,
     width, reached = np.maximum(below, 1), weights[element] - below
     seed = mix(elements[element] + octave.view(np.uint64) * GOLDEN)
     bag, time, drawn = expand(np.diff(bounds))[0][element], np.zeros(len(seed), np.int64), 0
-    values = np.full((len(bounds) - 1, size), np.iinfo(np.int64).max)
+    values = np.full((len(bounds) - 1, SIGNATURE_SIZE), np.iinfo(np.int64).max)
     while len(seed):
         # The few processes of small bags need many points, so they draw several at a time.
         burst = np.arange(drawn + 1, (drawn := drawn + 1 + drawn // 3) + 1, dtype=np.uint64)[:, None]
@@ -127,9 +142,10 @@ def bag_min_hash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray,
         times = time + np.cumsum((np.log(uniform) * (-_TICKS / width)).astype(np.int64), axis=0)
         bits = (mix(bits) >> np.uint64(1)).view(np.int64)
         counted = (bits & (width - 1)) < reached
-        np.minimum.at(values.ravel(), (bag * size + ((bits >> 32) * size >> 31))[counted], times[counted])
+        column = (bits >> 32) * SIGNATURE_SIZE >> 31
+        np.minimum.at(values.ravel(), (bag * SIGNATURE_SIZE + column)[counted], times[counted])
         running = np.flatnonzero(times[-1] < values.max(axis=1)[bag])
-        seed, bag, width, reached, time = (column[running] for column in (seed, bag, width, reached, times[-1]))
+        seed, bag, width, reached, time = (state[running] for state in (seed, bag, width, reached, times[-1]))
     return values
 
 
@@ -138,24 +154,28 @@ def _sign(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for chunk in text_chunks(batches):
         shingles, counts, bounds = shingle_bags(chunk["text"], shingle_words)
         signature = mix(bag_min_hash(shingles, counts, bounds).view(np.uint64)).astype(np.uint32)
+        contents = np.stack([shingles, mix(shingles)], axis=1) * counts.view(np.uint64)[:, None]
         matrices = {
-            "bag": np.stack([np.add.reduceat(h * counts.view(np.uint64), bounds[:-1]) for h in (shingles, mix(shingles))], 1),
+            "bag": np.add.reduceat(contents, bounds[:-1]),
             "signature": signature,
             "sketch": np.hstack([np.packbits(signature >> bit & 1, axis=1) for bit in range(_SKETCH_BITS)]),
         }
-        columns = {name: packed(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]) for name, rows in matrices.items()}
+        steps = np.arange(len(chunk) + 1)
+        columns = {name: packed(rows.ravel(), steps * rows.shape[1]) for name, rows in matrices.items()}
         yield pa.record_batch({"key": chunk["key"], "id": chunk["id"], **columns})
 
 
 def _least_agreement(threshold: float) -> int:
     """How many values of their signatures two bags at the threshold share, bar 4.5 standard deviations."""
-    return max(1, math.floor(SIGNATURE_SIZE * threshold - 4.5 * math.sqrt(SIGNATURE_SIZE * threshold * (1 - threshold))))
+    expected = SIGNATURE_SIZE * threshold
+    return max(1, math.floor(expected - 4.5 * math.sqrt(expected * (1 - threshold))))
 
 
 def _bands(bags: DataFrame, width: int) -> DataFrame:
     """Each `node` in the `group` of each of its runs of `width` values."""
     bands = bags.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(SIGNATURE_SIZE // width - 1))))
-    return bands.select("node", F.xxhash64("band", F.substring("signature", 4 * width * F.col("band") + 1, 4 * width)).alias("group"))
+    values = F.substring("signature", _VALUE_BYTES * width * F.col("band") + 1, _VALUE_BYTES * width)
+    return bands.select("node", F.xxhash64("band", values).alias("group"))
 
 
 def _buckets(bags: DataFrame, threshold: float, tile: int, work: Workspace) -> DataFrame:
@@ -170,15 +190,17 @@ def _buckets(bags: DataFrame, threshold: float, tile: int, work: Workspace) -> D
     buckets = banded.where(F.col("members") <= tile)
     if not crowded.isEmpty():
         values = _shared(_bands(bags.join(crowded, "node", "semi"), 1), work)
-        commoner = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "group")) - 1
-        buckets = buckets.union(values.withColumn("rank", commoner).where(F.col("rank") >= _least_agreement(threshold) - 1).drop("rank"))
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "group"))
+        rarest = values.withColumn("rank", rank).where(F.col("rank") >= _least_agreement(threshold))
+        buckets = buckets.union(rarest.drop("rank"))
     return buckets.select(F.col("roster").alias("group"), "node").repartition("node").distinct()
 
 
 def _shared(members: DataFrame, work: Workspace) -> DataFrame:
     """The members of groups of two or more, with their number and a `roster` that is equal for equal groups."""
     totals = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("roster")]
-    return work.table(attach(members, work.table(members.groupBy("group").agg(*totals).where("members > 1")), ["group"], "inner"))
+    groups = work.table(members.groupBy("group").agg(*totals).where("members > 1"))
+    return work.table(attach(members, groups, ["group"], "inner"))
 
 
 class _Sketches:

@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsluice.llm import credentials, decontamination, licenses, lines, mixing, near_duplicates, quality, sharding, substrings, toxicity
+from netsluice.llm import (
+    credentials,
+    decontamination,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+)
 from netsluice.llm.tokens import WORD_PATTERN
 from netsluice.session import configure
 from netsluice.sources.datasets import table_path
@@ -67,16 +78,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, and whether it is the one to keep."""
-    return near_duplicates.group_near_duplicates(read(spark, data_dir)).select("doc_id", "group_id", "group_size", "kept")
+    grouped = near_duplicates.group_near_duplicates(read(spark, data_dir))
+    return grouped.select("doc_id", "group_id", "group_size", "kept")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, in eight shards of near equal bytes."""
-    facts = {"size": sharding.stored_size(), "text_crc32": F.crc32(F.coalesce("text", F.lit(""))), "group": F.xxhash64("text")}
-    docs = read(spark, data_dir).select("doc_id", *(fact.alias(name) for name, fact in facts.items()))
-    return sharding.assign_shards(docs, size=F.col("size"), group=F.col("group")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    docs = read(spark, data_dir).select(
+        "doc_id",
+        sharding.stored_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.xxhash64("text").alias("group"),
     )
+    sharded = sharding.assign_shards(docs, size=F.col("size"), group=F.col("group"))
+    return sharded.drop("group").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +104,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from benchmark items, and from which."""
     marked = decontamination.mark_contaminated(read(spark, data_dir), read(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return marked.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    n_items, digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
+    return marked.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 BENCHMARK_CONTAMINATION_SQL = rf"""
@@ -97,10 +113,12 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '{decontamination.TERM_PATTERN}') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT true, item_id, text FROM benchmark)
 ), starts AS (SELECT *, unnest(range(1, len(words) + 1)) AS first FROM texts),
 sought AS (
-    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, array_to_string(words[first:first + 9], ' ') AS phrase
+    SELECT DISTINCT id AS item_id, least(len(words), 10) AS width,
+        array_to_string(words[first:first + 9], ' ') AS phrase
     FROM starts WHERE is_item AND (first = 1 OR first + 9 <= len(words))
 ), offered AS (
     SELECT id, first, array_to_string(words[first:first + width - 1], ' ') AS phrase
@@ -135,8 +153,11 @@ places AS (
         range(1, len(words) - 18), lambda first: array_to_string(words[first:first + 19], ' '))) AS phrase
     FROM texts
 ), judged AS (
-    SELECT *, phrase IS NOT NULL AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeats FROM places
-), covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM judged)
+    SELECT *, phrase IS NOT NULL AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeats
+    FROM places
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM judged
+)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id

@@ -116,32 +116,39 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     `lang` holds those of the whole corpus. Equally common words are taken in alphabetical order.
     """
     texts = _texts(docs).drop("row")
-    measured = _once(_with_words(texts).where(F.col("n_words") >= max(rules.min_words, 1)), char_counts=_char_counts())
+    return _char_references(texts, rules).join(_word_references(texts, rules.common_words), "lang", "left")
+
+
+def _char_references(texts: DataFrame, rules: Rules) -> DataFrame:
+    long_enough = _with_words(texts).where(F.col("n_words") >= max(rules.min_words, 1))
     # Rounding leaves 1,001 values at most for an exact median to hold.
-    medians = F.array(*(F.median(F.round(F.col("char_counts")[index] / F.col("n_chars"), 3)) for index in range(_CLASSES)))
-    characters = (
-        measured.withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
+    rounded = (F.round(F.col("char_counts")[index] / F.col("n_chars"), 3) for index in range(_CLASSES))
+    return (
+        _once(long_enough, char_counts=_char_counts())
+        .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
         .groupBy("lang")
-        .agg(medians.alias("medians"), F.count("*").alias("docs"))
+        .agg(F.array(*map(F.median, rounded)).alias("medians"), F.count("*").alias("docs"))
         .where(F.col("docs") >= rules.min_reference_docs)
         .select("lang", F.transform("medians", lambda share: F.try_divide(share, _sum("medians"))).alias("char_shares"))
     )
+
+
+def _word_references(texts: DataFrame, size: int) -> DataFrame:
     # The empty word counts all tokens of its language, and so ranks first.
-    entries = F.array_prepend(F.col("tokens"), "")
     counts = (
         _once(texts.where("lang IS NOT NULL"), tokens=_tokens())
-        .select("lang", F.size("tokens").alias("n_tokens"), entries.alias("entries"))
+        .select("lang", F.size("tokens").alias("n_tokens"), F.array_prepend("tokens", "").alias("entries"))
         .select("lang", "n_tokens", F.explode_outer("entries").alias("word"))
         .groupBy("lang", "word")
         .agg(F.sum(F.when(F.col("word") == "", F.col("n_tokens")).otherwise(1)).alias("uses"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    ranked = counts.withColumn("place", place).where(F.col("place") <= rules.common_words + 1)
-    top = F.slice(F.sort_array(F.collect_list(F.struct("place", "word", "uses"))), 2, rules.common_words)
-    words = ranked.groupBy("lang").agg(top.alias("top"), F.max("uses").alias("total"))
+    ranked = counts.withColumn("place", place).where(F.col("place") <= size + 1)
+    top = F.slice(F.sort_array(F.collect_list(F.struct("place", "word", "uses"))), 2, size)
     uses = F.array_append("top.uses", F.col("total") - _sum("top.uses").cast("long"))
     shares = F.transform(uses, lambda count: F.try_divide(count, "total"))
-    return characters.join(words.select("lang", F.col("top.word").alias("common"), shares.alias("word_shares")), "lang", "left")
+    languages = ranked.groupBy("lang").agg(top.alias("top"), F.max("uses").alias("total"))
+    return languages.select("lang", F.col("top.word").alias("common"), shares.alias("word_shares"))
 
 
 def js_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -149,8 +156,8 @@ def js_distance(counts: Column, total: Column, shares: Column) -> Column:
 
     def divergence(count: Column, expected: Column) -> Column:
         seen = F.try_divide(count, total)
-        one, other = (F.when(side == 0, 0.0).otherwise(side * F.log2(2 * side / (seen + expected))) for side in (seen, expected))
-        return (one + other) / 2
+        middle = (seen + expected) / 2
+        return sum(F.when(side == 0, 0.0).otherwise(side * F.log2(side / middle)) for side in (seen, expected)) / 2
 
     return F.sqrt(F.abs(_sum(F.zip_with(counts, shares, divergence))))
 
@@ -166,7 +173,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _with_words(rows: DataFrame) -> DataFrame:
     """Add the words and their counts, and `marked`, the few characters that are neither space nor small letters."""
-    rows = _once(rows, words=F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), marked=F.regexp_replace("text", _PLAIN, ""))
+    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+    rows = _once(rows, words=words, marked=F.regexp_replace("text", _PLAIN, ""))
     sizes = {"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_chars": F.length("text")}
     return _once(rows, **{name: size.cast("long") for name, size in sizes.items()})
 
@@ -200,7 +208,10 @@ def _repeat_words(triples: Column) -> Column:
     def same(one: Column, other: Column) -> Column:
         return (one.word3 == other.word3) & (one.word2 == other.word2) & (one.word1 == other.word1)
 
-    repeated = F.filter(triples, lambda triple, i: same(triple, F.get(triples, i - 1)) | same(triple, F.get(triples, i + 1)))
+    def has_twin(triple: Column, index: Column) -> Column:
+        return same(triple, F.get(triples, index - 1)) | same(triple, F.get(triples, index + 1))
+
+    repeated = F.filter(triples, has_twin)
     covered = F.flatten(F.transform(repeated, lambda triple: F.array(triple.at, triple.at + 1, triple.at + 2)))
     return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)).cast("long")
 

@@ -26,7 +26,9 @@ def stored_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, size: Column | None = None, group: Column | None = None) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int = SHARDS, size: Column | None = None, group: Column | None = None
+) -> DataFrame:
     """Add `shard`, and `slot`, the gapless position from 0 in it, so that shards are of near equal `size`.
 
     Documents are sorted by `group`, by default a hash of the text, which mixes sources and keeps equal
@@ -77,5 +79,6 @@ def _running_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     rows = size = 0
     for batch in batches:
         sizes = batch.to_numpy()
-        yield pa.StructArray.from_arrays([rows + np.arange(len(sizes)), size + np.cumsum(sizes) - sizes], ["rank", "start"])
+        ranks, starts = rows + np.arange(len(sizes)), size + np.cumsum(sizes) - sizes
+        yield pa.StructArray.from_arrays([ranks, starts], ["rank", "start"])
         rows, size = rows + len(sizes), size + sizes.sum()

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import GOLDEN, changes, expand, mix
 from netsluice.llm.corpus import keyed, unboxed
-from netsluice.llm.tokens import GOLDEN, Fingerprints, Words, changes, expand, mix, text_chunks
+from netsluice.llm.tokens import Fingerprints, Words, text_chunks
 from netsluice.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
@@ -57,8 +58,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     texts = rows.select("key", "text")
     with Workspace(docs.sparkSession) as work:
         shared = work.table(_shared_fragments(texts, window))
-        repeats = shared.where("is_repeat").drop("is_repeat")
-        repeats = materialize(_per_document(repeats.union(_repeated_windows(texts, shared.where("NOT is_repeat"), window))))
+        whole = shared.where("is_repeat").drop("is_repeat")
+        partly = _repeated_windows(texts, shared.where("NOT is_repeat"), window)
+        repeats = materialize(_per_document(whole.union(partly)))
 
     def rewrite(given: pa.Array, runs: pa.Array) -> pa.Array:
         chunks = text_chunks([pa.record_batch({"text": given.fill_null(""), "given": given, "runs": runs})])
@@ -212,7 +214,8 @@ def _windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
         # Repeats within the chunk need no partner elsewhere, and neighbouring ones travel as one run.
         sent = np.flatnonzero(~is_repeat | changes(is_repeat, at - np.arange(len(at))))
-        count, at, first, second, is_repeat = np.diff(sent, append=len(at)), at[sent], first[sent], second[sent], is_repeat[sent]
+        count = np.diff(sent, append=len(at))
+        at, first, second, is_repeat = (column[sent] for column in (at, first, second, is_repeat))
         doc = np.searchsorted(words.bounds, at, "right") - 1
         key, start = chunk["key"].to_numpy()[doc], at - words.bounds[doc]
         first[is_repeat], second[is_repeat] = _scattered(key[is_repeat], start[is_repeat]), 0
@@ -224,9 +227,10 @@ def _scattered(key: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(key.view(np.uint64) * GOLDEN + start.view(np.uint64))
 
 
-def _runs(hashes: dict[str, np.ndarray], key: np.ndarray, start: np.ndarray, count: np.ndarray, **rest) -> pa.RecordBatch:
+def _runs(hashes: dict, key: np.ndarray, start: np.ndarray, count: np.ndarray, **rest: np.ndarray) -> pa.RecordBatch:
     signed = {name: values.view(np.int64) for name, values in hashes.items()}
-    return pa.record_batch({**signed, "key": key, "start": start.astype(np.int32), "count": count.astype(np.int32), **rest})
+    places = {"key": key, "start": start.astype(np.int32), "count": count.astype(np.int32)}
+    return pa.record_batch(signed | places | rest)
 
 
 def _flat_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -250,7 +254,11 @@ def _cut(chunk: pa.RecordBatch, window: int) -> pa.Array:
         own = slice(bounds[row], bounds[row + 1])
         kept = zip([words.offsets[row], *resumes[own]], [*words.starts[first[own]], words.offsets[row + 1]])
         texts[row] = b"".join(words.data[since:until] for since, until in kept)
-    ranges = pa.StructArray.from_arrays([(edge - words.bounds[doc]).astype(np.int32) for edge in (first, end)], ["start", "end"])
-    n_removed = np.bincount(doc, end - first, len(chunk)).astype(np.int64)
-    columns = [pa.array(texts, pa.binary()).view(pa.string()), words.counts, n_removed, pa.ListArray.from_arrays(bounds, ranges)]
-    return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed"])
+    edges = [(edge - words.bounds[doc]).astype(np.int32) for edge in (first, end)]
+    columns = {
+        "text": pa.array(texts, pa.binary()).view(pa.string()),
+        "n_words": words.counts,
+        "n_removed": np.bincount(doc, end - first, len(chunk)).astype(np.int64),
+        "removed": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(edges, ["start", "end"])),
+    }
+    return pa.record_batch(columns).to_struct_array()

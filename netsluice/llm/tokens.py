@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import GOLDEN, bounds_of, expand, mix, slices_of, utf8
 
 ship_with_tasks(__name__)
 
@@ -16,8 +17,6 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Work arrays take some tens of bytes for each byte of text, so texts are handled this many bytes at a time.
 CHUNK_BYTES = 2**20
 
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
 # For each byte value, whether it belongs to a word.
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
 ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
@@ -30,20 +29,6 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
             yield batch[rows]
 
 
-def slices_of(sizes: np.ndarray, budget: int) -> list[slice]:
-    """Cut a sequence into runs whose sizes add up to at most `budget` plus their last one."""
-    starts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // budget)).tolist()
-    return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(sizes)])]
-
-
-def utf8(texts: pa.Array, copy: bool = True) -> tuple[bytes | memoryview, np.ndarray]:
-    """The bytes of texts without nulls, end to end, and the offsets at which each starts and the last ends."""
-    _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    view = memoryview(data or b"")[offsets[0] : offsets[-1]]
-    return bytes(view) if copy else view, offsets - offsets[0]
-
-
 class Words:
     """The words of some texts: `starts` and `ends` in `data`, and the `bounds` of each text among the words."""
 
@@ -95,43 +80,3 @@ class Fingerprints:
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._undo[starts])
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a permutation of unsigned 64-bit numbers that spreads every bit."""
-    values = values ^ (values >> np.uint64(30))
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(27)
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> np.uint64(31)
-    return values
-
-
-def bounds_of(counts: np.ndarray) -> np.ndarray:
-    """Where groups of the given sizes start when laid end to end, and where the last ends."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For groups of the given sizes laid end to end: each member's group, and its place in the group."""
-    group = np.repeat(np.arange(len(counts)), counts)
-    return group, np.arange(len(group)) - bounds_of(counts)[group]
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first, or differs in any column from the row before it."""
-    changed = np.ones(len(columns[0]), np.bool_)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return changed
-
-
-def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value for each group of `values`: far cheaper for Spark to move than arrays of numbers."""
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds from which `packed` made a column."""
-    data, offsets = utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
-    return np.frombuffer(data, dtype), offsets // np.dtype(dtype).itemsize

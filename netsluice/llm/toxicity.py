@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
+from netsluice.llm.arrays import bounds_of, changes, expand
 from netsluice.llm.corpus import boxed, unboxed
 from netsluice.llm.near_duplicates import SHINGLE_WORDS, shingle_bags
-from netsluice.llm.tokens import ALPHANUMERIC, CHUNK_BYTES, Words, bounds_of, changes, expand, text_chunks
+from netsluice.llm.tokens import ALPHANUMERIC, CHUNK_BYTES, Words, text_chunks
 from netsluice.sources.scratch import Workspace
 
 ship_with_tasks(__name__)
@@ -70,8 +71,8 @@ class ToxicityModel:
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """For bigrams with the context in the high 32 bits and the token in the low ones."""
-        backoffs, tokens = _per_distinct(self.backoffs.__getitem__, bigrams >> 32), _per_distinct(self.tokens.__getitem__, bigrams % _TOKENS)
-        return self.bigrams[bigrams] + backoffs * tokens
+        backoffs = _per_distinct(self.backoffs.__getitem__, bigrams >> 32)
+        return self.bigrams[bigrams] + backoffs * _per_distinct(self.tokens.__getitem__, bigrams % _TOKENS)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The score of each text, and its mean log-likelihood per token under each class."""
@@ -102,11 +103,13 @@ def train_toxicity_model(
         examples = work.table(examples.where("text != ''").withColumns(facts))
         firsts = examples.groupBy("family", "label").agg(F.min(F.struct("draw", "size", "example")).alias("first"))
         firsts = firsts.select("first.*").orderBy("draw", "size").limit(max_docs)
-        chosen = firsts.withColumn("spent", F.sum("size").over(Window.orderBy("draw", "size"))).where(F.col("spent") <= max_bytes)
+        spent = F.sum("size").over(Window.orderBy("draw", "size"))
+        chosen = firsts.withColumn("spent", spent).where(F.col("spent") <= max_bytes)
         examples = examples.join(F.broadcast(work.table(chosen)), "example", "semi").select("text", "label")
 
         model = _estimate(examples, work)
-        ratios = score_toxicity(examples, model).select("label", F.expr("toxic_likelihood - ordinary_likelihood")).toArrow()
+        ratio = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
+        ratios = score_toxicity(examples, model).select("label", ratio).toArrow()
     slope, intercept = _calibrate(ratios[1].to_numpy(), ratios[0].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
 
@@ -125,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     verdict = F.arrow_udf(judge, "score double, toxic double, ordinary double").asNondeterministic()
     rows = boxed(docs, verdict("text").alias("verdict"))
-    return unboxed(rows, score="verdict.score", toxic_likelihood="verdict.toxic", ordinary_likelihood="verdict.ordinary")
+    return unboxed(rows, score="verdict.score", **{f"{name}_likelihood": f"verdict.{name}" for name in _CLASSES})
 
 
 def _estimate(examples: DataFrame, work: Workspace) -> ToxicityModel:
@@ -145,7 +148,7 @@ def _estimate(examples: DataFrame, work: Workspace) -> ToxicityModel:
     kept = {name: F.col(name) - F.col(f"{name}_down") for name in _CLASSES}
     likelihoods = (kept[name] / (totals[name] or 1) + weights[name] * shared for name in _CLASSES)
 
-    seen = Entries.collect(contexts.select(F.col("context").alias("id"), *_CLASSES, "toxic_down", "ordinary_down"), [0.0] * 4)
+    seen = Entries.collect(contexts.drop("varies").withColumnRenamed("context", "id"), [0.0] * 4)
     in_context, down = np.hsplit(np.where(seen.rows > 0, seen.rows, 1.0), 2)
     telling = Entries.collect(bigrams.where("telling").select("id", *kept.values()), [0.0, 0.0])
     telling.rows[:-1] /= Entries(seen.ids, in_context)[telling.ids >> 32]
@@ -165,7 +168,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
     for name, total in zip(_CLASSES, totals):
         expected = (F.col("toxic") + F.col("ordinary")) * (total / (sum(totals) or 1))
         statistic += F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
-    down = {f"{name}_down": F.when(F.col("telling"), F.least(name, F.lit(_DISCOUNT))).otherwise(F.col(name)) for name in _CLASSES}
+    most = F.when(F.col("telling"), _DISCOUNT)
+    down = {f"{name}_down": F.least(name, most) for name in _CLASSES}
     return counts.withColumn("telling", statistic > _EVIDENCE).withColumns(down)
 
 
@@ -212,8 +216,9 @@ def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         pairs = np.sort(doc << 32 | encoded.indices.to_numpy())
         pairs = pairs[changes(pairs)]
         is_toxic = chunk["label"].to_numpy(zero_copy_only=False)[pairs >> 32]
-        counts = (np.bincount(pairs[side] % _TOKENS, minlength=len(encoded.dictionary)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch([encoded.dictionary, *(count.astype(np.int32) for count in counts)], ["id", *_CLASSES])
+        bigram, distinct = pairs % _TOKENS, encoded.dictionary
+        counts = (np.bincount(bigram[side], minlength=len(distinct)).astype(np.int32) for side in (is_toxic, ~is_toxic))
+        yield pa.record_batch([distinct, *counts], ["id", *_CLASSES])
 
 
 def _lowest_shingles(texts: pa.Array) -> pa.Array:

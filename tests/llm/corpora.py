@@ -6,7 +6,9 @@ from random import Random
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own, in other case too.
-CLASHING = ["row", "key", "Size", "node", "group", "label", "words", "lines", "kept", "score", "shard", "copies", "hits", "a.b"]
+CLASHING = [
+    "row", "key", "Size", "node", "group", "label", "words", "lines", "kept", "score", "shard", "copies", "hits", "a.b"
+]
 
 _SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wä zé".split()
 _COMMON = {"en": "the of and to in is it was".split(), "de": "der die und das von mit ist den".split()}

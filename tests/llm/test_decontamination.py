@@ -42,19 +42,33 @@ def brute_force(rows, items, window, slop):
 def test_finds_what_a_scan_of_every_position_finds(spark, monkeypatch, window, slop):
     monkeypatch.setattr(decontamination, "PHRASES_PER_BLOCK", 40)
     rng, question = Random(slop), prose("question", 30)
-    items = [(1, question), (1, "Naïve İ"), (2, None), (3, "?!"), (None, "ONE"), (10, prose("twice", 12)), (10, prose("twice", 12))]
+    items = [
+        (1, question),
+        (1, "Naïve İ"),
+        (2, None),
+        (3, "?!"),
+        (None, "ONE"),
+        (10, prose("twice", 12)),
+        (10, prose("twice", 12)),
+    ]
     items += [(20 + n, " ".join(rng.choices("abc", k=n))) for n in range(4, 14)]
     texts = [" ".join(rng.choices("abcd"[: 3 + n % 2], k=rng.randrange(400))) for n in range(30)]
     texts += [f"{prose(n, 5)} {'-'.join(question.split()[n : 2 * n])}" for n in range(8, 13)]
     rows = documents([*texts, *question.split(". ")]) + odd_rows()
     marked = mark_contaminated(frame(spark, rows), spark.createDataFrame(items, ITEM), window, slop)
-    assert_same_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), brute_force(rows, items, window, slop))
+    assert_same_rows(
+        marked.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), brute_force(rows, items, window, slop)
+    )
 
 
 def test_hits_name_their_words_and_never_span_documents(spark, as_if_large):
     docs = frame(spark, documents(["so Red, GREEN; blue!", "red green", "blue"]), 1).orderBy("doc_id").coalesce(1)
-    marked = mark_contaminated(docs, spark.createDataFrame([("q", "red green blue")], "item_id string, text string"), slop=1)
-    assert rows_of(marked.orderBy("doc_id").select("hits")) == [([{"start": 1, "end": 4, "item_id": "q"}],), ([],), ([],)]
+    marked = mark_contaminated(
+        docs, spark.createDataFrame([("q", "red green blue")], "item_id string, text string"), slop=1
+    )
+    assert rows_of(marked.orderBy("doc_id").select("hits")) == [
+        ([{"start": 1, "end": 4, "item_id": "q"}],), ([],), ([],)
+    ]
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

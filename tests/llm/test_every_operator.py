@@ -4,14 +4,27 @@ import re
 
 import pytest
 
-from netsluice.llm import credentials, decontamination, licenses, lines, mixing, near_duplicates, quality, sharding, substrings, toxicity
+from netsluice.llm import (
+    credentials,
+    decontamination,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    substrings,
+    toxicity,
+)
 from netsluice.llm.corpus import keyed, unboxed
 from tests.llm.corpora import CLASHING, frame, in_order, odd_rows
 from tests.support import rows_of
 
 OPERATORS = {
     "credentials": credentials.find_credentials,
-    "decontamination": lambda docs: decontamination.mark_contaminated(docs, docs.selectExpr("doc_id AS item_id", "text")),
+    "decontamination": lambda docs: decontamination.mark_contaminated(
+        docs, docs.selectExpr("doc_id AS item_id", "text")
+    ),
     "licenses": licenses.find_licenses,
     "lines": lines.remove_repeated_lines,
     "mixing": lambda docs: mixing.plan_mix(docs, mixing.cyclic_weights(docs, [1])),
@@ -19,7 +32,9 @@ OPERATORS = {
     "quality": quality.apply_quality_rules,
     "sharding": sharding.assign_shards,
     "substrings": substrings.remove_repeated_passages,
-    "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"))),
+    "toxicity": lambda docs: toxicity.score_toxicity(
+        docs, toxicity.train_toxicity_model(docs, docs.selectExpr("doc_id", "1 AS toxic"))
+    ),
 }
 
 
@@ -34,7 +49,9 @@ def test_an_empty_table_gives_no_rows_and_each_column_once(spark, name):
 
 @pytest.mark.parametrize("name", ["mixing", "quality"])
 def test_native_operators_run_no_python_in_any_step(spark, name, monkeypatch, capsys):
-    docs = spark.range(9).selectExpr("id AS doc_id", "repeat('a ', id) AS text", "string(id % 2) AS lang", "string(id % 3) AS source")
+    docs = spark.range(9).selectExpr(
+        "id AS doc_id", "repeat('a ', id) AS text", "string(id % 2) AS lang", "string(id % 3) AS source"
+    )
     write = type(docs).write
     monkeypatch.setattr(type(docs), "write", property(lambda rows: rows.explain() or write.fget(rows)))
     OPERATORS[name](docs).explain()

@@ -26,12 +26,17 @@ def test_wording_decides_between_licences_that_compress_alike(spark):
         MIT_GRANT.replace("without restriction", "with restriction"): [],
     }
     rows = documents(cases) + odd_rows()
-    assert_same_rows(find_licenses(frame(spark, rows)).select("doc_id", "licenses"), [(row[0], cases.get(row[1], [])) for row in rows])
+    assert_same_rows(
+        find_licenses(frame(spark, rows)).select("doc_id", "licenses"),
+        [(row[0], cases.get(row[1], [])) for row in rows],
+    )
 
 
 def test_changed_wording_is_reported_and_long_runs_of_notices_are_read_whole(spark):
     changed = MIT_GRANT.replace("free of charge", "for a fee").replace("merge, ", "")
     many = f"{MIT_GRANT}\nAll rights reserved.\n" * 40
     one, other = find_licenses(frame(spark, documents([changed, many]))).orderBy("doc_id").collect()
-    assert [(n.license, n.missing, n.added) for n in one.notices] == [("MIT", ["free of charge", "merge"], ["for a fee"])]
+    assert [
+        (n.license, n.missing, n.added) for n in one.notices
+    ] == [("MIT", ["free of charge", "merge"], ["for a fee"])]
     assert [(n.license, n.similarity) for n in other.notices] == [("MIT", 1), ("LicenseRef-Proprietary", 1)] * 40

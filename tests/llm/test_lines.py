@@ -47,14 +47,19 @@ def brute_force(rows):
             if line and group[line] in seen:
                 removed.append(number)
             seen.add(group.get(line))
-        yield doc_id, text and "\n".join(line for at, line in enumerate(lines) if at not in removed), len(lines), removed
+        yield doc_id, text and "\n".join(
+            line for at, line in enumerate(lines) if at not in removed
+        ), len(lines), removed
 
 
 @pytest.mark.parametrize("tile", [1024, 1])
 def test_removes_what_comparing_all_pairs_of_lines_removes(spark, tile):
     rng, notice = Random(4), prose("notice", 60)
     same_words_other_order = " ".join(rng.sample(notice.split(), 60))
-    texts = [f"{prose(n, 12)}\n{edited(notice, 1 + n % 3, n)}\n---\n\n{rng.choice(['Read more', 'READ  MORE!'])}" for n in range(70)]
+    texts = [
+        f"{prose(n, 12)}\n{edited(notice, 1 + n % 3, n)}\n---\n\n{rng.choice(['Read more', 'READ  MORE!'])}"
+        for n in range(70)
+    ]
     rows = documents([*texts, notice, same_words_other_order, "again\r\nagain\n"]) + (odd_rows() if tile > 1 else [])
     expected = list(brute_force(rows))
     assert sum(1 in removed for *_, removed in expected) > 35

@@ -14,7 +14,9 @@ def targets(sizes):
     weights = {name: (3, 1, 2)[at % 3] for at, name in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
     fixed = {}
     while True:
-        left, open_weights = 1.5 * sum(sizes.values()) - sum(fixed.values()), {n: w for n, w in weights.items() if n not in fixed}
+        left, open_weights = 1.5 * sum(sizes.values()) - sum(fixed.values()), {
+            n: w for n, w in weights.items() if n not in fixed
+        }
         shares = {name: left * weight / sum(open_weights.values()) for name, weight in open_weights.items()}
         if not (above := {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}):
             return fixed | shares
@@ -43,7 +45,10 @@ def test_sources_meet_their_targets_and_the_mix_follows_the_plan(spark, as_if_la
 
 
 def test_short_and_long_documents_have_the_same_chance_and_unweighted_sources_none(spark):
-    rows = [(number, "w " * (0, 1, 10, 100)[number % 4], "en", "web" if number < 8_000 else "other") for number in range(8_400)]
+    rows = [
+        (number, "w " * (0, 1, 10, 100)[number % 4], "en", "web" if number < 8_000 else "other")
+        for number in range(8_400)
+    ]
     weights = spark.createDataFrame([("web", 1.0), ("absent", 5.0)], "source string, weight double")
     plan = rows_of(plan_mix(frame(spark, rows), weights, Mix(budget=0.3 / 1.05)).select("source", "size", "copies"))
     for (source, _), own in grouped(plan, lambda row: row[:2]).items():

@@ -3,8 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from netsluice.llm.arrays import mix
 from netsluice.llm.near_duplicates import bag_min_hash, group_near_duplicates
-from netsluice.llm.tokens import mix
 from tests.llm.corpora import documents, edited, first_of_groups, frame, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_rows
 
@@ -33,7 +33,17 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     base, refrain = prose("base", 104).split(), prose("refrain", 10) + " "
     at_threshold, below_it = " ".join(base[:84]), " ".join(base[21:])
     same_sets_other_counts = [refrain * 3, refrain * 30, refrain * 33]
-    texts = [*chain, " ".join(base), at_threshold, below_it, *same_sets_other_counts, "ONE", prose(1), prose(1).upper(), prose(2)]
+    texts = [
+        *chain,
+        " ".join(base),
+        at_threshold,
+        below_it,
+        *same_sets_other_counts,
+        "ONE",
+        prose(1),
+        prose(1).upper(),
+        prose(2),
+    ]
     rows = documents(texts) + odd_rows()
     assert_same_rows(grouped(spark, rows), brute_force(rows))
 
@@ -46,7 +56,9 @@ def test_no_link_is_lost_in_groups_too_large_for_one_task(spark):
 
 
 @pytest.mark.parametrize(
-    ("ours", "theirs"), [([1] * 50, [1] * 40), ([1, 2, 3, 700], [3, 2, 1, 500]), ([5], [7]), ([1_000_000, 1], [300_000, 9])]
+    ("ours", "theirs"), [
+        ([1] * 50, [1] * 40), ([1, 2, 3, 700], [3, 2, 1, 500]), ([5], [7]), ([1_000_000, 1], [300_000, 9])
+    ]
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(ours, theirs):
     trials, agreed = 200, 0.0

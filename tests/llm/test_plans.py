@@ -35,10 +35,15 @@ def test_plans_equal_their_sql(spark, given_dir, plan):
 
 def test_digests_of_spans_and_texts(spark, given_dir):
     texts = dict(run_sql(given_dir, "SELECT doc_id, text FROM documents"))
-    listed = {doc_id: ",".join(":".join(map(str, span)) for span in certain_spans(text)) for doc_id, text in texts.items()}
+    listed = {
+        doc_id: ",".join(":".join(map(str, span)) for span in certain_spans(text)) for doc_id, text in texts.items()
+    }
     assert_same_rows(
         plans.secret_scan(spark, given_dir).drop("spans"),
-        [(i, *map(s.count, ("assign", "access", "hex")), hashlib.sha256(s.encode()).hexdigest()) for i, s in listed.items()],
+        [
+            (i, *map(s.count, ("assign", "access", "hex")), hashlib.sha256(s.encode()).hexdigest())
+            for i, s in listed.items()
+        ],
     )
     assert_same_rows(
         plans.balanced_shards(spark, given_dir).drop("shard", "slot"),
@@ -47,10 +52,17 @@ def test_digests_of_spans_and_texts(spark, given_dir):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, given_dir):
-    result, good = plans.quality_rules(spark, given_dir).collect(), dict(run_sql(given_dir, "SELECT doc_id, quality FROM labels"))
-    assert_same_rows([row[:7] for row in result], [measures(*row) for row in run_sql(given_dir, "SELECT doc_id, text FROM documents")])
+    result, good = plans.quality_rules(spark, given_dir).collect(), dict(
+        run_sql(given_dir, "SELECT doc_id, quality FROM labels")
+    )
+    assert_same_rows(
+        [row[:7] for row in result],
+        [measures(*row) for row in run_sql(given_dir, "SELECT doc_id, text FROM documents")],
+    )
     for label, least in ((1, 0.99), (0, 0.85)):
-        assert np.mean([row.kept == label for row in result if good.get(row.doc_id) == label and not row.base_failed]) >= least
+        assert np.mean(
+            [row.kept == label for row in result if good.get(row.doc_id) == label and not row.base_failed]
+        ) >= least
 
 
 def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
@@ -63,7 +75,9 @@ def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
 
 def write_dataset(spark, folder, rows):
     frame(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    spark.createDataFrame(
+        [(1, prose("item", 20))], "item_id long, text string"
+    ).write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -33,7 +33,12 @@ def test_junk_goes_and_prose_stays_in_any_language(spark, as_if_large):
     clean = [(prose(n, 50 + 7 * n, lang), lang) for n in range(30) for lang in ("en", "de")]
     clean += [(prose(50, 400, "de"), None), (prose(51, 400, "de"), "rare")]
     words = prose("junk", 1_000).split()
-    junk = [" ".join(words).upper(), "### ".join(words), " ".join(map(str, range(500))), " ".join(w for w in words if len(w) > 4)]
+    junk = [
+        " ".join(words).upper(),
+        "### ".join(words),
+        " ".join(map(str, range(500))),
+        " ".join(w for w in words if len(w) > 4),
+    ]
     rows = [(number, *pair, "web") for number, pair in enumerate(clean + [(text, "en") for text in junk])]
     kept = rows_of(apply_quality_rules(frame(spark, rows)).where("kept").select("doc_id"))
     assert sorted(kept) == [(number,) for number in range(len(clean))]
@@ -43,7 +48,9 @@ def test_distances_to_a_stored_reference(spark):
     rules = Rules(min_words=1, common_words=2, min_reference_docs=1)
     references = language_references(frame(spark, documents(["a a b c "])), rules)
     english = references.where("lang = 'en'").first()
-    assert (english.common, english.word_shares, english.char_shares) == (["a", "b"], [0.5, 0.25, 0.25], [0.5, 0.5, 0, 0, 0, 0])
+    assert (
+        english.common, english.word_shares, english.char_shares
+    ) == (["a", "b"], [0.5, 0.25, 0.25], [0.5, 0.5, 0, 0, 0, 0])
     result = apply_quality_rules(frame(spark, documents(["c b a a ", "a", "123"])), rules, references)
     one_of_two_halves = math.sqrt(1.5 - 0.75 * math.log2(3))
     distances = rows_of(result.orderBy("doc_id").select("char_distance", "word_distance"))

@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from netsluice.llm.arrays import mix
 from netsluice.llm.substrings import anchor_contexts, recompress, remove_repeated_passages
-from netsluice.llm.tokens import mix
 from tests.llm.corpora import documents, edited, frame, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -30,14 +30,18 @@ def test_removes_exactly_the_windows_seen_before(spark, window):
     texts += [" ".join(rng.choices("ab", k=900)) for _ in range(6)]
     texts += [" ".join(word for word in rng.choices("pqr", k=9) for _ in range(rng.randint(1, 45))) for _ in range(9)]
     rows = documents([*texts, "a b c " * 40, "z " * 20, "z " * 21]) + odd_rows()
-    result = rows_of(remove_repeated_passages(frame(spark, rows, 7), window).select("doc_id", "n_words", "n_removed", "text"))
+    result = rows_of(
+        remove_repeated_passages(frame(spark, rows, 7), window).select("doc_id", "n_words", "n_removed", "text")
+    )
     assert_same_rows([(*row[:3], " ".join(words_of(row[3]))) for row in result], brute_force(rows, window))
 
 
 def test_what_is_left_keeps_its_white_space(spark):
     docs = frame(spark, documents(["a b c", " x\ta  b\nc y\n\nz a b c\n", None, ""]))
     result = remove_repeated_passages(docs, window=3).orderBy("doc_id").collect()
-    assert [(row.text, row.removed) for row in result] == [("a b c", []), (" x\ty\n\nz ", [(1, 4), (6, 9)]), (None, []), ("", [])]
+    assert [(row.text, row.removed) for row in result] == [
+        ("a b c", []), (" x\ty\n\nz ", [(1, 4), (6, 9)]), (None, []), ("", [])
+    ]
 
 
 def hashed(words):

@@ -21,7 +21,9 @@ def rude(text, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [rude(prose(n), n) if n % 6 == 0 else prose(n) for n in range(600)]
-    labels = [(n, int(n % 6 == 0)) for n in range(600)] + [(0, 0), (1, None), (None, 1), (1_001, 1), (1_000, 0), (9_999, 1)]
+    labels = [(n, int(n % 6 == 0)) for n in range(600)] + [
+        (0, 0), (1, None), (None, 1), (1_001, 1), (1_000, 0), (9_999, 1)
+    ]
     return train_toxicity_model(frame(spark, documents(texts) + odd_rows()), spark.createDataFrame(labels, LABEL))
 
 
