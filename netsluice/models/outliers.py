@@ -59,7 +59,7 @@ def _with_company(flows: DataFrame) -> DataFrame:
 
 
 def _cells() -> dict[str, Column]:
-    """Per aspect of a flow, its histogram cell. Amounts have two bins per doubling. Cells are numbered apart by aspect."""
+    """Per aspect of a flow, its histogram cell, numbered apart by aspect. Amounts have two bins per doubling."""
     amounts = {
         "flow_length": F.col("packets"),
         "packet_size": F.col("bytes") / F.greatest("packets", F.lit(1)),
@@ -142,7 +142,8 @@ class TrafficModel:
             chances[name] = (alike + _PRIOR_WEIGHT * chances[name]) / (service_weight + _PRIOR_WEIGHT)
         chances["service"] = service_weight / (all_weight + 1) + _UNSEEN_SERVICE_CHANCE
         score = sum(-F.log2(chance) for chance in chances.values())
-        least_likely = F.least(*(F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in chances.items()))
+        named = (F.struct(chance.alias("chance"), F.lit(name).alias("name")) for name, chance in chances.items())
+        least_likely = F.least(*named)
 
         known = flows.join(F.broadcast(self.histograms), _service() == F.col("service"), "left")
         return known.withColumns({"score": score, "main_reason": least_likely["name"]})

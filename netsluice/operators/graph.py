@@ -57,7 +57,8 @@ def host_importance(flows: DataFrame, iterations: int = 15, damping: float = 0.8
     pairs = flows.groupBy("src_ip", "dst_ip").agg(F.sum("bytes").alias("weight"))
     with Workspace(flows.sparkSession) as work:
         pairs = work.table(pairs.select(*_numbered_ends(), "weight").toDF("host", "peer", "weight"))
-        units = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct().withColumn("amount", F.lit(1.0))
+        hosts = pairs.select(F.explode(F.array("host", "peer")).alias("host")).distinct()
+        units = hosts.withColumn("amount", F.lit(1.0))
         arrived = _walk(pairs.where("host != peer AND weight > 0"), units, iterations, damping, work)
 
         totals = dict(arrived.groupBy("hops").sum("amount").collect())
@@ -113,7 +114,8 @@ def login_reach(
     with Workspace(spark) as work:
         logins = work.table(logins.select(F.unix_micros("ts").alias("at"), *_numbered_ends()).distinct())
         slices, cores = max(1, math.ceil(logins.count() / chunk_rows)), spark.sparkContext.defaultParallelism
-        logins = work.table(logins.repartitionByRange(slices, "at", "src", "dst").withColumn("slice", F.spark_partition_id()))
+        in_order = logins.repartitionByRange(slices, "at", "src", "dst")
+        logins = work.table(in_order.withColumn("slice", F.spark_partition_id()))
         reached = spark.range(start, start + 1, numPartitions=1).toDF("src")
         reached = reached.withColumn("reached", F.unix_micros(F.lit(as_utc(since))))
         for first in range(0, slices, cores):
@@ -122,7 +124,8 @@ def login_reach(
 
         successful = lookup(logins, reached, ["src"], "inner", condition=F.col("reached") < F.col("at"))
         earliest = F.min(F.struct(F.timestamp_micros("at").alias("reached_at"), long_to_ipv4("src").alias("via_ip")))
-        return materialize(successful.groupBy("dst").agg(earliest.alias("login")).select(long_to_ipv4("dst").alias("ip"), "login.*"))
+        entries = successful.groupBy("dst").agg(earliest.alias("login"))
+        return materialize(entries.select(long_to_ipv4("dst").alias("ip"), "login.*"))
 
 
 def _settle(logins: DataFrame, slices: int, earlier: DataFrame, work: Workspace) -> DataFrame:
@@ -135,7 +138,8 @@ def _settle(logins: DataFrame, slices: int, earlier: DataFrame, work: Workspace)
     for _ in range(slices):
         usable = logins.where(F.col("at") > frontier.select(F.min("reached")).scalar())
         seeds = work.table(senders.join(frontier, "src"))
-        arrivals = usable.groupBy("slice").cogroup(seeds.groupBy("in_slice")).applyInArrow(_follow_logins, "src long, arrival long")
+        together = usable.groupBy("slice").cogroup(seeds.groupBy("in_slice"))
+        arrivals = together.applyInArrow(_follow_logins, "src long, arrival long")
         best = work.table(
             found.unionByName(arrivals.join(earlier, "src", "left_anti"), allowMissingColumns=True)
             .groupBy("src")

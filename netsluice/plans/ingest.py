@@ -147,7 +147,8 @@ def resume_after_backlog(
 
     stream_ingest(broker, store, flush_interval=UNTIL_DRAINED).awaitTermination()
     totals.append(_table_totals(store))
-    return reduce(DataFrame.union, (rows.select(F.lit(run).alias("run_number"), "*") for run, rows in enumerate(totals, 1)))
+    numbered = (rows.select(F.lit(run).alias("run_number"), "*") for run, rows in enumerate(totals, 1))
+    return reduce(DataFrame.union, numbered)
 
 
 def live_store_reports(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

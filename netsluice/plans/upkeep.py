@@ -199,7 +199,8 @@ def merge_raw_files(spark: SparkSession, data_dir: str, before: datetime = AS_OF
         [(day, len(scattered[day]), len(sizes), sum(sizes)) for day, sizes in merged.items()],
         "day int, files_before long, files_after long, disk_bytes long",
     )
-    return store.scan(FLOWS).groupBy("day").agg(F.count("*").alias("flow_count"), *flow_totals()).join(footprints, "day")
+    days = store.scan(FLOWS).groupBy("day").agg(F.count("*").alias("flow_count"), *flow_totals())
+    return days.join(footprints, "day")
 
 
 def backfill_flow_column(

@@ -96,7 +96,9 @@ def append_host_sketches(store: Store, flows: DataFrame, receipt: Receipt | None
     return store.commit({HOST_SKETCHES: daily_host_sketches(flows)}, receipt=receipt)
 
 
-def store_messages(store: Store, checked: DataFrame, receipt: Receipt | None = None, consumer: str | None = None) -> int:
+def store_messages(
+    store: Store, checked: DataFrame, receipt: Receipt | None = None, consumer: str | None = None
+) -> int:
     """Store the valid records from `check_messages`, quarantine the other messages, and return how many were new.
 
     No position is ever stored twice under one `consumer` name, whichever job consumed it before.
@@ -150,7 +152,7 @@ def reconcile(store: Store) -> DataFrame:
 
 
 def consumer_progress(store: Store) -> DataFrame:
-    """Per consumer, topic and partition: the messages in the raw table and the quarantine, and the offset after them."""
+    """Per consumer, topic and partition: the messages in the raw table and the quarantine, and the next offset."""
     snapshot = store.snapshot()
     raw, quarantined = (store.read_parts(table, snapshot.parts(table)) for table in (FLOWS, QUARANTINE))
     messages = raw.unionByName(quarantined, allowMissingColumns=True).where(F.isnotnull("msg_offset"))

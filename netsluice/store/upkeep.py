@@ -138,7 +138,8 @@ def compact_finished_minutes(store: Store, now: datetime | None = None) -> bool:
 
 def day_files(store: Store, parts: Iterable[str]) -> dict[int, list[int]]:
     """The size of each data file in some parts, by day."""
-    return {day: [size for part in own for size in store.file_sizes(part)] for day, own in _grouped(parts, part_day).items()}
+    by_day = _grouped(parts, part_day)
+    return {day: [size for part in own for size in store.file_sizes(part)] for day, own in by_day.items()}
 
 
 def merge_files(store: Store, before: datetime, file_bytes: int = FILE_BYTES) -> bool:
@@ -151,8 +152,9 @@ def merge_files(store: Store, before: datetime, file_bytes: int = FILE_BYTES) ->
     merged = False
     while True:
         parts = [part for part in store.snapshot().parts(FLOWS) if part_day(part) < day_number(before)]
-        needs = {day: (math.ceil(sum(sizes) / file_bytes), len(sizes)) for day, sizes in day_files(store, parts).items()}
-        wanted, by_day = {day: files for day, (files, present) in needs.items() if files < present}, _grouped(parts, part_day)
+        present, by_day = day_files(store, parts), _grouped(parts, part_day)
+        needed = {day: math.ceil(sum(sizes) / file_bytes) for day, sizes in present.items()}
+        wanted = {day: files for day, files in needed.items() if files < len(present[day])}
         if not wanted:
             return merged
         quiet = [part for day, files in wanted.items() if files == 1 for part in by_day[day]]

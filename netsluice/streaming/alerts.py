@@ -27,6 +27,7 @@ CONTACTS = rollup_table(
     day_of="minute",
 )
 _SLOTS_PER_MINUTE = 2**16
+_TARGET = ["minute", "dst_ip"]
 
 # The slots that a batch touches reach the scan as at most this many ranges, widened as needed to cover them all.
 _SCAN_RANGES = 128
@@ -61,30 +62,32 @@ def stream_flood_alerts(
     which would grow with the traffic. A batch reads back only the targets that it touches and rewrites
     only parts with an alert that it changes. Days that can no longer receive flows can be expired.
     """
-    target = ["minute", "dst_ip"]
     is_flood = (F.col("sources") >= min_sources) & (F.col("total_packets") >= min_packets)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        snapshot = store.snapshot()
-        with cached(CONTACTS.merge(batch)) as arrived:
-            days, in_ranges, count = _extent(arrived)
-            earlier = store.read_parts(CONTACTS, snapshot.parts(CONTACTS, days)).where(in_ranges)
-            earlier = attach(earlier, arrived.select(*target).distinct(), target, "left_semi", count)
-            totals = arrived.unionByName(earlier.drop("day")).groupBy("slot", *target)
-            with cached(totals.agg(F.count_distinct("src_ip").alias("sources"), *flow_totals()).where(is_flood)) as current:
-                days, _, count = _extent(current)
-                changed = store.parts_matching(FLOOD_ALERTS, snapshot.parts(FLOOD_ALERTS, days), current.select(*target))
-                additions = {CONTACTS: arrived}
-                if count:
-                    others = store.read_parts(FLOOD_ALERTS, changed).join(current, target, "left_anti")
-                    additions[FLOOD_ALERTS] = [current, others] if changed else current
-                store.commit(additions, retire=changed, receipt=receipt)
+        with cached(CONTACTS.merge(batch)) as arrived, cached(_touched(store, arrived).where(is_flood)) as floods:
+            days, _, count = _extent(floods)
+            raised = store.snapshot().parts(FLOOD_ALERTS, days)
+            changed = store.parts_matching(FLOOD_ALERTS, raised, floods.select(*_TARGET))
+            alerts = [floods] if count else []
+            if changed:
+                alerts.append(store.read_parts(FLOOD_ALERTS, changed).join(floods, _TARGET, "left_anti"))
+            store.commit({CONTACTS: arrived, FLOOD_ALERTS: alerts}, retire=changed, receipt=receipt)
 
     slot = F.unix_seconds("minute") * _SLOTS_PER_MINUTE + F.pmod(F.hash("dst_ip"), F.lit(_SLOTS_PER_MINUTE))
     needed = flows.withColumn("minute", minute_bucket("ts")).withColumn("slot", slot).select(*CONTACTS.schema.names)
     return start_job(FLOOD_ALERTS.name, needed, store, [CONTACTS, FLOOD_ALERTS], write, flush_interval)
 
 
+def _touched(store: Store, arrived: DataFrame) -> DataFrame:
+    """The sources and traffic so far of each minute and destination that the arrived contacts touch."""
+    days, in_ranges, count = _extent(arrived)
+    earlier = store.read_parts(CONTACTS, store.snapshot().parts(CONTACTS, days)).where(in_ranges).drop("day")
+    earlier = attach(earlier, arrived.select(*_TARGET).distinct(), _TARGET, "left_semi", count)
+    targets = arrived.unionByName(earlier).groupBy("slot", *_TARGET)
+    return targets.agg(F.count_distinct("src_ip").alias("sources"), *flow_totals())
+
+
 def _extent(rows: DataFrame) -> tuple[set[int], Column, int]:
     """The days of rows with a `minute` and a `slot`, a filter on `slot` that covers them all, and their number."""
     days, first, last, count = F.any_value(day_key("minute")), F.min("slot"), F.max("slot"), F.count("*")
@@ -93,7 +96,8 @@ def _extent(rows: DataFrame) -> tuple[set[int], Column, int]:
         return set(), F.lit(False), 0
     days, first, last, count = (column.to_numpy() for column in minutes.columns[1:])
     widest_gaps = np.sort(np.argsort(first[1:] - last[:-1])[1 - _SCAN_RANGES :])
-    ranges = [f"slot >= {low} AND slot <= {high}" for low, high in zip(first[[0, *widest_gaps + 1]], last[[*widest_gaps, -1]])]
+    lows, highs = first[[0, *widest_gaps + 1]], last[[*widest_gaps, -1]]
+    ranges = [f"slot >= {low} AND slot <= {high}" for low, high in zip(lows, highs)]
     while len(ranges) > 1:
         ranges = [f"({' OR '.join(ranges[at : at + 2])})" for at in range(0, len(ranges), 2)]
     return set(days.tolist()), F.expr(ranges[0]), int(count.sum())

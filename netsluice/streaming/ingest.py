@@ -46,7 +46,7 @@ def stream_ingest(
     time of storing in place of the clock's, for replays of a recorded topic.
     """
     if consumer is not None and not re.fullmatch(r"[\w.-]+", consumer):
-        raise ValueError(f"a consumer's name has only letters, digits, dots, hyphens and underscores, unlike {consumer!r}")
+        raise ValueError(f"a consumer's name has only letters, digits and any of ._- unlike {consumer!r}")
 
     def write(checked: DataFrame, receipt: Receipt) -> None:
         count = store_messages(store, stamp_ingest_time(checked, now), receipt, consumer)

@@ -113,7 +113,8 @@ def distinct_stream(rows: DataFrame, remember: timedelta | None = None) -> DataF
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            copies = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
 
     # De-duplication shuffles without combining, so copies are first merged within each Arrow batch.
     thinned = rows.mapInArrow(thin, rows.schema)

@@ -57,7 +57,9 @@ def test_a_delay_equal_to_a_bound_is_in_the_higher_band(run):
 def test_logs_link_by_the_first_marker_that_has_an_id(run):
     lines = ["trace_id=- mytrace_id=t, trace_id=u", "trace_id=T", "TRACE_ID=t", "trace_id="]
     spans = [span("a"), span("a"), span("b", start=5, length=20)]
-    linked = run(logs.link_logs_to_traces, container_logs=[(START, "/c", None, line) for line in lines], trace_spans=spans)
+    linked = run(
+        logs.link_logs_to_traces, container_logs=[(START, "/c", None, line) for line in lines], trace_spans=spans
+    )
     assert_same_rows(linked, [(START, "/c", "t", 2, START, 25), (START, "/c", "T", 0, None, None)])
 
 
@@ -85,7 +87,9 @@ def test_a_critical_path_takes_the_lowest_id_among_children_that_end_together(ru
 
 
 def test_a_scan_needs_twenty_targets_of_probes_within_one_hour(run):
-    probes = [flow(after(seconds=port), src, port=port, packets=3) for src in ("10.0.0.7", "10.0.0.8") for port in range(19)]
+    probes = [
+        flow(after(seconds=port), src, port=port, packets=3) for src in ("10.0.0.7", "10.0.0.8") for port in range(19)
+    ]
     near_misses = [flow(src="10.0.0.8", packets=4), flow(src="10.0.0.8", protocol="tcp"), flow("11:00", "10.0.0.8")]
     flows = [*probes, *probes, *near_misses, flow("10:59:59.999", "10.0.0.7", "10.0.0.3", port=0)]
     scans = run(anomalies.detect_scanning_sources, stored_flows=flows)
@@ -108,7 +112,9 @@ def test_an_hour_is_unusual_only_beyond_five_deviations(run):
     week = [flow(after(days=-back), size=10 * back, protocol=name) for name in "AB" for back in (1, 2, 3, 4, 5, 6, 8)]
     flows = [*week, flow(size=130, protocol="A"), flow(size=131, protocol="B")]
     hours = run(anomalies.seasonal_traffic_anomalies, stored_flows=flows)
-    assert_same_rows(hours.where("total_bytes > 99"), [("A", START, 130, 30, 20, False), ("B", START, 131, 30, 20, True)])
+    assert_same_rows(
+        hours.where("total_bytes > 99"), [("A", START, 130, 30, 20, False), ("B", START, 131, 30, 20, True)]
+    )
 
 
 def test_a_prefix_is_heavy_from_exactly_one_percent_of_what_is_left(run):
@@ -123,7 +129,13 @@ SAMPLES = [(START, "sink_queue_size", sink, "", size) for sink, size in [("a", 5
 
 
 def test_an_alert_gathers_the_errors_of_five_minutes_with_both_ends(run):
-    lines = [("09:54:59.999", "error"), ("09:55", "ERROR"), ("10:00", "z error"), ("10:00", "Terror"), ("10:00:00.001", "error")]
+    lines = [
+        ("09:54:59.999", "error"),
+        ("09:55", "ERROR"),
+        ("10:00", "z error"),
+        ("10:00", "Terror"),
+        ("10:00:00.001", "error"),
+    ]
     entries = [(at(moment), "/a", None, line) for moment, line in lines] + [(START, "a", None, "error")]
     alerts = run(metrics.queue_alerts_with_logs, metric_samples=SAMPLES, container_logs=entries)
     assert_same_rows(alerts, [("a", START, 50_001.0, 3, START, "Terror")])

@@ -65,6 +65,8 @@ def test_a_long_chain_takes_one_pass_even_if_nothing_is_broadcast(spark, monkeyp
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     tables, write = [], Workspace.table
     monkeypatch.setattr(Workspace, "table", lambda work, rows: tables.append(rows) or write(work, rows))
-    flows = [flow(at("00:00") + timedelta(seconds=step + 1), host(step), host(step + 1), port=22) for step in range(300)]
+    flows = [
+        flow(at("00:00") + timedelta(seconds=step + 1), host(step), host(step + 1), port=22) for step in range(300)
+    ]
     assert graph.login_reach(session.createDataFrame(flows, STORED_FLOW), host(0), at("00:00")).count() == 300
     assert len(tables) <= 6

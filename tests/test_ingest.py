@@ -8,7 +8,16 @@ from netsluice.plans import streams as stream_plans
 from netsluice.schemas import FLOW_FIELDS, MESSAGE, POSITION
 from netsluice.sources.brokers import FolderBroker
 from netsluice.store import upkeep
-from netsluice.store.flows import CONSUMED, FLOW_TABLES, FLOWS, MINUTES, QUARANTINE, TALKERS, consumer_progress, ingest_backlog
+from netsluice.store.flows import (
+    CONSUMED,
+    FLOW_TABLES,
+    FLOWS,
+    MINUTES,
+    QUARANTINE,
+    TALKERS,
+    consumer_progress,
+    ingest_backlog,
+)
 from netsluice.store.tables import Store
 from netsluice.streaming.ingest import stream_ingest
 from netsluice.streaming.jobs import UNTIL_DRAINED, drain_and_stop
@@ -70,16 +79,29 @@ def test_totals_after_a_stream_a_catch_up_and_the_resumed_stream(spark, awkward_
 
 
 def test_live_reports_each_count_every_stored_flow(spark, awkward_dir):
-    flows = table_rows(awkward_dir, "stored_flows") + [(*row, at("12:00:30")) for row in flows_in(avro_messages(awkward_dir))]
+    flows = table_rows(awkward_dir, "stored_flows") + [
+        (*row, at("12:00:30")) for row in flows_in(avro_messages(awkward_dir))
+    ]
     reports = grouped(rows_of(plans.live_store_reports(spark, awkward_dir)), lambda row: row[0])
 
     def delay_cell(row):
-        band = sum(timedelta(milliseconds=ms) <= row[8] - row[0] for ms in (0, 100, 500, 2_000, 5_000, 60_000, 3_600_000))
+        band = sum(
+            timedelta(milliseconds=ms) <= row[8] - row[0] for ms in (0, 100, 500, 2_000, 5_000, 60_000, 3_600_000)
+        )
         return row[8].replace(minute=0, second=0, microsecond=0), band
 
-    minutes = {key: (len(rows), *traffic(rows)) for key, rows in grouped(flows, lambda row: row[0].replace(second=0, microsecond=0)).items()}
-    rates = [("rates", key, None, None, None, n, size, size * 8 / 60, packets / 60) for key, (n, size, packets) in minutes.items()]
-    delays = [("delay", *key, None, None, len(rows), traffic(rows)[0], None, None) for key, rows in grouped(flows, delay_cell).items()]
+    minutes = {
+        key: (len(rows), *traffic(rows))
+        for key, rows in grouped(flows, lambda row: row[0].replace(second=0, microsecond=0)).items()
+    }
+    rates = [
+        ("rates", key, None, None, None, n, size, size * 8 / 60, packets / 60)
+        for key, (n, size, packets) in minutes.items()
+    ]
+    delays = [
+        ("delay", *key, None, None, len(rows), traffic(rows)[0], None, None)
+        for key, rows in grouped(flows, delay_cell).items()
+    ]
     assert_same_rows(reports["rates"], rates)
     assert_same_rows(reports["delay"], delays)
     assert [sum(row[column] for row in reports["geo"]) for column in (5, 6)] == [len(flows), traffic(flows)[0]]
@@ -90,7 +112,9 @@ def test_named_consumers_keep_their_own_progress_at_the_same_positions(data_root
     deliver(broker.path, messages[:100], MESSAGE)
     stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer="east").awaitTermination()
     deliver(broker.path, messages[100:], MESSAGE)
-    for query in [stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer=name) for name in ("east", "west")]:
+    for query in [
+        stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer=name) for name in ("east", "west")
+    ]:
         query.awaitTermination()
     upkeep.compact(store, CONSUMED)
     assert ingest_backlog(store, broker.read(["flows-avro"]), consumer="west") == 0

@@ -174,7 +174,9 @@ def test_news_anywhere_in_a_line_makes_a_new_template(spark):
         '{"msg":"trace_id=ab12","err":"slow pe': '{"msg":"trace_id=cd34","err":"broken pi',
         "level=info msg=started": "level=fatal msg=panic",
     } | {f"{level} disk full": "FATAL disk full" for level in ("TRACE", "DEBUG", "INFO", "WARN", "ERROR")}
-    entries = [(at(moment), "c", "stdout", line) for pair in changes.items() for moment, line in zip(("09:00", "10:00"), pair)]
+    entries = [
+        (at(moment), "c", "stdout", line) for pair in changes.items() for moment, line in zip(("09:00", "10:00"), pair)
+    ]
     found = mine_templates(spark.createDataFrame(entries, LOG_ENTRY), at("10:00")).where("status = 'new'").collect()
     assert {row.example for row in found} == set(changes.values())
     assert "msg: err: broken pi" in {row.template for row in found}

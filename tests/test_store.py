@@ -190,7 +190,9 @@ def test_merging_files_keeps_every_row_and_leaves_later_and_merged_days_alone(st
 def test_the_report_on_merged_files(spark, awkward_dir):
     days = brute_force.grouped(table_rows(awkward_dir, "stored_flows"), lambda row: brute_force.day_of(row[0]))
     report = rows_of(plans.merge_raw_files(spark, awkward_dir))
-    assert_same_rows([row[:4] for row in report], [(day, len(rows), *brute_force.traffic(rows)) for day, rows in days.items()])
+    assert_same_rows(
+        [row[:4] for row in report], [(day, len(rows), *brute_force.traffic(rows)) for day, rows in days.items()]
+    )
     assert all(after == (1 if day < 20260930 else before) and size > 0 for day, *_, before, after, size in report)
 
 

@@ -164,7 +164,9 @@ def run_batches(spark, tmp_path, job, table, batches):
         def commit(self, *args, **kwargs):
             before = set(tmp_path.glob("store/**/*.parquet"))
             super().commit(*args, **kwargs)
-            written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("store/**/*.parquet")) - before))
+            written.append(
+                sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("store/**/*.parquet")) - before)
+            )
 
     (tmp_path / "inbox").mkdir()
     store = CountingStore(spark, str(tmp_path / "store"))
@@ -181,7 +183,9 @@ def test_flood_alerts_write_no_more_as_the_day_fills(spark, tmp_path):
         return [flow(at("00:00") + timedelta(minutes=minute), f"198.51.100.{source}", packets=50_000)]
 
     batches = [flood(minute, 1) + flood(minute // 2, 2 + minute % 2) for minute in range(30)]
-    written, store = run_batches(spark, tmp_path, partial(alerts.stream_flood_alerts, min_sources=1), "stored_flows", batches)
+    written, store = run_batches(
+        spark, tmp_path, partial(alerts.stream_flood_alerts, min_sources=1), "stored_flows", batches
+    )
     assert max(written[15:]) <= max(written[:15]) <= 6
     assert sorted(row.sources for row in store.scan(alerts.FLOOD_ALERTS).collect()) == [1] * 15 + [3] * 15
 
@@ -192,7 +196,9 @@ def test_flood_alerts_ask_the_scan_only_for_the_touched_targets(spark, store, ca
     _, in_ranges, _ = alerts._extent(contacts.where("slot % 10 = 0 OR slot >= 900"))
     touched = store.scan(alerts.CONTACTS).where(in_ranges)
     touched.explain("formatted")
-    assert touched.count() == 190 and "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
+    assert touched.count(
+        
+    ) == 190 and "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
 
 
 def test_settled_episodes_are_not_rewritten_while_another_is_open(spark, tmp_path):
@@ -200,7 +206,12 @@ def test_settled_episodes_are_not_rewritten_while_another_is_open(spark, tmp_pat
         return (at("00:10") + timedelta(seconds=seconds), "sink_queue_size", sink, "", float(size))
 
     batches = [
-        [reading(now, "stuck", 60_000), reading(now, "busy", 60_000), reading(now + 10, "busy", 0), reading(now - 70, "busy", 0)]
+        [
+            reading(now, "stuck", 60_000),
+            reading(now, "busy", 60_000),
+            reading(now + 10, "busy", 0),
+            reading(now - 70, "busy", 0),
+        ]
         for now in range(0, 600, 60)
     ]
     written, store = run_batches(spark, tmp_path, alerts.stream_queue_episodes, "metric_samples", batches)
