@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, TimestampType
+from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampType
 
 SALT = "_salt"
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A key with more rows than this is split into shares of about this size, or larger ones
 # once all rows together would make more shares than any cluster has cores.
@@ -46,8 +47,11 @@ def lookup(
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", table_rows: int | None = None
 ) -> DataFrame:
-    """`lookup` for a stored `table`, which is broadcast if it is small. It is counted unless `table_rows` bounds it."""
-    if fits_broadcast(table.count() if table_rows is None else table_rows):
+    """`lookup` for a stored `table`, which is broadcast if it is small.
+
+    It is measured, unless it has a few short columns and `table_rows` bounds its length.
+    """
+    if is_small(table) if table_rows is None else fits_broadcast(table_rows):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 
@@ -84,6 +88,15 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= MAX_BROADCAST_ROWS
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast, by its rows and by the bytes in its texts and arrays."""
+    if not fits_broadcast(table.count()):
+        return False
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType | TimestampType)]
+    size = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in varying)))
+    return not varying or (table.select(F.sum(size)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_daily(rows: DataFrame) -> DataFrame:
     """Broadcast a table that has a fixed, small number of rows per date.
 

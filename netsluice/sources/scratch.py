@@ -48,6 +48,10 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove all tables written here."""
         self._root.remove(self._name)
 
     def table(self, rows: DataFrame) -> DataFrame:

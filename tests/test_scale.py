@@ -94,6 +94,11 @@ def test_all_hot_keys_are_listed_and_their_number_is_bounded(spark, as_if_large,
     assert skew.hot_keys(rows, ["key"]).isEmpty()
 
 
+def test_a_few_very_long_rows_are_not_broadcast(spark):
+    rows = spark.range(40).withColumn("words", F.array(F.repeat(F.col("id").cast("string"), 2**20)))
+    assert skew.is_small(rows.limit(2)) and not skew.is_small(rows)
+
+
 def days_of(spark, day, partitions):
     rows = spark.range(400_000, numPartitions=partitions).withColumn("day", F.expr(day).cast("int"))
     return rows.withColumn("ts", F.timestamp_seconds(F.col("day") * 86_400))
