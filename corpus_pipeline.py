@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netsluice.llm import decontamination, mixing, near_duplicates, plans, quality, sharding
 from netsluice.session import build_session
-from netsluice.sources.scratch import materialize
+from netsluice.sources.scratch import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents. Each result is written as Parquet and read by the next stage."""
-    docs = plans.read(spark, sf_dir)
+    docs, previous = plans.read(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        current = Workspace(spark)
+        docs = current.table(stage(spark, docs, sf_dir))
+        previous.remove()
+        previous = current
     return docs
 
 
