@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsluice.operators.skew import fits_broadcast
+from netsluice.operators.skew import is_small
 from netsluice.sources.scratch import Workspace
 
 # `monotonically_increasing_id` holds the partition above this many bits, and the row's place in it below.
@@ -45,13 +45,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def rejoined(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored results to their documents by `key`, without shuffling the texts if the results are few.
-
-    Rows and the elements of their arrays are counted first.
-    """
-    arrays = [F.coalesce(F.array_size(name), F.lit(0)) for name, kind in results.dtypes if kind.startswith("array")]
-    entries = results.select(F.sum(sum(arrays, F.lit(1)))).first()[0] or 0
-    return rows.join(F.broadcast(results) if fits_broadcast(entries) else results, "key", how)
+    """Join stored results to their documents by `key`, without shuffling the texts if the results are small."""
+    return rows.join(F.broadcast(results) if is_small(results) else results, "key", how)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], work: Workspace) -> DataFrame:
