@@ -14,7 +14,6 @@ that occurred earlier is a repeat as a whole, and only the few others are compar
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsluice.functions.batches import ship_with_tasks
+from netsluice.functions.batches import CHUNK_ROWS, in_chunks, ship_with_tasks
 from netsluice.llm.arrays import GOLDEN, changes, expand, mix
 from netsluice.llm.corpus import keyed, unboxed
 from netsluice.llm.tokens import Fingerprints, Words, text_chunks
@@ -33,6 +32,8 @@ ship_with_tasks(__name__)
 
 WINDOW_WORDS = 20
 
+Batches = Iterable[pa.RecordBatch]
+
 # What a task can tell about a fragment from its own texts: it is the first with its anchor, and the only
 # kind or not; it is the first of another kind with that anchor; or it occurred before.
 _ONLY_KIND, _FIRST_KIND, _OTHER_KIND, _REPEAT = range(4)
@@ -79,26 +80,29 @@ def _per_document(runs: DataFrame) -> DataFrame:
 def _shared_fragments(texts: DataFrame, window: int) -> DataFrame:
     """The fragments that occurred before (`is_repeat`), or that share their anchor with a different one.
 
-    A chunk of text sends each anchor once, so even one that is in every document makes a small group.
+    As in a partial aggregate, a task sends each anchor once, so even one in every document makes a small group.
     """
     schema = "anchor long, fragment long, key long, start int, count int, kind byte"
+    fragments = texts.mapInArrow(lambda batches: _combine_fragments(_fragments(batches, window)), schema)
     same_anchor = Window.partitionBy("anchor").orderBy("fragment", "key", "start")
-    fragments = texts.mapInArrow(partial(_fragments, window), schema).withColumns(
+    before, after = (neighbour("fragment").over(same_anchor) for neighbour in (F.lag, F.lead))
+    fragments = fragments.withColumns(
         {
-            "is_repeat": (F.col("kind") == _REPEAT) | F.lag("fragment").over(same_anchor).eqNullSafe(F.col("fragment")),
-            "is_alone": F.lag("kind").over(same_anchor).isNull() & F.lead("kind").over(same_anchor).isNull(),
+            "is_repeat": (F.col("kind") == _REPEAT) | before.eqNullSafe(F.col("fragment")),
+            "is_new": (F.col("kind") == _ONLY_KIND) & before.isNull() & after.isNull(),
         }
     )
     whole = same_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     varied = (F.max("kind").over(whole) > _ONLY_KIND) | (F.min("fragment").over(whole) < F.max("fragment").over(whole))
-    shared = fragments.where(~F.col("is_alone") | (F.col("kind") > _ONLY_KIND)).withColumn("varied", varied)
+    shared = fragments.where("NOT is_new").withColumn("varied", varied)
     return shared.where("is_repeat OR varied").select("key", "start", "count", "is_repeat")
 
 
 def _repeated_windows(texts: DataFrame, fragments: DataFrame, window: int) -> DataFrame:
     """The windows of these fragments that also start earlier in one of them."""
     schema = "hash long, check long, key long, start int, count int, is_repeat boolean"
-    windows = texts.join(_per_document(fragments), "key").mapInArrow(partial(_windows, window), schema)
+    wanted = texts.join(_per_document(fragments), "key")
+    windows = wanted.mapInArrow(lambda batches: _combine_windows(_windows(batches, window)), schema)
     turn = F.row_number().over(Window.partitionBy("hash", "check").orderBy("key", "start"))
     return windows.withColumn("turn", turn).where("is_repeat OR turn > 1").select("key", "start", "count")
 
@@ -175,9 +179,8 @@ def anchor_contexts(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndar
     return low[anchor], high[anchor]
 
 
-def _fragments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fragments(batches: Batches, window: int) -> Batches:
     for chunk in text_chunks(batches):
-        chunk = chunk.sort_by("key")
         words = Words(chunk["text"])
         doc, start = expand(np.maximum(words.counts - window + 1, 0))
         if not len(doc):
@@ -186,51 +189,67 @@ def _fragments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         low, high = (edge[at] for edge in anchor_contexts(hashes, window))
         first = np.flatnonzero(changes(low, high))
         count, prints = np.diff(first, append=len(at)), Fingerprints(hashes)
-        key, start, at = chunk["key"].to_numpy()[doc[first]], start[first], at[first]
-        anchor, fragment = prints.of(low[first], high[first]), prints.of(at, at + count + window - 1)
-
-        order = np.lexsort((fragment, anchor))
-        new_anchor, new_fragment = changes(anchor[order]), changes(anchor[order], fragment[order])
+        yield pa.record_batch(
+            {
+                "anchor": prints.of(low[first], high[first]).view(np.int64),
+                "fragment": prints.of(at[first], at[first] + count + window - 1).view(np.int64),
+                "key": chunk["key"].take(doc[first]),
+                "start": start[first].astype(np.int32),
+                "count": count.astype(np.int32),
+            }
+        )
+
+
+def _combine_fragments(fragments: Batches) -> Batches:
+    """Add each fragment's `kind`. Only the first with an anchor keeps it; the others are scattered."""
+    for rows, order in _ordered(fragments, "anchor", "fragment"):
+        anchor, fragment = rows["anchor"][order], rows["fragment"][order]
+        new_anchor, new_fragment = changes(anchor), changes(anchor, fragment)
+        kinds_of_anchor = np.add.reduceat(new_fragment, np.flatnonzero(new_anchor))
         kind = np.empty(len(order), np.int8)
         kind[order] = np.where(new_fragment, _OTHER_KIND, _REPEAT)
-        kinds = np.add.reduceat(new_fragment, np.flatnonzero(new_anchor))
-        kind[order[new_anchor]] = np.where(kinds > 1, _FIRST_KIND, _ONLY_KIND)
-        settled = kind > _FIRST_KIND
-        anchor[settled], fragment[kind == _REPEAT] = _scattered(key[settled], start[settled]), 0
-        yield _runs({"anchor": anchor, "fragment": fragment}, key, start, count, kind=kind)
+        kind[order[new_anchor]] = np.where(kinds_of_anchor > 1, _FIRST_KIND, _ONLY_KIND)
+        anchor = np.where(kind > _FIRST_KIND, _scattered(rows), rows["anchor"])
+        yield pa.record_batch(rows | {"anchor": anchor, "fragment": rows["fragment"] * (kind != _REPEAT), "kind": kind})
 
 
-def _windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Batches, window: int) -> Batches:
     for chunk in text_chunks(batches):
-        chunk = chunk.sort_by("key")
         words = Words(chunk["text"])
         doc, start, count = _flat_runs(chunk["runs"])
         run, step = expand(count)
-        at, hashes = np.sort((words.bounds[doc] + start)[run] + step), words.hashes()
-        first, second = Fingerprints(hashes).of(at, at + window), Fingerprints(hashes, _SECOND_BASE).of(at, at + window)
-        order = np.lexsort((second, first))
-        is_repeat = np.empty(len(at), np.bool_)
-        is_repeat[order] = ~changes(first[order], second[order])
-
-        # Repeats within the chunk need no partner elsewhere, and neighbouring ones travel as one run.
-        sent = np.flatnonzero(~is_repeat | changes(is_repeat, at - np.arange(len(at))))
-        count = np.diff(sent, append=len(at))
-        at, first, second, is_repeat = (column[sent] for column in (at, first, second, is_repeat))
-        doc = np.searchsorted(words.bounds, at, "right") - 1
-        key, start = chunk["key"].to_numpy()[doc], at - words.bounds[doc]
-        first[is_repeat], second[is_repeat] = _scattered(key[is_repeat], start[is_repeat]), 0
-        yield _runs({"hash": first, "check": second}, key, start, count, is_repeat=is_repeat)
-
-
-def _scattered(key: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """A shuffle key of its own for a row that is already decided."""
-    return mix(key.view(np.uint64) * GOLDEN + start.view(np.uint64))
-
-
-def _runs(hashes: dict, key: np.ndarray, start: np.ndarray, count: np.ndarray, **rest: np.ndarray) -> pa.RecordBatch:
-    signed = {name: values.view(np.int64) for name, values in hashes.items()}
-    places = {"key": key, "start": start.astype(np.int32), "count": count.astype(np.int32)}
-    return pa.record_batch(signed | places | rest)
+        hashes, at = words.hashes(), (words.bounds[doc] + start)[run] + step
+        yield pa.record_batch(
+            {
+                "hash": Fingerprints(hashes).of(at, at + window).view(np.int64),
+                "check": Fingerprints(hashes, _SECOND_BASE).of(at, at + window).view(np.int64),
+                "key": chunk["key"].take(doc[run]),
+                "start": (start[run] + step).astype(np.int32),
+            }
+        )
+
+
+def _combine_windows(windows: Batches) -> Batches:
+    """Mark the windows that repeat within the task. They are scattered, and neighbouring ones travel as one run."""
+    for rows, order in _ordered(windows, "hash", "check"):
+        is_repeat = np.empty(len(order), np.bool_)
+        is_repeat[order] = ~changes(rows["hash"][order], rows["check"][order])
+        sent = np.flatnonzero(~is_repeat | changes(is_repeat, rows["key"], rows["start"] - np.arange(len(order))))
+        rows |= {"hash": np.where(is_repeat, _scattered(rows), rows["hash"]), "check": rows["check"] * ~is_repeat}
+        runs = {"count": np.diff(sent, append=len(order)).astype(np.int32), "is_repeat": is_repeat[sent]}
+        yield pa.record_batch({name: column[sent] for name, column in rows.items()} | runs)
+
+
+def _ordered(batches: Batches, *hashes: str) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
+    """The columns of as many rows as a task can hold, and their order by the hashes and then from the earliest."""
+    for table in in_chunks(batches, CHUNK_ROWS):
+        rows = {name: table[name].to_numpy() for name in table.column_names}
+        yield rows, np.lexsort([rows[name] for name in reversed([*hashes, "key", "start"])])
+
+
+def _scattered(rows: dict[str, np.ndarray]) -> np.ndarray:
+    """A shuffle key of its own for each row, for those that need no partner from elsewhere."""
+    return mix(rows["key"].view(np.uint64) * GOLDEN + rows["start"].astype(np.uint64)).view(np.int64)
 
 
 def _flat_runs(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
