@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ _PLAIN = r"[\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?!'"()\p{Pd}\p{Pi}\p{Pf}""")
 _CLASSES = len(_MARKED_CLASSES) + 3
 
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_VERDICTS = ("base_failed", "kept", "char_distance", "word_distance")
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -48,65 +54,49 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
     Adds `n_words`, `word_chars`, `n_symbols` (of `#*$%&|<>`), `n_dup_lines` (lines with a word that equal
     an earlier one), `n_repeat_words` (words in a triple that occurs twice), `base_failed` (too short or
     too repetitive), `kept`, `char_distance` and `word_distance`. `references` is a stored result of
-    `language_references`; by default they are learned from `docs`.
+    `language_references` under the same rules; by default they are learned from `docs`.
 
     A null or empty text has no words and fails. A document whose `lang` is null or has no reference is
     held to the characters of the whole corpus and has no word distance. A distance that cannot be
     measured is null and rejects nothing. Repeated rows get the same verdict.
     """
-    rows, verdicts = _judged(docs, rules, references)
-    return unboxed(rows, **verdicts)
+    return unboxed(_judged(docs, rules, references), **{name: name for name in (*_MEASURES, *_VERDICTS)})
 
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), references: DataFrame | None = None) -> DataFrame:
     """The documents that `apply_quality_rules` keeps, unchanged."""
-    rows, verdicts = _judged(docs, rules, references)
-    return unboxed(rows.where(verdicts["kept"]))
+    return unboxed(_judged(docs, rules, references).where("kept"))
 
 
-def _judged(docs: DataFrame, rules: Rules, references: DataFrame | None) -> tuple[DataFrame, dict[str, Column]]:
+def _judged(docs: DataFrame, rules: Rules, references: DataFrame | None) -> DataFrame:
     references = materialize(language_references(docs, rules)) if references is None else references
     whole_corpus = references.where("lang IS NULL").select(F.first("char_shares")).scalar()
-    rows = attach(_texts(docs), references.where("lang IS NOT NULL"), ["lang"])
-    rows = rows.withColumn("char_shares", F.coalesce("char_shares", whole_corpus))
-    rows = _once(_with_words(rows), tokens=F.when(F.col("common").isNotNull(), _tokens()), lines=_lines_with_words())
+    rows = _with_words(attach(_texts(docs), references.where("lang IS NOT NULL"), ["lang"]))
     rows = _once(
-        rows,
-        triples=_sorted_triples(F.col("words")),
+        _with_repeat_words(rows),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)),
+        char_shares=F.coalesce("char_shares", whole_corpus),
         char_counts=_char_counts(),
-        common_tokens=F.filter("tokens", lambda token: F.array_contains("common", token)),
-    )
-    word_counts = F.array_append(
-        F.transform("common", lambda word: F.size("common_tokens") - F.size(F.array_remove("common_tokens", word))),
-        F.size("tokens") - F.size("common_tokens"),
+        word_counts=_word_counts(rules.common_words),
     )
+    n_words = F.col("n_words")
+    word_counts = F.array_append("word_counts", n_words - _sum("word_counts").cast("long"))
     rows = _once(
         rows,
-        n_repeat_words=_repeat_words(F.col("triples")),
-        n_tokens=F.size("tokens"),
+        n_symbols=_count_marked(r"#*$%&|<>"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
         char_distance=js_distance(F.col("char_counts"), F.col("n_chars"), F.col("char_shares")),
-        word_distance=js_distance(word_counts, F.size("tokens"), F.col("word_shares")),
+        word_distance=js_distance(word_counts, n_words, F.col("word_shares")),
     )
 
     def within(distance: str, limit: float, bins: int, sample: str) -> Column:
         chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), sample)
         return F.coalesce(F.col(distance) <= F.sqrt(limit**2 + rules.noise * chance), F.lit(True))
 
-    n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    return rows, dict(
-        n_words=n_words,
-        word_chars="word_chars",
-        n_symbols=_count_marked(r"#*$%&|<>"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_repeat_words="n_repeat_words",
-        base_failed=base_failed,
-        kept=~base_failed
-        & within("char_distance", rules.max_char_distance, _CLASSES, "n_chars")
-        & within("word_distance", rules.max_word_distance, rules.common_words + 1, "n_tokens"),
-        char_distance="char_distance",
-        word_distance="word_distance",
-    )
+    usual_chars = within("char_distance", rules.max_char_distance, _CLASSES, "n_chars")
+    usual_words = within("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
+    return rows.withColumn("kept", ~F.col("base_failed") & usual_chars & usual_words)
 
 
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -134,13 +124,13 @@ def _char_references(texts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _word_references(texts: DataFrame, size: int) -> DataFrame:
-    # The empty word counts all tokens of its language, and so ranks first.
+    # The empty word counts all words of its language, and so ranks first.
     counts = (
-        _once(texts.where("lang IS NOT NULL"), tokens=_tokens())
-        .select("lang", F.size("tokens").alias("n_tokens"), F.array_prepend("tokens", "").alias("entries"))
-        .select("lang", "n_tokens", F.explode_outer("entries").alias("word"))
+        _once(texts.where("lang IS NOT NULL"), words=_words())
+        .select("lang", F.size("words").alias("n_words"), F.array_prepend("words", "").alias("entries"))
+        .select("lang", "n_words", F.explode_outer("entries").alias("word"))
         .groupBy("lang", "word")
-        .agg(F.sum(F.when(F.col("word") == "", F.col("n_tokens")).otherwise(1)).alias("uses"))
+        .agg(F.sum(F.when(F.col("word") == "", F.col("n_words")).otherwise(1)).alias("uses"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     ranked = counts.withColumn("place", place).where(F.col("place") <= size + 1)
@@ -163,8 +153,12 @@ def js_distance(counts: Column, total: Column, shares: Column) -> Column:
 
 
 def _once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns that are computed once per row. The optimizer would copy a plain alias into lambdas and filters."""
-    return rows.select("*", F.inline_outer(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+    """Add columns that are computed once per row, in generated code.
+
+    The optimizer would copy a plain alias into every lambda and filter that uses it, but it leaves one
+    that depends on the partition where it is.
+    """
+    return rows.withColumns({name: F.when(F.spark_partition_id() >= 0, value) for name, value in values.items()})
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -173,18 +167,21 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _with_words(rows: DataFrame) -> DataFrame:
     """Add the words and their counts, and `marked`, the few characters that are neither space nor small letters."""
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    rows = _once(rows, words=words, marked=F.regexp_replace("text", _PLAIN, ""))
+    # Most letters are ASCII, which a far simpler pattern takes out first.
+    marked = F.regexp_replace(F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""), _PLAIN, "")
+    rows = _once(rows, words=_words(), marked=marked)
     sizes = {"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_chars": F.length("text")}
     return _once(rows, **{name: size.cast("long") for name, size in sizes.items()})
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)
+def _words() -> Column:
+    return F.array_remove(F.split("text", r"\s"), "")
 
 
-def _lines_with_words() -> Column:
-    return F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
+def _word_counts(size: int) -> Column:
+    """How often each of the up to `size` common words occurs."""
+    others = (F.array_size(F.array_remove("words", F.get("common", index))) for index in range(size))
+    return F.slice(F.array(*(F.col("n_words") - count for count in others)), 1, F.array_size("common"))
 
 
 def _count_marked(characters: str) -> Column:
@@ -197,23 +194,23 @@ def _char_counts() -> Column:
     return F.array(spaces, letters, *map(_count_marked, _MARKED_CLASSES), rest)
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Each three consecutive words with their position, equal ones side by side."""
-    count = F.size(words) - 2
-    shifted = [F.slice(words, start, count).alias(f"word{start}") for start in (1, 2, 3)]
-    return F.when(count > 0, F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at"))))
-
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add `n_repeat_words`. Sorting a text's word triples with their positions puts equal ones side by side."""
+    count, names = F.size("words") - 2, ("word1", "word2", "word3")
+    shifted = [F.slice("words", start, count).alias(name) for start, name in enumerate(names, 1)]
+    triples = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
+    rows = _once(rows, triples=F.when(count > 1, triples))
+    rows = _once(rows, **{name: F.col(f"triples.{name}") for name in (*names, "at")})
 
-def _repeat_words(triples: Column) -> Column:
-    def same(one: Column, other: Column) -> Column:
-        return (one.word3 == other.word3) & (one.word2 == other.word2) & (one.word1 == other.word1)
+    def follows_its_twin(index: Column) -> Column:
+        return reduce(and_, (F.col(name)[index] == F.col(name)[index - 1] for name in reversed(names)))
 
-    def has_twin(triple: Column, index: Column) -> Column:
-        return same(triple, F.get(triples, index - 1)) | same(triple, F.get(triples, index + 1))
+    def words_of_both(index: Column) -> Column:
+        return F.array(*(F.col("at")[index - back] + step for back in (0, 1) for step in range(len(names))))
 
-    repeated = F.filter(triples, has_twin)
-    covered = F.flatten(F.transform(repeated, lambda triple: F.array(triple.at, triple.at + 1, triple.at + 2)))
-    return F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)).cast("long")
+    twins = F.filter(F.sequence(F.lit(1), F.array_size("at") - 1), follows_its_twin)
+    covered = F.array_distinct(F.flatten(F.transform(twins, words_of_both)))
+    return _once(rows, n_repeat_words=F.coalesce(F.array_size(covered), F.lit(0)).cast("long"))
 
 
 def _sum(values: Column | str) -> Column:
