@@ -51,7 +51,9 @@ def test_distances_to_a_stored_reference(spark):
     assert (
         english.common, english.word_shares, english.char_shares
     ) == (["a", "b"], [0.5, 0.25, 0.25], [0.5, 0.5, 0, 0, 0, 0])
-    result = apply_quality_rules(frame(spark, documents(["c b a a ", "a", "123"])), rules, references)
+    result = apply_quality_rules(frame(spark, documents(["c b a a ", "a", "123", None])), rules, references)
     one_of_two_halves = math.sqrt(1.5 - 0.75 * math.log2(3))
+    only_the_last_quarter = math.sqrt(0.125 + 0.625 * math.log2(1.6))
     distances = rows_of(result.orderBy("doc_id").select("char_distance", "word_distance"))
-    assert distances == [(0, 0), pytest.approx((one_of_two_halves, one_of_two_halves)), (1, None)]
+    expected = [(0, 0), (one_of_two_halves, one_of_two_halves), (1, only_the_last_quarter), (None, None)]
+    assert distances == list(map(pytest.approx, expected))
