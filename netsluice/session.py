@@ -24,8 +24,6 @@ _PREFERRED = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A Python worker holds several batches at once, and 10,000 long texts make a large one.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-    # Jobs of many steps would otherwise keep the shuffle files of all of them on disk.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Streaming state may outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +57,26 @@ class Workspace:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back."""
         spark, path = rows.sparkSession, f"{self._root.path}/{self._name}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
         self._root.remove_at_exit(self._name)
         return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have a query delete its shuffle files when it ends, or a job of many steps would keep those of all of them.
+
+    This is not set for the whole session, where a second action on one DataFrame would find its files gone.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as restore:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, "true")
+            restore.callback(spark.conf.unset, key)
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost pieces are recomputed from lineage."""

@@ -52,5 +52,5 @@ def test_plan_matches_its_sql(runs, name):
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_runs_on_empty_tables(empty_runs, name):
-    fixed_rows = {"flow_count": 1, "forecast_hourly_bytes": 48, "ingest_restart_resume": 4}
+    fixed_rows = {"resume_after_backlog": 12, "flow_count": 1, "forecast_hourly_bytes": 48, "ingest_restart_resume": 4}
     assert len(empty_runs[name].result()) == fixed_rows.get(name, 0)

@@ -82,7 +82,7 @@ def test_equal_rows_of_a_hot_key_are_spread_evenly(spark):
 
 
 def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark):
-    rows = spark.range(400_000, numPartitions=1).withColumn("key", F.lit(1))
+    rows = spark.range(400_000, numPartitions=1).withColumn("key", F.col("id") % 1)
     shares = skew.spread_rows(rows, skew.hot_keys(rows, ["key"]), ["key"]).groupBy(skew.SALT).count()
     assert shares.select(F.max("count")).first()[0] <= 1.05 * skew.ROWS_PER_SHARE
 
