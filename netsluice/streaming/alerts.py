@@ -109,11 +109,13 @@ def stream_queue_episodes(
     """Keep one row in `QUEUE_EPISODES` per overload of a sink queue, from firing to resolution.
 
     A late reading may extend or split an episode, so the readings are stored too. A batch works
-    out anew only the episodes that were not yet resolved at each sink's oldest new reading.
+    out anew only the episodes that were not yet resolved at each sink's oldest new reading. One that
+    merely goes on is extended without reading its past again.
     """
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        oldest_new = batch.groupBy("instance_name").agg(F.min("ts").alias("since"))
+        all_high = (F.min("sample_value") > threshold).alias("all_high")
+        oldest_new = batch.groupBy("instance_name").agg(F.min("ts").alias("since"), all_high)
         with cached(batch), cached(oldest_new):
             _update_episodes(store, batch, oldest_new, threshold, receipt)
 
@@ -132,18 +134,34 @@ def _update_episodes(
     parts = store.parts_holding(QUEUE_EPISODES, parts, resolved_at.isNull() | (resolved_at >= oldest))
     episodes = lookup(store.read_parts(QUEUE_EPISODES, parts), oldest_new, sink)
     reopened = F.isnotnull("since") & (resolved_at.isNull() | (resolved_at >= F.col("since")))
+    goes_on = resolved_at.isNull() & (F.col("fired_at") <= F.col("since")) & F.col("all_high")
 
-    restarts = oldest_new.union(episodes.where(reopened).select(*sink, "fired_at"))
+    restarts = oldest_new.drop("all_high").union(episodes.where(reopened & ~goes_on).select(*sink, "fired_at"))
     with cached(restarts.groupBy(*sink).agg(F.min("since").alias("since"))) as restart:
         recent = store.scan(QUEUE_READINGS, start=_earliest(restart) if parts else oldest)
         earlier = lookup(recent.drop("day"), restart, sink, "left_semi", condition=F.col("ts") >= F.col("since"))
         current = overload_episodes(earlier.unionByName(arrived), threshold)
-        settled = episodes.where(~reopened).drop("since")
-        # Settled episodes get a part of their own, which the next batch then has no reason to rewrite.
-        is_past = F.coalesce(resolved_at < oldest, F.lit(False))
-        pieces = [settled.where(~is_past).unionByName(current), *([settled.where(is_past)] if parts else [])]
-        additions = {QUEUE_READINGS: arrived, QUEUE_EPISODES: pieces}
-        store.commit(additions, retire=parts, receipt=receipt)
+        pieces = [current]
+        if parts:
+            # Settled episodes get a part of their own, which the next batch then has no reason to rewrite.
+            settled = episodes.where(~reopened).select(*current.columns)
+            is_past = F.coalesce(resolved_at < oldest, F.lit(False))
+            current = _continued(current, episodes.where(goes_on), earlier)
+            pieces = [settled.where(is_past), settled.where(~is_past).union(current)]
+        store.commit({QUEUE_READINGS: arrived, QUEUE_EPISODES: pieces}, retire=parts, receipt=receipt)
+
+
+def _continued(current: DataFrame, going_on: DataFrame, counted_again: DataFrame) -> DataFrame:
+    """Merge each stored episode that goes on into the one that its sink's latest readings make."""
+    overlap = counted_again.distinct().groupBy("instance_name").count()
+    before = going_on.join(overlap, "instance_name", "left").select("instance_name", F.struct("*").alias("old"))
+    return current.join(before, "instance_name", "left").selectExpr(
+        "instance_name",
+        "coalesce(old.fired_at, fired_at) AS fired_at",
+        "resolved_at",
+        "readings + coalesce(old.readings, 0) - coalesce(old.count, 0) AS readings",
+        "greatest(old.peak_size, peak_size) AS peak_size",
+    )
 
 
 def _earliest(rows: DataFrame) -> datetime | None:

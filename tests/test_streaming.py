@@ -124,6 +124,7 @@ def test_late_readings_resolve_split_and_extend_episodes(feed, store, as_if_larg
     eve = "2026-09-29 23:59"
     assert episodes_after({eve: 60_000, "00:02": 60_000}) == [(at(eve), None, 2)]
     assert episodes_after({"00:03": 0}, sink="another") == [(at(eve), None, 2)]
+    assert episodes_after({"00:02": 60_000}) == [(at(eve), None, 2)]
     assert episodes_after({"00:05": 0}) == [(at(eve), at("00:05"), 2)]
     assert episodes_after({"00:00": 50_000}) == [(at(eve), at("00:00"), 1), (at("00:02"), at("00:05"), 1)]
     assert episodes_after({"00:01": 70_000}) == [(at(eve), at("00:00"), 1), (at("00:01"), at("00:05"), 2)]
@@ -201,7 +202,10 @@ def test_flood_alerts_ask_the_scan_only_for_the_touched_targets(spark, store, ca
     ) == 190 and "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
 
 
-def test_settled_episodes_are_not_rewritten_while_another_is_open(spark, tmp_path):
+def test_the_past_is_neither_read_nor_written_again_while_an_episode_is_open(spark, tmp_path, monkeypatch):
+    starts, scan = [], Store.scan
+    monkeypatch.setattr(Store, "scan", lambda *args, start=None: starts.append(start) or scan(*args, start))
+
     def reading(seconds, sink, size):
         return (at("00:10") + timedelta(seconds=seconds), "sink_queue_size", sink, "", float(size))
 
@@ -216,7 +220,9 @@ def test_settled_episodes_are_not_rewritten_while_another_is_open(spark, tmp_pat
     ]
     written, store = run_batches(spark, tmp_path, alerts.stream_queue_episodes, "metric_samples", batches)
     assert max(written[5:]) <= max(written[:5])
-    assert store.scan(alerts.QUEUE_EPISODES).count() == 11
+    assert starts[-1] == min(row[0] for row in batches[-1])
+    episodes = store.scan(alerts.QUEUE_EPISODES).select("instance_name", "readings")
+    assert_same_rows(episodes, [("stuck", 10)] + [("busy", 1)] * 10)
 
 
 def test_a_long_run_leaves_a_bounded_number_of_files(spark, tmp_path, monkeypatch):
