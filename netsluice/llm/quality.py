@@ -8,6 +8,7 @@ work stays inside a document's own row, so no text is shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -54,7 +55,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
     Adds `n_words`, `word_chars`, `n_symbols` (of `#*$%&|<>`), `n_dup_lines` (lines with a word that equal
     an earlier one), `n_repeat_words` (words in a triple that occurs twice), `base_failed` (too short or
     too repetitive), `kept`, `char_distance` and `word_distance`. `references` is a stored result of
-    `language_references` under the same rules; by default they are learned from `docs`.
+    `language_references`; by default they are learned from `docs`.
 
     A null or empty text has no words and fails. A document whose `lang` is null or has no reference is
     held to the characters of the whole corpus and has no word distance. A distance that cannot be
@@ -77,7 +78,7 @@ def _judged(docs: DataFrame, rules: Rules, references: DataFrame | None) -> Data
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)),
         char_shares=F.coalesce("char_shares", whole_corpus),
         char_counts=_char_counts(),
-        word_counts=_word_counts(rules.common_words),
+        word_counts=F.transform("common", lambda word: _occurrences(F.col("word1"), word)),
     )
     n_words = F.col("n_words")
     word_counts = F.array_append("word_counts", n_words - _sum("word_counts").cast("long"))
@@ -178,10 +179,17 @@ def _words() -> Column:
     return F.array_remove(F.split("text", r"\s"), "")
 
 
-def _word_counts(size: int) -> Column:
-    """How often each of the up to `size` common words occurs."""
-    others = (F.array_size(F.array_remove("words", F.get("common", index))) for index in range(size))
-    return F.slice(F.array(*(F.col("n_words") - count for count in others)), 1, F.array_size("common"))
+def _occurrences(in_order: Column, value: Column) -> Column:
+    """How often a value occurs in a sorted array, by two binary searches."""
+
+    def leading(holds: Callable[[Column], Column]) -> Column:
+        def halve(count: Column, power: Column) -> Column:
+            further = count + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(holds(F.get(in_order, further - 1)), further).otherwise(count)
+
+        return F.aggregate(F.sequence(F.length(F.bin(F.array_size(in_order))) - 1, F.lit(0)), F.lit(0), halve)
+
+    return leading(lambda other: other <= value) - leading(lambda other: other < value)
 
 
 def _count_marked(characters: str) -> Column:
@@ -195,20 +203,20 @@ def _char_counts() -> Column:
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Add `n_repeat_words`. Sorting a text's word triples with their positions puts equal ones side by side."""
-    count, names = F.size("words") - 2, ("word1", "word2", "word3")
+    """Add `n_repeat_words`, and the sorted words as `word1`. Sorting word triples puts equal ones side by side."""
+    count, names = F.size("words"), ("word1", "word2", "word3")
     shifted = [F.slice("words", start, count).alias(name) for start, name in enumerate(names, 1)]
     triples = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at")))
-    rows = _once(rows, triples=F.when(count > 1, triples))
+    rows = _once(rows, triples=F.when(count > 0, triples))
     rows = _once(rows, **{name: F.col(f"triples.{name}") for name in (*names, "at")})
 
     def follows_its_twin(index: Column) -> Column:
-        return reduce(and_, (F.col(name)[index] == F.col(name)[index - 1] for name in reversed(names)))
+        return reduce(and_, (F.get(name, index) == F.get(name, index - 1) for name in reversed(names)))
 
     def words_of_both(index: Column) -> Column:
         return F.array(*(F.col("at")[index - back] + step for back in (0, 1) for step in range(len(names))))
 
-    twins = F.filter(F.sequence(F.lit(1), F.array_size("at") - 1), follows_its_twin)
+    twins = F.filter(F.sequence(F.lit(1), F.array_size("at")), follows_its_twin)
     covered = F.array_distinct(F.flatten(F.transform(twins, words_of_both)))
     return _once(rows, n_repeat_words=F.coalesce(F.array_size(covered), F.lit(0)).cast("long"))
 
