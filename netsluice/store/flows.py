@@ -107,11 +107,11 @@ def store_messages(
     """
     prefix, named = "" if consumer is None else f"{consumer}@", {"consumer": F.lit(consumer).cast(TEXT)}
     with ExitStack() as caches:
-        lanes, loads = _survey(caches.enter_context(cached(checked)))
+        lanes, loads = _measure(caches.enter_context(cached(checked)))
         marks, highest = {prefix + own.lane: own.last for own in lanes}, store.snapshot().marks
         if any(own.first <= highest.get(prefix + own.lane, own.first - 1) for own in lanes):
             checked = caches.enter_context(cached(_unseen(store, checked, lanes, consumer)))
-            _, loads = _survey(checked)
+            _, loads = _measure(checked)
         if loads:
             additions = {CONSUMED: position_bitmaps(checked).withColumns(named)}
             if valid := [load for load in loads if load.valid]:
@@ -169,7 +169,7 @@ def _lane_extent() -> list[Column]:
     return [F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"), days]
 
 
-def _survey(checked: DataFrame) -> tuple[list[Row], list[Row]]:
+def _measure(checked: DataFrame) -> tuple[list[Row], list[Row]]:
     """From one pass: the offsets and days of each lane, and each task's load of valid and of invalid messages."""
     facts = checked.withColumns({"lane": lane(), "task": F.spark_partition_id(), "valid": F.isnull("reject_reason")})
     time = F.when(F.isnull("reject_reason"), F.col("parsed_ts")).otherwise(F.col("broker_ts"))
