@@ -8,7 +8,7 @@ once, and their exact overlap decides which are linked.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -81,7 +81,8 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, tile: int) -
         # Exact copies go on as one node, named by the first of them.
         totals = [F.min("key").alias("node"), F.min("id").alias("id"), F.count("*").alias("copies")]
         bags = work.table(signed.groupBy("bag", "signature", "sketch").agg(*totals))
-        members = rejoined(texts.drop("id"), _neighbourhoods(bags, threshold, tile, work), "inner")
+        buckets = _buckets(bags, partial(_too_original, texts, shingle_words, threshold), threshold, tile, work)
+        members = rejoined(texts.drop("id"), _neighbourhoods(bags, buckets, threshold, tile, work), "inner")
         members = work.table(members.withColumnRenamed("key", "node"))
         links = link_members(members, partial(_Bags, shingle_words, threshold), work, tile, text_load())
         groups = _groups_of_bags(bags, component_labels(links, work), work)
@@ -89,10 +90,10 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, tile: int) -
     return rejoined(rows, grouped).withColumn("kept", F.coalesce("first", "key") == F.col("key"))
 
 
-def _neighbourhoods(bags: DataFrame, threshold: float, tile: int, work: Workspace) -> DataFrame:
+def _neighbourhoods(bags: DataFrame, buckets: DataFrame, threshold: float, tile: int, work: Workspace) -> DataFrame:
     """The `key` and `sketch` of each bag with a likely partner, and a `group` for all that it is connected to."""
     sketches = bags.select("node", "sketch")
-    members = work.table(_buckets(bags, threshold, tile, work).join(sketches, "node"))
+    members = work.table(buckets.join(sketches, "node"))
     labels = component_labels(link_members(members, partial(_Sketches, threshold), work, tile), work)
     return work.table(labels.join(sketches, "node").toDF("key", "group", "sketch"))
 
@@ -178,24 +179,45 @@ def _bands(bags: DataFrame, width: int) -> DataFrame:
     return bands.select("node", F.xxhash64("band", values).alias("group"))
 
 
-def _buckets(bags: DataFrame, threshold: float, tile: int, work: Workspace) -> DataFrame:
+def _buckets(
+    bags: DataFrame, too_original: Callable[[DataFrame], DataFrame], threshold: float, tile: int, work: Workspace
+) -> DataFrame:
     """The `group`s in which each `node` meets its candidates.
 
-    A passage that many documents share crowds them into the same bands. Those documents meet instead by
-    their rarest single values: two signatures that agree enough have one of them in common.
+    A passage that many documents share crowds them into the same bands. Those that are `too_original`
+    to have a partner in the crowd leave it. The others meet instead by their rarest single values: two
+    signatures that agree enough have one of them in common.
     """
     widths = [width for width in range(1, 33) if (1 - threshold**width) ** (SIGNATURE_SIZE // width) <= _MISS_RATE]
     banded = _shared(_bands(bags, max(widths, default=1)), work)
     crowded = banded.where(F.col("members") > tile)
     buckets = banded.where(F.col("members") <= tile)
     if not crowded.isEmpty():
-        values = _shared(_bands(bags.join(crowded, "node", "semi"), 1), work)
+        crowd = work.table(crowded.select(F.col("node").alias("key")).distinct())
+        remaining = work.table(bags.join(crowd.join(too_original(crowd), "key", "anti").toDF("node"), "node"))
+        values = _shared(_bands(remaining, 1), work)
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "group"))
         rarest = values.withColumn("rank", rank).where(F.col("rank") >= _least_agreement(threshold))
         buckets = buckets.union(rarest.drop("rank"))
     return buckets.select(F.col("roster").alias("group"), "node").repartition("node").distinct()
 
 
+def _too_original(texts: DataFrame, shingle_words: int, threshold: float, crowd: DataFrame) -> DataFrame:
+    """The keys in a crowd of documents with so many shingles of their own that no other can reach the threshold."""
+
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            shingles, counts, bounds = shingle_bags(chunk["text"], shingle_words)
+            doc = expand(np.diff(bounds))[0]
+            share = counts / np.add.reduceat(counts, bounds[:-1])[doc]
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "key": chunk["key"].take(doc), "share": share})
+
+    shingles = rejoined(texts, crowd, "inner").mapInArrow(shares, "shingle long, key long, share double")
+    holders = [F.count("*").alias("docs"), F.min("key").alias("key"), F.min("share").alias("share")]
+    own = shingles.groupBy("shingle").agg(*holders).where("docs = 1").groupBy("key").agg(F.sum("share").alias("share"))
+    return own.where(F.round(F.col("share") + threshold, 9) > 1).select("key")
+
+
 def _shared(members: DataFrame, work: Workspace) -> DataFrame:
     """The members of groups of two or more, with their number and a `roster` that is equal for equal groups."""
     totals = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("roster")]

@@ -36,7 +36,6 @@ def test_changed_wording_is_reported_and_long_runs_of_notices_are_read_whole(spa
     changed = MIT_GRANT.replace("free of charge", "for a fee").replace("merge, ", "")
     many = f"{MIT_GRANT}\nAll rights reserved.\n" * 40
     one, other = find_licenses(frame(spark, documents([changed, many]))).orderBy("doc_id").collect()
-    assert [
-        (n.license, n.missing, n.added) for n in one.notices
-    ] == [("MIT", ["free of charge", "merge"], ["for a fee"])]
+    [notice] = one.notices
+    assert (notice.license, notice.missing, notice.added) == ("MIT", ["free of charge", "merge"], ["for a fee"])
     assert [(n.license, n.similarity) for n in other.notices] == [("MIT", 1), ("LicenseRef-Proprietary", 1)] * 40

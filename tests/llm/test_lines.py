@@ -47,9 +47,8 @@ def brute_force(rows):
             if line and group[line] in seen:
                 removed.append(number)
             seen.add(group.get(line))
-        yield doc_id, text and "\n".join(
-            line for at, line in enumerate(lines) if at not in removed
-        ), len(lines), removed
+        rest = "\n".join(line for at, line in enumerate(lines) if at not in removed)
+        yield doc_id, text and rest, len(lines), removed
 
 
 @pytest.mark.parametrize("tile", [1024, 1])

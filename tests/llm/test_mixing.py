@@ -14,9 +14,8 @@ def targets(sizes):
     weights = {name: (3, 1, 2)[at % 3] for at, name in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
     fixed = {}
     while True:
-        left, open_weights = 1.5 * sum(sizes.values()) - sum(fixed.values()), {
-            n: w for n, w in weights.items() if n not in fixed
-        }
+        left = 1.5 * sum(sizes.values()) - sum(fixed.values())
+        open_weights = {name: weight for name, weight in weights.items() if name not in fixed}
         shares = {name: left * weight / sum(open_weights.values()) for name, weight in open_weights.items()}
         if not (above := {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}):
             return fixed | shares

@@ -51,14 +51,15 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
 def test_no_link_is_lost_in_groups_too_large_for_one_task(spark):
     family = [edited(prose("family", 200), 1 + n % 6, n) for n in range(90)]
     sharing = [f"{prose('boilerplate', 150)} {edited(prose(n // 2, 40), 1, n)}" for n in range(80)]
-    rows = documents(family + sharing)
+    # Up to 25 words of its own leave a document close enough to the bare passage.
+    around_the_limit = [f"{prose('passage', 104)} {prose(f'own {n}', n)}" for n in [0, *range(15, 45)]]
+    rows = documents(family + sharing + around_the_limit)
     assert_same_rows(grouped(spark, rows, tile=6), brute_force(rows))
 
 
 @pytest.mark.parametrize(
-    ("ours", "theirs"), [
-        ([1] * 50, [1] * 40), ([1, 2, 3, 700], [3, 2, 1, 500]), ([5], [7]), ([1_000_000, 1], [300_000, 9])
-    ]
+    ("ours", "theirs"),
+    [([1] * 50, [1] * 40), ([1, 2, 3, 700], [3, 2, 1, 500]), ([5], [7]), ([1_000_000, 1], [300_000, 9])],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(ours, theirs):
     trials, agreed = 200, 0.0

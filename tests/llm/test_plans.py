@@ -52,17 +52,13 @@ def test_digests_of_spans_and_texts(spark, given_dir):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, given_dir):
-    result, good = plans.quality_rules(spark, given_dir).collect(), dict(
-        run_sql(given_dir, "SELECT doc_id, quality FROM labels")
-    )
-    assert_same_rows(
-        [row[:7] for row in result],
-        [measures(*row) for row in run_sql(given_dir, "SELECT doc_id, text FROM documents")],
-    )
+    result = plans.quality_rules(spark, given_dir).collect()
+    texts = run_sql(given_dir, "SELECT doc_id, text FROM documents")
+    assert_same_rows([row[:7] for row in result], [measures(*row) for row in texts])
+    good = dict(run_sql(given_dir, "SELECT doc_id, quality FROM labels"))
     for label, least in ((1, 0.99), (0, 0.85)):
-        assert np.mean(
-            [row.kept == label for row in result if good.get(row.doc_id) == label and not row.base_failed]
-        ) >= least
+        judged = [row for row in result if good.get(row.doc_id) == label and not row.base_failed]
+        assert np.mean([row.kept == label for row in judged]) >= least
 
 
 def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
@@ -75,9 +71,8 @@ def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
 
 def write_dataset(spark, folder, rows):
     frame(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame(
-        [(1, prose("item", 20))], "item_id long, text string"
-    ).write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

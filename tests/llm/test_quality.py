@@ -48,9 +48,8 @@ def test_distances_to_a_stored_reference(spark):
     rules = Rules(min_words=1, common_words=2, min_reference_docs=1)
     references = language_references(frame(spark, documents(["a a b c "])), rules)
     english = references.where("lang = 'en'").first()
-    assert (
-        english.common, english.word_shares, english.char_shares
-    ) == (["a", "b"], [0.5, 0.25, 0.25], [0.5, 0.5, 0, 0, 0, 0])
+    assert (english.common, english.word_shares) == (["a", "b"], [0.5, 0.25, 0.25])
+    assert english.char_shares == [0.5, 0.5, 0, 0, 0, 0]
     result = apply_quality_rules(frame(spark, documents(["c b a a ", "a", "123", None])), rules, references)
     one_of_two_halves = math.sqrt(1.5 - 0.75 * math.log2(3))
     only_the_last_quarter = math.sqrt(0.125 + 0.625 * math.log2(1.6))

@@ -31,9 +31,8 @@ def test_shards_are_balanced_and_only_large_groups_are_divided(spark):
     for own in by_shard.values():
         assert sorted(row[2] for row in own) == list(range(len(own)))
         assert abs(sum(size(row[0]) for row in own) - target) <= 501
-    assert [
-        text for text, own in grouped(result, lambda row: row[0]).items() if len({row[1] for row in own}) > 1
-    ] == ["hot" * 30]
+    divided = [text for text, own in grouped(result, lambda row: row[0]).items() if len({row[1] for row in own}) > 1]
+    assert divided == ["hot" * 30]
     assert_same_rows(assign_shards(frame(spark, rows[::-1], 5)).select("text", "shard", "slot", "doc_id"), result)
 
 
