@@ -112,9 +112,8 @@ def test_named_consumers_keep_their_own_progress_at_the_same_positions(data_root
     deliver(broker.path, messages[:100], MESSAGE)
     stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer="east").awaitTermination()
     deliver(broker.path, messages[100:], MESSAGE)
-    for query in [
-        stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer=name) for name in ("east", "west")
-    ]:
+    running = [stream_ingest(broker, store, flush_interval=UNTIL_DRAINED, consumer=name) for name in ("east", "west")]
+    for query in running:
         query.awaitTermination()
     upkeep.compact(store, CONSUMED)
     assert ingest_backlog(store, broker.read(["flows-avro"]), consumer="west") == 0

@@ -141,9 +141,8 @@ def test_separate_client_files_and_scram(tmp_path):
     options = Security(tls=True, username="sink", password="x", mechanism="SCRAM-SHA-512", **files).options()
     assert options["kafka.ssl.keystore.certificate.chain"] == "made-up cert"
     assert options["kafka.ssl.keystore.key"] == "made-up key"
-    assert options["kafka.sasl.mechanism"] == "SCRAM-SHA-512" and "ScramLoginModule" in options[
-        "kafka.sasl.jaas.config"
-    ]
+    assert options["kafka.sasl.mechanism"] == "SCRAM-SHA-512"
+    assert "ScramLoginModule" in options["kafka.sasl.jaas.config"]
     for wrong in (Security(tls=True, client_cert_file="alone.pem"), Security(mechanism="NONE")):
         with pytest.raises(ValueError):
             wrong.options()

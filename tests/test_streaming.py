@@ -197,9 +197,8 @@ def test_flood_alerts_ask_the_scan_only_for_the_touched_targets(spark, store, ca
     _, in_ranges, _ = alerts._extent(contacts.where("slot % 10 = 0 OR slot >= 900"))
     touched = store.scan(alerts.CONTACTS).where(in_ranges)
     touched.explain("formatted")
-    assert touched.count(
-        
-    ) == 190 and "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
+    assert "And(GreaterThanOrEqual(slot,10),LessThanOrEqual(slot,10))" in capsys.readouterr().out
+    assert touched.count() == 190
 
 
 def test_the_past_is_neither_read_nor_written_again_while_an_episode_is_open(spark, tmp_path, monkeypatch):
