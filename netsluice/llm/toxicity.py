@@ -174,13 +174,22 @@ def _discounted(counts: DataFrame) -> DataFrame:
 
 
 def _calibrate(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve through the labels, by Newton's method with a weak prior."""
-    inputs, weights = np.stack([ratios, np.ones(len(ratios))], axis=1), np.zeros(2)
+    """The slope and intercept of a logistic curve through the labels, by Newton's method with a weak prior.
+
+    Extreme ratios are clipped, so that a few wrong labels cannot flatten the curve.
+    """
+    inputs, weights = np.stack([ratios.clip(-1, 1), np.ones(len(ratios))], axis=1), np.zeros(2)
     prior, expected = np.diag([1e-3, 1e-1]), np.array([0.0, -2.0])
-    for _ in range(100):
+
+    def loss(tried: np.ndarray) -> float:
+        odds = inputs @ tried
+        return np.sum(np.logaddexp(0, odds) - labels * odds) + (tried - expected) @ prior @ (tried - expected) / 2
+
+    for _ in range(25):
         chance = _logistic(inputs @ weights)
         curvature = (inputs.T * chance * (1 - chance)) @ inputs + prior
-        weights -= np.linalg.solve(curvature, inputs.T @ (chance - labels) + prior @ (weights - expected)) / 2
+        step = np.linalg.solve(curvature, inputs.T @ (chance - labels) + prior @ (weights - expected))
+        weights = min((weights - step / 4**shortened for shortened in range(5)), key=loss)
     return float(weights[0]), float(weights[1])
 
 
