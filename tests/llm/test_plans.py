@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from netsluice.llm import plans
+from netsluice.llm.__main__ import main
 from tests.llm.corpora import documents, edited, frame, odd_rows, prose
 from tests.llm.test_credentials import certain_spans
 from tests.llm.test_quality import measures
@@ -69,6 +70,13 @@ def test_toxicity_is_recognized_in_held_out_documents(spark, data_root):
         assert np.mean([row.predicted == label for row in held_out if toxic.get(row.doc_id) == label]) >= least
 
 
+@pytest.mark.parametrize("report", ["license_scan", "line_dedup", "near_dedup", "source_mix"])
+def test_a_report_from_the_command_line_has_every_document_once(spark, data_root, tmp_path, report):
+    main([report, str(data_root / "sf0.001"), str(tmp_path / "report")], spark)
+    written = spark.read.parquet(str(tmp_path / "report")).select("doc_id")
+    assert_same_rows(written, run_sql(data_root / "sf0.001", "SELECT doc_id FROM documents"))
+
+
 def write_dataset(spark, folder, rows):
     frame(spark, rows).write.parquet(str(folder / "documents.parquet"))
     benchmark = spark.createDataFrame([(1, prose("item", 20))], "item_id long, text string")
