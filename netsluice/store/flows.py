@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,11 @@ def append_host_sketches(store: Store, flows: DataFrame, receipt: Receipt | None
 
 
 def store_messages(
-    store: Store, checked: DataFrame, receipt: Receipt | None = None, consumer: str | None = None
+    store: Store,
+    checked: DataFrame,
+    receipt: Receipt | None = None,
+    consumer: str | None = None,
+    now: datetime | None = None,
 ) -> int:
     """Store the valid records from `check_messages`, quarantine the other messages, and return how many were new.
 
@@ -115,7 +120,7 @@ def store_messages(
         if loads:
             additions = {CONSUMED: position_bitmaps(checked).withColumns(named)}
             if valid := [load for load in loads if load.valid]:
-                additions |= flow_additions(accepted(checked).withColumns(named))
+                additions |= flow_additions(stamp_ingest_time(accepted(checked), now).withColumns(named))
                 additions[FLOWS] = arrange_by_day(additions[FLOWS], FLOWS.day_of, valid)
             if invalid := [load for load in loads if not load.valid]:
                 additions[QUARANTINE] = arrange_by_day(rejected(checked).withColumns(named), QUARANTINE.day_of, invalid)

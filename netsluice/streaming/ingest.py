@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netsluice.functions.times import as_utc
 from netsluice.operators.messages import AVRO_TOPIC, check_messages
-from netsluice.operators.records import stamp_ingest_time
 from netsluice.sources.brokers import Broker
 from netsluice.store.flows import FLOW_TABLES, store_messages
 from netsluice.store.tables import Store
@@ -49,7 +48,7 @@ def stream_ingest(
         raise ValueError(f"a consumer's name has only letters, digits and any of ._- unlike {consumer!r}")
 
     def write(checked: DataFrame, receipt: Receipt) -> None:
-        count = store_messages(store, stamp_ingest_time(checked, now), receipt, consumer)
+        count = store_messages(store, checked, receipt, consumer, now)
         if on_stored:
             on_stored(count)
 
