@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from netsluice.functions.batches import ship_with_tasks
 from netsluice.llm.arrays import bounds_of, changes, expand, packed, slices_of, unpacked
 from netsluice.llm.corpus import keyed, rejoined, unboxed
-from netsluice.llm.tokens import ALPHANUMERIC, Words, text_chunks
+from netsluice.llm.tokens import ALPHANUMERIC, CHUNK_BYTES, Words, text_chunks
 from netsluice.operators.skew import attach
 from netsluice.sources.scratch import Workspace, materialize
 
@@ -28,7 +28,7 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 10
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 
 # A task holds one segment and one block of phrases, and follows this many candidate matches at a time.
 PHRASES_PER_BLOCK = 100_000
@@ -139,25 +139,35 @@ def _covered(ranges: Column) -> Column:
 
 def _segments(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, segment_bytes):
-        words, keys = Words(pc.ascii_lower(chunk["text"]), ALPHANUMERIC), chunk["key"].to_numpy()
-        terms = words.strings().dictionary_encode()
-        term = terms.indices.to_numpy().astype(np.int64) + 1
-        position = np.arange(len(term)) + np.repeat(np.arange(1, len(keys) + 1), words.counts)
-        postings = np.concatenate([words.bounds[:-1] + np.arange(len(keys)), np.sort(term << 32 | position)])
-        frequency = np.bincount(postings >> 32)
+        # Words are found a little text at a time, so that only their numbers are held for the whole segment.
+        pieces = [_terms(piece["text"]) for piece in text_chunks([chunk], CHUNK_BYTES // 4)]
+        terms, keys = pa.chunked_array(pieces).unify_dictionaries().combine_chunks(), chunk["key"].to_numpy()
+        postings = np.arange(len(terms))
+        postings |= np.left_shift(terms.indices.to_numpy(), 32, dtype=np.int64)
+        postings.sort()
+        frequency = np.bincount(terms.indices.to_numpy())
+        lengths = np.diff(postings[: len(keys)], append=len(terms)) - 1
         first_row_only = np.minimum(np.arange(len(frequency) + 1), 1) * len(keys)
         yield pa.record_batch(
             {
                 "segment": np.full(len(frequency), keys[0]),
-                "term": pa.concat_arrays([pa.array([""]), terms.dictionary]),
+                "term": terms.dictionary,
                 "frequency": frequency,
                 "positions": packed(postings.astype(np.int32), bounds_of(frequency)),
                 "keys": pa.ListArray.from_arrays(first_row_only, keys),
-                "lengths": pa.ListArray.from_arrays(first_row_only, words.counts),
+                "lengths": pa.ListArray.from_arrays(first_row_only, lengths),
             }
         )
 
 
+def _terms(texts: pa.Array) -> pa.DictionaryArray:
+    """The words of the texts in order, with the empty term before each text."""
+    words = Words(pc.ascii_lower(texts), ALPHANUMERIC)
+    encoded = words.strings().dictionary_encode()
+    numbers = np.insert(encoded.indices.to_numpy() + 1, words.bounds[:-1], 0)
+    return pa.DictionaryArray.from_arrays(numbers, pa.concat_arrays([pa.array([""]), encoded.dictionary]))
+
+
 class _Postings:
     """Some posting lists of a segment, numbered by row. The number after the last is an empty list."""
 
