@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
-from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ class Rules:
 
     A short text strays from its language by chance alone, so each limit is widened by `noise` times the
     divergence expected of a random sample of its length. A language has a reference, with
-    `common_words` words, if it has `min_reference_docs` documents of `min_words` words.
+    `common_words` words, if it has `min_reference_docs` documents with room for `min_words` words.
     """
 
     min_words: int = 50
@@ -72,18 +71,18 @@ def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), references: DataFr
 def _judged(docs: DataFrame, rules: Rules, references: DataFrame | None) -> DataFrame:
     references = materialize(language_references(docs, rules)) if references is None else references
     whole_corpus = references.where("lang IS NULL").select(F.first("char_shares")).scalar()
-    rows = _with_words(attach(_texts(docs), references.where("lang IS NOT NULL"), ["lang"]))
+    rows = attach(_texts(docs), references.where("lang IS NOT NULL"), ["lang"])
     rows = _once(
-        _with_repeat_words(rows),
+        _with_repeat_words(_once(rows, words=_words())),
+        n_words=F.coalesce(F.array_size("word1"), F.lit(0)).cast("long"),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)),
         char_shares=F.coalesce("char_shares", whole_corpus),
-        char_counts=_char_counts(),
         word_counts=F.transform("common", lambda word: _occurrences(F.col("word1"), word)),
     )
     n_words = F.col("n_words")
     word_counts = F.array_append("word_counts", n_words - _sum("word_counts").cast("long"))
     rows = _once(
-        rows,
+        _with_characters(rows),
         n_symbols=_count_marked(r"#*$%&|<>"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         base_failed=(n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words),
@@ -111,11 +110,12 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def _char_references(texts: DataFrame, rules: Rules) -> DataFrame:
-    long_enough = _with_words(texts).where(F.col("n_words") >= max(rules.min_words, 1))
+    long_enough = (F.col("word_chars") > 0) & (F.col("n_chars") - F.col("word_chars") + 1 >= rules.min_words)
     # Rounding leaves 1,001 values at most for an exact median to hold.
     rounded = (F.round(F.col("char_counts")[index] / F.col("n_chars"), 3) for index in range(_CLASSES))
     return (
-        _once(long_enough, char_counts=_char_counts())
+        _with_characters(texts)
+        .where(long_enough)
         .withColumn("lang", F.explode(F.array_distinct(F.array("lang", F.lit(None)))))
         .groupBy("lang")
         .agg(F.array(*map(F.median, rounded)).alias("medians"), F.count("*").alias("docs"))
@@ -166,13 +166,16 @@ def _texts(docs: DataFrame) -> DataFrame:
     return boxed(docs, F.col("lang").cast("string").alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    """Add the words and their counts, and `marked`, the few characters that are neither space nor small letters."""
-    # Most letters are ASCII, which a far simpler pattern takes out first.
-    marked = F.regexp_replace(F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""), _PLAIN, "")
-    rows = _once(rows, words=_words(), marked=marked)
-    sizes = {"n_words": F.size("words"), "word_chars": F.length(F.array_join("words", "")), "n_chars": F.length("text")}
-    return _once(rows, **{name: size.cast("long") for name, size in sizes.items()})
+def _with_characters(rows: DataFrame) -> DataFrame:
+    """Add `n_chars`, `word_chars`, `char_counts`, and `marked`: the few characters not blank or small letters."""
+    # A simple pattern takes out most of a text, and leaves little for the costly ones.
+    rows = _once(rows, rest=F.regexp_replace("text", "[a-z ]+", ""), n_chars=F.length("text").cast("long"))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    blanks = spaces + F.regexp_count("rest", F.lit(r"\s"))
+    rows = _once(rows, word_chars=F.col("n_chars") - blanks, marked=F.regexp_replace("rest", _PLAIN, ""))
+    plain = [F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.length("marked")]
+    others = F.length(F.regexp_replace("marked", f"[{''.join(_MARKED_CLASSES)}]+", ""))
+    return _once(rows, char_counts=F.array(*plain, *map(_count_marked, _MARKED_CLASSES), others))
 
 
 def _words() -> Column:
@@ -196,12 +199,6 @@ def _count_marked(characters: str) -> Column:
     return F.length(F.regexp_replace("marked", f"[^{characters}]+", "")).cast("long")
 
 
-def _char_counts() -> Column:
-    spaces, letters = F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.length("marked")
-    rest = F.length(F.regexp_replace("marked", f"[{''.join(_MARKED_CLASSES)}]+", ""))
-    return F.array(spaces, letters, *map(_count_marked, _MARKED_CLASSES), rest)
-
-
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add `n_repeat_words`, and the sorted words as `word1`. Sorting word triples puts equal ones side by side."""
     count, names = F.size("words"), ("word1", "word2", "word3")
