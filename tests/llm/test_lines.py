@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from netsluice.llm.lines import block_masks, remove_repeated_lines, sim_hashes, within_edits
 from netsluice.llm.tokens import Words
 from tests.llm.corpora import documents, edited, first_of_groups, frame, in_order, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, treat_as_large
 
 
 def edit_distance(one, other):
@@ -52,7 +52,9 @@ def brute_force(rows):
 
 
 @pytest.mark.parametrize("tile", [1024, 1])
-def test_removes_what_comparing_all_pairs_of_lines_removes(spark, tile):
+def test_removes_what_comparing_all_pairs_of_lines_removes(spark, monkeypatch, tile):
+    if tile == 1:
+        treat_as_large(monkeypatch)
     rng, notice = Random(4), prose("notice", 60)
     same_words_other_order = " ".join(rng.sample(notice.split(), 60))
     texts = [

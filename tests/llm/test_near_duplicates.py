@@ -48,7 +48,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert_same_rows(grouped(spark, rows), brute_force(rows))
 
 
-def test_no_link_is_lost_in_groups_too_large_for_one_task(spark):
+def test_no_link_is_lost_in_groups_too_large_for_one_task(spark, as_if_large):
     family = [edited(prose("family", 200), 1 + n % 6, n) for n in range(90)]
     sharing = [f"{prose('boilerplate', 150)} {edited(prose(n // 2, 40), 1, n)}" for n in range(80)]
     # Up to 25 words of its own leave a document close enough to the bare passage.
