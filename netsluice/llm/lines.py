@@ -1,15 +1,14 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-A line's SimHash (Charikar, 2002) changes in few bits when few of its words do. If it is cut into more
-blocks than there are differing bits, some blocks are equal, so close fingerprints meet in equality joins
-(Manku, Jain and Das Sarma, 2007). Only the lines that have a close partner are then fetched and compared.
+Lines with few edits between them share many character n-grams, so each of many independent MinHash bands
+(Broder, 1997) has a fair chance to be equal for both. Only the lines that share a band are then fetched, and
+their edit distance alone decides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsluice.functions.batches import ship_with_tasks
-from netsluice.llm.arrays import bounds_of, changes, expand, mix
+from netsluice.llm.arrays import GOLDEN, bounds_of, changes, expand, mix, packed, slices_of, unpacked, utf8
 from netsluice.llm.corpus import keyed, rejoined, unboxed
 from netsluice.llm.linking import link_members, text_load
 from netsluice.llm.tokens import ALPHANUMERIC, Fingerprints, Words, text_chunks
@@ -28,52 +27,67 @@ from netsluice.sources.scratch import Workspace, materialize
 
 ship_with_tasks(__name__)
 
-MAX_DIFFERING_BITS = 6
 MIN_SIMILARITY = 0.8
+BANDS = 32
 TILE = 1024
 
-# A tile has room for this many fingerprints in place of one line.
-_PRINTS_PER_LINE = 64
+_VALUES_PER_BAND = 3
 
-# Fingerprints that share two blocks with more than this many others are taken to have a close one among them.
-_DENSE = 512
+# The n-grams of a pair grow as its longer line reaches each of these lengths. One edit spoils most long n-grams
+# of a short line, while long lines share most short ones by chance.
+_GRAM_STEPS = (16, 32, 64, 128)
+_GRAM_SIZES = (2, 3, 5, 7, 8)
 
-# So many joins on blocks run at a time, which bounds the shuffle files on disk.
-_JOINS_AT_ONCE = 8
+# So many bands are shuffled at a time, which bounds the shuffle files on disk.
+_BANDS_AT_ONCE = 16
+
+# A line in the group of one of its bands. Entries travel packed, in parts of about so many.
+_ENTRY = np.dtype([("group", "u8"), ("digest", "u8"), ("length", "i4"), ("spread", "?")])
+_ENTRIES_PER_PART = 2**18
+
+# A group with more lines than this in one chunk of text is spread over the parts.
+_SPREAD = 8
+
+# The pairs of a cell with more rows than this are screened as a matrix, and not together with those of other cells.
+_DENSE = 48
+
+# So many n-grams are hashed at a time, which fits the processor's cache.
+_BLOCK_GRAMS = 2**16
 
 # Together, these 128 bits identify a normalised line.
-_IDENTITY = ["digest", "simhash"]
+_IDENTITY = ["digest", "checksum"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_bits: int = MAX_DIFFERING_BITS, min_similarity: float = MIN_SIMILARITY, tile: int = TILE
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, tile: int = TILE, bands: int = BANDS
 ) -> DataFrame:
     """Keep the first occurrence, by id and then line, of each connected group of alike lines.
 
     A line is normalised to its lower-cased runs of letters and digits, joined by one space. Two are
-    alike if the fingerprints of their distinct words differ in at most `max_bits` of 64 bits, and one
-    minus their edit distance over the longer length is at least `min_similarity`. All such pairs are
-    found. One changed word flips about 9 bits in a line of 10 words, 5 in one of 40 and 3 in one of 100.
+    alike if one minus their edit distance over the longer length is at least `min_similarity`. No other
+    pair is linked. One whose sets of n-grams have Jaccard similarity J is missed with a chance of
+    (1 - J**3) ** `bands`: by default 1 in 70 at 0.5 and 1 in 700,000 at 0.7. Changed words leave J high.
+    Typing errors all over a line do not, so they, like a lower `min_similarity`, call for more `bands`.
 
     Replaces `text` by what is left and adds `n_lines` and `removed_lines`, their numbers from 0. A line
     without a letter or digit always stays, and so do null and empty texts, which have no lines. Of
     repeated rows, the first keeps its lines. `tile` only sizes tasks.
     """
-    if not 0 <= max_bits < 32 or not 0 <= min_similarity <= 1:
-        raise ValueError("max_bits must be from 0 to 31, and min_similarity from 0 to 1")
+    if bands < 1 or not 0 <= min_similarity <= 1:
+        raise ValueError("bands must be at least 1, and min_similarity from 0 to 1")
     rows, place = keyed(docs), F.struct("key", "line")
     texts = rows.select("key", "text")
     with Workspace(docs.sparkSession) as work:
-        occurrences = work.table(texts.mapInArrow(_fingerprint_lines, "key long, line int, digest long, simhash long"))
+        occurrences = work.table(texts.mapInArrow(_fingerprint_lines, "key long, line int, digest long, checksum long"))
         lines = occurrences.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         lines = work.table(lines.withColumn("node", F.monotonically_increasing_id()))
 
-        near = _neighbourhoods(lines, max_bits, tile * _PRINTS_PER_LINE, work).toDF("simhash", "group")
-        wanted = attach(lines, near, ["simhash"], "inner").groupBy("first.key")
-        wanted = wanted.agg(F.collect_list(F.struct("first.line", "group", "node", "simhash")).alias("wanted"))
-        members = rejoined(texts, work.table(wanted), "inner")
-        members = work.table(members.mapInArrow(_fetch_lines, "group long, node long, simhash long, text string"))
-        links = link_members(members, partial(_Lines, max_bits, min_similarity), work, tile, text_load())
+        parts = occurrences.count() * _BANDS_AT_ONCE // _ENTRIES_PER_PART + 1
+        members = rejoined(texts, _candidates(texts, lines, min_similarity, bands, parts, work), "inner")
+        members = work.table(members.mapInArrow(_fetch_lines, "groups array<long>, node long, text string"))
+        members = members.withColumn("group", F.explode("groups")).withColumn("venue", F.col("group"))
+        matcher, prune = partial(_Lines, min_similarity), partial(_not_alone, min_similarity)
+        links = link_members(members, matcher, work, tile, text_load(), prune)
         keepers = _keepers(lines, component_labels(links, work), work)
         removed = attach(occurrences, keepers, _IDENTITY, "inner").where(place != F.col("first"))
         removed = materialize(removed.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("removed")))
@@ -98,40 +112,110 @@ def _keepers(lines: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
     return work.table(attach(repeated.drop("first"), firsts, ["label"]).drop("label"))
 
 
-def block_masks(max_bits: int, buckets: float) -> list[int]:
-    """Masks with at least `buckets` values each, under one of which any two close fingerprints are equal."""
-    equal = 1
-    while 2 ** (64 * equal / (max_bits + equal)) < buckets:
-        equal += 1
-    edges = [1 << 64 * block // (max_bits + equal) for block in range(max_bits + equal + 1)]
-    return [sum(chosen) for chosen in combinations([high - low for low, high in zip(edges, edges[1:])], equal)]
-
-
-def _neighbourhoods(lines: DataFrame, max_bits: int, tile: int, work: Workspace) -> DataFrame:
-    """Each fingerprint that is close to that of another line, with a label for all that it is connected to."""
-    prints = work.table(lines.groupBy(F.col("simhash").alias("node")).count())
-    links = [prints.where("count > 1").select(F.col("node").alias("src"), F.col("node").alias("dst"))]
-    masks = np.array(block_masks(max_bits, 4 * prints.count() / tile), np.uint64).view(np.int64).tolist()
-    for first in range(0, len(masks), _JOINS_AT_ONCE):
-        masked = prints.select("node", F.explode(F.lit(masks[first : first + _JOINS_AT_ONCE])).alias("mask"))
-        members = masked.select(F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("group"), "node")
-        links.append(link_members(members, partial(_Close, max_bits), work, tile, prune=partial(_not_alone, max_bits)))
-    return component_labels(reduce(DataFrame.union, links), work)
-
-
-def sim_hashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each non-empty run of `counts` word hashes, the bits that are set in most of its distinct ones."""
-    line = expand(counts)[0]
-    features = np.sort(line << 32 | hashes.view(np.int64) & 0xFFFFFFFF)
-    features = features[changes(features)]
-    sizes, bits = np.bincount(features >> 32), mix((features & 0xFFFFFFFF).view(np.uint64))
-    # Each byte of a 64-bit sum counts one bit, over as many words as a byte can count.
-    stretches = (sizes + 254) // 255
-    line, stretch = expand(stretches)
-    starts, lanes = bounds_of(sizes)[line] + 255 * stretch, np.uint64(0x0101010101010101)
-    votes = np.stack([np.add.reduceat(bits >> np.uint64(bit) & lanes, starts) for bit in range(8)], axis=1)
-    votes = np.add.reduceat(votes.view(np.uint8), bounds_of(stretches)[:-1], dtype=np.int32)
-    return np.packbits(2 * votes > sizes[:, None], axis=1).view(np.int64).ravel()
+def _candidates(
+    texts: DataFrame, lines: DataFrame, min_similarity: float, bands: int, parts: int, work: Workspace
+) -> DataFrame:
+    """Per `key`, the lines `wanted` from that document, each with the `groups` in which it meets others."""
+    with Workspace(texts.sparkSession) as scratch:
+        shared = []
+        for first in range(0, bands, _BANDS_AT_ONCE):
+            deal = partial(_deal_entries, min_similarity, range(bands)[first : first + _BANDS_AT_ONCE], parts)
+            dealt = texts.mapInArrow(deal, "part long, entries binary").groupBy("part")
+            found = dealt.applyInArrow(lambda part: _shared_groups(min_similarity, part), "group long, digest long")
+            shared.append(scratch.table(found))
+        members = reduce(DataFrame.union, shared).repartition("digest")
+        members = members.groupBy("digest").agg(F.collect_set("group").alias("groups"))
+        wanted = lines.join(members, "digest").groupBy("first.key")
+        return work.table(wanted.agg(F.collect_list(F.struct("first.line", "groups", "node")).alias("wanted")))
+
+
+def line_bands(lines: pa.Array, min_similarity: float, bands: range) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of lines, each with a row of `bands`: one for every n-gram size that it or a longer partner has."""
+    lengths = pc.utf8_length(lines).to_numpy()
+    shortest_partners = [step - _edit_limits(step, min_similarity) for step in _GRAM_STEPS]
+    own, reached = (np.searchsorted(steps, lengths, "right") for steps in (_GRAM_STEPS, shortest_partners))
+    chosen = [np.flatnonzero((own <= at) & (at <= reached)) for at in range(len(_GRAM_SIZES))]
+    rows = [_min_hashes(lines.take(some), size, bands) for some, size in zip(chosen, _GRAM_SIZES) if len(some)]
+    return np.concatenate(chosen), np.concatenate(rows)
+
+
+def _min_hashes(lines: pa.Array, size: int, bands: range) -> np.ndarray:
+    grams, bounds = _grams(lines, size)
+    seeds = np.arange(_VALUES_PER_BAND * bands.start, _VALUES_PER_BAND * bands.stop, dtype=np.uint64)
+    seeds = mix(seeds * GOLDEN + np.uint64(size))
+    lowest = np.empty((len(seeds), len(lines)), np.uint32)
+    for block in slices_of(np.diff(bounds), _BLOCK_GRAMS):
+        some, starts = grams[bounds[block.start] : bounds[block.stop]], bounds[block] - bounds[block.start]
+        permuted = np.empty_like(some)
+        for values, factor in zip(lowest, seeds.astype(np.uint32) | 1):
+            values[block] = np.minimum.reduceat(np.multiply(some, factor, out=permuted), starts)
+    return mix(lowest + seeds[:, None]).reshape(len(bands), _VALUES_PER_BAND, -1).sum(axis=1).T
+
+
+def _grams(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every run of `size` characters, also those that overhang a line, and the bounds of the lines."""
+    margin = "\n" * (size - 1)
+    codes = _code_points(pa.concat_arrays([pc.binary_join_element_wise(margin, lines, ""), pa.array([margin])]))
+    bounds = bounds_of(pc.utf8_length(lines).to_numpy() + len(margin))
+    grams = np.zeros(bounds[-1], np.uint32)
+    for shift in range(size):
+        grams += codes[shift : shift + len(grams)]
+        grams *= np.uint32(GOLDEN >> np.uint64(32))
+    return grams ^ grams >> 15, bounds
+
+
+def _code_points(lines: pa.Array) -> np.ndarray:
+    return np.frombuffer(utf8(lines)[0].decode().encode("utf-32-le"), "<u4")
+
+
+def _edit_limits(lengths: np.ndarray | int, min_similarity: float) -> np.ndarray:
+    """The most edits between alike lines of which the longer has each length."""
+    return np.round((1 - min_similarity) * lengths, 6).astype(np.int32)
+
+
+def _deal_entries(
+    min_similarity: float, bands: range, parts: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each entry to the part of its group. Of a spread group, the first goes there and tells of the others."""
+    for chunk in text_chunks(batches):
+        words = _line_words(pc.split_pattern(chunk["text"], "\n").flatten())
+        if not len(worded := np.flatnonzero(words.counts)):
+            continue
+        digests, firsts = np.unique(_digests(words, words.hashes())[worded], return_index=True)
+        lines = _normalised(words).take(worded[firsts])
+        line, groups = line_bands(lines, min_similarity, bands)
+        order = np.argsort(groups := groups.ravel())
+        line, groups = line[order // len(bands)], groups[order]
+        sizes = np.diff(np.flatnonzero(changes(groups)), append=len(groups))
+        group, place = expand(sizes)
+        spread = sizes[group] > _SPREAD
+        part = ((groups >> np.uint64(2)).view(np.int64) + place * spread) % parts
+        order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+        line, counts = line[order], np.bincount(part)
+        columns = [groups[order], digests.view(np.uint64)[line], pc.utf8_length(lines).to_numpy()[line], spread[order]]
+        entries = packed(np.rec.fromarrays(columns, _ENTRY), bounds_of(counts[counts > 0]))
+        yield pa.record_batch({"part": np.flatnonzero(counts), "entries": entries})
+
+
+def _shared_groups(min_similarity: float, part: pa.Table) -> pa.Table:
+    """The `group` and `digest` of the entries whose group may hold another line that is close enough in length."""
+    entries = unpacked(part["entries"], _ENTRY)[0]
+    entries = entries.take(np.argsort(entries["group"]))
+    group = np.cumsum(changes(entries["group"]))
+    entries["spread"] = np.bincount(group, entries["spread"])[group] > 0
+    entries = entries.compress(entries["spread"] | (np.bincount(group)[group] > 1))
+    entries = entries.take(np.lexsort([entries[name] for name in ("digest", "length", "group")]))
+    entries = entries.compress(changes(entries["group"], entries["digest"]))
+    close = np.diff(entries["length"]) <= _edit_limits(entries["length"][1:], min_similarity)
+    close = np.flatnonzero(close & ~changes(entries["group"])[1:])
+    accompanied = entries["spread"].copy()
+    accompanied[close] = accompanied[close + 1] = True
+    entries = entries.compress(accompanied)
+    # A group that is all here is named after its lines, so those that share many bands are compared once.
+    firsts = changes(entries["group"])
+    rosters = np.add.reduceat(entries["digest"], np.flatnonzero(firsts))[np.cumsum(firsts) - 1]
+    names = np.where(entries["spread"], entries["group"], rosters)
+    return pa.table({"group": names.astype(np.int64), "digest": entries["digest"].astype(np.int64)})
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -140,24 +224,37 @@ def within_edits(one: str, other: str, limit: int) -> bool:
         return False
     if _word_by_word(one.split(" "), other.split(" ")) <= limit:
         return True
-    positions: dict[str, int] = {}
-    for index, char in enumerate(one):
-        positions[char] = positions.get(char, 0) | 1 << index
-    everything = (1 << len(one)) - 1
-    rises, falls = everything, 0
-    for column, char in enumerate(other, 1):
-        equal = positions.get(char, 0) | falls
-        level = ((equal & rises) + rises) ^ rises | equal
-        up, down = (falls | ~(level | rises)) << 1 | 1, (level & rises) << 1
-        rises, falls = (down | ~(level | up)) & everything, up & level & everything
+    positions, surplus, limit = _positions(one), len(one) - len(other), int(limit)
+    # Only the rows from `top` to `bottom` can lie on a path within the limit. `corner` is the distance at the top one.
+    top = bottom = corner = rises = falls = 0
+    for start in range(0, len(other), 32):
+        end = min(start + 32, len(other))
+        passed = max(0, start + (surplus - limit) // 2) - top
+        gone = (1 << passed) - 1
+        corner += (rises & gone).bit_count() - (falls & gone).bit_count() + end - start
+        known, top = (1 << bottom - top) - 1 >> passed, top + passed
+        bottom = min(len(one), end + (surplus + limit + 1) // 2)
+        everything = (1 << bottom - top) - 1
+        rises, falls = rises >> passed | everything ^ known, falls >> passed
+        window = {char: positions.get(char, 0) >> top & everything for char in set(other[start:end])}
+        for char in other[start:end]:
+            equal = window[char] | falls
+            level = ((equal & rises) + rises) ^ rises | equal
+            up = (falls | everything ^ (level | rises)) << 1 | 1
+            rises, falls = ((level & rises) << 1 | everything ^ (level | up)) & everything, up & level & everything
         # Distances never fall along the diagonal that ends in the answer, so that is checked now and then.
-        if (len(other) - column) % 32 == 0:
-            above = everything >> len(other) - column
-            if column + (rises & above).bit_count() - (falls & above).bit_count() > limit:
-                return False
+        above = (1 << max(0, end + surplus - top)) - 1
+        if corner + (rises & above).bit_count() - (falls & above).bit_count() > limit:
+            return False
     return True
 
 
+def _positions(line: str) -> dict[str, int]:
+    """For each character of a line, a number with a bit for each of its places."""
+    codes = np.frombuffer(line.encode("utf-32-le"), "<u4")
+    return {char: int.from_bytes(np.packbits(codes == ord(char), bitorder="little"), "little") for char in set(line)}
+
+
 def _word_by_word(ours: list[str], theirs: list[str]) -> int:
     """The edits of one greedy alignment of whole words: an upper bound that settles most near copies in linear time."""
     edits = 0
@@ -177,6 +274,14 @@ def _line_words(lines: pa.Array) -> Words:
     return Words(pc.utf8_lower(lines), ALPHANUMERIC)
 
 
+def _normalised(words: Words) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(words.bounds, words.strings()), " ")
+
+
+def _digests(words: Words, hashes: np.ndarray) -> np.ndarray:
+    return Fingerprints(hashes).of(words.bounds[:-1], words.bounds[1:]).view(np.int64)
+
+
 def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         lines = pc.split_pattern(chunk["text"], "\n")
@@ -187,8 +292,8 @@ def _fingerprint_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 {
                     "key": chunk["key"].take(doc[worded]),
                     "line": line[worded].astype(np.int32),
-                    "digest": Fingerprints(hashes).of(words.bounds[worded], words.bounds[worded + 1]).view(np.int64),
-                    "simhash": sim_hashes(hashes, words.counts[worded]),
+                    "digest": _digests(words, hashes)[worded],
+                    "checksum": _digests(words, mix(hashes + expand(words.counts)[1].view(np.uint64)))[worded],
                 }
             )
 
@@ -199,50 +304,70 @@ def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
         doc = expand(pc.list_value_length(chunk["wanted"]).to_numpy())[0]
         words = _line_words(lines.values.take(lines.offsets.to_numpy()[doc] + wanted["line"].to_numpy()))
-        normalised = pc.binary_join(pa.ListArray.from_arrays(words.bounds, words.strings()), " ")
-        yield wanted.drop_columns("line").append_column("text", normalised)
-
-
-def _not_alone(max_bits: int, rows: pa.Table) -> pa.Table:
-    """The rows that may be close to another of their cell. A second cut into blocks finds them with few comparisons."""
-    prints, cells = (rows[name].to_numpy().view(np.uint64) for name in ("node", "cell"))
-    masks = [sum(1 << bit for bit in range(first, 64, max_bits + 1)) for first in range(max_bits + 1)]
-    blocks = mix(np.concatenate([(prints & mask) + cells * (mask | 1) for mask in map(np.uint64, masks)]))
-    order = np.sort(blocks.view(np.int64) << 32 | np.tile(np.arange(len(rows)), len(masks)))
-    row, starts = order & 0xFFFFFFFF, np.flatnonzero(changes(order >> 32))
-    sizes = np.diff(starts, append=len(order))
-    block, before = expand(sizes)
-    prints, accompanied = prints[row], sizes[block] > _DENSE
-    before[accompanied] = 0
-    # Those with most rows before them in their block come last, so each step compares a shorter tail.
-    at = np.argsort(before.astype(np.int16), kind="stable")
-    own = prints[at]
-    for step, first in enumerate(np.cumsum(np.bincount(before))[:-1], 1):
-        close = at[first:][np.bitwise_count(own[first:] ^ prints[at[first:] - step]) <= max_bits]
-        accompanied[close] = accompanied[close - step] = True
-    return rows.filter(np.bincount(row[accompanied], minlength=len(rows)) > 0)
-
-
-class _Close:
-    """Matches fingerprints that differ in few bits."""
-
-    def __init__(self, max_bits: int, rows: pa.Table, column: str = "node"):
-        self._max_bits, self._prints = max_bits, rows[column].to_numpy().view(np.uint64)
+        yield wanted.drop_columns("line").append_column("text", _normalised(words))
 
-    def screen(self, left: slice, right: slice) -> np.ndarray:
-        return np.bitwise_count(self._prints[left, None] ^ self._prints[right]) <= self._max_bits
 
-    def confirm(self, one: int, other: int) -> bool:
-        return True
+def _not_alone(min_similarity: float, rows: pa.Table) -> pa.Table:
+    """The rows that may be like another of their cell. All small cells are screened at once."""
+    sizes = np.diff(np.flatnonzero(changes(rows["cell"].to_numpy())), append=len(rows))
+    cell, before = expand(sizes)
+    accompanied = sizes[cell] > _DENSE
+    if len(small := np.flatnonzero(~accompanied)):
+        one, step = expand(before[small])
+        pairs = np.stack([one, one - step - 1])
+        accompanied[small[pairs[:, _Lines(min_similarity, rows.take(small)).possible(*pairs)]]] = True
+    return rows.filter(accompanied)
 
 
-class _Lines(_Close):
-    """Matches lines with close fingerprints and few edits between them."""
+class _Lines:
+    """Matches lines with few edits between them. Its screen uses lower bounds of the edits, so it loses no match.
 
-    def __init__(self, max_bits: int, min_similarity: float, rows: pa.Table):
-        super().__init__(max_bits, rows, "simhash")
-        self._edit_share, self._texts = 1 - min_similarity, rows["text"].to_pylist()
+    Two lines can meet in many `groups`. They are always compared where the `venue` is the lowest of those. Elsewhere
+    they are passed over once both have failed a comparison, so a crowd of near misses is not compared in each band.
+    """
+
+    def __init__(self, min_similarity: float, rows: pa.Table):
+        self._texts = rows["text"].combine_chunks()
+        self._groups, self._venues = rows["groups"].to_numpy(), rows["venue"].to_numpy()
+        self._failed: dict[int, set[int]] = {}
+        self._lengths = pc.utf8_length(self._texts).to_numpy()
+        self._limits = _edit_limits(self._lengths, min_similarity)
+        letters, bigrams = zip(*(self._contents(self._texts[some]) for some in slices_of(self._lengths, _BLOCK_GRAMS)))
+        self._letters, self._bigrams = np.concatenate(letters), np.concatenate(bigrams).T.copy()
+        self._bigram_counts = np.bitwise_count(self._bigrams).sum(axis=0, dtype=np.int32)
+
+    @staticmethod
+    def _contents(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per line: how many characters it has of each of 32 kinds, and a bit for each of 256 kinds of bigrams."""
+        line, (grams, bounds) = np.arange(len(lines)), _grams(lines, 2)
+        kinds = np.repeat(32 * line, np.diff(bounds) - 1) + (_code_points(lines) & 31)
+        letters = np.bincount(kinds, minlength=32 * len(lines)).astype(np.int32)
+        present = np.zeros(256 * len(lines), np.bool_)
+        present[np.repeat(256 * line, np.diff(bounds)) + (grams >> 24)] = True
+        return letters.reshape(-1, 32), np.packbits(present).view(np.uint64).reshape(-1, 4)
+
+    def possible(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Which pairs may match, given that an edit takes at most one character and two bigrams from either line."""
+        limits = np.maximum(self._limits[one], self._limits[other])
+        gaps = np.abs(self._lengths[one] - self._lengths[other])
+        lost = np.maximum(self._bigram_counts[one], self._bigram_counts[other])
+        for bits in self._bigrams:
+            lost -= np.bitwise_count(bits[one] & bits[other])
+        possible = (gaps <= limits) & (lost <= 2 * limits)
+        at = np.nonzero(possible)
+        ours, theirs = (self._letters[np.broadcast_to(side, possible.shape)[at]] for side in (one, other))
+        possible[at] = np.abs(ours - theirs).sum(axis=1) + gaps[at] <= 2 * limits[at]
+        return possible
+
+    def screen(self, left: slice, right: slice) -> np.ndarray:
+        return self.possible(np.arange(left.start, left.stop)[:, None], np.arange(right.start, right.stop))
 
     def confirm(self, one: int, other: int) -> bool:
-        first, second = self._texts[one], self._texts[other]
-        return within_edits(first, second, int(round(self._edit_share * max(len(first), len(second)), 6)))
+        failed = self._failed
+        if one in failed and other in failed and min(failed[one] & failed[other]) != self._venues[one]:
+            return False
+        limit = max(self._limits[one], self._limits[other])
+        if within_edits(self._texts[one].as_py(), self._texts[other].as_py(), limit):
+            return True
+        failed.update({row: set(self._groups[row].tolist()) for row in (one, other) if row not in failed})
+        return False

@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -7,8 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from netsluice.llm.lines import block_masks, remove_repeated_lines, sim_hashes, within_edits
-from netsluice.llm.tokens import Words
+from netsluice.llm.lines import BANDS, _Lines, line_bands, remove_repeated_lines, within_edits
 from tests.llm.corpora import documents, edited, first_of_groups, frame, in_order, odd_rows, prose
 from tests.support import assert_same_rows, treat_as_large
 
@@ -22,9 +22,28 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def longest_common_subsequence(one, other):
+    places = defaultdict(int)
+    for place, char in enumerate(one):
+        places[char] |= 1 << place
+    row = everything = (1 << len(one)) - 1
+    for char in other:
+        matched = row & places[char]
+        row = (row + matched | row - matched) & everything
+    return len(one) - row.bit_count()
+
+
 def fingerprints(lines):
-    words = Words(pa.array(lines))
-    return sim_hashes(words.hashes(), words.counts).view(np.uint64).tolist()
+    line, bands = line_bands(pa.array(lines), 0.8, range(BANDS))
+    return [set(bands[line == at].ravel().tolist()) for at in range(len(lines))]
+
+
+def mistyped(line, errors, seed):
+    """A line with typing errors that are made up for the test."""
+    rng, chars = Random(seed), list(line)
+    for place in rng.sample(range(len(chars)), errors):
+        chars[place] = rng.choice(["", "q", f"{chars[place]}q"])
+    return "".join(chars)
 
 
 def normalised(line):
@@ -34,11 +53,14 @@ def normalised(line):
 def brute_force(rows):
     split = [(doc_id, text, text.split("\n") if text else []) for doc_id, text, *_ in in_order(rows)]
     distinct = sorted({normalised(line) for *_, lines in split for line in lines} - {""})
-    prints = fingerprints(distinct)
 
     def is_linked(one, other):
         pair = distinct[one], distinct[other]
-        return (prints[one] ^ prints[other]).bit_count() <= 6 and 5 * edit_distance(*pair) <= max(map(len, pair))
+        shorter, longer = sorted(map(len, pair))
+        # Each character that is not common to both takes an edit, which settles most pairs quickly.
+        if 5 * (longer - shorter) > longer or 5 * (longer - longest_common_subsequence(*pair)) > longer:
+            return False
+        return 5 * edit_distance(*pair) <= longer
 
     group, seen = dict(zip(distinct, first_of_groups(len(distinct), is_linked))), set()
     for doc_id, text, lines in split:
@@ -55,6 +77,7 @@ def brute_force(rows):
 def test_removes_what_comparing_all_pairs_of_lines_removes(spark, monkeypatch, tile):
     if tile == 1:
         treat_as_large(monkeypatch)
+        monkeypatch.setattr("netsluice.llm.lines._ENTRIES_PER_PART", 64)
     rng, notice = Random(4), prose("notice", 60)
     same_words_other_order = " ".join(rng.sample(notice.split(), 60))
     texts = [
@@ -68,6 +91,17 @@ def test_removes_what_comparing_all_pairs_of_lines_removes(spark, monkeypatch, t
     assert_same_rows(result.select("doc_id", "text", "n_lines", "removed_lines"), expected)
 
 
+def test_near_copies_are_found_by_their_edit_similarity_alone(spark):
+    originals = [prose(n, 3 + n % 25) for n in range(75)]
+    reworded = [edited(line, 1 + line.count(" ") // 10, n) for n, line in enumerate(originals)]
+    misspelled = [mistyped(line, 1 + len(line) // 25, n) for n, line in enumerate(originals)]
+    rows = documents([*originals, *reworded, *misspelled])
+    expected = {doc_id for doc_id, *_, removed in brute_force(rows) if removed}
+    found = {row.doc_id for row in remove_repeated_lines(frame(spark, rows)).collect() if row.removed_lines}
+    assert len(expected) > 120 and found <= expected
+    assert len(found) / len(expected) >= 0.98
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("aé ", min_size=1, max_size=90), st.text("aé ", min_size=1, max_size=90))
 def test_the_edit_limit_is_exact(one, other):
@@ -75,13 +109,31 @@ def test_the_edit_limit_is_exact(one, other):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
-@given(st.sets(st.integers(0, 63), max_size=6), st.sampled_from([1, 1e4, 1e6, 5e7]))
-def test_close_fingerprints_share_a_block_at_any_corpus_size(flipped, buckets):
-    assert any(mask & sum(1 << bit for bit in flipped) == 0 for mask in block_masks(6, buckets))
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "bc", "déf"]), min_size=5, max_size=40), min_size=4, max_size=4))
+def test_the_edit_limit_is_exact_around_shared_passages(parts):
+    one, other = " ".join(parts[0] + parts[1] + parts[2]), " ".join(parts[1] + parts[3] + parts[2])
+    distance = edit_distance(one, other)
+    assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text("abé😀 ", min_size=7, max_size=40), st.integers(0, 6), st.integers())
+def test_the_screen_passes_every_pair_right_at_the_limit(line, errors, seed):
+    pair = [line, mistyped(line, errors, seed)]
+    rows = pa.table({"text": pair, "groups": [[0], [0]], "venue": [0, 0]})
+    matcher = _Lines(1 - edit_distance(*pair) / max(map(len, pair)), rows)
+    assert matcher.screen(slice(0, 2), slice(0, 2)).all() and matcher.confirm(0, 1)
+
+
+def test_a_line_shares_a_band_with_its_shortest_partner_at_any_length():
+    lines = [prose(length)[:length] for length in range(5, 200)]
+    shortened = [line[: len(line) - len(line) // 5] for line in lines]
+    assert all(one & other for one, other in zip(fingerprints(lines), fingerprints(shortened)))
 
 
 def test_fingerprints_are_close_for_small_edits_and_far_for_other_lines():
     lines = [prose(n, 600) for n in range(40)]
     own, changed = fingerprints(lines), fingerprints([edited(line, 1, 0) for line in lines])
-    assert max((one ^ other).bit_count() for one, other in zip(own, changed)) <= 6
-    assert min((one ^ other).bit_count() for one, other in zip(own, own[1:])) > 12
+    assert min(len(one & other) for one, other in zip(own, changed)) > BANDS * 3 // 4
+    assert not any(one & other for one, other in zip(own, own[1:]))
