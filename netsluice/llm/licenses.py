@@ -2,8 +2,9 @@
 
 The blocks of text around legal words are compressed once alone and once with each template as a raw
 Zstandard dictionary. The bytes saved, as a share of what the template saves on itself, tell how much of it
-the block holds. The templates that save enough are then compared word by word, best first, because the
-one word that turns a licence into another hardly changes a compressed size.
+the block holds. Every template whose decisive phrases occur in the block is then compared word by word,
+best first and however little it saves, because the one word that turns a licence into another hardly changes
+a compressed size, and the few bytes that a short notice saves can be lost in the noise of compression.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import accumulate, takewhile
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +30,6 @@ from netsluice.llm.license_texts import TEMPLATES, Template
 
 ship_with_tasks(__name__)
 
-MIN_SAVING = 0.1
 MIN_SIMILARITY = 0.75
 
 # Words that every template holds. The pattern must be valid for both Python and RE2.
@@ -193,7 +193,7 @@ class _Scanner:
         plain_size = len(self._plain.compress(block))
         savings = Counter({wording: wording.saving(block, plain_size) for wording in self._wordings})
         best, best_merit = None, 0
-        for wording, saving in takewhile(lambda ranked: ranked[1] >= MIN_SAVING, savings.most_common()):
+        for wording, saving in savings.most_common():
             match = len(wording.words) > best_merit and wording.compare(words)
             if match and match.similarity >= self._min_similarity and match.merit > best_merit:
                 best, best_merit = (wording.license, saving, match), match.merit

@@ -39,3 +39,11 @@ def test_changed_wording_is_reported_and_long_runs_of_notices_are_read_whole(spa
     [notice] = one.notices
     assert (notice.license, notice.missing, notice.added) == ("MIT", ["free of charge", "merge"], ["for a fee"])
     assert [(n.license, n.similarity) for n in other.notices] == [("MIT", 1), ("LicenseRef-Proprietary", 1)] * 40
+
+
+def test_a_verbatim_notice_is_found_however_little_it_saves(spark):
+    # Among these made-up words, the notice's template saves next to nothing.
+    places = [(1961, 6), (4120, 5), (4563, 8)]
+    texts = [f"{prose(seed, length)}\nAll rights reserved.\n{prose(seed + 1, length)}" for seed, length in places]
+    found = find_licenses(frame(spark, documents(texts))).collect()
+    assert [row.licenses for row in found] == [["LicenseRef-Proprietary"]] * len(texts)
