@@ -187,6 +187,19 @@ def test_merging_files_keeps_every_row_and_leaves_later_and_merged_days_alone(st
     assert not upkeep.merge_files(store, NOW, file_bytes=25_000)
 
 
+def test_a_longer_history_is_merged_by_more_tasks_not_by_larger_ones(spark, store, monkeypatch):
+    monkeypatch.setattr(upkeep, "MERGE_TASK_ROWS", 25, raising=False)
+    flows = [flow(f"2026-09-{day:02}", size=n) for day in range(1, 25) for n in range(20 if day == 9 else 5)]
+    for _ in range(2):
+        load(store, flows)
+    assert upkeep.merge_files(store, NOW)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+    shares = store.scan(FLOWS).select("day", task).groupBy("task").agg(F.count("*"), F.count_distinct("day"))
+    assert all(rows <= 25 or days == 1 for _, rows, days in rows_of(shares))
+    assert [len(sizes) for sizes in upkeep.day_files(store, store.snapshot().parts(FLOWS)).values()] == [1] * 24
+    assert_same_rows(raw_rows(store), flows * 2)
+
+
 def test_the_report_on_merged_files(spark, awkward_dir):
     days = brute_force.grouped(table_rows(awkward_dir, "stored_flows"), lambda row: brute_force.day_of(row[0]))
     report = rows_of(plans.merge_raw_files(spark, awkward_dir))
