@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -8,7 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from netsluice.llm.lines import BANDS, _Lines, line_bands, remove_repeated_lines, within_edits
+from netsluice.llm import linking
+from netsluice.llm.lines import (
+    BANDS,
+    _EditDistances,
+    _Lines,
+    _normalised,
+    line_bands,
+    remove_repeated_lines,
+    within_edits,
+)
+from netsluice.sources.scratch import Workspace
 from tests.llm.corpora import documents, edited, first_of_groups, frame, in_order, odd_rows, prose
 from tests.support import assert_same_rows, treat_as_large
 
@@ -50,6 +61,10 @@ def normalised(line):
     return " ".join(re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()))
 
 
+def is_alike(one, other):
+    return within_edits(one, other, max(len(one), len(other)) // 5)
+
+
 def brute_force(rows):
     split = [(doc_id, text, text.split("\n") if text else []) for doc_id, text, *_ in in_order(rows)]
     distinct = sorted({normalised(line) for *_, lines in split for line in lines} - {""})
@@ -126,6 +141,60 @@ def test_the_screen_passes_every_pair_right_at_the_limit(line, errors, seed):
     assert matcher.screen(slice(0, 2), slice(0, 2)).all() and matcher.confirm(0, 1)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aB7É😀 -.\t\r\0", max_size=12), max_size=6))
+def test_lines_are_normalised_each_on_its_own(lines):
+    assert _normalised(pa.array(["before", *lines])[1:]).to_pylist() == list(map(normalised, lines))
+
+
+@pytest.mark.parametrize("few", [0, 12])
+@pytest.mark.parametrize("letters", [2, 5, 700])
+def test_the_edit_limit_is_exact_for_many_pairs_at_once(monkeypatch, few, letters):
+    monkeypatch.setattr("netsluice.llm.lines._FEW_PAIRS", few)
+    rng, alphabet = Random(letters), ["a", " ", "é", "😀", *map(chr, range(0x4E00, 0x5200))][:letters]
+    lines = []
+    for length in [1, 63, 64, 65, 128, 129, *rng.choices(range(1, 400), k=50)]:
+        line, unrelated = ("".join(rng.choices(alphabet, k=length)) for _ in range(2))
+        cut = rng.randrange(length)
+        for partner in (line, unrelated, mistyped(line, cut // 3, cut), line[cut:], line[cut:] + unrelated[:cut]):
+            lines += rng.sample([line, partner], 2)
+    distances = np.array(list(map(edit_distance, lines[::2], lines[1::2])))
+    within = partial(_EditDistances(pa.array(lines)).within, np.arange(0, len(lines), 2), np.arange(1, len(lines), 2))
+    assert within(distances).all() and not within(distances - 1).any()
+
+
+def test_a_crowd_of_near_misses_is_not_compared_one_by_one(monkeypatch):
+    lines = [normalised(f"{prose('shared', 12)} {prose(n, 12)}") for n in range(300)]
+    lines += [mistyped(line, 3, n) for n, line in enumerate(lines[:20])]
+    rows = [
+        {"cell": group, "venue": group, "groups": [0, 1], "node": node, "text": line}
+        for group in (0, 1)
+        for node, line in enumerate(lines)
+    ]
+    firsts = first_of_groups(len(lines), lambda *pair: is_alike(*(lines[at] for at in pair)))
+    singly = []
+    monkeypatch.setattr("netsluice.llm.lines.within_edits", lambda *pair: singly.append(pair) or within_edits(*pair))
+    links = linking._bulk_links(partial(_Lines, 0.8), pa.Table.from_pylist(rows).to_batches(100))
+    assert_same_rows(pa.Table.from_batches(links), [link for link in enumerate(firsts) if link[0] != link[1]])
+    assert 250 < len(set(firsts)) <= 300 and len(singly) < 1_000
+
+
+def test_the_tiles_of_a_crowd_meet_in_many_tasks(spark, monkeypatch):
+    tasks, table = [], Workspace.table
+
+    def counting_tasks(work, rows):
+        if rows.columns == ["src", "dst"]:
+            tasks.append(rows.rdd.getNumPartitions())
+        return table(work, rows)
+
+    monkeypatch.setattr(Workspace, "table", counting_tasks)
+    rows = [(0, 0, [0], node, normalised(prose(node, 12))) for node in range(40)]
+    members = spark.createDataFrame(rows, "group long, venue long, groups array<long>, node long, text string")
+    with Workspace(spark) as work:
+        assert linking.link_members(members, partial(_Lines, 0.8), work, tile=8).isEmpty()
+    assert tasks[-1] >= spark.sparkContext.defaultParallelism
+
+
 def test_a_line_shares_a_band_with_its_shortest_partner_at_any_length():
     lines = [prose(length)[:length] for length in range(5, 200)]
     shortened = [line[: len(line) - len(line) // 5] for line in lines]
